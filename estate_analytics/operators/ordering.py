@@ -4,6 +4,11 @@
 rows are range-partitioned on the ordering, numbered inside each partition,
 and shifted by the number of rows in all earlier partitions.  Only the
 per-partition counts (one row per partition) are broadcast.
+
+The range-partitioned rows are checkpointed (to the session's checkpoint
+directory) before they are read twice: range bounds come from a sample, and
+two independent evaluations could draw different bounds.  The checkpoint
+also cuts the lineage, so a lost executor does not re-run the upstream plan.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ def global_row_number(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = ranged.checkpoint(eager=True)
     tagged = ranged.select(
         *cols,
         F.spark_partition_id().alias("_part"),

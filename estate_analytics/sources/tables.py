@@ -113,3 +113,8 @@ def table_row_counts(t: Tables, names: tuple[str, ...] = AGENCY_TABLES) -> DataF
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+LOAD_TYPED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in AGENCY_TABLES
+)
