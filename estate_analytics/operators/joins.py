@@ -50,3 +50,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_within(t, table: str, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df``, a filter or projection of ``table``, when that whole table is small.
+
+    A subset of a table is never larger than the table, so the table's own
+    bounded count (cached per stored file) proves the size of ``df``.
+    """
+    return F.broadcast(df) if t.is_small(table, max_rows) else df

@@ -21,7 +21,7 @@ from estate_analytics.functions.exprs import (
     round_half_up,
     whole_months,
 )
-from estate_analytics.operators.joins import broadcast_if_small, id_filter, lookup_ids, named
+from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
 from estate_analytics.plans.reports import rating_sums_per_listing
 from estate_analytics.sources.sinks import append_table
 from estate_analytics.sources.tables import Tables
@@ -48,8 +48,8 @@ def _pay_per_surname(t: Tables, s: float, r: float, start: str, end: str) -> Dat
         .groupBy("realtor_id")
         .agg(F.sum("cost").alias("total"))
     )
-    names = broadcast_if_small(
-        t.realtors.filter(F.col("s_name").isNotNull()).select(
+    names = broadcast_within(
+        t, "realtors", t.realtors.filter(F.col("s_name").isNotNull()).select(
             F.col("id").alias("realtor_id"), "s_name"
         )
     )
@@ -247,7 +247,7 @@ def listings_in_ppm_range(
 ) -> DataFrame:
     """Listings of a type, in an existing district, with low <= price per m² <= high."""
     return (
-        t.listings.filter(id_filter("type_id", lookup_ids(t.property_types, type_name)))
+        t.listings.filter(id_filter("type_id", t.ids_named("property_types", type_name)))
         .filter(ppm().between(low, high))
         .join(named(t.districts, "district"), "district_id")
         .select("id", "address", "district", "rooms")
@@ -356,7 +356,7 @@ def sold_in_but_not(
 
     def sellers_in(district: str) -> DataFrame:
         listings = t.listings.filter(
-            id_filter("district_id", lookup_ids(t.districts, district))
+            id_filter("district_id", t.ids_named("districts", district))
         ).select(F.col("id").alias("object_id"))
         ids = (
             t.deals.select("object_id", "realtor_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import ppm, ratio, round_half_up, whole_months
-from estate_analytics.operators.joins import broadcast_if_small, id_filter, lookup_ids, named
+from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
 from estate_analytics.plans.reports import rating_sums_per_listing
 from estate_analytics.sources.tables import Tables
 
@@ -29,7 +29,7 @@ def _district_mean_ppm(listings: DataFrame) -> DataFrame:
 
 def below_district_ppm(t: Tables, type_name: str | None = None) -> DataFrame:
     """Listings whose price per m² is strictly below their district's mean (a mean of ratios)."""
-    listings = t.listings.filter(id_filter("type_id", lookup_ids(t.property_types, type_name)))
+    listings = t.listings.filter(id_filter("type_id", t.ids_named("property_types", type_name)))
     listings = listings.select("id", "address", "district_id", ppm().alias("ppm"))
     return (
         listings.join(_district_mean_ppm(listings), "district_id")
@@ -88,7 +88,7 @@ GROUP BY di.name HAVING count(*) > 5
 def well_rated_addresses(t: Tables, type_name: str = "Квартира", above: float = 3.5) -> DataFrame:
     """(district, address) groups of one type whose mean rating exceeds ``above``."""
     listings = t.listings.filter(
-        id_filter("type_id", lookup_ids(t.property_types, type_name))
+        id_filter("type_id", t.ids_named("property_types", type_name))
     ).select(F.col("id").alias("object_id"), "district_id", "address")
     return (
         rating_sums_per_listing(t.ratings)
@@ -114,8 +114,8 @@ GROUP BY di.name, l.address HAVING avg(r.rate) > 3.5
 def low_volume_realtors(t: Tables, fewer_than: int = 300) -> DataFrame:
     """Realtor name triples (namesakes pooled) with fewer than ``fewer_than`` deals."""
     per_realtor = t.unique_deals().groupBy("realtor_id").agg(F.count(F.lit(1)).alias("n"))
-    names = broadcast_if_small(
-        t.realtors.select(F.col("id").alias("realtor_id"), "s_name", "f_name", "t_name")
+    names = broadcast_within(
+        t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), "s_name", "f_name", "t_name")
     )
     return (
         per_realtor.join(names, "realtor_id")
@@ -202,8 +202,8 @@ def productive_years(
     more_than: int = 2,
 ) -> DataFrame:
     """Years in which the named realtor(s) made more than ``more_than`` deals."""
-    who = broadcast_if_small(
-        t.realtors.filter(
+    who = broadcast_within(
+        t, "realtors", t.realtors.filter(
             (F.col("s_name") == s_name) & (F.col("f_name") == f_name) & (F.col("t_name") == t_name)
         ).select(F.col("id").alias("realtor_id"))
     )
@@ -237,8 +237,8 @@ def monthly_premiums(
         .agg((F.lit(rate) * F.sum("cost")).alias("premium"))
         .filter(F.col("premium") > above)
     )
-    names = broadcast_if_small(
-        t.realtors.select(F.col("id").alias("realtor_id"), "s_name", "f_name", "t_name")
+    names = broadcast_within(
+        t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), "s_name", "f_name", "t_name")
     )
     return per_realtor.join(names, "realtor_id").select(
         "realtor_id", "s_name", "f_name", "t_name", "premium"
@@ -260,7 +260,7 @@ def small_listing_counts(t: Tables, district: str = "Заречье") -> DataFra
         .when(F.col("rooms") == 2, F.lit("Двухкомнатная"))
     )
     return (
-        t.listings.filter(id_filter("district_id", lookup_ids(t.districts, district)))
+        t.listings.filter(id_filter("district_id", t.ids_named("districts", district)))
         .filter(F.col("rooms").isin(1, 2))
         .groupBy(label.alias("label"))
         .agg(F.count(F.lit(1)).alias("n_listings"))
@@ -373,7 +373,7 @@ WHERE s.total > 40 GROUP BY d.name
 def quick_sales(t: Tables, type_name: str = "Квартира", max_months: int = 4) -> DataFrame:
     """Deals on listings of a type made 1..max_months whole months after listing."""
     listings = t.listings.filter(
-        id_filter("type_id", lookup_ids(t.property_types, type_name))
+        id_filter("type_id", t.ids_named("property_types", type_name))
     ).select(F.col("id").alias("object_id"), "address", "list_date")
     return (
         t.unique_deals()
@@ -403,7 +403,7 @@ WHERE p.name = 'Квартира' AND {_months_sql('l.list_date', 'd.sale_date')
 
 def recent_bargains(t: Tables, as_of: str = "2023-12-01", max_months: int = 4) -> DataFrame:
     """Deals 1..max_months months old on listings priced below their district's flat mean."""
-    flats = t.listings.filter(id_filter("type_id", lookup_ids(t.property_types, "Квартира")))
+    flats = t.listings.filter(id_filter("type_id", t.ids_named("property_types", "Квартира")))
     means = _district_mean_ppm(flats.select("district_id", ppm().alias("ppm")))
     bargains = (
         t.listings.select("id", "address", "status", "district_id", ppm().alias("ppm"))

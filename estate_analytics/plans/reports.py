@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import ratio, round_half_up
-from estate_analytics.operators.joins import broadcast_if_small, id_filter, lookup_ids, named
+from estate_analytics.operators.joins import broadcast_within, id_filter, named
 from estate_analytics.sources.tables import Tables
 
 
@@ -78,7 +78,7 @@ WHERE l.floor = 2 GROUP BY m.name
 
 
 def _of_type(t: Tables, type_name: str | None) -> DataFrame:
-    return t.listings.filter(id_filter("type_id", lookup_ids(t.property_types, type_name)))
+    return t.listings.filter(id_filter("type_id", t.ids_named("property_types", type_name)))
 
 
 def max_price_by_district(t: Tables, type_name: str = "Квартира") -> DataFrame:
@@ -98,7 +98,7 @@ WHERE p.name = 'Квартира' GROUP BY d.name
 
 
 def _realtor_names(t: Tables, *cols: str) -> DataFrame:
-    return broadcast_if_small(t.realtors.select(F.col("id").alias("realtor_id"), *cols))
+    return broadcast_within(t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), *cols))
 
 
 def sales_count_by_realtor(t: Tables, type_name: str = "Квартира") -> DataFrame:

@@ -21,7 +21,7 @@ from estate_analytics.operators.changes import (
     distinct_changes,
     status_from_changes,
 )
-from estate_analytics.operators.joins import broadcast_if_small
+from estate_analytics.operators.joins import broadcast_within
 from estate_analytics.sources.sinks import append_table, write_table
 from estate_analytics.sources.tables import Tables
 
@@ -424,8 +424,8 @@ def publish_clean_deals_split(t: Tables) -> tuple[DataFrame, DataFrame]:
     unique = t.unique_deals()
     per_id = Window.partitionBy("id")
     listing_ids = t.listings.select(F.col("id").alias("object_id"), F.lit(True).alias("_has_listing"))
-    realtor_ids = broadcast_if_small(
-        t.realtors.select(F.col("id").alias("realtor_id"), F.lit(True).alias("_has_realtor"))
+    realtor_ids = broadcast_within(
+        t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), F.lit(True).alias("_has_realtor"))
     )
     flagged = (
         unique.withColumn("_copies", F.count(F.lit(1)).over(per_id))

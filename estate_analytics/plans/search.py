@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import ratio
 from estate_analytics.operators.joins import (
-    broadcast_if_small,
+    broadcast_within,
     id_filter,
-    lookup_ids,
     named,
 )
 from estate_analytics.sources.tables import Tables
@@ -30,9 +29,9 @@ def _listings_of(
     district: str | None = None,
     material: str | None = None,
 ) -> DataFrame:
-    type_ids = lookup_ids(t.property_types, type_name)
-    district_ids = lookup_ids(t.districts, district)
-    material_ids = lookup_ids(t.materials, material)
+    type_ids = t.ids_named("property_types", type_name)
+    district_ids = t.ids_named("districts", district)
+    material_ids = t.ids_named("materials", material)
     return t.listings.filter(
         id_filter("type_id", type_ids)
         & id_filter("district_id", district_ids)
@@ -44,7 +43,7 @@ def _realtor_ids(t: Tables, **names: str) -> DataFrame:
     cond = F.lit(True)
     for column, value in names.items():
         cond = cond & (F.col(column) == value)
-    return broadcast_if_small(t.realtors.filter(cond).select(F.col("id").alias("realtor_id")))
+    return broadcast_within(t, "realtors", t.realtors.filter(cond).select(F.col("id").alias("realtor_id")))
 
 
 def on_sale_by_floor(t: Tables, floor: int = 2) -> DataFrame:
@@ -179,7 +178,7 @@ def listings_rated_on(
 ) -> DataFrame:
     """Distinct (address, district, type) of listings with ``rooms`` rated on a criterion."""
     rated = (
-        t.ratings.filter(id_filter("parameter_id", lookup_ids(t.criteria, criterion)))
+        t.ratings.filter(id_filter("parameter_id", t.ids_named("criteria", criterion)))
         .select(F.col("object_id").alias("id"))
         .distinct()
     )
@@ -208,7 +207,7 @@ def price_gap_by_floor(t: Tables, floor: int = 2) -> DataFrame:
     listings = t.listings.filter(F.col("floor") == floor).select(
         F.col("id").alias("object_id"), "address", F.col("cost").alias("asking")
     )
-    realtors = broadcast_if_small(t.realtors.select(
+    realtors = broadcast_within(t, "realtors", t.realtors.select(
         F.col("id").alias("realtor_id"), "f_name", "s_name", "t_name"
     ))
     return (
@@ -331,7 +330,7 @@ WHERE p.name = 'Квартира' AND m.name = 'Панель' AND l.rooms = 2
 def _rating_sums(t: Tables, criterion: str | None) -> DataFrame:
     """Per listing: sum and count of non-NULL scores on a criterion (pre-aggregated)."""
     return (
-        t.ratings.filter(id_filter("parameter_id", lookup_ids(t.criteria, criterion)))
+        t.ratings.filter(id_filter("parameter_id", t.ids_named("criteria", criterion)))
         .groupBy("object_id")
         .agg(F.sum("rate").alias("rate_sum"), F.count("rate").alias("rate_n"))
     )

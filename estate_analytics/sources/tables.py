@@ -41,13 +41,32 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         )
 
 
+# Stored files do not change under a given path, modification time and length,
+# so a schema check or a lookup's rows are read once per process for each.
+_CHECKED: set[tuple] = set()
+_LOOKUP_ROWS: dict[tuple, list[tuple[int, str]]] = {}
+_SMALL: dict[tuple, bool] = {}
+
+
+def file_version(spark: SparkSession, location: str) -> tuple:
+    """(location, modification time, length) of a file or folder, from its file system."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(location)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return (location, status.getModificationTime(), status.getLen())
+
+
 def read_table(spark: SparkSession, path: str, name: str, strict: bool = True) -> DataFrame:
     """Read one table from ``<path>/<name>.parquet`` with its declared schema."""
     location = os.path.join(path, f"{name}.parquet")
     declared = schema_of(name)
     if strict:
-        # Reads only the Parquet footer; no data is scanned.
-        check_schema(name, spark.read.parquet(location).schema, declared)
+        version = file_version(spark, location)
+        if version not in _CHECKED:
+            # Reads only the Parquet footer; no data is scanned.
+            check_schema(name, spark.read.parquet(location).schema, declared)
+            _CHECKED.add(version)
     return spark.read.schema(declared).parquet(location)
 
 
@@ -87,6 +106,36 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.path, name, self.strict)
         return self._frames[name]
 
+    def lookup_rows(self, name: str) -> list[tuple[int, str]]:
+        """(id, name) rows of a fixed-size lookup table."""
+        key = None
+        if name not in self._frames and self.path is not None:
+            key = file_version(self.spark, os.path.join(self.path, f"{name}.parquet"))
+            if key in _LOOKUP_ROWS:
+                return _LOOKUP_ROWS[key]
+        rows = [(r["id"], r["name"]) for r in self.table(name).select("id", "name").collect()]
+        if key is not None:
+            _LOOKUP_ROWS[key] = rows
+        return rows
+
+    def is_small(self, name: str, max_rows: int) -> bool:
+        """Whether a table holds at most ``max_rows`` rows (a bounded count, cached per file)."""
+        key = None
+        if name not in self._frames and self.path is not None:
+            key = (file_version(self.spark, os.path.join(self.path, f"{name}.parquet")), max_rows)
+            if key in _SMALL:
+                return _SMALL[key]
+        small = self.table(name).limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SMALL[key] = small
+        return small
+
+    def ids_named(self, lookup: str, name: str | None) -> list[int] | None:
+        """Ids of a lookup's rows named exactly ``name``; None (no filter) when name is None."""
+        if name is None:
+            return None
+        return [i for i, n in self.lookup_rows(lookup) if n == name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
