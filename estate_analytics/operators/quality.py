@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import broadcast_if_small
+from estate_analytics.operators.joins import BROADCAST_MAX_ROWS
 from estate_analytics.sources.sinks import write_table
 from estate_analytics.sources.tables import Tables
 
@@ -50,26 +50,47 @@ def _row_key(table: str) -> F.Column:
     return (F.col("object_id") if table == "rooms" else F.col("id")).cast("string")
 
 
-def _offending(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _row_key(table).alias("row_key")
-    )
-
+def dangling_references(t: Tables) -> DataFrame:
+    """(parent, value): every non-NULL referenced value that its parent table lacks.
 
-def dangling_rows(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent id."""
-    values = child.select(column).filter(F.col(column).isNotNull()).distinct()
-    missing = values.join(
-        parent.select(F.col("id").alias(column)), column, "left_anti"
-    )
-    return child.join(broadcast_if_small(missing), column, "left_semi")
+    The distinct referenced values of all foreign keys are checked against
+    their parents in one job, and the (small) result is checkpointed so that
+    every child table can be matched against it without recomputing it.
+    """
+    refs = None
+    for child, column, parent in FOREIGN_KEYS:
+        values = t.table(child).select(
+            F.lit(parent).alias("parent"), F.col(column).alias("value")
+        ).filter(F.col("value").isNotNull())
+        refs = values if refs is None else refs.unionByName(values)
+    parents = None
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        ids = t.table(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("value"))
+        parents = ids if parents is None else parents.unionByName(ids)
+    missing = refs.distinct().join(parents.distinct(), ["parent", "value"], "left_anti")
+    return missing.checkpoint(eager=True)
+
+
+def _single_table_rules(table: str) -> list[tuple[str, F.Column]]:
+    rules = [
+        (f"length:{column}", F.char_length(column) > limit)
+        for tb, column, limit in LENGTH_LIMITS
+        if tb == table
+    ]
+    if table == "rooms":
+        lo, hi = ROOM_TYPES
+        rules += [
+            ("check:room_type_id", ~F.col("room_type_id").between(lo, hi)),
+            ("check:square", F.col("square") <= 0),
+        ]
+    return rules
 
 
 def constraint_violations(t: Tables) -> DataFrame:
     """(table_name, rule, row_key, n_rows) for every broken key, reference, check or limit."""
-    grouped = []
+    parts = []
     for table in KEYED_TABLES:
-        grouped.append(
+        parts.append(
             t.table(table).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
             .filter(F.col("n_rows") > 1)
             .select(
@@ -77,31 +98,34 @@ def constraint_violations(t: Tables) -> DataFrame:
                 F.col("id").cast("string").alias("row_key"), "n_rows",
             )
         )
-    rows = []
+    missing = dangling_references(t)
+    small = missing.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    offending = []
     for child, column, parent in FOREIGN_KEYS:
-        rows.append(
-            _offending(dangling_rows(t.table(child), column, t.table(parent)), child,
-                       f"foreign_key:{column}")
+        absent = missing.filter(F.col("parent") == parent).select(F.col("value").alias(column))
+        rows = t.table(child).join(F.broadcast(absent) if small else absent, column, "left_semi")
+        offending.append(rows.select(
+            F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"),
+            _row_key(child).alias("row_key"),
+        ))
+    for table in dict.fromkeys([tb for tb, _, _ in LENGTH_LIMITS] + ["rooms"]):
+        rules = _single_table_rules(table)
+        broken = F.filter(
+            F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
         )
-    rooms = t.rooms
-    lo, hi = ROOM_TYPES
-    rows.append(_offending(rooms.filter(~F.col("room_type_id").between(lo, hi)), "rooms",
-                           "check:room_type_id"))
-    rows.append(_offending(rooms.filter(F.col("square") <= 0), "rooms", "check:square"))
-    for table, column, limit in LENGTH_LIMITS:
-        rows.append(
-            _offending(t.table(table).filter(F.char_length(column) > limit), table,
-                       f"length:{column}")
+        offending.append(
+            t.table(table).select(
+                F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                _row_key(table).alias("row_key"),
+            )
         )
-    offending = rows[0]
-    for r in rows[1:]:
-        offending = offending.unionByName(r)
-    counted = offending.groupBy("table_name", "rule", "row_key").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    for g in grouped:
-        counted = counted.unionByName(g)
-    return counted
+    rows = offending[0]
+    for r in offending[1:]:
+        rows = rows.unionByName(r)
+    out = rows.groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    for part in parts:
+        out = out.unionByName(part)
+    return out
 
 
 def _fk_sql(child: str, column: str, parent: str) -> str:
