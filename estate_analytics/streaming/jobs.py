@@ -107,9 +107,11 @@ def _latest_per_key(spark: SparkSession, root: str, key: str, schema_df: DataFra
 # -- attendance ---------------------------------------------------------------
 
 
-def stream_attendance_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_attendance_to(
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
+) -> DataFrame:
     """Per-realtor late and overtime seconds, kept current as swipes arrive."""
-    swipes = read_stream(spark, folder, "badge_events").dropDuplicates(["id"])
+    swipes = read_stream(spark, folder, "badge_events", max_files).dropDuplicates(["id"])
     totals = swipe_scores(swipes).groupBy("realtor_id").agg(
         F.sum("late").alias("late_seconds"), F.sum("over").alias("overtime_seconds")
     )
@@ -127,13 +129,15 @@ def stream_attendance(spark: SparkSession, path: str) -> DataFrame:
 # -- listing status -----------------------------------------------------------
 
 
-def stream_status_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_status_to(
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
+) -> DataFrame:
     """Latest on-sale status per listing, kept current as sales are inserted and deleted.
 
     ``max_by(status, seq)`` does not depend on arrival order, and re-delivered
     rows do not change it, so no deduplication state is needed.
     """
-    latest = status_from_changes(read_stream(spark, folder, "deal_changes"))
+    latest = status_from_changes(read_stream(spark, folder, "deal_changes", max_files))
     _run(
         latest.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/updates")),
         f"{work}/checkpoint",
@@ -148,15 +152,17 @@ def stream_status(spark: SparkSession, path: str) -> DataFrame:
 # -- change logs --------------------------------------------------------------
 
 
-def stream_change_logs_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_change_logs_to(
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
+) -> DataFrame:
     """Audit rows from the sales feed and price history rows from the listings feed.
 
     Two file sinks, each exactly-once; returns the audit sink's rows.
     """
-    audit = audit_rows(read_stream(spark, folder, "deal_changes").dropDuplicates(["seq"]))
+    audit = audit_rows(read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"]))
     _run(audit.writeStream.format("parquet").option("path", f"{work}/audit"), f"{work}/ck-audit")
     history = price_history_rows(
-        read_stream(spark, folder, "listing_changes").dropDuplicates(["seq"])
+        read_stream(spark, folder, "listing_changes", max_files).dropDuplicates(["seq"])
     )
     _run(
         history.writeStream.format("parquet").option("path", f"{work}/price_history"),
@@ -172,7 +178,9 @@ def stream_change_logs(spark: SparkSession, path: str) -> DataFrame:
 # -- sale checks --------------------------------------------------------------
 
 
-def stream_sale_checks_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_sale_checks_to(
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
+) -> DataFrame:
     """A verdict per incoming sales change against static listings and ratings.
 
     Verdicts go to one sink, rejected changes to a quarantine sink; both are
@@ -180,7 +188,7 @@ def stream_sale_checks_to(spark: SparkSession, folder: str, work: str) -> DataFr
     """
     static = Tables.read(spark, folder)
     low = low_rated_listings(static.ratings)
-    changes = read_stream(spark, folder, "deal_changes").dropDuplicates(["seq"])
+    changes = read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"])
     verdicts = sale_verdicts(changes, static.listings, low)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -225,7 +233,9 @@ def _mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(marker, True).close()
 
 
-def stream_bonuses_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_bonuses_to(
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
+) -> DataFrame:
     """Realtor bonus balances kept current as sales changes arrive, in any file order.
 
     The balances live in versioned state tables: version N is built from the
@@ -236,7 +246,7 @@ def stream_bonuses_to(spark: SparkSession, folder: str, work: str) -> DataFrame:
     batch ledger whatever the arrival order.
     """
     state = f"{work}/state"
-    changes = read_stream(spark, folder, "deal_changes").dropDuplicates(["seq"])
+    changes = read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"])
     empty = {
         "first": "realtor_id long, first_seq long",
         "balance": "realtor_id long, bonus double",
