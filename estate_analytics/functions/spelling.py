@@ -2,7 +2,7 @@
 
 The speller works on three-digit groups (millions, thousands, units); each
 group is spelled with ``element_at`` over the word lists below, and the
-groups are concatenated.  It reproduces the agency's original wording,
+groups are concatenated.  It keeps the agency's established wording,
 including its quirks: a double space before "миллион", the plural ending
 written apart ("миллион а", "миллион ов"), "один тысяча", "тысячи" after any
 count ending in 2..4, and no word for zero or negative amounts.  Inputs

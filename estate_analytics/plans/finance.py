@@ -1,8 +1,8 @@
 """Parameterised calculations: currency, commission, payouts, sale terms,
 mortgage and tax, sales mix.
 
-Each calculation runs over every row in one job; where the original routine
-looked up one id, filter the result instead.
+Each calculation runs over every row in one job; to look at one listing or
+realtor, filter the result.
 """
 
 from __future__ import annotations
@@ -264,11 +264,11 @@ WHERE p.name = 'Квартира' AND l.cost / NULLIF(l.square, 0) BETWEEN 10000
 def avg_sale_price_change(
     t: Tables, start_year: int = 2015, end_year: int = 2020, type_id: int = 1
 ) -> DataFrame:
-    """(mean sale price in start_year / mean in end_year − 1) × 100, as originally written.
+    """(mean sale price in start_year / mean in end_year − 1) × 100.
 
-    The type parameter is shadowed by the column of the same name, so it only
-    removes deals whose listing is missing or has no type.  ``type_id`` is
-    accepted for the same signature and does not filter.
+    The agency's report compares a listing's type with itself, so the type
+    parameter only removes deals whose listing is missing or has no type;
+    ``type_id`` is accepted for that signature and does not filter further.
     """
     del type_id
     typed = t.listings.filter(F.col("type_id").isNotNull()).select(F.col("id").alias("object_id"))

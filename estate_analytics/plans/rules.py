@@ -36,7 +36,7 @@ def _asking_prices(t: Tables) -> DataFrame:
     return t.listings.select(
         F.col("id").alias("object_id"),
         F.col("status").alias("listing_status"),
-        # The asking price is held at single precision, as the rule declares it.
+        # The agency rule holds the asking price at single precision.
         F.col("cost").cast("float").cast("double").alias("asking"),
     )
 
@@ -71,7 +71,11 @@ SELECT * FROM j WHERE ratio < 0.8 OR ratio > 1.2
 
 
 def check_sale_status(t: Tables) -> DataFrame:
-    """Incoming sales of listings whose status is TRUE, rejected as the rule is written."""
+    """Incoming sales of listings whose status flag is TRUE (the flag means "on sale"), rejected.
+
+    The agency rule tests the flag this way round; a missing listing or a NULL
+    flag passes.
+    """
     changes = _incoming_sales(t, (INSERT, UPDATE)).select(
         "seq", F.col("new.id").alias("deal_id"), F.col("new.object_id").alias("object_id")
     )

@@ -118,8 +118,8 @@ def attendance_totals_to(t: Tables, realtors_path: str) -> DataFrame:
 def hours_worked(t: Tables, week_start: str = "2024-01-08", days: int = 7) -> DataFrame:
     """Per realtor: out-swipe times of day minus in-swipe times, |date − week_start| < days.
 
-    As originally written the window spans 13 days around week_start, and
-    unpaired swipes are not repaired.  NULL when one kind of swipe is absent.
+    The window therefore spans 13 days centred on week_start, and unpaired
+    swipes are not repaired.  NULL when one kind of swipe is absent.
     """
     start = dt.date.fromisoformat(week_start)
     lo, hi = start - dt.timedelta(days=days - 1), start + dt.timedelta(days=days - 1)

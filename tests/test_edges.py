@@ -161,7 +161,7 @@ def test_derive_cost_passports_phones_ratings_names(spark):
     assert sorted(r["id"] for r in rules.check_full_names(t).collect()) == [2, 3, 5]
 
 
-# Expected spellings of whole-rouble amounts, including the original wording's quirks.
+# Expected spellings of whole-rouble amounts, including the established wording's quirks.
 SPELLINGS = {
     1745641: "один  миллион семьсот сорок пять тысяч шестьсот сорок один рубль",
     2000000: "два  миллион а рублей",
