@@ -111,3 +111,67 @@ def spell_roubles(amount: Column) -> Column:
     n = amount.cast("long")
     spelled = F.trim(F.concat(_number_words(n), rouble_word(n)))
     return F.when(n.between(INT32_MIN, INT32_MAX), spelled)
+
+
+# -- grammatical spelling -------------------------------------------------------
+
+# Feminine forms, used for counts of thousands: одна тысяча, две тысячи.
+UNITS_FEMININE = ["", "одна", "две", "три", "четыре", "пять", "шесть", "семь", "восемь", "девять"]
+# Forms for one, few and many of each scale word.
+BILLION_FORMS = ("миллиард", "миллиарда", "миллиардов")
+MILLION_FORMS = ("миллион", "миллиона", "миллионов")
+ZERO_WORD = "ноль"
+MINUS_WORD = "минус"
+GRAMMATICAL_LIMIT = 10**12
+
+
+def plural_form(n: Column, forms: tuple[str, str, str]) -> Column:
+    """The Russian form of a counted noun: 1 / 2..4 / other, with 11..14 taking "many"."""
+    last, last2 = n % 10, n % 100
+    one, few, many = forms
+    return (
+        F.when(last2.between(11, 14), F.lit(many))
+        .when(last == 1, F.lit(one))
+        .when(last.between(2, 4), F.lit(few))
+        .otherwise(F.lit(many))
+    )
+
+
+def _group_words(x: Column, feminine: bool = False) -> Column:
+    """Array of the words for 0 <= x < 1000 (empty for 0)."""
+    h = F.floor(x / 100)
+    rest = x % 100
+    unit = F.when(rest >= 20, rest % 10).when(rest >= 10, F.lit(0)).otherwise(rest)
+    words = F.array(
+        F.when(h > 0, _word(HUNDREDS, h)),
+        F.when(rest >= 20, _word(TENS, F.floor(rest / 10))).when(rest >= 10, _word(TEENS, rest - 10)),
+        F.when(unit > 0, _word(UNITS_FEMININE if feminine else UNITS, unit)),
+    )
+    return F.filter(words, lambda w: w.isNotNull())
+
+
+def _scaled(count: Column, forms: tuple[str, str, str], feminine: bool = False) -> Column:
+    empty = F.array().cast("array<string>")
+    with_word = F.concat(_group_words(count, feminine), F.array(plural_form(count, forms)))
+    return F.when(count > 0, with_word).otherwise(empty)
+
+
+def spell_roubles_grammatical(amount: Column) -> Column:
+    """The whole-rouble amount in grammatical Russian: "двадцать одна тысяча рублей".
+
+    Agreement follows the usual rules (одна/две тысячи, 11..14 take the
+    plural of many, миллиона/миллионов), zero is "ноль рублей", negative
+    amounts start with "минус", words are separated by single spaces.
+    Amounts of a trillion roubles or more give NULL.
+    """
+    value = amount.cast("long")
+    n = F.abs(value)
+    words = F.concat(
+        _scaled(F.floor(n / 10**9) % 1000, BILLION_FORMS),
+        _scaled(F.floor(n / 10**6) % 1000, MILLION_FORMS),
+        _scaled(F.floor(n / 1000) % 1000, THOUSAND_FORMS, feminine=True),
+        _group_words(n % 1000),
+    )
+    number = F.when(n == 0, F.lit(ZERO_WORD)).otherwise(F.array_join(words, " "))
+    text = F.concat_ws(" ", F.when(value < 0, F.lit(MINUS_WORD)), number, plural_form(n, ROUBLE_FORMS))
+    return F.when(n < GRAMMATICAL_LIMIT, text)

@@ -445,6 +445,37 @@ def delete_where_deals(spark: SparkSession, path: str) -> DataFrame:
 
 
 
+# queries that compute what the agency's reports evidently mean
+
+
+def yoy_sales_growth_by_district(spark: SparkSession, path: str) -> DataFrame:
+    return market.yoy_sales_growth_by_district(Tables.read(spark, path))
+
+
+def avg_sale_price_change_for_type(spark: SparkSession, path: str) -> DataFrame:
+    return finance.avg_sale_price_change_for_type(Tables.read(spark, path))
+
+
+def room_type_area_share(spark: SparkSession, path: str) -> DataFrame:
+    return finance.room_type_area_share(Tables.read(spark, path))
+
+
+def hours_worked_in_week(spark: SparkSession, path: str) -> DataFrame:
+    return workforce.hours_worked_in_week(Tables.read(spark, path))
+
+
+def check_already_sold(spark: SparkSession, path: str) -> DataFrame:
+    return rules.check_already_sold(Tables.read(spark, path))
+
+
+def accrue_bonuses_net(spark: SparkSession, path: str) -> DataFrame:
+    return rules.accrue_bonuses_net(Tables.read(spark, path))
+
+
+def spell_sale_amounts_grammatical(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.spell_sale_amounts_grammatical(Tables.read(spark, path))
+
+
 def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
     """Row counts of every agency table, each read with (and checked against) its schema."""
     return table_row_counts(Tables.read(spark, path))

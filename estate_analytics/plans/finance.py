@@ -295,6 +295,53 @@ SELECT ((SELECT avg(cost) FROM d WHERE year(sale_date) = 2015)
 """
 
 
+def avg_sale_price_change_for_type(
+    t: Tables, start_year: int = 2015, end_year: int = 2020, type_id: int = 1
+) -> DataFrame:
+    """Percent change of the mean sale price of one property type from start_year to end_year."""
+    typed = t.listings.filter(F.col("type_id") == type_id).select(F.col("id").alias("object_id"))
+    year = F.year("sale_date")
+    means = (
+        t.unique_deals()
+        .filter(year.isin(start_year, end_year))
+        .join(typed, "object_id", "left_semi")
+        .agg(
+            F.avg(F.when(year == start_year, F.col("cost"))).alias("a"),
+            F.avg(F.when(year == end_year, F.col("cost"))).alias("b"),
+        )
+    )
+    return means.select(((ratio("b", "a") - 1) * 100).alias("change_percent"))
+
+
+AVG_SALE_PRICE_CHANGE_FOR_TYPE_SQL = """
+WITH d AS (
+  SELECT d.* FROM (SELECT DISTINCT * FROM deals) d JOIN listings l ON l.id = d.object_id
+  WHERE l.type_id = 1)
+SELECT ((SELECT avg(cost) FROM d WHERE year(sale_date) = 2020)
+        / NULLIF((SELECT avg(cost) FROM d WHERE year(sale_date) = 2015), 0) - 1) * 100
+       AS change_percent
+"""
+
+
+def room_type_area_share(t: Tables) -> DataFrame:
+    """Per listing and room type: the percent of the listing's area its rooms of that type take."""
+    per_type = t.rooms.groupBy("object_id", "room_type_id").agg(F.sum("square").alias("area"))
+    listings = t.listings.select(F.col("id").alias("object_id"), F.col("square").alias("l_square"))
+    return per_type.join(listings, "object_id").select(
+        "object_id", "room_type_id",
+        round_half_up(ratio("area", "l_square") * 100, 2).alias("area_percent"),
+    )
+
+
+ROOM_TYPE_AREA_SHARE_SQL = """
+SELECT r.object_id, r.room_type_id,
+  round((sum(r.square) / NULLIF(any_value(l.square), 0) * 100)::DECIMAL(38,10), 2)::DOUBLE
+    AS area_percent
+FROM rooms r JOIN listings l ON l.id = r.object_id
+GROUP BY r.object_id, r.room_type_id
+"""
+
+
 def room_area_ratio(t: Tables) -> DataFrame:
     """Per room row of an existing listing: listing square / room square, to 2 decimals."""
     listings = t.listings.select(F.col("id").alias("object_id"), F.col("square").alias("l_square"))

@@ -436,8 +436,14 @@ WHERE l.cost / NULLIF(l.square, 0) < m.mean_ppm
 """
 
 
-def yoy_sales_by_district(t: Tables, prev: int = 2021, cur: int = 2022) -> DataFrame:
-    """Deals per district in two years and the change, divided by the current year's count."""
+def yoy_sales_by_district(
+    t: Tables, prev: int = 2021, cur: int = 2022, relative_to: str = "cur"
+) -> DataFrame:
+    """Deals per district in two years and the change in percent of one year's count.
+
+    The agency's report divides by the current year's count (``relative_to``
+    "cur"); "prev" gives the usual growth relative to the previous year.
+    """
     listings = t.listings.select(F.col("id").alias("object_id"), "district_id")
     year = F.year("sale_date")
     counts = (
@@ -455,7 +461,8 @@ def yoy_sales_by_district(t: Tables, prev: int = 2021, cur: int = 2022) -> DataF
         .agg(F.sum("p").alias("prev_count"), F.sum("c").alias("cur_count"))
         .filter((F.col("prev_count") > 0) & (F.col("cur_count") > 0))
     )
-    change = (F.col("cur_count") - F.col("prev_count")) / F.col("cur_count") * 100
+    base = F.col("cur_count") if relative_to == "cur" else F.col("prev_count")
+    change = (F.col("cur_count") - F.col("prev_count")) / base * 100
     return counts.select(
         "district",
         F.col("prev_count").cast("long").alias("prev_count"),
@@ -476,3 +483,15 @@ SELECT district, prev_count, cur_count,
   round(((cur_count - prev_count) / cur_count * 100)::DECIMAL(38,10), 0)::DOUBLE AS change_percent
 FROM c WHERE prev_count > 0 AND cur_count > 0
 """
+
+
+def yoy_sales_growth_by_district(t: Tables, prev: int = 2021, cur: int = 2022) -> DataFrame:
+    """Year-over-year growth of deals per district, in percent of the previous year's count."""
+    return yoy_sales_by_district(t, prev, cur, relative_to="prev").withColumnRenamed(
+        "change_percent", "growth_percent"
+    )
+
+
+YOY_SALES_GROWTH_BY_DISTRICT_SQL = YOY_SALES_BY_DISTRICT_SQL.replace(
+    "/ cur_count * 100", "/ prev_count * 100"
+).replace("AS change_percent", "AS growth_percent")

@@ -90,6 +90,31 @@ WHERE c.op IN ('INSERT', 'UPDATE') AND l.status = TRUE
 """
 
 
+def check_already_sold(t: Tables) -> DataFrame:
+    """Incoming sales (INSERT or UPDATE) of listings that already have another sale.
+
+    Deals are first reduced per listing to their number of distinct ids and
+    smallest id, so a listing sold many times is one row on the join.
+    """
+    changes = _incoming_sales(t, (INSERT, UPDATE)).select(
+        "seq", F.col("new.id").alias("deal_id"), F.col("new.object_id").alias("object_id")
+    )
+    sold = t.deals.filter(F.col("id").isNotNull()).groupBy("object_id").agg(
+        F.count_distinct("id").alias("n"), F.min("id").alias("first_id")
+    )
+    other = (F.col("n") > 1) | (F.col("first_id") != F.col("deal_id"))
+    return changes.join(sold, "object_id").filter(other).select("seq", "deal_id", "object_id")
+
+
+CHECK_ALREADY_SOLD_SQL = """
+WITH c AS (SELECT DISTINCT seq, new.id AS deal_id, new.object_id AS object_id
+           FROM deal_changes WHERE op IN ('INSERT', 'UPDATE'))
+SELECT c.seq, c.deal_id, c.object_id FROM c
+WHERE EXISTS (SELECT 1 FROM deals d WHERE d.object_id = c.object_id
+              AND (c.deal_id IS NULL OR d.id <> c.deal_id))
+"""
+
+
 def check_low_rated(t: Tables, below: float = 2) -> DataFrame:
     """New sales (INSERTs) of listings with any rating below ``below``, rejected."""
     changes = _incoming_sales(t, (INSERT,)).select(
@@ -303,10 +328,26 @@ FROM v
 """
 
 
-def bonus_deltas(changes: DataFrame, rate: float = 0.05) -> DataFrame:
-    """Per deduplicated change: the realtor, the signed bonus delta, its kind and completeness."""
+def bonus_deltas(changes: DataFrame, rate: float = 0.05, net_updates: bool = False) -> DataFrame:
+    """Per deduplicated change: the realtor, the signed bonus delta, its kind and completeness.
+
+    With ``net_updates`` an UPDATE also gives a debit of the old amount from
+    the old realtor (needing both row images complete), so that the balance
+    follows the sale's current price.
+    """
     op = F.col("op")
     puts = op.isin(INSERT, UPDATE)
+    if net_updates:
+        reversal = changes.filter(op == UPDATE).select(
+            "seq",
+            "op",
+            F.col("old.realtor_id").alias("realtor_id"),
+            (-F.lit(rate) * F.col("old.cost")).alias("delta"),
+            (struct_complete("old", DEAL_VALUE_FIELDS) & struct_complete("new", DEAL_VALUE_FIELDS))
+            .alias("complete"),
+            F.lit(False).alias("credit"),
+        )
+        return bonus_deltas(changes, rate).unionByName(reversal)
     return changes.select(
         "seq",
         "op",
@@ -320,7 +361,8 @@ def bonus_deltas(changes: DataFrame, rate: float = 0.05) -> DataFrame:
 
 
 def bonus_ledger(
-    changes: DataFrame, existing: DataFrame | None = None, rate: float = 0.05
+    changes: DataFrame, existing: DataFrame | None = None, rate: float = 0.05,
+    net_updates: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(bonus balances, rejected changes) after a deduplicated sales change feed.
 
@@ -332,7 +374,7 @@ def bonus_ledger(
     before the feed.  Only per-realtor aggregates are joined back, so a
     realtor with a large share of the sales never lands in one task.
     """
-    d = bonus_deltas(changes, rate)
+    d = bonus_deltas(changes, rate, net_updates)
     complete = d.filter(F.col("complete"))
     credits = complete.filter(F.col("credit"))
     first = credits.groupBy("realtor_id").agg(F.min("seq").alias("first_seq"))
@@ -380,6 +422,35 @@ GROUP BY k.rid
 """
 
 
+def accrue_bonuses_net(t: Tables, rate: float = 0.05) -> DataFrame:
+    """Bonus balances where an UPDATE also reverses the old amount from the old realtor.
+
+    The reversal is a debit like a DELETE's: it needs the old realtor to have
+    a bonus row from an earlier accepted change.
+    """
+    balances, _ = bonus_ledger(distinct_changes(t.deal_changes), rate=rate, net_updates=True)
+    return balances
+
+
+ACCRUE_BONUSES_NET_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM deal_changes),
+k AS (
+  SELECT c.seq, c.op IN ('INSERT', 'UPDATE') AS credit,
+    CASE WHEN c.op IN ('INSERT', 'UPDATE') THEN c.new.realtor_id ELSE c.old.realtor_id END AS rid,
+    CASE WHEN c.op IN ('INSERT', 'UPDATE') THEN 0.05 * c.new.cost ELSE -0.05 * c.old.cost END AS delta,
+    CASE WHEN c.op IN ('INSERT', 'UPDATE') THEN {_COMPLETE_NEW} ELSE {_COMPLETE_OLD} END AS complete
+  FROM c
+  UNION ALL
+  SELECT c.seq, FALSE, c.old.realtor_id, -0.05 * c.old.cost, {_COMPLETE_NEW} AND {_COMPLETE_OLD}
+  FROM c WHERE c.op = 'UPDATE'),
+f AS (SELECT rid, min(seq) AS first_seq FROM k WHERE complete AND credit GROUP BY rid)
+SELECT k.rid AS realtor_id, sum(k.delta) AS bonus
+FROM k JOIN f ON f.rid = k.rid
+WHERE k.complete AND (k.credit OR k.seq > f.first_seq)
+GROUP BY k.rid
+"""
+
+
 def accrue_bonuses_to(
     t: Tables, bonus_path: str, quarantine_path: str, existing_path: str | None = None
 ) -> DataFrame:

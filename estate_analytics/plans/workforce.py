@@ -122,7 +122,17 @@ def hours_worked(t: Tables, week_start: str = "2024-01-08", days: int = 7) -> Da
     swipes are not repaired.  NULL when one kind of swipe is absent.
     """
     start = dt.date.fromisoformat(week_start)
-    lo, hi = start - dt.timedelta(days=days - 1), start + dt.timedelta(days=days - 1)
+    return _seconds_between(t, start - dt.timedelta(days=days - 1), start + dt.timedelta(days=days - 1))
+
+
+def hours_worked_in_week(t: Tables, week_start: str = "2024-01-08") -> DataFrame:
+    """Per realtor: seconds in the office in the seven days starting at week_start."""
+    start = dt.date.fromisoformat(week_start)
+    return _seconds_between(t, start, start + dt.timedelta(days=6))
+
+
+def _seconds_between(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Out-swipe minus in-swipe times of day per realtor, swipe dates in [lo, hi]."""
     day = F.to_date("action_time")
     t_sec = seconds_of_day("action_time")
     a = F.col("action_type")
@@ -148,6 +158,12 @@ GROUP BY realtor_id
 """
 
 
+HOURS_WORKED_IN_WEEK_SQL = HOURS_WORKED_SQL.replace(
+    "abs(CAST(action_time AS DATE) - DATE '2024-01-08') < 7",
+    "CAST(action_time AS DATE) BETWEEN DATE '2024-01-08' AND DATE '2024-01-14'",
+)
+
+
 def under_hours(t: Tables, week_start: str = "2024-01-08", hours: float = 40) -> DataFrame:
     """Realtors whose hours_worked total is known and below ``hours``."""
     return hours_worked(t, week_start).filter(F.col("seconds_worked") < hours * 3600).select(

@@ -329,3 +329,51 @@ def test_update_replaces_and_delete_removes_by_latest_seq(spark):
     )
     got = {r["id"]: r["cost"] for r in merge_deal_changes(snapshot, changes).collect()}
     assert got == {2: 20.0, 3: 30.0, 4: 40.0}
+
+
+# Grammatical spellings, worked out by hand.
+GRAMMATICAL = {
+    1: "один рубль",
+    21000: "двадцать одна тысяча рублей",
+    2000000: "два миллиона рублей",
+    1745641: "один миллион семьсот сорок пять тысяч шестьсот сорок один рубль",
+    12000: "двенадцать тысяч рублей",
+    0: "ноль рублей",
+    11: "одиннадцать рублей",
+    112: "сто двенадцать рублей",
+    2001: "две тысячи один рубль",
+    5000000000: "пять миллиардов рублей",
+    -3: "минус три рубля",
+    14000000: "четырнадцать миллионов рублей",
+    10**12: None,
+}
+
+
+def test_grammatical_spelling(spark):
+    deals = frame(spark, [dict(id=i, cost=float(v)) for i, v in enumerate(GRAMMATICAL)], DEAL)
+    got = {r["amount"]: r["amount_words"] for r in pricing.spell_sale_amounts_grammatical(
+        Tables.of(spark, deals=deals)).collect()}
+    assert got == {float(k): v for k, v in GRAMMATICAL.items()}
+
+
+def img(i, o, r, c):
+    return {"id": i, "object_id": o, "sale_date": dt.date(2023, 1, 1), "realtor_id": r, "cost": c}
+
+
+def test_already_sold_and_net_bonuses(spark):
+    deals = frame(spark, [dict(id=1, object_id=10), dict(id=2, object_id=11),
+                          dict(id=3, object_id=11)], DEAL)
+    changes = spark.createDataFrame(
+        [
+            (1, "INSERT", None, img(5, 10, 7, 1000.0), dt.datetime(2023, 1, 2), "u"),
+            (2, "UPDATE", img(1, 10, 7, 1000.0), img(1, 10, 8, 3000.0), dt.datetime(2023, 1, 3), "u"),
+            (3, "INSERT", None, img(6, 12, 8, 2000.0), dt.datetime(2023, 1, 4), "u"),
+            (4, "UPDATE", img(2, 11, 8, 500.0), img(2, 11, 8, 600.0), dt.datetime(2023, 1, 5), "u"),
+        ],
+        FEED,
+    )
+    t = Tables.of(spark, deals=deals, deal_changes=changes)
+    assert sorted(r["seq"] for r in rules.check_already_sold(t).collect()) == [1, 4]
+    net = {r["realtor_id"]: r["bonus"] for r in rules.accrue_bonuses_net(t).collect()}
+    # 7: +50 (seq 1) −50 (seq 2 reverses); 8: +150 (seq 2) +100 (seq 3) −25 +30 (seq 4)
+    assert net == {7: pytest.approx(0.0), 8: pytest.approx(255.0)}
