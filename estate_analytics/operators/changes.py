@@ -5,14 +5,14 @@ the ``old`` and ``new`` row images and the commit ``ts`` and ``user``.  Rows
 sharing a seq are re-deliveries of one change.  Merges never replay the feed
 row by row: every key touched is decided by its highest-seq event, found
 with one ``max_by`` aggregate (partially aggregated before the shuffle), and
-the untouched part of the snapshot is kept with an anti join.  Because the
+one full outer join with the snapshot keeps the untouched rows.  Because the
 merged snapshot is a pure function of the old snapshot and the feed, a job
 that stops half-way is simply run again; no change can be applied twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.sources.schemas import schema_of
@@ -21,12 +21,15 @@ from estate_analytics.sources.tables import Tables
 
 DEAL_FIELDS = ["id", "object_id", "sale_date", "realtor_id", "cost"]
 LISTING_FEED_FIELDS = ["district_id", "type_id", "status", "cost", "square", "cost_per_m2"]
-LISTING_KEPT_FIELDS = ["address", "floor", "rooms", "description", "material_id", "list_date"]
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
-    """One row per seq: re-delivered copies of a change collapse."""
-    return feed.dropDuplicates(["seq"])
+    """One row per seq: re-delivered copies of a change collapse.
+
+    Rows sharing a seq are identical copies, so a full-row distinct (a hash
+    aggregate with map-side combining) keeps exactly one of each.
+    """
+    return feed.dropDuplicates()
 
 
 def audit_rows(changes: DataFrame) -> DataFrame:
@@ -64,6 +67,44 @@ def _latest(events: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     )
 
 
+def _events(changes: DataFrame, kinds: list[tuple[Column, str, int, list[Column]]]) -> DataFrame:
+    """One pass over the feed: each change becomes up to len(kinds) (id, seq, prio, values) events.
+
+    ``kinds`` holds (condition, image, prio, values): when the condition holds,
+    the event keys on ``image``.id with those values.
+    """
+    structs = [
+        F.when(cond, F.struct(F.col(f"{image}.id").alias("id"), F.col("seq"),
+                              F.lit(prio).alias("prio"), *values))
+        for cond, image, prio, values in kinds
+    ]
+    return (
+        changes.select(F.explode(F.array(*structs)).alias("e"))
+        .filter(F.col("e").isNotNull())
+        .select("e.*")
+    )
+
+
+def _merge(snapshot: DataFrame, latest: DataFrame, feed_columns: list[str]) -> DataFrame:
+    """Snapshot rows untouched by the feed, plus the ids whose latest event puts a row.
+
+    One full outer join on id: an id whose latest event removes it drops out;
+    a put takes the feed's columns and keeps the snapshot's other columns
+    (NULL when the id is new).
+    """
+    columns = snapshot.columns
+    s = snapshot.alias("s")
+    merged = s.join(latest.alias("l"), "id", "full_outer").filter(
+        F.col("l.prio").isNull() | (F.col("l.prio") == 1)
+    )
+    pick = [
+        F.when(F.col("l.prio").isNotNull(), F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+        if c in feed_columns else F.col(f"s.{c}").alias(c)
+        for c in columns if c != "id"
+    ]
+    return merged.select("id", *pick).select(*columns)
+
+
 def merge_deal_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Sales snapshot after applying a deduplicated feed in seq order.
 
@@ -72,23 +113,19 @@ def merge_deal_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     old.id.  Values come from ``new`` as given, NULL fields included.
     """
     values = [c for c in DEAL_FIELDS if c != "id"]
-    puts = changes.filter(F.col("op").isin("INSERT", "UPDATE")).select(
-        F.col("new.id").alias("id"), "seq", F.lit(1).alias("prio"),
-        *[F.col(f"new.{c}").alias(c) for c in values],
-    )
-    removes = changes.filter(F.col("op").isin("UPDATE", "DELETE")).select(
-        F.col("old.id").alias("id"), "seq", F.lit(0).alias("prio"),
-        *[F.lit(None).cast(snapshot.schema[c].dataType).alias(c) for c in values],
-    )
-    latest = _latest(puts.unionByName(removes), "id", values)
-    kept = snapshot.join(latest.select("id"), "id", "left_anti")
-    put = latest.filter(F.col("prio") == 1).select(*DEAL_FIELDS)
-    return kept.select(*DEAL_FIELDS).unionByName(put)
+    op = F.col("op")
+    nulls = [F.lit(None).cast(snapshot.schema[c].dataType).alias(c) for c in values]
+    events = _events(changes, [
+        (op.isin("INSERT", "UPDATE"), "new", 1, [F.col(f"new.{c}").alias(c) for c in values]),
+        (op.isin("UPDATE", "DELETE"), "old", 0, nulls),
+    ])
+    latest = _latest(events, "id", values)
+    return _merge(snapshot, latest, values)
 
 
 def apply_deal_changes(t: Tables) -> DataFrame:
     """The sales table as it stands after the last change of the feed."""
-    return merge_deal_changes(t.unique_deals(), distinct_changes(t.deal_changes))
+    return merge_deal_changes(t.unique_deals_by_id(), distinct_changes(t.deal_changes))
 
 
 APPLY_DEAL_CHANGES_SQL = """
@@ -118,24 +155,15 @@ def merge_listing_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     the feed's columns and keeps the snapshot's other columns when the id
     exists there (NULL otherwise).
     """
-    puts = changes.filter(F.col("op").isin("INSERT", "UPDATE")).select(
-        F.col("new.id").alias("id"), "seq", F.lit(1).alias("prio"),
-        *[F.col(f"new.{c}").alias(c) for c in LISTING_FEED_FIELDS],
-    )
-    deletes = changes.filter(F.col("op") == "DELETE").select(
-        F.col("old.id").alias("id"), "seq", F.lit(0).alias("prio"),
-        *[F.lit(None).cast(snapshot.schema[c].dataType).alias(c) for c in LISTING_FEED_FIELDS],
-    )
-    latest = _latest(puts.unionByName(deletes), "id", LISTING_FEED_FIELDS)
-    columns = snapshot.columns
-    kept = snapshot.join(latest.select("id"), "id", "left_anti")
-    put = (
-        latest.filter(F.col("prio") == 1)
-        .drop("prio")
-        .join(snapshot.select("id", *LISTING_KEPT_FIELDS), "id", "left")
-        .select(*columns)
-    )
-    return kept.select(*columns).unionByName(put)
+    op = F.col("op")
+    nulls = [F.lit(None).cast(snapshot.schema[c].dataType).alias(c) for c in LISTING_FEED_FIELDS]
+    events = _events(changes, [
+        (op.isin("INSERT", "UPDATE"), "new", 1,
+         [F.col(f"new.{c}").alias(c) for c in LISTING_FEED_FIELDS]),
+        (op == "DELETE", "old", 0, nulls),
+    ])
+    latest = _latest(events, "id", LISTING_FEED_FIELDS)
+    return _merge(snapshot, latest, LISTING_FEED_FIELDS)
 
 
 def apply_listing_changes(t: Tables) -> DataFrame:
@@ -183,7 +211,7 @@ def apply_deal_changes_to(t: Tables, root: str) -> str:
     """Write the merged sales snapshot to a new version named after the feed's last seq."""
     changes = distinct_changes(t.deal_changes)
     last = changes.agg(F.max("seq")).first()[0]
-    return write_snapshot(merge_deal_changes(t.unique_deals(), changes), root, last)
+    return write_snapshot(merge_deal_changes(t.unique_deals_by_id(), changes), root, last)
 
 
 def apply_listing_changes_to(t: Tables, root: str) -> str:

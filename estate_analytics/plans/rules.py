@@ -496,7 +496,7 @@ def publish_clean_deals_split(t: Tables) -> tuple[DataFrame, DataFrame]:
     all of them; a non-NULL object_id or realtor_id without a parent rejects
     the row.  NULL references pass.
     """
-    unique = t.unique_deals()
+    unique = t.unique_deals_by_id()
     per_id = Window.partitionBy("id")
     listing_ids = t.listings.select(F.col("id").alias("object_id"), F.lit(True).alias("_has_listing"))
     realtor_ids = broadcast_within(

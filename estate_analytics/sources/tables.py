@@ -146,6 +146,14 @@ class Tables:
     def unique_deals(self) -> DataFrame:
         return self.deals.dropDuplicates()
 
+    def unique_deals_by_id(self) -> DataFrame:
+        """Distinct deals, hash-partitioned on id, for plans that next join or window on id.
+
+        Copies of a row share its id, so deduplicating within id partitions is
+        exact, and an id (a key) never holds more than its few copies.
+        """
+        return self.deals.repartition("id").dropDuplicates()
+
     def unique_badge_events(self) -> DataFrame:
         return self.badge_events.dropDuplicates()
 
