@@ -22,7 +22,7 @@ from estate_analytics.functions.exprs import (
     whole_months,
 )
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
-from estate_analytics.plans.reports import rating_sums_per_listing
+from estate_analytics.plans.reports import criterion_means
 from estate_analytics.sources.sinks import append_table
 from estate_analytics.sources.tables import Tables
 
@@ -227,12 +227,7 @@ FROM k
 
 def criterion_averages(t: Tables) -> DataFrame:
     """Mean score per (listing id, criterion name); the listing need not exist."""
-    return (
-        rating_sums_per_listing(t.ratings.filter(F.col("object_id").isNotNull()), "parameter_id")
-        .join(named(t.criteria, "criterion"), F.col("parameter_id") == F.col("criterion_id"))
-        .groupBy("object_id", "criterion")
-        .agg(ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("avg_rate"))
-    )
+    return criterion_means(t, t.ratings.filter(F.col("object_id").isNotNull()))
 
 
 CRITERION_AVERAGES_SQL = """

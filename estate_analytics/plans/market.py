@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import ppm, ratio, round_half_up, whole_months
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
-from estate_analytics.plans.reports import rating_sums_per_listing
+from estate_analytics.plans.reports import criterion_means, rating_sums_per_listing
 from estate_analytics.sources.tables import Tables
 
 
@@ -298,10 +298,7 @@ def rating_grades(t: Tables) -> DataFrame:
     grade = _first_match([(avg >= b, g) for b, g, _ in GRADES], LOWEST_GRADE[0])
     verdict = _first_match([(avg >= b, v) for b, _, v in GRADES], LOWEST_GRADE[1])
     return (
-        rating_sums_per_listing(t.ratings.filter(F.col("object_id").isNotNull()), "parameter_id")
-        .join(named(t.criteria, "criterion"), F.col("parameter_id") == F.col("criterion_id"))
-        .groupBy("object_id", "criterion")
-        .agg(ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("avg_rate"))
+        criterion_means(t, t.ratings.filter(F.col("object_id").isNotNull()))
         .select(
             "object_id",
             "criterion",

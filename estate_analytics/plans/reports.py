@@ -167,6 +167,35 @@ def rating_sums_per_listing(ratings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def names_unique(t: Tables, lookup: str) -> bool:
+    """Whether no two rows of a fixed-size lookup share a name (read from its cached rows)."""
+    names = [n for _, n in t.lookup_rows(lookup)]
+    return len(names) == len(set(names))
+
+
+def criterion_sums(t: Tables, ratings: DataFrame) -> tuple[DataFrame, bool]:
+    """Per (listing, criterion name) rating sums, and whether they still need re-grouping.
+
+    Ratings are aggregated per (listing, criterion id) first.  When criterion
+    names are unique, each such group is already one (listing, name) group
+    and no second shuffle is needed.
+    """
+    sums = rating_sums_per_listing(ratings, "parameter_id").join(
+        named(t.criteria, "criterion"), F.col("parameter_id") == F.col("criterion_id")
+    )
+    return sums, not names_unique(t, "criteria")
+
+
+def criterion_means(t: Tables, ratings: DataFrame) -> DataFrame:
+    """(object_id, criterion, avg_rate): mean non-NULL score per listing and criterion name."""
+    sums, regroup = criterion_sums(t, ratings)
+    if regroup:
+        return sums.groupBy("object_id", "criterion").agg(
+            ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("avg_rate")
+        )
+    return sums.select("object_id", "criterion", ratio("rate_sum", "rate_n").alias("avg_rate"))
+
+
 def avg_rating_by_district(t: Tables) -> DataFrame:
     """Mean over all rating rows of a district's listings (not a mean of listing means)."""
     listings = t.listings.select(F.col("id").alias("object_id"), "district_id")
@@ -222,11 +251,7 @@ def avg_rating_by_object_criterion(t: Tables) -> DataFrame:
     """Mean score per (listing, criterion name), for existing listings and criteria."""
     listings = t.listings.select(F.col("id").alias("object_id"))
     return (
-        rating_sums_per_listing(t.ratings, "parameter_id")
-        .join(named(t.criteria, "criterion"), F.col("parameter_id") == F.col("criterion_id"))
-        .join(listings, "object_id", "left_semi")
-        .groupBy("object_id", "criterion")
-        .agg(ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("avg_rate"))
+        criterion_means(t, t.ratings.join(listings, "object_id", "left_semi"))
         .orderBy("object_id", "criterion")
     )
 
@@ -258,15 +283,18 @@ FROM listings l JOIN districts d ON d.id = l.district_id GROUP BY d.name
 def rating_range_by_object_criterion(t: Tables) -> DataFrame:
     """Highest and lowest score per listing and criterion, with district and address."""
     listings = t.listings.select(F.col("id").alias("object_id"), "district_id", "address")
-    return (
-        rating_sums_per_listing(t.ratings, "parameter_id")
-        .join(named(t.criteria, "criterion"), F.col("parameter_id") == F.col("criterion_id"))
-        .join(listings, "object_id")
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("object_id", "district", "address", "criterion")
-        .agg(F.max("rate_max").alias("max_rate"), F.min("rate_min").alias("min_rate"))
-        .orderBy("object_id", "district", "address", "criterion")
-    )
+    sums, regroup = criterion_sums(t, t.ratings)
+    located = sums.join(listings, "object_id").join(named(t.districts, "district"), "district_id")
+    keys = ["object_id", "district", "address", "criterion"]
+    if regroup:
+        ranged = located.groupBy(*keys).agg(
+            F.max("rate_max").alias("max_rate"), F.min("rate_min").alias("min_rate")
+        )
+    else:
+        ranged = located.select(
+            *keys, F.col("rate_max").alias("max_rate"), F.col("rate_min").alias("min_rate")
+        )
+    return ranged.orderBy(*keys)
 
 
 RATING_RANGE_BY_OBJECT_CRITERION_SQL = """

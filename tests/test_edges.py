@@ -7,7 +7,7 @@ import pytest
 
 from estate_analytics.functions.exprs import round_half_up, whole_months
 from estate_analytics.operators.changes import merge_deal_changes
-from estate_analytics.plans import finance, market, pricing, rules, search, workforce
+from estate_analytics.plans import finance, market, pricing, reports, rules, search, workforce
 from estate_analytics.sources.schemas import DDL
 from estate_analytics.sources.tables import Tables
 
@@ -377,3 +377,19 @@ def test_already_sold_and_net_bonuses(spark):
     net = {r["realtor_id"]: r["bonus"] for r in rules.accrue_bonuses_net(t).collect()}
     # 7: +50 (seq 1) −50 (seq 2 reverses); 8: +150 (seq 2) +100 (seq 3) −25 +30 (seq 4)
     assert net == {7: pytest.approx(0.0), 8: pytest.approx(255.0)}
+
+
+def test_criteria_sharing_a_name_are_pooled(spark):
+    criteria = spark.createDataFrame([(1, "Чистота"), (2, "Чистота"), (3, "Соседи")], DDL["criteria"])
+    ratings = spark.createDataFrame(
+        [(1, 5, None, 1, 2.0), (2, 5, None, 2, 4.0), (3, 5, None, 2, 6.0), (4, 5, None, 3, 1.0)],
+        DDL["ratings"],
+    )
+    listings = frame(spark, [listing(5)], LISTING)
+    t = Tables.of(spark, criteria=criteria, ratings=ratings, listings=listings,
+                  districts=lookups(spark)["districts"])
+    got = {r["criterion"]: r["avg_rate"] for r in finance.criterion_averages(t).collect()}
+    assert got == {"Чистота": 4.0, "Соседи": 1.0}
+    ranges = {r["criterion"]: (r["max_rate"], r["min_rate"])
+              for r in reports.rating_range_by_object_criterion(t).collect()}
+    assert ranges == {"Чистота": (6.0, 2.0), "Соседи": (1.0, 1.0)}
