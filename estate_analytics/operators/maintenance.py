@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.exprs import ratio
 from estate_analytics.operators.changes import DEAL_FIELDS, distinct_changes
 from estate_analytics.operators.ordering import global_row_number
-from estate_analytics.sources.schemas import LISTING_ROW
+from estate_analytics.sources.schemas import LISTING_ROW, schema_of
 from estate_analytics.sources.sinks import append_table
 from estate_analytics.sources.tables import Tables
 
@@ -185,34 +185,48 @@ def add_columns_with_defaults(realtors: DataFrame) -> DataFrame:
     return add_columns(realtors, REALTOR_ADDED_COLUMNS)
 
 
-# Older schema names of listings mapped to the canonical ones.
-LEGACY_LISTING_NAMES = {
-    "reo_id": "id",
-    "rooms_count": "rooms",
-    "object_desc": "description",
-    "bm_id": "material_id",
-    "date": "list_date",
+# Older schema: each table's name and its renamed columns in the canonical schema.
+LEGACY_TABLES = {
+    "types": ("property_types", {"type_id": "id"}),
+    "districts": ("districts", {"district_id": "id"}),
+    "bm": ("materials", {"bm_id": "id"}),
+    "ec": ("criteria", {"ec_id": "id"}),
+    "reo": ("listings", {
+        "reo_id": "id", "rooms_count": "rooms", "object_desc": "description",
+        "bm_id": "material_id", "date": "list_date",
+    }),
+    "eva": ("ratings", {
+        "eva_id": "id", "reo_id": "object_id", "date": "rate_date", "ec_id": "parameter_id",
+        "score": "rate",
+    }),
+    "realtors": ("realtors", {"realtor_id": "id", "phone_num": "contacts"}),
+    "sales": ("deals", {"sale_id": "id", "reo_id": "object_id", "date": "sale_date"}),
 }
-LEGACY_MATERIAL_NAMES = {"bm_id": "id"}
-CANONICAL_LISTING_COLUMNS = [
-    "id", "district_id", "address", "floor", "rooms", "type_id", "status", "cost",
-    "description", "material_id", "square", "list_date", "cost_per_m2",
-]
 
 
-def conform_legacy(reo: DataFrame, bm: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Listings (and materials) under the older names, renamed to the canonical schema.
+def conform_legacy(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables delivered under the older schema's names, renamed to the canonical schema.
 
-    Values are unchanged; cost_per_m2, absent from the older schema, is NULL.
+    Values are unchanged (names are not re-cased or trimmed); columns the
+    older schema lacks (cost_per_m2, passport, attendance and salary columns)
+    are added as NULL, cast to their declared types.
     """
-    listings = reo.withColumnsRenamed(LEGACY_LISTING_NAMES)
-    if "cost_per_m2" not in listings.columns:
-        listings = listings.withColumn("cost_per_m2", F.lit(None).cast("double"))
-    listings = listings.select(*CANONICAL_LISTING_COLUMNS)
-    materials = bm.withColumnsRenamed(LEGACY_MATERIAL_NAMES).select("id", "name") if bm is not None else None
-    return listings, materials
+    out = {}
+    for legacy_name, df in tables.items():
+        canonical, renames = LEGACY_TABLES[legacy_name]
+        renamed = df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
+        declared = schema_of(canonical)
+        out[canonical] = renamed.select(
+            *[
+                F.col(f.name).cast(f.dataType).alias(f.name) if f.name in renamed.columns
+                else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in declared.fields
+            ]
+        )
+    return out
 
 
 def conform_legacy_listings(reo: DataFrame, bm: DataFrame | None = None) -> DataFrame:
     """The canonical listings built from the older schema's ``reo`` rows."""
-    return conform_legacy(reo, bm)[0]
+    given = {"reo": reo} if bm is None else {"reo": reo, "bm": bm}
+    return conform_legacy(given)["listings"]

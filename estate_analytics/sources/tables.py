@@ -57,8 +57,46 @@ def file_version(spark: SparkSession, location: str) -> tuple:
     return (location, status.getModificationTime(), status.getLen())
 
 
-def read_table(spark: SparkSession, path: str, name: str, strict: bool = True) -> DataFrame:
-    """Read one table from ``<path>/<name>.parquet`` with its declared schema."""
+# Text formats of dates and timestamps in delimited files: day-first dates
+# such as 9.4.2018 and timestamps such as 2023-01-01,9:10:00.
+CSV_DATE_FORMAT = "d.M.yyyy"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd,H:mm:ss"
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``<path>/<name>.csv`` (with a header) into the table's declared schema.
+
+    Every column is read as text and converted explicitly: dates and
+    timestamps with the formats above, other columns by cast.  A value that
+    does not parse fails the job (ANSI casts) rather than becoming NULL.
+    Struct-valued change feeds have no text form and are read from Parquet.
+    """
+    declared = schema_of(name)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(
+        os.path.join(path, f"{name}.csv")
+    )
+    missing = [f.name for f in declared.fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"table {name}: columns {missing} are absent from the file")
+    out = []
+    for f in declared.fields:
+        c = F.col(f.name)
+        kind = f.dataType.simpleString()
+        if kind == "date":
+            out.append(F.to_date(c, CSV_DATE_FORMAT).alias(f.name))
+        elif kind.startswith("timestamp"):
+            out.append(F.to_timestamp_ntz(c, F.lit(CSV_TIMESTAMP_FORMAT)).alias(f.name))
+        else:
+            out.append(c.cast(f.dataType).alias(f.name))
+    return raw.select(*out)
+
+
+def read_table(
+    spark: SparkSession, path: str, name: str, strict: bool = True, fmt: str = "parquet"
+) -> DataFrame:
+    """Read one table from ``<path>/<name>.<fmt>`` with its declared schema."""
+    if fmt == "csv":
+        return read_csv_table(spark, path, name)
     location = os.path.join(path, f"{name}.parquet")
     declared = schema_of(name)
     if strict:
@@ -79,15 +117,20 @@ class Tables:
         path: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         strict: bool = True,
+        fmt: str = "parquet",
     ) -> None:
         self.spark = spark
         self.path = path
         self.strict = strict
+        self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, strict: bool = True) -> "Tables":
-        return cls(spark, path=path, strict=strict)
+    def read(
+        cls, spark: SparkSession, path: str, strict: bool = True, fmt: str = "parquet"
+    ) -> "Tables":
+        """Tables stored under ``path`` as Parquet (default) or as CSV files with a header."""
+        return cls(spark, path=path, strict=strict, fmt=fmt)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -95,7 +138,7 @@ class Tables:
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle in which the given tables replace (or add to) this one's."""
-        merged = Tables(self.spark, self.path, self._frames, self.strict)
+        merged = Tables(self.spark, self.path, self._frames, self.strict, self.fmt)
         merged._frames.update(frames)
         return merged
 
@@ -103,14 +146,14 @@ class Tables:
         if name not in self._frames:
             if self.path is None:
                 raise KeyError(f"table {name} is not in this bundle")
-            self._frames[name] = read_table(self.spark, self.path, name, self.strict)
+            self._frames[name] = read_table(self.spark, self.path, name, self.strict, self.fmt)
         return self._frames[name]
 
     def lookup_rows(self, name: str) -> list[tuple[int, str]]:
         """(id, name) rows of a fixed-size lookup table."""
         key = None
         if name not in self._frames and self.path is not None:
-            key = file_version(self.spark, os.path.join(self.path, f"{name}.parquet"))
+            key = file_version(self.spark, os.path.join(self.path, f"{name}.{self.fmt}"))
             if key in _LOOKUP_ROWS:
                 return _LOOKUP_ROWS[key]
         rows = [(r["id"], r["name"]) for r in self.table(name).select("id", "name").collect()]
@@ -122,7 +165,7 @@ class Tables:
         """Whether a table holds at most ``max_rows`` rows (a bounded count, cached per file)."""
         key = None
         if name not in self._frames and self.path is not None:
-            key = (file_version(self.spark, os.path.join(self.path, f"{name}.parquet")), max_rows)
+            key = (file_version(self.spark, os.path.join(self.path, f"{name}.{self.fmt}")), max_rows)
             if key in _SMALL:
                 return _SMALL[key]
         small = self.table(name).limit(max_rows + 1).count() <= max_rows

@@ -119,3 +119,46 @@ def test_schema_mismatch_fails_the_read(spark, tmp_path):
     )
     with pytest.raises(SchemaMismatch):
         Tables.read(spark, str(folder)).districts
+
+
+def test_csv_tables_parse_day_first_dates_and_comma_timestamps(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "deals.csv").write_text(
+        "id,object_id,sale_date,realtor_id,cost\n1,2,9.4.2018,3,4000000\n2,2,28.12.2022,,\n",
+        encoding="utf-8",
+    )
+    (folder / "badge_events.csv").write_text(
+        "id,realtor_id,action_time,action_type,recorded_at\n"
+        "1,1,\"2023-01-01,9:10:00\",1,\"2023-01-01,9:10:05\"\n",
+        encoding="utf-8",
+    )
+    t = Tables.read(spark, str(folder), fmt="csv")
+    rows = sorted(tuple(r) for r in t.deals.collect())
+    import datetime as dt
+
+    assert rows == [(1, 2, dt.date(2018, 4, 9), 3, 4000000.0), (2, 2, dt.date(2022, 12, 28), None, None)]
+    swipe = t.badge_events.first()
+    assert swipe["action_time"] == dt.datetime(2023, 1, 1, 9, 10, 0)
+    assert t.badge_events.schema["action_time"].dataType.simpleString() == "timestamp_ntz"
+    assert workforce.attendance_totals(t.with_tables(
+        realtors=spark.createDataFrame([(1, None, None, None, None, None, None, 0, 0)],
+                                       "id long, s_name string, f_name string, t_name string, "
+                                       "contacts string, passport string, base_salary decimal(19,2), "
+                                       "late_arrivals long, overtime long")
+    )).first()["late_arrivals"] == 600
+
+
+def test_legacy_tables_are_renamed(spark):
+    sales = spark.createDataFrame([(7, 3, None, 2, 5.0)],
+                                  "sale_id long, reo_id long, date date, realtor_id long, cost double")
+    eva = spark.createDataFrame([(1, 3, None, 4, 9.0)],
+                                "eva_id long, reo_id long, date date, ec_id long, score double")
+    realtors = spark.createDataFrame([(2, "Иванов", "Иван", "Иванович", "221-329-13")],
+                                     "realtor_id long, s_name string, f_name string, t_name string, "
+                                     "phone_num string")
+    out = maintenance.conform_legacy({"sales": sales, "eva": eva, "realtors": realtors})
+    assert out["deals"].columns == ["id", "object_id", "sale_date", "realtor_id", "cost"]
+    assert tuple(out["ratings"].first()) == (1, 3, None, 4, 9.0)
+    r = out["realtors"].first()
+    assert (r["id"], r["contacts"], r["passport"]) == (2, "221-329-13", None)
