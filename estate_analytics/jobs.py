@@ -476,6 +476,15 @@ def spell_sale_amounts_grammatical(spark: SparkSession, path: str) -> DataFrame:
     return pricing.spell_sale_amounts_grammatical(Tables.read(spark, path))
 
 
+
+def max_sale_ppm_on_listing(spark: SparkSession, path: str) -> DataFrame:
+    return search.max_sale_ppm_on_listing(Tables.read(spark, path))
+
+
+def monthly_payroll_punctual_company(spark: SparkSession, path: str) -> DataFrame:
+    return workforce.monthly_payroll_punctual_company(Tables.read(spark, path))
+
+
 def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
     """Row counts of every agency table, each read with (and checked against) its schema."""
     return table_row_counts(Tables.read(spark, path))

@@ -457,6 +457,29 @@ WHERE p.name = 'Квартира' AND di.name = 'Заречье'
 """
 
 
+def max_sale_ppm_on_listing(
+    t: Tables, type_name: str = "Квартира", district: str = "Заречье"
+) -> DataFrame:
+    """Largest sale price / area over deals of listings of a type in a district, each deal
+    divided by its own listing's area."""
+    listings = _listings_of(t, type_name, district).select(
+        F.col("id").alias("object_id"), F.col("square").alias("l_square")
+    )
+    return t.deals.join(listings, "object_id").agg(
+        F.max(ratio("cost", "l_square")).alias("max_ppm")
+    )
+
+
+MAX_SALE_PPM_ON_LISTING_SQL = """
+SELECT max(d.cost / NULLIF(l.square, 0)) AS max_ppm
+FROM deals d
+JOIN listings l ON l.id = d.object_id
+JOIN property_types p ON p.id = l.type_id
+JOIN districts di ON di.id = l.district_id
+WHERE p.name = 'Квартира' AND di.name = 'Заречье'
+"""
+
+
 def count_sold_by(t: Tables, first_name: str = "Мирон") -> DataFrame:
     """Number of (distinct) deals made by realtors with a given first name."""
     return (

@@ -187,21 +187,23 @@ def _dec(value: str) -> Column:
     return F.lit(Decimal(value))
 
 
-def monthly_payroll(t: Tables, month: int = 1) -> DataFrame:
+def monthly_payroll(t: Tables, month: int = 1, reward_no_lateness: bool = False) -> DataFrame:
     """Each realtor's pay for a month: base + base·A·B + C + D + base·E, to 2 decimals.
 
     A and B come from the realtor's lateness and overtime after the swipes
     are added; C compares the base with the company's mean base; D rewards a
     company without overtime; E goes to every other position in the ranking
     by base (highest first, NULL bases first, ties by id).  All arithmetic is
-    exact decimal.  The company-wide terms are one-row subqueries.
+    exact decimal.  The company-wide terms are one-row subqueries.  With
+    ``reward_no_lateness`` the company-wide 300 goes to a company without
+    lateness instead of one without overtime.
     """
     realtors = updated_realtors(t).select(
         "id", F.col("base_salary").alias("base"), F.col("late_arrivals").alias("late"),
         F.col("overtime").alias("over"),
     )
     mean_base = t.realtors.agg(F.round(F.avg("base_salary"), 2)).scalar()
-    company_overtime = realtors.agg(F.sum("over")).scalar()
+    company_overtime = realtors.agg(F.sum("late" if reward_no_lateness else "over")).scalar()
     ranked = global_row_number(
         realtors, [F.col("base").desc_nulls_first(), F.col("id").asc()], name="rank"
     )
@@ -254,6 +256,16 @@ FROM k
 """
 
 
+def monthly_payroll_punctual_company(t: Tables, month: int = 1) -> DataFrame:
+    """Monthly pay where the company-wide 300 rewards a month in which nobody was late."""
+    return monthly_payroll(t, month, reward_no_lateness=True)
+
+
+MONTHLY_PAYROLL_PUNCTUAL_COMPANY_SQL = MONTHLY_PAYROLL_SQL.replace(
+    "(SELECT sum(over) FROM r)", "(SELECT sum(late) FROM r)"
+)
+
+
 def monthly_payroll_to(
     t: Tables, realtors_path: str, salary_path: str, month: int = 1, year: int | None = None
 ) -> DataFrame:
