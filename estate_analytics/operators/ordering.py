@@ -45,3 +45,49 @@ def global_row_number(
     return tagged.join(F.broadcast(offsets), "_part").select(
         *cols, (F.col("_offset") + local + 1).alias(name)
     )
+
+
+def running_sum_before(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    name: str = "sum_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per row, the sum of ``value`` over earlier rows (by ``order``) of the same ``key``.
+
+    NULL when the row has no earlier row with a non-NULL value.  Rows are
+    range-partitioned on (key, order), so a key with a huge number of rows
+    spans several partitions instead of one task; each partition sums its own
+    run of rows, and the totals of the same key in earlier partitions (one row
+    per partition and key, a small table) are added on top.  ``order`` must
+    be unique within a key.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    ranged = (
+        df.repartitionByRange(n, F.col(key), F.col(order))
+        .sortWithinPartitions(key, order)
+        .checkpoint(eager=True)
+        .select(*cols, F.spark_partition_id().alias("_part"))
+    )
+    within = Window.partitionBy("_part", key).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumn("_local", F.sum(value).over(within))
+    totals = ranged.groupBy("_part", key).agg(
+        F.sum(value).alias("_total"), F.count(value).alias("_n")
+    )
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", key, F.sum("_total").over(earlier).alias("_offset"),
+        F.sum("_n").over(earlier).alias("_offset_n"),
+    )
+    joined = local.join(offsets, ["_part", key], "left")
+    has_earlier = F.coalesce(F.col("_offset_n"), F.lit(0)) > 0
+    total = F.when(
+        F.col("_local").isNull() & ~has_earlier, F.lit(None)
+    ).otherwise(F.coalesce("_local", F.lit(0)) + F.when(has_earlier, F.col("_offset")).otherwise(0))
+    return joined.select(*cols, total.cast(df.schema[value].dataType).alias(name))

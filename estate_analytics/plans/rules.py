@@ -22,6 +22,7 @@ from estate_analytics.operators.changes import (
     status_from_changes,
 )
 from estate_analytics.operators.joins import broadcast_within
+from estate_analytics.operators.ordering import running_sum_before
 from estate_analytics.sources.sinks import append_table, write_table
 from estate_analytics.sources.tables import Tables
 
@@ -143,7 +144,9 @@ def check_room_area(
     earlier rows of the batch, accepted or not) − listing area, rounded half
     to even to whole m²; a positive excess rejects the row and ``area_left``
     is its negation.  When the listing has no earlier rooms, no area, or
-    does not exist, the excess is unknown and the row passes.
+    does not exist, the excess is unknown and the row passes.  The sum of
+    earlier rows is a skew-safe running sum, so a listing with a huge number
+    of rooms rows is spread over several tasks.
     """
     if new_rooms is None:
         new_rooms = t.rooms.withColumn("arrival", F.monotonically_increasing_id())
@@ -153,10 +156,8 @@ def check_room_area(
         keyed = keyed.join(before_batch, "object_id", "left")
     else:
         keyed = keyed.withColumn("stored", F.lit(None).cast("double"))
-    earlier = Window.partitionBy("object_id").orderBy("arrival").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = F.sum("square").over(earlier)
+    keyed = running_sum_before(keyed, "object_id", "arrival", "square", name="prior")
+    prior = F.col("prior")
     with_prior = keyed.withColumn(
         "existing",
         F.when(F.col("stored").isNull() & prior.isNull(), F.lit(None).cast("double")).otherwise(

@@ -116,3 +116,18 @@ def test_lookup_filters_reach_the_scan(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(type_id" in plan or "EqualTo(type_id" in plan
     assert "ReadSchema: struct<id:bigint,district_id:bigint,address:string,type_id:bigint," in plan
+
+
+def test_running_sum_before_matches_a_window_with_a_hot_key(spark):
+    from estate_analytics.operators.ordering import running_sum_before
+
+    # A third of the rows share key 0; some values are NULL.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("arrival"),
+        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % 7).cast("double")).alias("v"),
+    ).repartition(5)
+    got = running_sum_before(df, "k", "arrival", "v", num_partitions=7)
+    earlier = Window.partitionBy("k").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("sum_before", F.sum("v").over(earlier))
+    assert spark_rows(got) == spark_rows(want)
