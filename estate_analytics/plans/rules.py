@@ -29,6 +29,22 @@ from estate_analytics.sources.tables import Tables
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
 
+class RuleViolation(ValueError):
+    """Raised by a check run with ``strict=True`` when some row breaks the rule."""
+
+
+def enforce(rejected: DataFrame, strict: bool, rule: str) -> DataFrame:
+    """Return the rejected rows, or with ``strict`` raise if there is at least one.
+
+    The test reads at most one row, so a strict check stops at the first offender.
+    """
+    if strict:
+        first = rejected.limit(1).collect()
+        if first:
+            raise RuleViolation(f"{rule}: rejected row {first[0].asDict()}")
+    return rejected
+
+
 def _incoming_sales(t: Tables, ops: tuple[str, ...]) -> DataFrame:
     return distinct_changes(t.deal_changes).filter(F.col("op").isin(*ops))
 
@@ -71,7 +87,7 @@ SELECT * FROM j WHERE ratio < 0.8 OR ratio > 1.2
 """
 
 
-def check_sale_status(t: Tables) -> DataFrame:
+def check_sale_status(t: Tables, strict: bool = False) -> DataFrame:
     """Incoming sales of listings whose status flag is TRUE (the flag means "on sale"), rejected.
 
     The agency rule tests the flag this way round; a missing listing or a NULL
@@ -81,7 +97,8 @@ def check_sale_status(t: Tables) -> DataFrame:
         "seq", F.col("new.id").alias("deal_id"), F.col("new.object_id").alias("object_id")
     )
     on_sale = t.listings.filter(F.col("status")).select(F.col("id").alias("object_id"))
-    return changes.join(on_sale, "object_id", "left_semi").select("seq", "deal_id", "object_id")
+    rejected = changes.join(on_sale, "object_id", "left_semi").select("seq", "deal_id", "object_id")
+    return enforce(rejected, strict, "check_sale_status")
 
 
 CHECK_SALE_STATUS_SQL = """
@@ -91,7 +108,7 @@ WHERE c.op IN ('INSERT', 'UPDATE') AND l.status = TRUE
 """
 
 
-def check_already_sold(t: Tables) -> DataFrame:
+def check_already_sold(t: Tables, strict: bool = False) -> DataFrame:
     """Incoming sales (INSERT or UPDATE) of listings that already have another sale.
 
     Deals are first reduced per listing to their number of distinct ids and
@@ -104,7 +121,8 @@ def check_already_sold(t: Tables) -> DataFrame:
         F.count_distinct("id").alias("n"), F.min("id").alias("first_id")
     )
     other = (F.col("n") > 1) | (F.col("first_id") != F.col("deal_id"))
-    return changes.join(sold, "object_id").filter(other).select("seq", "deal_id", "object_id")
+    rejected = changes.join(sold, "object_id").filter(other).select("seq", "deal_id", "object_id")
+    return enforce(rejected, strict, "check_already_sold")
 
 
 CHECK_ALREADY_SOLD_SQL = """
@@ -116,14 +134,15 @@ WHERE EXISTS (SELECT 1 FROM deals d WHERE d.object_id = c.object_id
 """
 
 
-def check_low_rated(t: Tables, below: float = 2) -> DataFrame:
+def check_low_rated(t: Tables, below: float = 2, strict: bool = False) -> DataFrame:
     """New sales (INSERTs) of listings with any rating below ``below``, rejected."""
     changes = _incoming_sales(t, (INSERT,)).select(
         "seq", F.col("new.id").alias("deal_id"), F.col("new.object_id").alias("object_id")
     )
-    return changes.join(low_rated_listings(t.ratings, below), "object_id", "left_semi").select(
+    rejected = changes.join(low_rated_listings(t.ratings, below), "object_id", "left_semi").select(
         "seq", "deal_id", "object_id"
     )
+    return enforce(rejected, strict, "check_low_rated")
 
 
 CHECK_LOW_RATED_SQL = """
@@ -194,10 +213,10 @@ DERIVE_COST_SQL = "SELECT id, square * cost_per_m2 AS cost FROM listings"
 PASSPORT_MASK = "____ ______"
 
 
-def check_passports(t: Tables) -> DataFrame:
+def check_passports(t: Tables, strict: bool = False) -> DataFrame:
     """Realtors whose passport does not have the mask's form; NULL passes."""
     bad = ~F.col("passport").like(PASSPORT_MASK)
-    return t.realtors.filter(bad).select("id", "passport")
+    return enforce(t.realtors.filter(bad).select("id", "passport"), strict, "check_passports")
 
 
 CHECK_PASSPORTS_SQL = """
@@ -227,10 +246,13 @@ FROM realtors
 """
 
 
-def check_rating_range(t: Tables, low: float = 0, high: float = 5) -> DataFrame:
+def check_rating_range(
+    t: Tables, low: float = 0, high: float = 5, strict: bool = False
+) -> DataFrame:
     """Ratings outside [low, high]; NULL passes."""
     r = F.col("rate")
-    return t.ratings.filter((r < low) | (r > high)).select("id", "rate")
+    rejected = t.ratings.filter((r < low) | (r > high)).select("id", "rate")
+    return enforce(rejected, strict, "check_rating_range")
 
 
 CHECK_RATING_RANGE_SQL = "SELECT id, rate FROM ratings WHERE rate < 0 OR rate > 5"
@@ -239,12 +261,13 @@ CHECK_RATING_RANGE_SQL = "SELECT id, rate FROM ratings WHERE rate < 0 OR rate >
 FULL_NAME_PATTERN = r"^[А-ЯЁ][а-яё]+ [А-ЯЁ][а-яё]+ [А-ЯЁ][а-яё]+\z"
 
 
-def check_full_names(t: Tables) -> DataFrame:
+def check_full_names(t: Tables, strict: bool = False) -> DataFrame:
     """Realtors whose space-joined full name is not three capitalised Cyrillic words."""
     full = join_names("s_name", "f_name", "t_name")
-    return t.realtors.select("id", full.alias("full_name")).filter(
+    rejected = t.realtors.select("id", full.alias("full_name")).filter(
         ~F.col("full_name").rlike(FULL_NAME_PATTERN)
     )
+    return enforce(rejected, strict, "check_full_names")
 
 
 CHECK_FULL_NAMES_SQL = """

@@ -393,3 +393,12 @@ def test_criteria_sharing_a_name_are_pooled(spark):
     ranges = {r["criterion"]: (r["max_rate"], r["min_rate"])
               for r in reports.rating_range_by_object_criterion(t).collect()}
     assert ranges == {"Чистота": (6.0, 2.0), "Соседи": (1.0, 1.0)}
+
+
+def test_strict_checks_raise_on_the_first_offender(spark):
+    realtors = frame(spark, [realtor(1, passport="12 34"), realtor(2)], REALTOR)
+    t = Tables.of(spark, realtors=realtors)
+    with pytest.raises(rules.RuleViolation):
+        rules.check_passports(t, strict=True)
+    clean = Tables.of(spark, realtors=frame(spark, [realtor(2)], REALTOR))
+    assert rules.check_passports(clean, strict=True).count() == 0
