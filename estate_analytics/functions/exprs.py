@@ -6,6 +6,8 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,15 @@ def struct_complete(struct_col: ColumnLike, fields: list[str]) -> Column:
     return cond
 
 
+def in_years(date_col: ColumnLike, *years: int) -> Column:
+    """``year(date_col) IN years`` written as date ranges, so Parquet can skip row groups."""
+    c = col(date_col)
+    cond = F.lit(False)
+    for y in sorted(set(years)):
+        cond = cond | ((c >= F.lit(dt.date(y, 1, 1))) & (c < F.lit(dt.date(y + 1, 1, 1))))
+    return cond
+
+
 def date_lit(value: str) -> Column:
     return F.to_date(F.lit(value))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import (
+    in_years,
     join_names,
     join_text,
     leftover_days,
@@ -270,7 +271,7 @@ def avg_sale_price_change(
     year = F.year("sale_date")
     means = (
         t.unique_deals()
-        .filter(year.isin(start_year, end_year))
+        .filter(in_years("sale_date", start_year, end_year))
         .join(typed, "object_id", "left_semi")
         .agg(
             F.avg(F.when(year == start_year, F.col("cost"))).alias("a"),
@@ -298,7 +299,7 @@ def avg_sale_price_change_for_type(
     year = F.year("sale_date")
     means = (
         t.unique_deals()
-        .filter(year.isin(start_year, end_year))
+        .filter(in_years("sale_date", start_year, end_year))
         .join(typed, "object_id", "left_semi")
         .agg(
             F.avg(F.when(year == start_year, F.col("cost"))).alias("a"),
@@ -429,7 +430,7 @@ def sales_mix(t: Tables, year: int = 2022) -> DataFrame:
     whose listing or type is missing; it is a sum over the per-type rows,
     which are at most one per type plus one for "no type".
     """
-    in_year = t.unique_deals().filter(F.year("sale_date") == year).select("object_id", "cost")
+    in_year = t.unique_deals().filter(in_years("sale_date", year)).select("object_id", "cost")
     listings = t.listings.select(F.col("id").alias("object_id"), "type_id")
     per_type_id = (
         in_year.join(listings, "object_id", "left")

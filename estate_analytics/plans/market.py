@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.exprs import ppm, ratio, round_half_up, whole_months
+from estate_analytics.functions.exprs import in_years, ppm, ratio, round_half_up, whole_months
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
 from estate_analytics.plans.reports import criterion_means, rating_sums_per_listing
 from estate_analytics.sources.tables import Tables
@@ -445,7 +445,7 @@ def yoy_sales_by_district(
     year = F.year("sale_date")
     counts = (
         t.unique_deals()
-        .filter(year.isin(prev, cur))
+        .filter(in_years("sale_date", prev, cur))
         .select("object_id", year.alias("y"))
         .join(listings, "object_id")
         .groupBy("district_id")

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.exprs import seconds_of_day
+from estate_analytics.functions.exprs import seconds_of_day, timestamp_lit
 from estate_analytics.operators.ordering import global_row_number
 from estate_analytics.sources.sinks import append_table, write_table
 from estate_analytics.sources.tables import Tables
@@ -132,13 +132,17 @@ def hours_worked_in_week(t: Tables, week_start: str = "2024-01-08") -> DataFrame
 
 
 def _seconds_between(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Out-swipe minus in-swipe times of day per realtor, swipe dates in [lo, hi]."""
-    day = F.to_date("action_time")
+    """Out-swipe minus in-swipe times of day per realtor, swipe dates in [lo, hi].
+
+    The date window is a timestamp range, so it reaches the Parquet scan.
+    """
+    start = timestamp_lit(f"{lo.isoformat()} 00:00:00")
+    stop = timestamp_lit(f"{(hi + dt.timedelta(days=1)).isoformat()} 00:00:00")
     t_sec = seconds_of_day("action_time")
     a = F.col("action_type")
     return (
         t.unique_badge_events()
-        .filter(day.between(F.lit(lo), F.lit(hi)))
+        .filter((F.col("action_time") >= start) & (F.col("action_time") < stop))
         .groupBy("realtor_id")
         .agg(
             (
