@@ -24,9 +24,35 @@ from estate_analytics.sources.tables import Tables
 LISTING_FEED_COLUMNS = [f.split()[0] for f in LISTING_ROW.split(", ")]
 
 
-def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows appended to a table; columns the rows lack become NULL."""
-    return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
+def append_rows(
+    table: DataFrame,
+    rows: DataFrame,
+    defaults: Mapping[str, Any] | None = None,
+    id_col: str | None = None,
+    order_by: list[Column] | None = None,
+) -> DataFrame:
+    """The table with ``rows`` appended.
+
+    Columns the rows lack take their value from ``defaults`` or become NULL.
+    With ``id_col``, the new rows are numbered after the table's highest id in
+    the order ``order_by`` (a total order), whatever ids they carried.
+    """
+    defaults = defaults or {}
+    schema = table.schema
+    filled = rows.select(
+        *[
+            F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
+            else F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+            if f.name != id_col or f.name in rows.columns
+        ]
+    )
+    if id_col is not None:
+        top = table.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+        base = filled.drop(id_col) if id_col in filled.columns else filled
+        ranked = global_row_number(base, order_by or [F.col(c).asc() for c in base.columns], "_n")
+        filled = ranked.withColumn(id_col, (top + F.col("_n")).cast(schema[id_col].dataType)).drop("_n")
+    return table.unionByName(filled.select(*table.columns))
 
 
 def append_with_new_ids(t: Tables) -> DataFrame:
@@ -171,6 +197,16 @@ def retype(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return table.select(*[F.col(c).cast(types[c]).alias(c) if c in types else c for c in table.columns])
 
 
+def evolve_schema(
+    table: DataFrame,
+    add: Mapping[str, tuple[Any, str]] | None = None,
+    widen: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add columns with defaults ({name: (default, type)}) and widen existing ones ({name: type})."""
+    out = retype(table, widen or {})
+    return add_columns(out, add or {})
+
+
 # Columns later processes need on realtors, with their defaults.
 REALTOR_ADDED_COLUMNS = {
     "passport": (None, "string"),

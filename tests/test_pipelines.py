@@ -162,3 +162,18 @@ def test_legacy_tables_are_renamed(spark):
     assert tuple(out["ratings"].first()) == (1, 3, None, 4, 9.0)
     r = out["realtors"].first()
     assert (r["id"], r["contacts"], r["passport"]) == (2, "221-329-13", None)
+
+
+def test_append_rows_fills_defaults_and_continues_ids(spark):
+    table = spark.createDataFrame([(3, "a", 1), (9, "b", 2)], "id long, name string, n long")
+    rows = spark.createDataFrame([(100, "z"), (50, "y")], "id long, name string")
+    out = maintenance.append_rows(table, rows, defaults={"n": 0}, id_col="id",
+                                  order_by=[F.col("name").asc()])
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (3, "a", 1), (9, "b", 2), (10, "y", 0), (11, "z", 0)
+    ]
+    evolved = maintenance.evolve_schema(table, add={"passport": (None, "string")},
+                                        widen={"n": "decimal(19,2)"})
+    assert [f.dataType.simpleString() for f in evolved.schema.fields] == [
+        "bigint", "string", "decimal(19,2)", "string"
+    ]
