@@ -207,10 +207,12 @@ def monthly_payroll(t: Tables, month: int = 1, reward_no_lateness: bool = False)
         F.col("overtime").alias("over"),
     )
     mean_base = t.realtors.agg(F.round(F.avg("base_salary"), 2)).scalar()
-    company_overtime = realtors.agg(F.sum("late" if reward_no_lateness else "over")).scalar()
     ranked = global_row_number(
         realtors, [F.col("base").desc_nulls_first(), F.col("id").asc()], name="rank"
     )
+    # The ranked rows come from a checkpoint, so the company total reads them
+    # instead of recomputing the attendance totals.
+    company_overtime = ranked.agg(F.sum("late" if reward_no_lateness else "over")).scalar()
     late, over, base = F.col("late"), F.col("over"), F.col("base")
     tenth_hours = F.floor(late / 600)
     a = (
