@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.operators.lineage import materialize
+
 # Rows up to which a derived table may be broadcast after its size is checked.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -43,12 +45,14 @@ def named(lookup: DataFrame, alias: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The check is a bounded count (it stops after max_rows + 1 rows), so it
-    never collects the table.  A larger table is returned unmarked and the
-    join that uses it stays a shuffle join.
+    At most max_rows + 1 rows are computed into a checkpoint and counted.  If
+    they are no more than max_rows, the checkpoint holds all of ``df``: it is
+    broadcast, and the plan behind it is not computed again.  A larger table
+    is returned as it was, and the join that uses it stays a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    head = materialize(df.limit(max_rows + 1))
+    if head.count() <= max_rows:
+        return F.broadcast(head)
     return df
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estate_analytics.operators.lineage import materialize
+
 
 def global_row_number(
     df: DataFrame,
@@ -32,7 +34,7 @@ def global_row_number(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     tagged = ranged.select(
         *cols,
         F.spark_partition_id().alias("_part"),
@@ -67,12 +69,9 @@ def running_sum_before(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ranged = (
-        df.repartitionByRange(n, F.col(key), F.col(order))
-        .sortWithinPartitions(key, order)
-        .checkpoint(eager=True)
-        .select(*cols, F.spark_partition_id().alias("_part"))
-    )
+    ranged = materialize(
+        df.repartitionByRange(n, F.col(key), F.col(order)).sortWithinPartitions(key, order)
+    ).select(*cols, F.spark_partition_id().alias("_part"))
     within = Window.partitionBy("_part", key).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.joins import BROADCAST_MAX_ROWS
+from estate_analytics.operators.lineage import materialize
 from estate_analytics.sources.sinks import write_table
 from estate_analytics.sources.tables import Tables
 
@@ -68,7 +69,7 @@ def dangling_references(t: Tables) -> DataFrame:
         ids = t.table(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("value"))
         parents = ids if parents is None else parents.unionByName(ids)
     missing = refs.distinct().join(parents.distinct(), ["parent", "value"], "left_anti")
-    return missing.checkpoint(eager=True)
+    return materialize(missing)
 
 
 def _single_table_rules(table: str) -> list[tuple[str, F.Column]]:

@@ -19,13 +19,13 @@ final result equals the batch result over the same rows.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.changes import AUDIT_LOG_SQL, audit_rows, status_from_changes
+from estate_analytics.operators.lineage import ensure_checkpoint_dir
 from estate_analytics.plans.pricing import price_history_rows
 from estate_analytics.plans.rules import (
     ACCRUE_BONUSES_SQL,
@@ -48,9 +48,7 @@ def shared_scratch(spark: SparkSession) -> str:
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="estate-streams-")
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming jobs")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
