@@ -23,6 +23,7 @@ from estate_analytics.functions.exprs import (
     whole_months,
 )
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
+from estate_analytics.operators.lineage import materialize
 from estate_analytics.plans.reports import criterion_means
 from estate_analytics.sources.sinks import append_table
 from estate_analytics.sources.tables import Tables
@@ -394,22 +395,36 @@ FROM realtors r JOIN b ON b.realtor_id = r.id
 def sold_in_but_not(
     t: Tables, district_1: str = "Ольховка", district_2: str = "Северный Луг"
 ) -> DataFrame:
-    """Full-name texts of realtors who sold in district_1 and not in district_2 (EXCEPT)."""
-    fio = join_text("s_name", F.lit(" "), "f_name", F.lit(" "), "t_name").alias("fio")
-
-    def sellers_in(district: str) -> DataFrame:
-        listings = t.listings.filter(
-            id_filter("district_id", t.ids_named("districts", district))
-        ).select(F.col("id").alias("object_id"))
-        ids = (
-            t.deals.select("object_id", "realtor_id")
-            .join(listings, "object_id", "left_semi")
-            .select(F.col("realtor_id").alias("id"))
-            .distinct()
-        )
-        return t.realtors.join(ids, "id", "left_semi").select(fio)
+    """Full-name texts of realtors who sold in district_1 and not in district_2 (EXCEPT).
 
-    return sellers_in(district_1).subtract(sellers_in(district_2))
+    One join of the deals with the listings of both districts flags, per
+    realtor, where they sold; the flags are then pooled per full-name text,
+    so a namesake who sold in district_2 removes the name, as EXCEPT does.
+    """
+    first = t.ids_named("districts", district_1)
+    second = t.ids_named("districts", district_2)
+    listings = t.listings.filter(id_filter("district_id", first + second)).select(
+        F.col("id").alias("object_id"),
+        F.col("district_id").isin(first).alias("in_1"),
+        F.col("district_id").isin(second).alias("in_2"),
+    )
+    per_realtor = (
+        t.deals.select("object_id", "realtor_id")
+        .join(listings, "object_id")
+        .groupBy("realtor_id")
+        .agg(F.bool_or("in_1").alias("in_1"), F.bool_or("in_2").alias("in_2"))
+    )
+    fio = join_text("s_name", F.lit(" "), "f_name", F.lit(" "), "t_name").alias("fio")
+    names = broadcast_within(
+        t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), fio)
+    )
+    return (
+        per_realtor.join(names, "realtor_id")
+        .groupBy("fio")
+        .agg(F.bool_or("in_1").alias("in_1"), F.bool_or("in_2").alias("in_2"))
+        .filter(F.col("in_1") & ~F.col("in_2"))
+        .select("fio")
+    )
 
 
 SOLD_IN_BUT_NOT_SQL = """
@@ -427,8 +442,9 @@ def sales_mix(t: Tables, year: int = 2022) -> DataFrame:
     """Per type: deals of the year, their share of all the year's deals, their value.
 
     The share's denominator counts every deal of the year, including deals
-    whose listing or type is missing; it is a sum over the per-type rows,
-    which are at most one per type plus one for "no type".
+    whose listing or type is missing; it is a sum over the per-type rows
+    (at most one per type plus one for "no type"), which are computed once
+    into a checkpoint so the sum does not recompute the plan.
     """
     in_year = t.unique_deals().filter(in_years("sale_date", year)).select("object_id", "cost")
     listings = t.listings.select(F.col("id").alias("object_id"), "type_id")
@@ -437,7 +453,7 @@ def sales_mix(t: Tables, year: int = 2022) -> DataFrame:
         .groupBy("type_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("amount"))
     )
-    per_type = (
+    per_type = materialize(
         per_type_id.join(named(t.property_types, "type"), "type_id", "left")
         .groupBy("type")
         .agg(F.sum("n").alias("quantity"), F.sum("amount").alias("total_amount"))

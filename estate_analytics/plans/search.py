@@ -127,14 +127,14 @@ def realtors_who_sold_rooms(t: Tables, rooms: int = 2) -> DataFrame:
         t.deals.select("object_id", "realtor_id")
         .join(t.listings.filter(F.col("rooms") == rooms).select(F.col("id").alias("object_id")),
               "object_id", "left_semi")
-        .select(F.col("realtor_id").alias("id"))
+        .select("realtor_id")
         .distinct()
     )
-    return (
-        t.realtors.join(sold, "id", "left_semi")
-        .select("s_name", "f_name", "t_name")
-        .distinct()
+    names = broadcast_within(
+        t, "realtors",
+        t.realtors.select(F.col("id").alias("realtor_id"), "s_name", "f_name", "t_name"),
     )
+    return sold.join(names, "realtor_id").select("s_name", "f_name", "t_name").distinct()
 
 
 REALTORS_WHO_SOLD_ROOMS_SQL = """
