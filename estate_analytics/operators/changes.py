@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.sources.schemas import schema_of
-from estate_analytics.sources.sinks import write_table
+from estate_analytics.sources.sinks import write_once, write_table
 from estate_analytics.sources.tables import Tables
 
 DEAL_FIELDS = ["id", "object_id", "sale_date", "realtor_id", "cost"]
@@ -192,19 +192,13 @@ SELECT l.* FROM listings l WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.id = l.id
 
 
 def write_snapshot(df: DataFrame, root: str, version: int | str) -> str:
-    """Write a snapshot under ``<root>/v=<version>`` unless that version is already complete.
+    """Write a snapshot as version ``version`` under ``root`` once; return its path.
 
-    A version is complete once its ``_SUCCESS`` marker exists, so a restarted
-    job skips the work and a half-written version is replaced.
+    If the version already has a finished attempt (a previous run got that
+    far), that attempt is returned and nothing is written; otherwise a new
+    attempt is written beside any unfinished one.
     """
-    spark = df.sparkSession
-    target = f"{root.rstrip('/')}/v={version}"
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        write_table(df, target, mode="overwrite")
-    return target
+    return write_once(df, f"{root.rstrip('/')}/v={version}")
 
 
 def apply_deal_changes_to(t: Tables, root: str) -> str:

@@ -6,8 +6,9 @@ a checkpoint, and writes its output so that a restarted query neither loses
 nor repeats anything:
 
 * file sinks are exactly-once through their own commit log;
-* ``foreachBatch`` writers put batch ``N`` under ``.../batch_id=N`` in
-  overwrite mode, so a re-run of a batch replaces its own output only.
+* ``foreachBatch`` writers put batch ``N`` into a new attempt folder under
+  ``.../batch_id=N``; readers take one finished attempt per batch, so a
+  re-run batch is neither lost nor counted twice, and nothing is overwritten.
 
 Re-delivered rows are removed with a streaming ``dropDuplicates`` on the
 table's key.  No watermark is set: late uploads must still count, so the
@@ -18,7 +19,6 @@ final result equals the batch result over the same rows.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,13 @@ from estate_analytics.plans.rules import (
 )
 from estate_analytics.plans.workforce import swipe_scores
 from estate_analytics.sources.schemas import schema_of
+from estate_analytics.sources.sinks import (
+    child_names,
+    finished_attempt,
+    mark,
+    read_batches,
+    write_attempt,
+)
 from estate_analytics.sources.tables import Tables
 
 
@@ -70,30 +77,19 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _batch_writer(root: str):
-    """A foreachBatch function writing each batch under ``root/batch_id=N`` (overwrite)."""
+    """A foreachBatch function writing each batch into a new attempt under ``root/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        write_attempt(batch, f"{root}/batch_id={batch_id}")
 
     return write
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def _latest_per_key(spark: SparkSession, root: str, key: str, schema_df: DataFrame) -> DataFrame:
     """Per key, the row of the highest batch id among the per-batch updates under ``root``."""
-    if not path_exists(spark, root):
+    updates = read_batches(spark, root)
+    if updates is None:
         return spark.createDataFrame([], schema_df.schema)
-    updates = spark.read.parquet(root)
     values = [c for c in schema_df.columns if c != key]
     return (
         updates.groupBy(key)
@@ -191,16 +187,21 @@ def stream_sale_checks_to(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{work}/verdicts/batch_id={batch_id}")
-        batch.filter(~F.col("accepted")).write.mode("overwrite").parquet(
-            f"{work}/quarantine/batch_id={batch_id}"
-        )
+        write_attempt(batch, f"{work}/verdicts/batch_id={batch_id}")
+        write_attempt(batch.filter(~F.col("accepted")), f"{work}/quarantine/batch_id={batch_id}")
         batch.unpersist()
 
     _run(verdicts.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
-    if not path_exists(spark, f"{work}/verdicts"):
+    found = read_batches(spark, f"{work}/verdicts")
+    if found is None:
         return spark.createDataFrame([], verdicts.schema)
-    return spark.read.parquet(f"{work}/verdicts").drop("batch_id")
+    return found.drop("batch_id")
+
+
+def stream_sale_quarantine(spark: SparkSession, work: str) -> DataFrame | None:
+    """The rejected changes a stream_sale_checks run has written so far (None before any)."""
+    found = read_batches(spark, f"{work}/quarantine")
+    return None if found is None else found.drop("batch_id")
 
 
 def stream_sale_checks(spark: SparkSession, path: str) -> DataFrame:
@@ -212,23 +213,17 @@ def stream_sale_checks(spark: SparkSession, path: str) -> DataFrame:
 _STATE_PARTS = ("first", "balance", "pending")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark._jvm
-    path, fs = _fs_path(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")
-        if name.startswith("v=") and fs.exists(marker):
-            out.append(int(name[2:]))
-    return sorted(out)
+_COMMITTED = "_COMMITTED"
 
 
-def _mark_committed(spark: SparkSession, folder: str) -> None:
-    marker, fs = _fs_path(spark, f"{folder}/_COMMITTED")
-    fs.create(marker, True).close()
+def _committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed state versions under ``root``: version number -> its finished attempt."""
+    out = {}
+    for name in child_names(spark, root, "v="):
+        done = finished_attempt(spark, f"{root}/{name}", _COMMITTED)
+        if done is not None:
+            out[int(name[2:])] = done
+    return dict(sorted(out.items()))
 
 
 def stream_bonuses_to(
@@ -245,25 +240,28 @@ def stream_bonuses_to(
     """
     state = f"{work}/state"
     changes = read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"])
+    committed: dict[int, str] = {}
     empty = {
         "first": "realtor_id long, first_seq long",
         "balance": "realtor_id long, bonus double",
         "pending": "seq long, op string, realtor_id long, delta double",
     }
 
-    def load(version: int | None, part: str) -> DataFrame:
-        if version is None:
+    def load(attempt: str | None, part: str) -> DataFrame:
+        if attempt is None:
             return spark.createDataFrame([], empty[part])
-        return spark.read.parquet(f"{state}/v={version}/{part}")
+        return spark.read.parquet(f"{attempt}/{part}")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _committed_versions(spark, state) if v < batch_id]
-        prev = earlier[-1] if earlier else None
+        committed.update(_committed_versions(spark, state))
+        earlier = [v for v in committed if v < batch_id]
+        prev = committed[max(earlier)] if earlier else None
         batch.persist()
         d = bonus_deltas(batch)
-        d.filter(~F.col("complete")).select("seq", "op", F.lit("incomplete").alias("reason")).write.mode(
-            "overwrite"
-        ).parquet(f"{work}/quarantine/batch_id={batch_id}")
+        write_attempt(
+            d.filter(~F.col("complete")).select("seq", "op", F.lit("incomplete").alias("reason")),
+            f"{work}/quarantine/batch_id={batch_id}",
+        )
         complete = d.filter(F.col("complete"))
         credits = complete.filter(F.col("credit"))
         first = (
@@ -282,18 +280,18 @@ def stream_bonuses_to(
             .unionByName(accepted.select("realtor_id", "delta"))
             .groupBy("realtor_id").agg(F.sum("delta").alias("bonus"))
         )
-        target = f"{state}/v={batch_id}"
-        first.write.mode("overwrite").parquet(f"{target}/first")
-        balance.write.mode("overwrite").parquet(f"{target}/balance")
-        pending.select("seq", "op", "realtor_id", "delta").write.mode("overwrite").parquet(
+        target = f"{state}/v={batch_id}/attempt=t{uuid.uuid4().hex}"
+        first.write.mode("errorifexists").parquet(f"{target}/first")
+        balance.write.mode("errorifexists").parquet(f"{target}/balance")
+        pending.select("seq", "op", "realtor_id", "delta").write.mode("errorifexists").parquet(
             f"{target}/pending"
         )
-        _mark_committed(spark, target)
+        mark(spark, target, _COMMITTED)
         batch.unpersist()
 
     _run(changes.writeStream.outputMode("append").foreachBatch(step), f"{work}/checkpoint")
-    versions = _committed_versions(spark, state)
-    return load(versions[-1] if versions else None, "balance")
+    final = _committed_versions(spark, state)
+    return load(final[max(final)] if final else None, "balance")
 
 
 def stream_bonuses(spark: SparkSession, path: str) -> DataFrame:
@@ -302,18 +300,18 @@ def stream_bonuses(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_bonus_rejections(spark: SparkSession, work: str) -> DataFrame:
     """Changes rejected so far by a stream_bonuses run: incomplete ones and pending DELETEs."""
-    versions = _committed_versions(spark, f"{work}/state")
+    final = _committed_versions(spark, f"{work}/state")
     pending = (
-        spark.read.parquet(f"{work}/state/v={versions[-1]}/pending")
+        spark.read.parquet(f"{final[max(final)]}/pending")
         .select("seq", "op", F.lit("no_bonus_row").alias("reason"))
-        if versions
+        if final
         else spark.createDataFrame([], "seq long, op string, reason string")
     )
-    path = os.path.join(work, "quarantine")
-    if path_exists(spark, path):
-        incomplete = spark.read.parquet(path).drop("batch_id")
-    else:
+    found = read_batches(spark, f"{work}/quarantine")
+    if found is None:
         incomplete = spark.createDataFrame([], "seq long, op string, reason string")
+    else:
+        incomplete = found.drop("batch_id")
     return incomplete.unionByName(pending)
 
 

@@ -177,3 +177,17 @@ def test_append_rows_fills_defaults_and_continues_ids(spark):
     assert [f.dataType.simpleString() for f in evolved.schema.fields] == [
         "bigint", "string", "decimal(19,2)", "string"
     ]
+
+
+def test_tables_are_replaced_by_new_versions_never_overwritten(spark, tmp_path):
+    from estate_analytics.sources import sinks
+
+    root = str(tmp_path / "t")
+    first = sinks.replace_table(spark.createDataFrame([(1,)], "x long"), root)
+    second = sinks.replace_table(spark.createDataFrame([(2,)], "x long"), root)
+    assert [r["x"] for r in sinks.read_latest(spark, root).collect()] == [2]
+    assert [r["x"] for r in spark.read.parquet(first).collect()] == [1]
+    third = sinks.empty_table(spark.createDataFrame([(3,)], "x long"), root)
+    assert sinks.read_latest(spark, root).count() == 0 and second != third
+    with pytest.raises(ValueError):
+        sinks.write_table(spark.createDataFrame([(1,)], "x long"), first, mode="overwrite")

@@ -92,7 +92,7 @@ def test_stream_sale_checks_equal_intake(spark, arrivals):
     got = streams.stream_sale_checks_to(spark, folder, str(tmp / "sc"), max_files=1)
     want = rules.deal_intake(Tables.read(spark, source))
     assert spark_rows(got) == spark_rows(want)
-    quarantine = spark.read.parquet(str(tmp / "sc" / "quarantine")).drop("batch_id")
+    quarantine = streams.stream_sale_quarantine(spark, str(tmp / "sc"))
     assert spark_rows(quarantine) == spark_rows(want.filter("NOT accepted"))
 
 
