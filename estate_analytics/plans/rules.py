@@ -297,8 +297,18 @@ def sale_verdicts(
         F.col("cost").cast("float").cast("double").alias("_asking"),
     )
     flagged = low_rated.select(F.col("object_id").alias("_obj"), F.lit(True).alias("_low"))
-    keyed = changes.withColumn("_obj", F.when(puts, F.col("new.object_id")))
-    joined = keyed.join(asking, "_obj", "left").join(flagged, "_obj", "left")
+    # Only INSERTs and UPDATEs look up their listing; DELETEs stay out of the
+    # joins, so their (NULL) keys never pile up in one shuffle partition.
+    keyed = changes.filter(puts).withColumn("_obj", F.col("new.object_id"))
+    looked_up = keyed.join(asking, "_obj", "left").join(flagged, "_obj", "left")
+    others = changes.filter(~puts | op.isNull()).select(
+        "*",
+        F.lit(None).cast("long").alias("_obj"),
+        F.lit(None).cast("boolean").alias("_status"),
+        F.lit(None).cast("double").alias("_asking"),
+        F.lit(None).cast("boolean").alias("_low"),
+    )
+    joined = looked_up.unionByName(others)
     incomplete = F.when(puts, ~struct_complete("new", DEAL_VALUE_FIELDS)).otherwise(
         ~struct_complete("old", DEAL_VALUE_FIELDS)
     )
