@@ -536,11 +536,16 @@ def publish_clean_deals_split(t: Tables) -> tuple[DataFrame, DataFrame]:
     realtor_ids = broadcast_within(
         t, "realtors", t.realtors.select(F.col("id").alias("realtor_id"), F.lit(True).alias("_has_realtor"))
     )
-    flagged = (
-        unique.withColumn("_copies", F.count(F.lit(1)).over(per_id))
-        .join(listing_ids, "object_id", "left")
-        .join(realtor_ids, "realtor_id", "left")
+    counted = unique.withColumn("_copies", F.count(F.lit(1)).over(per_id))
+    # Rows without an object_id need no lookup; keeping them out of the join
+    # stops their NULL keys from gathering in one shuffle partition.
+    with_object = counted.filter(F.col("object_id").isNotNull()).join(
+        listing_ids, "object_id", "left"
     )
+    without_object = counted.filter(F.col("object_id").isNull()).withColumn(
+        "_has_listing", F.lit(None).cast("boolean")
+    )
+    flagged = with_object.unionByName(without_object).join(realtor_ids, "realtor_id", "left")
     reason = (
         F.when(F.col("_copies") > 1, F.lit("conflicting_id"))
         .when(F.col("object_id").isNotNull() & F.col("_has_listing").isNull(), F.lit("dangling_object"))
