@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import broadcast_if_small
+from estate_analytics.operators.joins import BROADCAST_MAX_ROWS
 from estate_analytics.operators.ordering import global_row_number
 from estate_analytics.sources.sinks import write_table
 from estate_analytics.sources.tables import Tables
@@ -77,7 +77,8 @@ def _attach(
     if k == 0:
         raise ValueError(f"cannot draw {name}: the table has no ids")
     chosen = rows.withColumn("idx", draw(seed, field, k))
-    side = F.broadcast(numbered) if lookup else broadcast_if_small(numbered)
+    # k rows were just counted, which proves the size of the numbered ids.
+    side = F.broadcast(numbered) if lookup or k <= BROADCAST_MAX_ROWS else numbered
     return chosen.join(side, "idx").drop("idx")
 
 
