@@ -191,3 +191,27 @@ def test_tables_are_replaced_by_new_versions_never_overwritten(spark, tmp_path):
     assert sinks.read_latest(spark, root).count() == 0 and second != third
     with pytest.raises(ValueError):
         sinks.write_table(spark.createDataFrame([(1,)], "x long"), first, mode="overwrite")
+
+
+def test_unfinished_attempts_are_left_and_retried_batches_count_once(spark, odd, tmp_path):
+    from estate_analytics.sources import sinks
+
+    root = tmp_path / "deals"
+    last = odd.deal_changes.agg(F.max("seq")).first()[0]
+    # An attempt left behind by a stopped run: files but no success marker.
+    stale = root / f"v={last}" / "attempt=tstale"
+    stale.mkdir(parents=True)
+    (stale / "part-0.parquet").write_bytes(b"")
+    path = changes.apply_deal_changes_to(odd, str(root))
+    assert path != str(stale) and stale.exists()
+    assert spark_rows(spark.read.parquet(path)) == spark_rows(changes.apply_deal_changes(odd))
+
+    batches = str(tmp_path / "updates")
+    rows = spark.createDataFrame([(1, 5.0)], "k long, v double")
+    sinks.write_attempt(rows, f"{batches}/batch_id=0")
+    sinks.write_attempt(rows, f"{batches}/batch_id=0")
+    sinks.write_attempt(spark.createDataFrame([(2, 1.0)], "k long, v double"), f"{batches}/batch_id=1")
+    got = sinks.read_batches(spark, batches)
+    assert sorted(tuple(r) for r in got.select("k", "v", "batch_id").collect()) == [
+        (1, 5.0, 0), (2, 1.0, 1)
+    ]
