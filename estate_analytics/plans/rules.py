@@ -160,8 +160,8 @@ def check_room_area(
     ``new_rooms`` carries an ``arrival`` order column; by default the rooms
     table is replayed as a batch of inserts in its stored order with no
     existing rooms.  The excess is new area + existing rooms (including
-    earlier rows of the batch, accepted or not) − listing area, rounded half
-    to even to whole m²; a positive excess rejects the row and ``area_left``
+    earlier rows of the batch, accepted or not) − listing area, summed as exact
+    decimals and rounded half to even to whole m²; a positive excess rejects the row and ``area_left``
     is its negation.  When the listing has no earlier rooms, no area, or
     does not exist, the excess is unknown and the row passes.  The sum of
     earlier rows is a skew-safe running sum, so a listing with a huge number
@@ -169,28 +169,36 @@ def check_room_area(
     """
     if new_rooms is None:
         new_rooms = t.rooms.withColumn("arrival", F.monotonically_increasing_id())
-    keyed = new_rooms.filter(F.col("object_id").isNotNull())
+    exact = "decimal(38,10)"
+    keyed = new_rooms.filter(F.col("object_id").isNotNull()).withColumn(
+        "_sq", F.col("square").cast(exact)
+    )
     if existing is not None:
-        before_batch = existing.groupBy("object_id").agg(F.sum("square").alias("stored"))
+        before_batch = existing.groupBy("object_id").agg(
+            F.sum(F.col("square").cast(exact)).alias("stored")
+        )
         keyed = keyed.join(before_batch, "object_id", "left")
     else:
-        keyed = keyed.withColumn("stored", F.lit(None).cast("double"))
-    keyed = running_sum_before(keyed, "object_id", "arrival", "square", name="prior")
+        keyed = keyed.withColumn("stored", F.lit(None).cast(exact))
+    keyed = running_sum_before(keyed, "object_id", "arrival", "_sq", name="prior")
     prior = F.col("prior")
+    zero = F.lit(0).cast(exact)
     with_prior = keyed.withColumn(
         "existing",
-        F.when(F.col("stored").isNull() & prior.isNull(), F.lit(None).cast("double")).otherwise(
-            F.coalesce("stored", F.lit(0.0)) + F.coalesce(prior, F.lit(0.0))
+        F.when(F.col("stored").isNull() & prior.isNull(), F.lit(None).cast(exact)).otherwise(
+            F.coalesce("stored", zero) + F.coalesce(prior, zero)
         ),
     )
-    areas = t.listings.select(F.col("id").alias("object_id"), F.col("square").alias("listing_area"))
-    excess = F.bround(F.col("square") + F.col("existing") - F.col("listing_area"), 0).cast("long")
+    areas = t.listings.select(
+        F.col("id").alias("object_id"), F.col("square").cast(exact).alias("listing_area")
+    )
+    # Areas carry one decimal, so the excess is summed exactly and ties round to even.
+    excess = F.bround(F.col("_sq") + F.col("existing") - F.col("listing_area"), 0).cast("long")
     checked = with_prior.join(areas, "object_id", "left").select(
-        "arrival", "object_id", "room_type_id", "square", "existing", excess.alias("excess")
+        "arrival", "object_id", "room_type_id", "square", excess.alias("excess")
     )
     unkeyed = new_rooms.filter(F.col("object_id").isNull()).select(
-        "arrival", "object_id", "room_type_id", "square",
-        F.lit(None).cast("double").alias("existing"), F.lit(None).cast("long").alias("excess"),
+        "arrival", "object_id", "room_type_id", "square", F.lit(None).cast("long").alias("excess"),
     )
     return checked.unionByName(unkeyed).select(
         "arrival",

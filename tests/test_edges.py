@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import round_half_up, whole_months
 from estate_analytics.operators.changes import merge_deal_changes
@@ -402,3 +403,28 @@ def test_strict_checks_raise_on_the_first_offender(spark):
         rules.check_passports(t, strict=True)
     clean = Tables.of(spark, realtors=frame(spark, [realtor(2)], REALTOR))
     assert rules.check_passports(clean, strict=True).count() == 0
+
+
+def test_room_area_matches_a_brute_force_replay(spark, data_dir):
+    import os
+
+    t = Tables.read(spark, os.path.join(data_dir, "odd"))
+    new = t.rooms.withColumn("arrival", F.monotonically_increasing_id())
+    got = {r["arrival"]: (r["accepted"], r["area_left"])
+           for r in rules.check_room_area(t, new).collect()}
+    areas = {r["id"]: r["square"] for r in t.listings.select("id", "square").collect()}
+    seen: dict[int, list[float]] = {}
+    for r in sorted(new.collect(), key=lambda r: r["arrival"]):
+        obj, sq = r["object_id"], r["square"]
+        if obj is None:
+            want = (True, None)
+        else:
+            earlier = [x for x in seen.get(obj, []) if x is not None]
+            if not earlier or sq is None or areas.get(obj) is None:
+                want = (True, None)
+            else:
+                exact = Decimal(str(sq)) + sum(Decimal(str(x)) for x in earlier)
+                excess = int((exact - Decimal(str(areas[obj]))).quantize(Decimal(1), "ROUND_HALF_EVEN"))
+                want = (excess <= 0, -excess)
+            seen.setdefault(obj, []).append(sq)
+        assert got[r["arrival"]] == want, (r, got[r["arrival"]], want)
