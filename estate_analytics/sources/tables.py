@@ -102,8 +102,10 @@ def read_table(
     if strict:
         version = file_version(spark, location)
         if version not in _CHECKED:
-            # Reads only the Parquet footer; no data is scanned.
-            check_schema(name, spark.read.parquet(location).schema, declared)
+            # Reads the footers of every file (in parallel); no data is scanned.
+            # Files whose types conflict fail the merge, and so the job.
+            stored = spark.read.option("mergeSchema", "true").parquet(location).schema
+            check_schema(name, stored, declared)
             _CHECKED.add(version)
     return spark.read.schema(declared).parquet(location)
 

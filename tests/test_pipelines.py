@@ -215,3 +215,15 @@ def test_unfinished_attempts_are_left_and_retried_batches_count_once(spark, odd,
     assert sorted(tuple(r) for r in got.select("k", "v", "batch_id").collect()) == [
         (1, 5.0, 0), (2, 1.0, 1)
     ]
+
+
+def test_one_mismatching_file_among_many_fails_the_read(spark, tmp_path):
+    from estate_analytics.sources.tables import SchemaMismatch
+
+    folder = tmp_path / "mixed" / "districts.parquet"
+    spark.createDataFrame([(1, "a")], "id long, name string").write.parquet(str(folder))
+    # A made-up second delivery whose id is stored as a 32-bit integer.
+    spark.createDataFrame([(2, "b")], "id int, name string").write.mode("append").parquet(str(folder))
+    with pytest.raises(Exception) as failure:
+        Tables.read(spark, str(tmp_path / "mixed")).districts
+    assert isinstance(failure.value, SchemaMismatch) or "merge" in str(failure.value).lower()
