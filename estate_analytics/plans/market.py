@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import in_years, ppm, ratio, round_half_up, whole_months
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
-from estate_analytics.plans.reports import criterion_means, rating_sums_per_listing
+from estate_analytics.plans.reports import criterion_means, rating_sums_per_listing, totals_by_name
 from estate_analytics.sources.tables import Tables
 
 
@@ -68,12 +68,9 @@ def _deals_per_district(t: Tables, deals: DataFrame) -> DataFrame:
 
 def busy_districts(t: Tables, more_than: int = 5) -> DataFrame:
     """Districts whose listings have more than ``more_than`` deals in total."""
-    return (
-        _deals_per_district(t, t.unique_deals())
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district")
-        .agg(F.sum("n").alias("n_sales"))
-        .filter(F.col("n_sales") > more_than)
+    per_id = _deals_per_district(t, t.unique_deals())
+    return totals_by_name(per_id, t, "districts", "district", n_sales="n").filter(
+        F.col("n_sales") > more_than
     )
 
 
@@ -177,13 +174,12 @@ WHERE id NOT IN (SELECT realtor_id FROM deals WHERE year(sale_date) = 2022)
 
 def spacious_districts(t: Tables, above: float = 65) -> DataFrame:
     """District names whose listings' mean square exceeds ``above``."""
+    per_id = t.listings.groupBy("district_id").agg(
+        F.sum("square").alias("s"), F.count("square").alias("n")
+    )
     return (
-        t.listings.groupBy("district_id")
-        .agg(F.sum("square").alias("s"), F.count("square").alias("n"))
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district")
-        .agg(ratio(F.sum("s"), F.sum("n")).alias("mean_square"))
-        .filter(F.col("mean_square") > above)
+        totals_by_name(per_id, t, "districts", "district", s="s", n="n")
+        .filter(ratio("s", "n") > above)
         .select("district")
     )
 
@@ -350,13 +346,12 @@ def large_by_rooms_per_district(t: Tables, above: float = 40) -> DataFrame:
         .filter(F.col("total") > above)
         .select(F.col("object_id").alias("id"))
     )
-    return (
+    per_id = (
         t.listings.select("id", "district_id")
         .join(large, "id", "left_semi")
         .groupBy("district_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district").agg(F.sum("n").alias("n_listings"))
     )
+    return totals_by_name(per_id, t, "districts", "district", n_listings="n")
 
 
 LARGE_BY_ROOMS_PER_DISTRICT_SQL = """
@@ -443,7 +438,7 @@ def yoy_sales_by_district(
     """
     listings = t.listings.select(F.col("id").alias("object_id"), "district_id")
     year = F.year("sale_date")
-    counts = (
+    per_id = (
         t.unique_deals()
         .filter(in_years("sale_date", prev, cur))
         .select("object_id", year.alias("y"))
@@ -453,11 +448,10 @@ def yoy_sales_by_district(
             F.count_if(F.col("y") == prev).alias("p"),
             F.count_if(F.col("y") == cur).alias("c"),
         )
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district")
-        .agg(F.sum("p").alias("prev_count"), F.sum("c").alias("cur_count"))
-        .filter((F.col("prev_count") > 0) & (F.col("cur_count") > 0))
     )
+    counts = totals_by_name(
+        per_id, t, "districts", "district", prev_count="p", cur_count="c"
+    ).filter((F.col("prev_count") > 0) & (F.col("cur_count") > 0))
     base = F.col("cur_count") if relative_to == "cur" else F.col("prev_count")
     change = (F.col("cur_count") - F.col("prev_count")) / base * 100
     return counts.select(

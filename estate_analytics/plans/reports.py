@@ -30,11 +30,8 @@ SELECT floor, count(*) AS n_listings FROM listings GROUP BY floor
 
 def count_by_district(t: Tables) -> DataFrame:
     """Listings per district name; NULL or dangling districts are not counted."""
-    return (
-        t.listings.groupBy("district_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district").agg(F.sum("n").alias("n_listings"))
-    )
+    per_id = t.listings.groupBy("district_id").agg(F.count(F.lit(1)).alias("n"))
+    return totals_by_name(per_id, t, "districts", "district", n_listings="n")
 
 
 COUNT_BY_DISTRICT_SQL = """
@@ -45,12 +42,10 @@ FROM listings l JOIN districts d ON d.id = l.district_id GROUP BY d.name
 
 def count_by_type(t: Tables, rooms: int = 2) -> DataFrame:
     """Listings with ``rooms`` rooms per property type name."""
-    return (
-        t.listings.filter(F.col("rooms") == rooms)
-        .groupBy("type_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(named(t.property_types, "type"), "type_id")
-        .groupBy("type").agg(F.sum("n").alias("n_listings"))
+    per_id = t.listings.filter(F.col("rooms") == rooms).groupBy("type_id").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return totals_by_name(per_id, t, "property_types", "type", n_listings="n")
 
 
 COUNT_BY_TYPE_SQL = """
@@ -196,6 +191,21 @@ def criterion_means(t: Tables, ratings: DataFrame) -> DataFrame:
     return sums.select("object_id", "criterion", ratio("rate_sum", "rate_n").alias("avg_rate"))
 
 
+def totals_by_name(
+    per_id: DataFrame, t: Tables, lookup: str, alias: str, **totals: str
+) -> DataFrame:
+    """Per-id partial totals of a fixed-size lookup's ids, attached to the lookup's names.
+
+    ``totals`` maps each output column to a summable column of ``per_id``
+    (which has one row per ``<alias>_id``).  Only when two ids share a name
+    are their totals summed in a second, tiny aggregation.
+    """
+    attached = per_id.join(named(t.table(lookup), alias), f"{alias}_id")
+    if names_unique(t, lookup):
+        return attached.select(alias, *[F.col(src).alias(out) for out, src in totals.items()])
+    return attached.groupBy(alias).agg(*[F.sum(src).alias(out) for out, src in totals.items()])
+
+
 def avg_rating_by_district(t: Tables) -> DataFrame:
     """Mean over all rating rows of a district's listings (not a mean of listing means)."""
     listings = t.listings.select(F.col("id").alias("object_id"), "district_id")
@@ -265,12 +275,11 @@ GROUP BY r.object_id, c.name ORDER BY r.object_id
 
 def avg_area_by_district(t: Tables) -> DataFrame:
     """Mean listing square per district name, all types, to 2 decimals."""
-    return (
-        t.listings.groupBy("district_id")
-        .agg(F.sum("square").alias("s"), F.count("square").alias("n"))
-        .join(named(t.districts, "district"), "district_id")
-        .groupBy("district")
-        .agg(round_half_up(ratio(F.sum("s"), F.sum("n")), 2).alias("avg_square"))
+    per_id = t.listings.groupBy("district_id").agg(
+        F.sum("square").alias("s"), F.count("square").alias("n")
+    )
+    return totals_by_name(per_id, t, "districts", "district", s="s", n="n").select(
+        "district", round_half_up(ratio("s", "n"), 2).alias("avg_square")
     )
 
 

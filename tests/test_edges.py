@@ -428,3 +428,17 @@ def test_room_area_matches_a_brute_force_replay(spark, data_dir):
                 want = (excess <= 0, -excess)
             seen.setdefault(obj, []).append(sq)
         assert got[r["arrival"]] == want, (r, got[r["arrival"]], want)
+
+
+def test_districts_sharing_a_name_are_pooled(spark):
+    districts = spark.createDataFrame([(1, "Заречье"), (2, "Заречье"), (3, "Ольховка")],
+                                      DDL["districts"])
+    listings = frame(spark, [listing(1, district_id=1, square=40.0),
+                             listing(2, district_id=2, square=80.0),
+                             listing(3, district_id=3, square=10.0)], LISTING)
+    t = Tables.of(spark, districts=districts, listings=listings)
+    counts = {r["district"]: r["n_listings"] for r in reports.count_by_district(t).collect()}
+    assert counts == {"Заречье": 2, "Ольховка": 1}
+    areas = {r["district"]: r["avg_square"] for r in reports.avg_area_by_district(t).collect()}
+    assert areas == {"Заречье": 60.0, "Ольховка": 10.0}
+    assert [r["district"] for r in market.spacious_districts(t, above=50).collect()] == ["Заречье"]
