@@ -1,8 +1,8 @@
 """Quality scores by a vote of the nearest labelled documents in a latent space.
 
-A document is described by its counts of byte pairs, hashed to 1,024 features,
-damped, weighted by rarity and projected on the strongest directions of the
-labelled sample.  The labelled vectors travel to every task; a block of
+A document is described by its counts of byte pairs, hashed to 1,024 features
+and damped, and by how much its word pairs repeat; all are weighted by rarity
+and projected on the strongest directions of the labelled sample.  The labelled vectors travel to every task; a block of
 documents is compared with all of them in one matrix product.
 """
 
@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.texts import buffers, ids_and_texts, mix, read_documents, slices
+from estate_analytics.llm.texts import buffers, ids_and_texts, mix, read_documents, slices, word_hashes
 
 FEATURES, DIMENSIONS = 1024, 48
+REPEATS_WEIGHT = 15.0
 SAMPLE, NEIGHBOURS = 4_000, 15
 FOLDS, HELD_OUT = 3, 1
 _HASH = (mix(np.arange(1, 65537, dtype=np.uint64)) % np.uint64(FEATURES)).astype(np.int32)
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """log(1 + n) of the hashed byte pairs of each text; an empty text is all zeros."""
+    """Damped shares of each text's hashed byte pairs, then its repetition as an angle; an empty text is all zeros."""
     data, offsets = buffers(texts)
     out = np.zeros((len(texts), FEATURES), np.float32)
     pairs = _HASH[data[:-1].astype(np.int32) << 8 | data[1:]] if len(data) > 1 else np.empty(0, np.int32)
@@ -34,7 +35,12 @@ def _features(texts: pa.Array) -> np.ndarray:
         if b - a > 1:
             out[i] = np.bincount(pairs[a : b - 1], minlength=FEATURES)
     share = out / np.maximum(1, out.sum(1, keepdims=True))
-    return np.log1p(1000 * share)
+    words, firsts = word_hashes(texts)
+    following = words[:-1] * np.uint64(3) + words[1:]
+    repeats = [1 - len(np.unique(following[a : b - 1])) / (b - a - 1) if b - a > 1 else 0.0 for a, b in zip(firsts[:-1], firsts[1:])]
+    angle = np.array(repeats)[:, None] * np.pi / 2
+    turned = REPEATS_WEIGHT * np.hstack((np.cos(angle), np.sin(angle))) * out.any(1, keepdims=True)
+    return np.hstack((np.log1p(1000 * share), turned)).astype(np.float32)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +99,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
         project = rarity[:, None] * directions[:, ::-1][:, :DIMENSIONS]
         vectors = _unit(seen @ project)
     else:
-        project, vectors = np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32)
+        project, vectors = np.zeros((FEATURES + 2, 1), np.float32), np.zeros((0, 1), np.float32)
     votes = np.array([quality[r["doc_id"]] for r in rows], float)
     return texts.mapInArrow(partial(_vote, project=project, vectors=vectors, labels=votes), "doc_id long, held_out boolean, score double, predicted int")
 
