@@ -24,7 +24,7 @@ COMMON_WORDS = 40
 WORD_BYTES = 6
 LANGUAGE_SHARE = 0.001
 MIN_CHARS, MIN_WORDS = 200, 50
-MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.55
+MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.45
 
 # Character classes of UTF-8 bytes: other, a-z, A-Z, 0-9, white space, sentence
 # marks, further symbols, and (first bytes of) characters beyond ASCII.
@@ -139,39 +139,56 @@ def _repeated_words(words: np.ndarray) -> int:
     return int(covered.sum())
 
 
+def _verdicts(texts: pa.Array, references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The columns of ``RESULT`` for many texts."""
+    data, offsets = buffers(texts)
+    starts, ends, firsts = word_spans(data, offsets)
+    hashes, _ = word_hashes(texts, lower=False)
+    n_words = np.diff(firsts)
+    chars = np.concatenate(([0], np.cumsum(_FIRST[data])))
+    sums = lambda x, cut: np.diff(np.concatenate(([0], np.cumsum(x)))[cut])
+    word_chars = sums(chars[ends] - chars[starts], firsts)
+    symbols = sums(_SYMBOL[data], offsets)
+    lines = [_repeated_lines(t) for t in texts.to_pylist()]
+    repeats = np.array([_repeated_words(hashes[a:b]) for a, b in zip(firsts[:-1], firsts[1:])], np.int64)
+    failed = (n_words < 50) | (100 * repeats > 50 * n_words)
+
+    classes, words = _classes(data, offsets), _short_words(data, starts, ends)
+    doc = np.repeat(np.arange(len(texts)), n_words)
+    by_char, by_word = np.ones(len(texts)), np.ones(len(texts))
+    for shares, common, word_shares in references:
+        by_char = np.minimum(by_char, divergence(classes / np.maximum(1, classes.sum(1, keepdims=True)), shares))
+        if len(common):
+            at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+            at = np.where(common[at] == words, at, len(common))
+            own = np.bincount(doc * (len(common) + 1) + at, minlength=len(texts) * (len(common) + 1)).reshape(len(texts), -1)
+            by_word = np.minimum(by_word, divergence(own / np.maximum(1, n_words)[:, None], word_shares))
+    strange = (classes.sum(1) >= MIN_CHARS) & (by_char > MAX_CHAR_DISTANCE) | (n_words >= MIN_WORDS) & (by_word > MAX_WORD_DISTANCE)
+    return [n_words, word_chars, symbols, np.array(lines, np.int64), repeats, failed, ~failed & ~(strange & bool(references)), by_char, by_word]
+
+
 def _judge(batches: Iterator[pa.RecordBatch], references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = batch.column("text")
-        data, offsets = buffers(texts)
-        starts, ends, firsts = word_spans(data, offsets)
-        hashes, _ = word_hashes(texts, lower=False)
-        n_words = np.diff(firsts)
-        chars = np.concatenate(([0], np.cumsum(_FIRST[data])))
-        sums = lambda x, cut: np.diff(np.concatenate(([0], np.cumsum(x)))[cut])
-        word_chars = sums(chars[ends] - chars[starts], firsts)
-        symbols = sums(_SYMBOL[data], offsets)
-        lines = [_repeated_lines(t) for t in texts.to_pylist()]
-        repeats = np.array([_repeated_words(hashes[a:b]) for a, b in zip(firsts[:-1], firsts[1:])], np.int64)
-        failed = (n_words < 50) | (100 * repeats > 50 * n_words)
-
-        classes, words = _classes(data, offsets), _short_words(data, starts, ends)
-        doc = np.repeat(np.arange(len(texts)), n_words)
-        by_char, by_word = np.ones(len(texts)), np.ones(len(texts))
-        for shares, common, word_shares in references:
-            by_char = np.minimum(by_char, divergence(classes / np.maximum(1, classes.sum(1, keepdims=True)), shares))
-            if len(common):
-                at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-                at = np.where(common[at] == words, at, len(common))
-                own = np.bincount(doc * (len(common) + 1) + at, minlength=len(texts) * (len(common) + 1)).reshape(len(texts), -1)
-                by_word = np.minimum(by_word, divergence(own / np.maximum(1, n_words)[:, None], word_shares))
-        strange = (classes.sum(1) >= MIN_CHARS) & (by_char > MAX_CHAR_DISTANCE) | (n_words >= MIN_WORDS) & (by_word > MAX_WORD_DISTANCE)
-        columns = [n_words, word_chars, symbols, np.array(lines, np.int64), repeats, failed, ~failed & ~(strange & bool(references)), by_char, by_word]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "text"), *map(pa.array, columns)], names=[c for c in batch.schema.names if c != "text"] + RESULT)
+        columns = map(pa.array, _verdicts(batch.column("text"), references))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *RESULT])
+
+
+def _keep(batches: Iterator[pa.RecordBatch], references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield batch.filter(pa.array(_verdicts(batch.column("text").fill_null(""), references)[RESULT.index("kept")]))
 
 
 RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance"]
 
 
+def _texts_and_languages(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
+    )
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Statistics and verdict of each document: ``kept`` is false for text no reference language resembles.
 
@@ -182,15 +199,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     no words and fails.  Null languages form one reference of their own.
     Repeated rows stay; an empty table gives an empty result.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
-    )
+    texts = _texts_and_languages(docs)
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, char_distance double, word_distance double"
     return texts.select("doc_id", "text").mapInArrow(partial(_judge, references=language_references(texts)), schema)
 
 
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
+    return docs.mapInArrow(partial(_keep, references=language_references(_texts_and_languages(docs))), docs.schema)
+
+
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
     """``judge_quality`` over the whole ``documents`` table of a folder."""
     return judge_quality(read_documents(spark, folder))

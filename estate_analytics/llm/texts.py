@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2_000_000
 
-_PRIME = 0x9E3779B97F4A7C15 & ~3 | 3
-_INVERSE = pow(_PRIME, -1, 1 << 64)
+PRIME = 0x9E3779B97F4A7C15 & ~3 | 3
+INVERSE = pow(PRIME, -1, 1 << 64)
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -38,7 +38,7 @@ _LOWER_BYTE = _BYTE[_LOWER]
 
 
 @lru_cache(maxsize=4)
-def _powers(factor: int, n: int) -> np.ndarray:
+def powers(factor: int, n: int) -> np.ndarray:
     """The first ``n`` powers of a factor, modulo 2^64."""
     powers = np.full(n, factor, np.uint64)
     powers[0] = 1
@@ -103,8 +103,8 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     # A polynomial over the bytes; dividing by the start's power makes it independent of the position.
     size = 1 << max(21, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * _powers(_PRIME, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]), firsts
+    np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * powers(PRIME, size)[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, size)[starts]), firsts
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -117,7 +117,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
     with np.errstate(over="ignore"):
         runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
         for k in range(size):
-            runs = mix(runs * np.uint64(_PRIME) + words[k : k + len(runs)])
+            runs = mix(runs * np.uint64(PRIME) + words[k : k + len(runs)])
         out = []
         for a, b in zip(offsets[:-1], offsets[1:]):
             if b - a >= size:
@@ -126,7 +126,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
             elif b > a:
                 one = np.uint64(b - a)
                 for w in words[a:b]:
-                    one = mix(one * np.uint64(_PRIME) + w)
+                    one = mix(one * np.uint64(PRIME) + w)
                 out.append(np.array([one], np.uint64))
             else:
                 out.append(np.empty(0, np.uint64))
