@@ -21,7 +21,8 @@ from estate_analytics.llm.quality_rules import keep_good_documents
 from estate_analytics.llm.source_mixing import DOMAINS, WEIGHTS, mix_sources
 from estate_analytics.llm.texts import read_documents
 from estate_analytics.llm.tokens import read_tokenizer
-from estate_analytics.operators.lineage import ensure_checkpoint_dir, materialize
+from estate_analytics.llm.storage import stored
+from estate_analytics.operators.lineage import ensure_checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +38,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = materialize(near_duplicate_groups(docs).where("doc_id IS NOT NULL"))
-    gone = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    groups = stored(near_duplicate_groups(docs).where("doc_id IS NOT NULL"))
+    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
     left = docs.join(small_enough(gone), "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return left
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)

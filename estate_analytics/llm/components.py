@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 BROADCAST_IDS = 2_000_000
 
@@ -23,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     when no label changes.  An empty input gives an empty result.
     """
     both = links.select("a", "b").where("a <> b")
-    both = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("label")))
+    both = stored(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("label")))
     while True:
         near = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "node").select("node", F.least("label", "near").alias("via"), F.col("label").alias("old"))
         onward = labels.select(F.col("node").alias("via"), F.col("label").alias("next"))
-        step = materialize(lower.join(onward, "via").select("node", F.least("via", "next").alias("label"), "old"))
+        step = stored(lower.join(onward, "via").select("node", F.least("via", "next").alias("label"), "old"))
         labels = step.select("node", "label")
         if step.where("label <> old").isEmpty():
             return labels.withColumnRenamed("label", "component")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components
 from estate_analytics.llm.texts import ids_and_texts, mix, read_documents
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 SLOTS = 128
 BANDS = 16
@@ -185,6 +185,6 @@ def similar_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
 def documents_fingerprinted(spark: SparkSession, folder: str) -> DataFrame:
     """``fingerprint_documents`` over the whole ``documents`` table, with the group of similar ones (``group_id``)."""
-    prints = materialize(fingerprint_documents(read_documents(spark, folder)))
+    prints = stored(fingerprint_documents(read_documents(spark, folder)))
     groups = similar_groups(prints).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
     return prints.join(groups, "doc_id", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components, small_enough
 from estate_analytics.llm.texts import read_documents
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 MAX_EDITS = 2
 MIN_CHARS = 30
@@ -80,9 +80,9 @@ def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
     index = once.select("hash", F.explode(_keys(edits)).alias("at")).select("hash", "at.*")
     of_key = Window.partitionBy("key")
     shared = index.withColumn("lo", F.min("hash").over(of_key)).withColumn("hi", F.max("hash").over(of_key)).where("lo <> hi")
-    shared = materialize(shared.select("key", "hash", "own").distinct())
-    wanted = materialize(shared.select("hash").distinct())
-    texts = materialize(once.join(small_enough(wanted), "hash").select("hash", "line").distinct())
+    shared = stored(shared.select("key", "hash", "own").distinct())
+    wanted = stored(shared.select("hash").distinct())
+    texts = stored(once.join(small_enough(wanted), "hash").select("hash", "line").distinct())
     held = shared.join(texts, "hash")
     x, y = held.where("own").alias("x"), held.where("NOT own").alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & within_edits("x.line", "y.line", edits))
@@ -100,7 +100,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     is; rows that repeat a doc_id lose the same lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"), min_chars)
-    classes = materialize(lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), (F.min("doc_id") != F.max("doc_id")).alias("spread")))
+    classes = stored(lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), (F.min("doc_id") != F.max("doc_id")).alias("spread")))
     total = classes.agg(F.sum("n")).first()[0] or 0
     # At most 1 / COMMON_SHARE lines are that frequent; each is indexed from its first document only.
     common = classes.where(F.col("n") >= max(2, COMMON_SHARE * total)).select("hash", F.col("first").alias("only"))
@@ -110,7 +110,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     near = near.join(stay, "group").select("hash", "stay.first", (F.col("hash") == F.col("stay.hash")).alias("stays"))
     # A line loses its copies outside the first document, and all of them if another line of its group stays.
     doomed = classes.where("spread").select("hash", "first", F.lit(True).alias("stays")).join(near, "hash", "left_anti").unionByName(near)
-    places = lines.select("doc_id", "hash").distinct().join(materialize(doomed), "hash").where("NOT stays OR doc_id <> first")
+    places = lines.select("doc_id", "hash").distinct().join(stored(doomed), "hash").where("NOT stays OR doc_id <> first")
     lost = places.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("hash").alias("_lost"))
 
     before = F.split(F.col("text").cast("string"), "\n")

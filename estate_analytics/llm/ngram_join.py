@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components, small_enough
 from estate_analytics.llm.texts import ids_and_texts, mix, read_documents, shingle_sets, slices
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 BAND_RATIO = 1.6
 FETCH_COST = 20.0
@@ -176,10 +176,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Repeated rows stay repeated.  An empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
-    info = materialize(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, " + ", ".join(f"{s} long" for s in SKETCH)))
+    info = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, " + ", ".join(f"{s} long" for s in SKETCH)))
     full = info.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader"), *(F.first(s).alias(s) for s in SKETCH))
-    members = materialize(full.select("doc_id", "set_hash", "n_shingles").distinct().join(leaders, ["set_hash", "n_shingles"]).drop("set_hash"))
+    members = stored(full.select("doc_id", "set_hash", "n_shingles").distinct().join(leaders, ["set_hash", "n_shingles"]).drop("set_hash"))
 
     tops = _band_tops(members.agg(F.max("n_shingles")).first()[0] or 1)
     band = reduce(lambda a, b: a + b, (F.when(F.col("n_shingles") > t, 1).otherwise(0) for t in tops))
@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     cuts = [allocate(top, in_band.get(i, 0), percent) for i, top in enumerate(tops)]
     index = texts.mapInArrow(partial(_index, tops=tops, cuts=cuts, percent=percent), "key long, doc_id long")
     of_key = Window.partitionBy("key")
-    shared = materialize(
+    shared = stored(
         index.withColumn("first", F.min("doc_id").over(of_key)).withColumn("last", F.max("doc_id").over(of_key)).where("first <> last").drop("last")
     )
 
@@ -200,20 +200,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b"))
         .distinct()
     )
-    first_pairs = materialize(first_pairs)
-    wanted = materialize(shared.select("doc_id").distinct().join(traits.select("doc_id", "leader"), "doc_id").select(F.col("leader").alias("doc_id")).distinct())
-    sets = materialize(texts.join(small_enough(wanted), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    links = materialize(_verified(first_pairs, sets, percent))
+    first_pairs = stored(first_pairs)
+    wanted = stored(shared.select("doc_id").distinct().join(traits.select("doc_id", "leader"), "doc_id").select(F.col("leader").alias("doc_id")).distinct())
+    sets = stored(texts.join(small_enough(wanted), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    links = stored(_verified(first_pairs, sets, percent))
     found = connected_components(links)
 
     # Keys whose documents are not all connected yet: compare across the parts.
-    apart = (
-        shared.select("key", "doc_id").join(traits, "doc_id").drop("doc_id").distinct()
-        .join(found.withColumnRenamed("node", "leader"), "leader", "left")
-        .withColumn("part", F.coalesce("component", "leader")).drop("component")
-    )
-    open_keys = apart.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("n")).where("lo <> hi")
-    apart = materialize(apart.join(open_keys.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "key"))
+    parts = traits.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")
+    parts = parts.select("doc_id", "leader", F.coalesce("component", "leader").alias("part"))
+    open_keys = shared.select("key", "doc_id").join(parts, "doc_id").drop("doc_id")
+    open_keys = open_keys.withColumn("lo", F.min("part").over(of_key)).withColumn("hi", F.max("part").over(of_key)).where("lo <> hi")
+    open_keys = open_keys.select("key", "leader", "part").distinct().withColumn("blocks", F.ceil(F.count("*").over(of_key) / BLOCK).cast("int"))
+    apart = stored(open_keys.join(leaders.drop("set_hash"), "leader"))
     x = apart.withColumn("block", F.pmod(F.hash("leader"), F.col("blocks")))
     y = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     more = (
@@ -221,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b"))
         .distinct().join(first_pairs, ["a", "b"], "left_anti")
     )
-    more = materialize(_verified(more, sets, percent))
+    more = stored(_verified(more, sets, percent))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
     ids = members.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")

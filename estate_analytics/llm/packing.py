@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.texts import ids_and_texts, read_documents, slices
 from estate_analytics.llm.tokens import encoder, read_tokenizer
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 END_ID = 1
 GROUP = 20_000
@@ -100,7 +100,7 @@ def pack_documents(
     Packing runs in random groups of about 20,000 pieces, which costs at most
     one part-filled sequence or so a group and keeps every task bounded.
     """
-    pieces = materialize(ids_and_texts(docs).mapInArrow(partial(_pieces, definition=tokenizer, tokens=tokens), PIECE))
+    pieces = stored(ids_and_texts(docs).mapInArrow(partial(_pieces, definition=tokenizer, tokens=tokens), PIECE))
     groups = max(1, math.ceil(pieces.count() / GROUP))
     capacity = (tokens, documents or tokens, attention or tokens**2)
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.texts import read_documents
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 LEVELS = ("domain", "lang", "source")
 BUCKETS = 1_000
@@ -81,7 +81,7 @@ def mix_sources(
     tokens = F.regexp_count(text("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     # Only these narrow rows are summed; the documents themselves are never shuffled.
     placed = docs.withColumn("mix", F.struct(domain.alias("domain"), text("lang").alias("lang"), source.alias("source"), tokens.alias("tokens"), order.alias("place")))
-    narrow = materialize(placed.select("mix.*"))
+    narrow = stored(placed.select("mix.*"))
     bucket = F.pmod(F.shiftright("place", 20), F.lit(BUCKETS)).cast("int")
     sums = narrow.groupBy(*LEVELS, bucket.alias("bucket")).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs"))
     leaves = sums.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
@@ -98,7 +98,7 @@ def mix_sources(
         .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("tokens") >= F.col("rest")))
         .select(*LEVELS, F.col("bucket").alias("last"), (F.col("rest") - F.col("before")).alias("left"))
     )
-    edge = materialize(edge)  # one row per leaf at most
+    edge = stored(edge)  # one row per leaf at most
     inside = narrow.withColumn("bucket", bucket).join(F.broadcast(edge), list(LEVELS)).where("bucket = last")
     running = Window.partitionBy(*LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (
@@ -110,7 +110,7 @@ def mix_sources(
     taken = (at < F.col("last")) | ((at == F.col("last")) & (F.col("mix.place") <= F.col("end")))
     same = [F.col(f"mix.{c}") == F.col(f"_{c}") for c in LEVELS]
     return (
-        placed.join(F.broadcast(materialize(cut)), same)
+        placed.join(F.broadcast(stored(cut)), same)
         .withColumn("mix", F.struct("mix.domain", "mix.tokens", (F.col("whole") + F.coalesce(taken.cast("int"), F.lit(0))).alias("copies")))
         .where("mix.copies > 0").select(*docs.columns, "mix")
     )

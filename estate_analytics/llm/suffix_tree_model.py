@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.texts import buffers, ids_and_texts, read_documents, slices, word_hashes, word_spans
-from estate_analytics.operators.lineage import materialize
+from estate_analytics.llm.storage import stored
 
 DEPTH = 6
 LEAST_SHARE = 5e-6
@@ -118,7 +118,7 @@ def grow_tree(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols = np.full(256, 63, np.uint8)
     symbols[frequent] = np.arange(1, 63)
     symbols[:2] = 0
-    level = materialize(_totals(texts, "runs", symbols))
+    level = stored(_totals(texts, "runs", symbols))
     total = level.agg(F.sum("n")).first()[0] or 0
     levels = []
     for depth in range(DEPTH, -1, -1):
@@ -223,13 +223,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     texts = ids_and_texts(docs)
     tree = grow_tree(texts)
-    words = materialize(_totals(texts, "words"))
+    words = stored(_totals(texts, "words"))
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most 1 / COMMON_SHARE words are that common; they are looked up in place, only the others are joined.
     common = words.where((F.col("n") >= max(2, COMMON_SHARE * n)) & (F.col("item") != 0)).toPandas().sort_values("item")
     ends = (words.where("item = 0").first() or (0, 0))[1]
     schema = "row long, doc_id long, held_out boolean, n_tokens long, score double, n_known long, known_score double, others array<long>"
-    scored = materialize(
+    scored = stored(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             partial(_score, tree=tree, common=common["item"].to_numpy(np.int64), logs=np.log10(common["n"].to_numpy(float) + 1)), schema
         )

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.texts import ids_and_texts, mix, read_documents, slices
 from estate_analytics.llm.tokens import encoder, read_tokenizer
-from estate_analytics.operators.lineage import ensure_checkpoint_dir, materialize
+from estate_analytics.llm.storage import stored
+from estate_analytics.operators.lineage import ensure_checkpoint_dir
 
 END_ID = 1
 ROUNDS = 6
@@ -82,7 +83,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     n_tokens and ids_crc32 of its ids.  A null or empty text is one end id; an
     empty table writes no shard.
     """
-    staged = materialize(ids_and_texts(docs).mapInArrow(partial(_sequences, definition=tokenizer, length=length), "part int, ordinal long, ids binary, ids_crc32 long"))
+    staged = stored(ids_and_texts(docs).mapInArrow(partial(_sequences, definition=tokenizer, length=length), "part int, ordinal long, ids binary, ids_crc32 long"))
     counts = sorted(staged.groupBy("part").count().collect())  # one row per task
     firsts = np.cumsum([0, *(n for _, n in counts)])
     total = int(firsts[-1])
