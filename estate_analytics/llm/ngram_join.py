@@ -19,7 +19,7 @@ a common key.  Candidates are checked on the whole shingle sets.
 Large groups are never expanded into all pairs.  First every document of a key
 is compared with the key's smallest one; what is then connected needs no more
 comparisons.  Only documents of a key that are still apart are compared with
-each other, in salted blocks, after a bound from 256-bit parity sketches.
+each other, in salted blocks, after a bound from parity sketches.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components, small_enough
@@ -40,7 +40,7 @@ from estate_analytics.llm.storage import stored
 BAND_RATIO = 1.6
 FETCH_COST = 20.0
 BLOCK = 2_000
-SKETCH = [f"s{i}" for i in range(4)]
+LEAST_SKETCH = 4  # 64-bit words
 
 
 def _band_tops(most: int) -> list[int]:
@@ -103,17 +103,19 @@ def _keys(hashes: np.ndarray, band: int, plain: int, wide: int, spare: int) -> n
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, set size, set hash, and the parity of the elements that fall on each of 256 bits."""
+    """doc_id, set size, set hash, and a sketch: the parity of the elements that fall on each of as many bits as elements, or more."""
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"))
-        sketch = np.zeros((len(sets), 256), np.uint8)
-        for i, s in enumerate(sets):
-            sketch[i] = np.bincount(mix(s) & np.uint64(255), minlength=256) & 1
-        words = np.packbits(sketch, axis=1).view(np.int64)
+        sketches = []
+        for s in sets:
+            bits = 64 * max(LEAST_SKETCH, 1 << max(0, (len(s) - 1) // 64).bit_length())
+            odd = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
         whole = np.array([mix(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), *(pa.array(np.ascontiguousarray(words[:, k])) for k in range(4))],
-            names=["doc_id", "n_shingles", "set_hash", *SKETCH],
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sketches)))],
+            names=["doc_id", "n_shingles", "set_hash", "sketch"],
         )
 
 
@@ -147,18 +149,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], names=["doc_id", "shingles"])
 
 
-def _near(percent: int):
-    """SQL bound: the sketches and sizes of ``x`` and ``y`` allow a link."""
-    differ = reduce(lambda a, b: a + b, (F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH))
-    return ((100 + percent) * differ <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))) & (
-        100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+def _near(percent: int) -> Column:
+    """Whether the sizes and sketches of ``x`` and ``y`` allow a link.  A sketch twice as long as the other is folded."""
+    words = "least(size(x.sketch), size(y.sketch))"
+    fold = "if(size({0}) = {1}, {0}, zip_with(slice({0}, 1, {1}), slice({0}, {1} + 1, {1}), (a, b) -> a ^ b))"
+    differ = f"aggregate(zip_with({fold.format('x.sketch', words)}, {fold.format('y.sketch', words)}, (a, b) -> bit_count(a ^ b)), 0, (n, k) -> n + k)"
+    return F.expr(
+        f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+        f" AND {100 + percent} * {differ} <= {100 - percent} * (x.n_shingles + y.n_shingles)"
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have the given Jaccard similarity."""
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose shingle sets have the given Jaccard similarity."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = stored(texts.join(small_enough(wanted), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"))
     both = F.size(F.array_intersect("left", "right"))
-    return (
+    return stored(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
         .where(100 * both >= percent * (F.size("left") + F.size("right") - both))
@@ -176,14 +183,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Repeated rows stay repeated.  An empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
-    info = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, " + ", ".join(f"{s} long" for s in SKETCH)))
+    info = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, sketch array<long>"))
     full = info.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leaders = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader"), *(F.first(s).alias(s) for s in SKETCH))
-    members = stored(full.select("doc_id", "set_hash", "n_shingles").distinct().join(leaders, ["set_hash", "n_shingles"]).drop("set_hash"))
+    leaders = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader"))
+    traits = stored(full.join(leaders, ["set_hash", "n_shingles"]).select("doc_id", "leader", "n_shingles", "sketch"))
 
-    tops = _band_tops(members.agg(F.max("n_shingles")).first()[0] or 1)
+    tops = _band_tops(traits.agg(F.max("n_shingles")).first()[0] or 1)
     band = reduce(lambda a, b: a + b, (F.when(F.col("n_shingles") > t, 1).otherwise(0) for t in tops))
-    in_band = dict(members.groupBy(band.alias("band")).count().collect())  # one row per size band
+    in_band = dict(traits.groupBy(band.alias("band")).count().collect())  # one row per size band
     cuts = [allocate(top, in_band.get(i, 0), percent) for i, top in enumerate(tops)]
     index = texts.mapInArrow(partial(_index, tops=tops, cuts=cuts, percent=percent), "key long, doc_id long")
     of_key = Window.partitionBy("key")
@@ -191,7 +198,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         index.withColumn("first", F.min("doc_id").over(of_key)).withColumn("last", F.max("doc_id").over(of_key)).where("first <> last").drop("last")
     )
 
-    traits = members.select("doc_id", "leader", "n_shingles", *SKETCH)
     first_pairs = (
         shared.where("doc_id <> first").select("first", "doc_id").distinct().alias("p")
         .join(traits.alias("x"), F.expr("p.first = x.doc_id"))
@@ -201,9 +207,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .distinct()
     )
     first_pairs = stored(first_pairs)
-    wanted = stored(shared.select("doc_id").distinct().join(traits.select("doc_id", "leader"), "doc_id").select(F.col("leader").alias("doc_id")).distinct())
-    sets = stored(texts.join(small_enough(wanted), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    links = stored(_verified(first_pairs, sets, percent))
+    links = _verified(first_pairs, texts, percent)
     found = connected_components(links)
 
     # Keys whose documents are not all connected yet: compare across the parts.
@@ -212,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_keys = shared.select("key", "doc_id").join(parts, "doc_id").drop("doc_id")
     open_keys = open_keys.withColumn("lo", F.min("part").over(of_key)).withColumn("hi", F.max("part").over(of_key)).where("lo <> hi")
     open_keys = open_keys.select("key", "leader", "part").distinct().withColumn("blocks", F.ceil(F.count("*").over(of_key) / BLOCK).cast("int"))
-    apart = stored(open_keys.join(leaders.drop("set_hash"), "leader"))
+    apart = stored(open_keys.join(traits.where("doc_id = leader").dropDuplicates(["leader"]).drop("doc_id"), "leader"))
     x = apart.withColumn("block", F.pmod(F.hash("leader"), F.col("blocks")))
     y = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     more = (
@@ -220,10 +224,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b"))
         .distinct().join(first_pairs, ["a", "b"], "left_anti")
     )
-    more = stored(_verified(more, sets, percent))
+    more = _verified(stored(more), texts, percent)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
-    ids = members.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")
+    ids = traits.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")
     ids = ids.select("doc_id", F.coalesce("component", "leader").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return info.select("doc_id", "n_shingles").join(ids, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
