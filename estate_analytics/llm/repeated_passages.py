@@ -6,7 +6,7 @@ wherever the passage stands.  So only suffixes at anchors are sorted, each
 followed by the bytes before it, and only those whose anchor occurs twice.
 
 1. Tasks exchange anchor hashes and mark the repeated ones in a filter of fixed
-   size (64 MB); a false mark only adds a suffix.
+   size (32 MB); a false mark only adds a suffix.
 2. Each task sorts the suffixes at marked anchors into runs, front-coded: a
    string leaves out what it shares with the one before.  Runs are exchanged by
    range.  The order starts with a hash of the anchor, which makes ranges even.
@@ -28,12 +28,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.components import small_enough
+from estate_analytics.llm.storage import stored
 from estate_analytics.llm.texts import INVERSE, PRIME, buffers, ids_and_texts, mix, powers, read_documents, slices
 
 PASSAGE, ANCHOR = 50, 24
 BEFORE = PASSAGE - ANCHOR  # an anchor starts at most this many bytes into its passage
-FILTER_BITS = 29
+FILTER_BITS = 28
 RUN = 400_000
+WHOLE = -1  # in place of a span: the whole text
 _ORDER = 4  # bytes of the anchor's hash that lead the sort order
 WIDTH = _ORDER + PASSAGE + BEFORE + 2
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -97,6 +100,15 @@ def _mark(key: tuple, table: pa.Table, bits: int) -> pa.Table:
     return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "marks": pa.array([np.packbits(marked).tobytes()], pa.binary())})
 
 
+def _packed(values: np.ndarray) -> bytes:
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
 def _contexts(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """One sortable row of bytes per anchor: order, suffix, preceding bytes backwards, and the lengths of both."""
     doc = np.searchsorted(offsets, at, "right") - 1
@@ -133,7 +145,7 @@ def _runs(batches: Iterator[pa.RecordBatch], marks: Broadcast, bits: int) -> Ite
                 shared[a] = 0
                 tails = strings[a:b][np.arange(WIDTH) >= shared[a:b, None]]
                 x, y = first[a], first[b] if b < len(first) else len(rows_)
-                out.append((part, shared[a:b].tobytes(), tails.tobytes(), copies[a:b].tobytes(), docs[x:y].tobytes(), places[x:y].tobytes()))
+                out.append((part, *(_packed(v) for v in (shared[a:b], tails, copies[a:b], docs[x:y], places[x:y]))))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*out))], names=names)
 
     held, n = [], 0
@@ -239,7 +251,7 @@ def _earlier_windows(strings: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _repeats(key: tuple, table: pa.Table) -> pa.Table:
     """Stretches of text (doc_id, start, size) that documents before theirs also have."""
-    rows = table.to_pylist()
+    rows = [{c: _unpacked(v) for c, v in r.items() if c != "part"} for r in table.to_pylist()]
     runs = [(_decoded(r["shared"], r["tails"]), list(r["shared"])) for r in rows]
     order, shared = (np.array(x, np.int64) for x in merge_runs(runs))
     # Where in its own run each merged string stands, and then its copies.
@@ -287,6 +299,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, keep = data[a:b], np.ones(b - a, bool)
             if spans.is_valid:
                 s = spans.values.to_numpy()
+                keep[:] = s[0] != WHOLE
+            if spans.is_valid and s[0] != WHOLE:
                 steps = np.bincount(np.minimum(s // 128, b - a), minlength=b - a + 1) - np.bincount(np.minimum(s // 128 + s % 128, b - a), minlength=b - a + 1)
                 keep = np.cumsum(steps)[:-1] == 0
             left = text[keep].tobytes()
@@ -307,20 +321,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     lose the same bytes.  An empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
-    known = texts.where("doc_id IS NOT NULL")
+    # A copy of a whole earlier document goes entirely and adds no passage of its own.
+    named = texts.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    named = stored(named.where(f"size >= {PASSAGE}"))
+    firsts = named.groupBy("hash", "size").agg(F.min("doc_id").alias("first"))
+    copies = stored(named.join(firsts, ["hash", "size"]).where("doc_id > first").select("doc_id").distinct())
+    known = texts.where("doc_id IS NOT NULL").join(small_enough(copies), "doc_id", "left_anti")
     spark = docs.sparkSession
-    bits = max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length() + 2)
     marks = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     share = len(marks) >> bits
     hashes = known.select("text").mapInArrow(partial(_exchange, bits=bits), "part int, hashes binary")
     mark = lambda key, table: _mark(key, table, bits)
-    for part, found in hashes.groupBy("part").applyInArrow(mark, "part int, marks binary").toLocalIterator():  # 64 MB in all
+    for part, found in hashes.groupBy("part").applyInArrow(mark, "part int, marks binary").toLocalIterator():  # 32 MB in all
         marks[part * share : (part + 1) * share] = np.frombuffer(found, np.uint8)
     runs = known.mapInArrow(
         partial(_runs, marks=spark.sparkContext.broadcast(marks.tobytes()), bits=bits),
         "part int, shared binary, tails binary, copies binary, docs binary, places binary",
     )
     spans = runs.groupBy("part").applyInArrow(_repeats, "doc_id long, span long").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = spans.unionByName(copies.select("doc_id", F.array(F.lit(WHOLE)).alias("spans")))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
