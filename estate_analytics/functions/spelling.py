@@ -1,12 +1,9 @@
 """Russian words for whole-rouble amounts, as a Spark expression.
 
-The speller works on three-digit groups (millions, thousands, units); each
-group is spelled with ``element_at`` over the word lists below, and the
-groups are concatenated.  It keeps the agency's established wording,
-including its quirks: a double space before "миллион", the plural ending
-written apart ("миллион а", "миллион ов"), "один тысяча", "тысячи" after any
-count ending in 2..4, and no word for zero or negative amounts.  Inputs
-outside the 32-bit integer range give NULL.
+A number is spelled in groups of three digits, each followed by the name of its
+scale.  A counted noun agrees with the last digits of its count: one form after
+1, one after 2 to 4, one after the rest and after 11 to 14.  Thousands are
+feminine (одна тысяча, две тысячи), all other nouns masculine.
 """
 
 from __future__ import annotations
@@ -14,164 +11,65 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word lists indexed by digit (0..9); index 0 is the empty word.
+# Number words by digit; teens by the number minus 10.
 UNITS = ["", "один", "два", "три", "четыре", "пять", "шесть", "семь", "восемь", "девять"]
-TENS = [
-    "", "десять", "двадцать", "тридцать", "сорок", "пятьдесят",
-    "шестьдесят", "семьдесят", "восемьдесят", "девяносто",
-]
-# 10..19, indexed by the number minus 10.
+UNITS_FEMININE = ["", "одна", "две", *UNITS[3:]]
 TEENS = [
     "десять", "одиннадцать", "двенадцать", "тринадцать", "четырнадцать",
     "пятнадцать", "шестнадцать", "семнадцать", "восемнадцать", "девятнадцать",
 ]
-HUNDREDS = [
-    "", "сто", "двести", "триста", "четыреста", "пятьсот",
-    "шестьсот", "семьсот", "восемьсот", "девятьсот",
-]
-MILLION = "миллион"
-THOUSAND_FORMS = ("тысяча", "тысячи", "тысяч")  # one, few, many
-ROUBLE_FORMS = ("рубль", "рубля", "рублей")  # one, few, many
-
-INT32_MAX = 2**31 - 1
-INT32_MIN = -(2**31)
-
-
-def _word(words: list[str], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(w) for w in words]), (index + 1).cast("int"))
-
-
-def _under_thousand(x: Column) -> Column:
-    """Words for 0 <= x < 1000, each followed by a space ('' for 0)."""
-    h = F.floor(x / 100)
-    rest = x % 100
-    hundreds = F.when(h > 0, F.concat(_word(HUNDREDS, h), F.lit(" "))).otherwise(F.lit(""))
-    tens = (
-        F.when(rest >= 20, F.concat(_word(TENS, F.floor(rest / 10)), F.lit(" ")))
-        .when(rest >= 10, F.concat(_word(TEENS, rest - 10), F.lit(" ")))
-        .otherwise(F.lit(""))
-    )
-    unit = F.when(rest >= 20, rest % 10).when(rest >= 10, F.lit(0)).otherwise(rest)
-    units = F.when(unit > 0, F.concat(_word(UNITS, unit), F.lit(" "))).otherwise(F.lit(""))
-    return F.concat(hundreds, tens, units)
+TENS = ["", "", "двадцать", "тридцать", "сорок", "пятьдесят", "шестьдесят", "семьдесят", "восемьдесят", "девяносто"]
+HUNDREDS = ["", "сто", "двести", "триста", "четыреста", "пятьсот", "шестьсот", "семьсот", "восемьсот", "девятьсот"]
+ROUBLE = ("рубль", "рубля", "рублей")
+THOUSAND = ("тысяча", "тысячи", "тысяч")
+# Scale words from a million up, each a thousand times the one before.
+LARGE = ["миллион", "миллиард", "триллион", "квадриллион", "квинтиллион", "секстиллион", "септиллион", "октиллион"]
 
 
-def _thousand_word(k: Column) -> Column:
-    last = k % 10
-    one, few, many = THOUSAND_FORMS
-    return (
-        F.when((last >= 2) & (last <= 4), F.lit(few + " "))
-        .when((last >= 5) | (last == 0), F.lit(many + " "))
-        .otherwise(F.lit(one + " "))
-    )
+def counted(n: Column, forms: tuple[str, str, str]) -> Column:
+    """The form of a noun that follows the count ``n``."""
+    one, few, many = map(F.lit, forms)
+    return F.when((n % 100).between(11, 14), many).when(n % 10 == 1, one).when((n % 10).between(2, 4), few).otherwise(many)
 
 
-def _thousands_block(k: Column) -> Column:
-    return F.when(k >= 1, F.concat(_under_thousand(k), _thousand_word(k))).otherwise(F.lit(""))
+def _pick(words: list[str], index: Column) -> Column:
+    return F.get(F.array(*map(F.lit, words)), index.cast("int"))
 
 
-def _million_ending(m: Column) -> Column:
-    last, last2 = m % 10, m % 100
-    return (
-        F.when((last >= 5) | ((last2 >= 11) & (last2 < 20)) | (last == 0), F.lit("ов "))
-        .when((last >= 2) & (last <= 4) & ((last2 < 10) | (last2 >= 20)), F.lit("а "))
-        .otherwise(F.lit(""))
+def _group(n: Column, feminine: bool) -> Column:
+    """Words of 0 <= n < 1000, in an array that may hold empty ones."""
+    teen = (n % 100).between(10, 19)
+    units = UNITS_FEMININE if feminine else UNITS
+    return F.array(
+        _pick(HUNDREDS, F.floor(n / 100)),
+        F.when(teen, _pick(TEENS, n % 10)).otherwise(_pick(TENS, F.floor(n / 10) % 10)),
+        F.when(teen, F.lit("")).otherwise(_pick(units, n % 10)),
     )
 
 
-def _number_words(n: Column) -> Column:
-    millions = F.floor(n / 1_000_000)
-    after = n % 1_000_000
-    million_count = F.concat(
-        _thousands_block(F.floor(millions / 1000)), _under_thousand(millions % 1000)
-    )
-    million_part = F.when(
-        millions >= 1,
-        F.concat(million_count, F.lit(f" {MILLION} "), _million_ending(millions)),
-    ).otherwise(F.lit(""))
-    text = F.concat(
-        million_part, _thousands_block(F.floor(after / 1000)), _under_thousand(after % 1000)
-    )
-    return F.when(n > 0, text).otherwise(F.lit(""))
-
-
-def rouble_word(n: Column) -> Column:
-    """рубль / рубля / рублей as the last digits of ``n`` require."""
-    last, last2 = n % 10, n % 100
-    one, few, many = ROUBLE_FORMS
-    return (
-        F.when((last == 1) & (last2 != 11), F.lit(one))
-        .when(last.isin(2, 3, 4) & ~last2.between(12, 14), F.lit(few))
-        .otherwise(F.lit(many))
-    )
+def _digits(whole: Column, k: int) -> Column:
+    """Group ``k`` of three digits, counted from the right, of a whole number below 10^28."""
+    digits = F.lpad(whole.cast("decimal(28,0)").cast("string"), 30, "0")
+    return F.substring(digits, 28 - 3 * k, 3).cast("int")
 
 
 def spell_roubles(amount: Column) -> Column:
-    """The whole-rouble amount in Russian words followed by the rouble word."""
-    n = amount.cast("long")
-    spelled = F.trim(F.concat(_number_words(n), rouble_word(n)))
-    return F.when(n.between(INT32_MIN, INT32_MAX), spelled)
+    """The whole roubles of an amount in words: "двадцать одна тысяча рублей".
 
-
-# -- grammatical spelling -------------------------------------------------------
-
-# Feminine forms, used for counts of thousands: одна тысяча, две тысячи.
-UNITS_FEMININE = ["", "одна", "две", "три", "четыре", "пять", "шесть", "семь", "восемь", "девять"]
-# Forms for one, few and many of each scale word.
-BILLION_FORMS = ("миллиард", "миллиарда", "миллиардов")
-MILLION_FORMS = ("миллион", "миллиона", "миллионов")
-ZERO_WORD = "ноль"
-MINUS_WORD = "минус"
-GRAMMATICAL_LIMIT = 10**12
-
-
-def plural_form(n: Column, forms: tuple[str, str, str]) -> Column:
-    """The Russian form of a counted noun: 1 / 2..4 / other, with 11..14 taking "many"."""
-    last, last2 = n % 10, n % 100
-    one, few, many = forms
-    return (
-        F.when(last2.between(11, 14), F.lit(many))
-        .when(last == 1, F.lit(one))
-        .when(last.between(2, 4), F.lit(few))
-        .otherwise(F.lit(many))
-    )
-
-
-def _group_words(x: Column, feminine: bool = False) -> Column:
-    """Array of the words for 0 <= x < 1000 (empty for 0)."""
-    h = F.floor(x / 100)
-    rest = x % 100
-    unit = F.when(rest >= 20, rest % 10).when(rest >= 10, F.lit(0)).otherwise(rest)
-    words = F.array(
-        F.when(h > 0, _word(HUNDREDS, h)),
-        F.when(rest >= 20, _word(TENS, F.floor(rest / 10))).when(rest >= 10, _word(TEENS, rest - 10)),
-        F.when(unit > 0, _word(UNITS_FEMININE if feminine else UNITS, unit)),
-    )
-    return F.filter(words, lambda w: w.isNotNull())
-
-
-def _scaled(count: Column, forms: tuple[str, str, str], feminine: bool = False) -> Column:
-    empty = F.array().cast("array<string>")
-    with_word = F.concat(_group_words(count, feminine), F.array(plural_form(count, forms)))
-    return F.when(count > 0, with_word).otherwise(empty)
-
-
-def spell_roubles_grammatical(amount: Column) -> Column:
-    """The whole-rouble amount in grammatical Russian: "двадцать одна тысяча рублей".
-
-    Agreement follows the usual rules (одна/две тысячи, 11..14 take the
-    plural of many, миллиона/миллионов), zero is "ноль рублей", negative
-    amounts start with "минус", words are separated by single spaces.
-    Amounts of a trillion roubles or more give NULL.
+    Kopecks are dropped.  Zero is "ноль рублей"; a negative amount starts with
+    "минус".  Every amount below 10^28 is spelled and a larger one is an error;
+    only NULL gives NULL.
     """
-    value = amount.cast("long")
-    n = F.abs(value)
-    words = F.concat(
-        _scaled(F.floor(n / 10**9) % 1000, BILLION_FORMS),
-        _scaled(F.floor(n / 10**6) % 1000, MILLION_FORMS),
-        _scaled(F.floor(n / 1000) % 1000, THOUSAND_FORMS, feminine=True),
-        _group_words(n % 1000),
-    )
-    number = F.when(n == 0, F.lit(ZERO_WORD)).otherwise(F.array_join(words, " "))
-    text = F.concat_ws(" ", F.when(value < 0, F.lit(MINUS_WORD)), number, plural_form(n, ROUBLE_FORMS))
-    return F.when(n < GRAMMATICAL_LIMIT, text)
+    exact = amount.cast("decimal(38,10)")
+    whole = F.floor(F.abs(exact))
+    scales = [None, THOUSAND, *((w, w + "а", w + "ов") for w in LARGE)]
+    words = []
+    for k in reversed(range(len(scales))):
+        n = _digits(whole, k)
+        group = _group(n, feminine=k == 1)
+        if scales[k]:
+            group = F.when(n > 0, F.concat(group, F.array(counted(n, scales[k])))).otherwise(F.array(F.lit("")))
+        words.append(group)
+    number = F.when(whole == 0, F.lit("ноль")).otherwise(F.array_join(F.filter(F.concat(*words), lambda w: w != ""), " "))
+    minus = F.when((exact < 0) & (whole > 0), F.lit("минус "))
+    return F.concat(F.coalesce(minus, F.lit("")), number, F.lit(" "), counted((whole % 100).cast("int"), ROUBLE))

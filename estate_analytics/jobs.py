@@ -9,6 +9,9 @@ pass other parameters or tables already in hand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.operators import changes
@@ -22,10 +25,12 @@ from estate_analytics.plans import rules
 from estate_analytics.plans import search
 from estate_analytics.plans import workforce
 from estate_analytics.sources import synth
+from estate_analytics.sources.sinks import write_table
 from estate_analytics.sources.tables import Tables, table_row_counts
 
 # The streaming jobs already take (spark, path); they are re-exported here.
 from estate_analytics.streaming.jobs import (
+    new_work_dir,
     stream_attendance,
     stream_bonuses,
     stream_change_logs,
@@ -34,6 +39,23 @@ from estate_analytics.streaming.jobs import (
 )
 
 
+def recorded(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Make a job store its rows: a snapshot, appended rows, change rows or quarantined ones.
+
+    Each run writes a new folder in the cluster's shared scratch folder, named
+    after the job, and returns the stored table.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        target = new_work_dir(spark, job.__name__)
+        rows = job(spark, path)
+        write_table(rows, target)
+        return spark.read.schema(rows.schema).parquet(target)
+
+    return run
+
+
 # search
 
 
@@ -258,6 +280,7 @@ def commission_pay(spark: SparkSession, path: str) -> DataFrame:
     return finance.commission_pay(Tables.read(spark, path))
 
 
+@recorded
 def record_commission(spark: SparkSession, path: str) -> DataFrame:
     return finance.record_commission(Tables.read(spark, path))
 
@@ -313,6 +336,7 @@ def property_tax(spark: SparkSession, path: str) -> DataFrame:
 # pricing
 
 
+@recorded
 def mark_down_stale(spark: SparkSession, path: str) -> DataFrame:
     return pricing.mark_down_stale(Tables.read(spark, path))
 
@@ -321,6 +345,7 @@ def ppm_vs_district(spark: SparkSession, path: str) -> DataFrame:
     return pricing.ppm_vs_district(Tables.read(spark, path))
 
 
+@recorded
 def capture_price_history(spark: SparkSession, path: str) -> DataFrame:
     return pricing.capture_price_history(Tables.read(spark, path))
 
@@ -336,6 +361,7 @@ def spell_sale_amounts(spark: SparkSession, path: str) -> DataFrame:
 # workforce
 
 
+@recorded
 def attendance_totals(spark: SparkSession, path: str) -> DataFrame:
     return workforce.attendance_totals(Tables.read(spark, path))
 
@@ -348,6 +374,7 @@ def under_hours(spark: SparkSession, path: str) -> DataFrame:
     return workforce.under_hours(Tables.read(spark, path))
 
 
+@recorded
 def monthly_payroll(spark: SparkSession, path: str) -> DataFrame:
     return workforce.monthly_payroll(Tables.read(spark, path))
 
@@ -359,10 +386,12 @@ def price_deviation_alerts(spark: SparkSession, path: str) -> DataFrame:
     return rules.price_deviation_alerts(Tables.read(spark, path))
 
 
+@recorded
 def check_sale_status(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_sale_status(Tables.read(spark, path))
 
 
+@recorded
 def check_low_rated(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_low_rated(Tables.read(spark, path))
 
@@ -375,6 +404,7 @@ def derive_cost(spark: SparkSession, path: str) -> DataFrame:
     return rules.derive_cost(Tables.read(spark, path))
 
 
+@recorded
 def check_passports(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_passports(Tables.read(spark, path))
 
@@ -383,22 +413,27 @@ def format_phones(spark: SparkSession, path: str) -> DataFrame:
     return rules.format_phones(Tables.read(spark, path))
 
 
+@recorded
 def check_rating_range(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_rating_range(Tables.read(spark, path))
 
 
+@recorded
 def check_full_names(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_full_names(Tables.read(spark, path))
 
 
+@recorded
 def deal_intake(spark: SparkSession, path: str) -> DataFrame:
     return rules.deal_intake(Tables.read(spark, path))
 
 
+@recorded
 def accrue_bonuses(spark: SparkSession, path: str) -> DataFrame:
     return rules.accrue_bonuses(Tables.read(spark, path))
 
 
+@recorded
 def publish_clean_deals(spark: SparkSession, path: str) -> DataFrame:
     return rules.publish_clean_deals(Tables.read(spark, path))
 
@@ -406,18 +441,22 @@ def publish_clean_deals(spark: SparkSession, path: str) -> DataFrame:
 # changes
 
 
+@recorded
 def audit_log(spark: SparkSession, path: str) -> DataFrame:
     return changes.audit_log(Tables.read(spark, path))
 
 
+@recorded
 def apply_deal_changes(spark: SparkSession, path: str) -> DataFrame:
     return changes.apply_deal_changes(Tables.read(spark, path))
 
 
+@recorded
 def apply_listing_changes(spark: SparkSession, path: str) -> DataFrame:
     return changes.apply_listing_changes(Tables.read(spark, path))
 
 
+@recorded
 def sync_listing_status(spark: SparkSession, path: str) -> DataFrame:
     return changes.sync_listing_status(Tables.read(spark, path))
 
@@ -425,6 +464,7 @@ def sync_listing_status(spark: SparkSession, path: str) -> DataFrame:
 # quality
 
 
+@recorded
 def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
     return quality.constraint_violations(Tables.read(spark, path))
 
@@ -432,14 +472,17 @@ def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
 # maintenance
 
 
+@recorded
 def append_with_new_ids(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.append_with_new_ids(Tables.read(spark, path))
 
 
+@recorded
 def update_where_listings(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.update_where_listings(Tables.read(spark, path))
 
 
+@recorded
 def delete_where_deals(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.delete_where_deals(Tables.read(spark, path))
 
@@ -468,6 +511,7 @@ def check_already_sold(spark: SparkSession, path: str) -> DataFrame:
     return rules.check_already_sold(Tables.read(spark, path))
 
 
+@recorded
 def accrue_bonuses_net(spark: SparkSession, path: str) -> DataFrame:
     return rules.accrue_bonuses_net(Tables.read(spark, path))
 
@@ -493,6 +537,7 @@ def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
 # synthetic data
 
 
+@recorded
 def generate_listings(spark: SparkSession, path: str) -> DataFrame:
     return synth.generate_listings(Tables.read(spark, path))
 

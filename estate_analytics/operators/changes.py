@@ -37,7 +37,7 @@ def audit_rows(changes: DataFrame) -> DataFrame:
     return changes.select(
         "seq",
         F.to_date("ts").alias("event_date"),
-        F.date_format("ts", "HH:mm:ss").alias("event_time"),
+        F.format_string("%02d:%02d:%02d", F.hour("ts"), F.minute("ts"), F.second("ts")).alias("event_time"),
         F.col("op").alias("operation"),
         F.col("user").alias("user_name"),
     )
@@ -201,18 +201,26 @@ def write_snapshot(df: DataFrame, root: str, version: int | str) -> str:
     return write_once(df, f"{root.rstrip('/')}/v={version}")
 
 
+def feed_version(changes: DataFrame) -> str:
+    """A name for exactly these changes: last seq, number of rows, and a hash of their content.
+
+    Late rows with a lower seq give another name, so a rerun applies them.
+    """
+    digest = F.xxhash64(*changes.columns)
+    last, n, content = changes.agg(F.max("seq"), F.count("*"), F.bit_xor(digest)).first()
+    return f"{last}-{n}-{(content or 0) % 2**64:016x}"
+
+
 def apply_deal_changes_to(t: Tables, root: str) -> str:
-    """Write the merged sales snapshot to a new version named after the feed's last seq."""
+    """Write the merged sales snapshot to a new version named after the feed's content."""
     changes = distinct_changes(t.deal_changes)
-    last = changes.agg(F.max("seq")).first()[0]
-    return write_snapshot(merge_deal_changes(t.unique_deals_by_id(), changes), root, last)
+    return write_snapshot(merge_deal_changes(t.unique_deals_by_id(), changes), root, feed_version(changes))
 
 
 def apply_listing_changes_to(t: Tables, root: str) -> str:
-    """Write the merged listings snapshot to a new version named after the feed's last seq."""
+    """Write the merged listings snapshot to a new version named after the feed's content."""
     changes = distinct_changes(t.listing_changes)
-    last = changes.agg(F.max("seq")).first()[0]
-    return write_snapshot(merge_listing_changes(t.listings, changes), root, last)
+    return write_snapshot(merge_listing_changes(t.listings, changes), root, feed_version(changes))
 
 
 def status_from_changes(changes: DataFrame) -> DataFrame:

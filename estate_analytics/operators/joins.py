@@ -57,9 +57,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def broadcast_within(t, table: str, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df``, a filter or projection of ``table``, when that whole table is small.
+    """Broadcast ``df``, a filter or projection of ``table``, when either has few rows.
 
-    A subset of a table is never larger than the table, so the table's own
-    bounded count (cached per stored file) proves the size of ``df``.
+    The whole table's bounded count is cached per stored file and proves the size
+    of any part; only for a larger table is ``df`` itself counted.
     """
-    return F.broadcast(df) if t.is_small(table, max_rows) else df
+    small = t.is_small(table, max_rows) or df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

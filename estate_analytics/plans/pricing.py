@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import ppm, ratio, round_half_up, timestamp_lit
-from estate_analytics.functions.spelling import spell_roubles, spell_roubles_grammatical
+from estate_analytics.functions.spelling import spell_roubles
 from estate_analytics.operators.changes import distinct_changes
 from estate_analytics.operators.joins import broadcast_if_small
 from estate_analytics.sources.sinks import append_table, write_table
@@ -192,9 +192,5 @@ def spell_sale_amounts(t: Tables, column: str = "cost") -> DataFrame:
 
 
 def spell_sale_amounts_grammatical(t: Tables, column: str = "cost") -> DataFrame:
-    """Every (distinct) sale with its whole-rouble price in grammatical Russian words."""
-    return t.unique_deals().select(
-        F.col("id").alias("deal_id"),
-        F.col(column).alias("amount"),
-        spell_roubles_grammatical(F.col(column)).alias("amount_words"),
-    )
+    """The same as ``spell_sale_amounts``, whose wording is grammatical; kept for callers of this name."""
+    return spell_sale_amounts(t, column)

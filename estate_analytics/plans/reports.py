@@ -258,10 +258,13 @@ GROUP BY r.id, r.s_name, r.f_name, r.t_name
 
 
 def avg_rating_by_object_criterion(t: Tables) -> DataFrame:
-    """Mean score per (listing, criterion name), for existing listings and criteria."""
+    """Mean score per (listing, criterion name), for existing listings and criteria.
+
+    Ratings are averaged before the join, so a listing with very many brings few rows to it.
+    """
     listings = t.listings.select(F.col("id").alias("object_id"))
     return (
-        criterion_means(t, t.ratings.join(listings, "object_id", "left_semi"))
+        criterion_means(t, t.ratings).join(listings, "object_id", "left_semi")
         .orderBy("object_id", "criterion")
     )
 

@@ -161,9 +161,10 @@ def check_room_area(
     table is replayed as a batch of inserts in its stored order with no
     existing rooms.  The excess is new area + existing rooms (including
     earlier rows of the batch, accepted or not) − listing area, summed as exact
-    decimals and rounded half to even to whole m²; a positive excess rejects the row and ``area_left``
-    is its negation.  When the listing has no earlier rooms, no area, or
-    does not exist, the excess is unknown and the row passes.  The sum of
+    decimals; a positive excess rejects the row and ``area_left`` is its negation.
+    A listing without earlier rooms has 0 m² of them.  When the room or the
+    listing has no area, or the listing does not exist, the excess is unknown
+    and the row passes.  The sum of
     earlier rows is a skew-safe running sum, so a listing with a huge number
     of rooms rows is spread over several tasks.
     """
@@ -185,20 +186,17 @@ def check_room_area(
     zero = F.lit(0).cast(exact)
     with_prior = keyed.withColumn(
         "existing",
-        F.when(F.col("stored").isNull() & prior.isNull(), F.lit(None).cast(exact)).otherwise(
-            F.coalesce("stored", zero) + F.coalesce(prior, zero)
-        ),
+        F.coalesce("stored", zero) + F.coalesce(prior, zero),
     )
     areas = t.listings.select(
         F.col("id").alias("object_id"), F.col("square").cast(exact).alias("listing_area")
     )
-    # Areas carry one decimal, so the excess is summed exactly and ties round to even.
-    excess = F.bround(F.col("_sq") + F.col("existing") - F.col("listing_area"), 0).cast("long")
+    excess = (F.col("_sq") + F.col("existing") - F.col("listing_area")).cast("double")
     checked = with_prior.join(areas, "object_id", "left").select(
         "arrival", "object_id", "room_type_id", "square", excess.alias("excess")
     )
     unkeyed = new_rooms.filter(F.col("object_id").isNull()).select(
-        "arrival", "object_id", "room_type_id", "square", F.lit(None).cast("long").alias("excess"),
+        "arrival", "object_id", "room_type_id", "square", F.lit(None).cast("double").alias("excess"),
     )
     return checked.unionByName(unkeyed).select(
         "arrival",

@@ -91,7 +91,8 @@ def generate_listings(t: Tables, n: int = 1_000_000, seed: int = 42) -> DataFram
     rows = _attach(rows, seed, t.materials, "material_id", "listing.material", lookup=True)
     rooms = _between(seed, "rooms", 1, 4)
     square = _between(seed, "square", 10, 120).cast("double")
-    noise = _between(seed, "noise", 1, 100) * 1000
+    # The cost is cut to whole roubles, so noise from 1,001 keeps it at least 1,000 above the formula.
+    noise = _between(seed, "noise", 1_001, 100_000)
     formula = (rooms * 2 + 6) * F.lit(1_000_000.0) * (F.col("type_id") / 10 + 1) * square / 65
     address = F.concat(
         _pick(STREETS, F.pmod(F.col("district_id"), F.lit(len(STREETS)))),

@@ -64,11 +64,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of ``table`` in ``folder``, with the declared schema.
+
+    The table may be one file, several whose names start with its name, or a
+    folder of files.  A missing table is an error.
+    """
+    files = f"{folder.rstrip('/')}/{table}*.parquet"
+    spark.read.schema(schema_of(table)).parquet(files)  # fails if nothing has that name
+    reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import round_half_up, whole_months
+from estate_analytics.operators import changes as changes_module
 from estate_analytics.operators.changes import merge_deal_changes
 from estate_analytics.plans import finance, market, pricing, reports, rules, search, workforce
 from estate_analytics.sources.schemas import DDL
@@ -92,7 +93,7 @@ def test_round_half_up_on_decimal_value(spark):
     assert [r[0] for r in df.select(round_half_up("x", 2)).collect()] == [1.01, 2.68, -1.01, None]
 
 
-def test_room_area_first_room_passes_and_excess_is_reported(spark):
+def test_room_area_counts_earlier_rooms_and_reports_the_excess(spark):
     listings = frame(spark, [listing(2, square=108.0), listing(3, square=10.0)], LISTING)
     existing = spark.createDataFrame([(2, 1, 50.0), (2, 2, 35.0)], DDL["rooms"])
     new = spark.createDataFrame(
@@ -102,9 +103,9 @@ def test_room_area_first_room_passes_and_excess_is_reported(spark):
     t = Tables.of(spark, listings=listings)
     got = {r["arrival"]: (r["accepted"], r["area_left"])
            for r in rules.check_room_area(t, new, existing).collect()}
-    # 37 + 85 − 108 = 14 over; the first room of listing 3 has no earlier rooms and passes,
+    # 37 + 85 − 108 = 14 over; the first room of listing 3 alone is 99 − 10 = 89 over, and
     # the second sees 99 + 1 − 10 = 90 over; no listing or no object id passes.
-    assert got == {1: (False, -14), 2: (True, None), 3: (False, -90), 4: (True, None), 5: (True, None)}
+    assert got == {1: (False, -14), 2: (False, -89), 3: (False, -90), 4: (True, None), 5: (True, None)}
 
 
 def test_bonus_insert_then_delete_restores_the_balance(spark):
@@ -162,37 +163,6 @@ def test_derive_cost_passports_phones_ratings_names(spark):
     assert sorted(r["id"] for r in rules.check_full_names(t).collect()) == [2, 3, 5]
 
 
-# Expected spellings of whole-rouble amounts, including the established wording's quirks.
-SPELLINGS = {
-    1745641: "один  миллион семьсот сорок пять тысяч шестьсот сорок один рубль",
-    2000000: "два  миллион а рублей",
-    1000: "один тысяча рублей",
-    12000: "двенадцать тысячи рублей",
-    0: "рублей",
-    21: "двадцать один рубль",
-    111: "сто одиннадцать рублей",
-    5000000: "пять  миллион ов рублей",
-    11: "одиннадцать рублей",
-    2: "два рубля",
-    14: "четырнадцать рублей",
-    22000: "двадцать два тысячи рублей",
-    1001: "один тысяча один рубль",
-    49999000: "сорок девять  миллион ов девятьсот девяносто девять тысяч рублей",
-    2147483647: (
-        "два тысячи сто сорок семь  миллион ов четыреста восемьдесят три тысячи "
-        "шестьсот сорок семь рублей"
-    ),
-    2147483648: None,
-}
-
-
-def test_spelled_amounts(spark):
-    deals = frame(spark, [dict(id=i, cost=float(v)) for i, v in enumerate(SPELLINGS)], DEAL)
-    got = {r["amount"]: r["amount_words"] for r in pricing.spell_sale_amounts(
-        Tables.of(spark, deals=deals)).collect()}
-    assert got == {float(k): v for k, v in SPELLINGS.items()}
-
-
 def _swipe(i, rid, ts, kind):
     return dict(id=i, realtor_id=rid, action_time=dt.datetime.fromisoformat(ts), action_type=kind,
                 recorded_at=dt.datetime.fromisoformat(ts))
@@ -346,13 +316,17 @@ GRAMMATICAL = {
     5000000000: "пять миллиардов рублей",
     -3: "минус три рубля",
     14000000: "четырнадцать миллионов рублей",
-    10**12: None,
+    11000: "одиннадцать тысяч рублей",
+    13011: "тринадцать тысяч одиннадцать рублей",
+    2**31: "два миллиарда сто сорок семь миллионов четыреста восемьдесят три тысячи шестьсот сорок восемь рублей",
+    10**12: "один триллион рублей",
+    9 * 10**18: "девять квинтиллионов рублей",
 }
 
 
-def test_grammatical_spelling(spark):
+def test_amounts_in_words(spark):
     deals = frame(spark, [dict(id=i, cost=float(v)) for i, v in enumerate(GRAMMATICAL)], DEAL)
-    got = {r["amount"]: r["amount_words"] for r in pricing.spell_sale_amounts_grammatical(
+    got = {r["amount"]: r["amount_words"] for r in pricing.spell_sale_amounts(
         Tables.of(spark, deals=deals)).collect()}
     assert got == {float(k): v for k, v in GRAMMATICAL.items()}
 
@@ -420,16 +394,39 @@ def test_room_area_matches_a_brute_force_replay(spark, data_dir):
             want = (True, None)
         else:
             earlier = [x for x in seen.get(obj, []) if x is not None]
-            if not earlier or sq is None or areas.get(obj) is None:
+            if sq is None or areas.get(obj) is None:
                 want = (True, None)
             else:
-                exact = Decimal(str(sq)) + sum(Decimal(str(x)) for x in earlier)
-                excess = int((exact - Decimal(str(areas[obj]))).quantize(Decimal(1), "ROUND_HALF_EVEN"))
-                want = (excess <= 0, -excess)
+                excess = Decimal(str(sq)) + sum(Decimal(str(x)) for x in earlier) - Decimal(str(areas[obj]))
+                want = (excess <= 0, float(-excess))
             seen.setdefault(obj, []).append(sq)
         assert got[r["arrival"]] == want, (r, got[r["arrival"]], want)
 
 
+def test_late_changes_give_a_new_version(spark, tmp_path):
+    image = dict(id=1, object_id=1, sale_date=None, realtor_id=1, cost=5.0)
+    change = lambda seq, i: (seq, "INSERT", None, image | {"id": i}, None, None)
+    deals = spark.createDataFrame([], DDL["deals"])
+    feed = [change(1, 11), change(5, 15)]
+    written = []
+    for rows in (feed, feed, [*feed, change(3, 13)]):  # the last row comes late, with a lower seq
+        t = Tables.of(spark, deals=deals, deal_changes=spark.createDataFrame(rows, DDL["deal_changes"]))
+        written.append(changes_module.apply_deal_changes_to(t, str(tmp_path)))
+    assert written[0] == written[1] != written[2]
+    assert sorted(r["id"] for r in spark.read.parquet(written[2]).collect()) == [11, 13, 15]
+
+
+def test_audit_times_do_not_depend_on_the_session_time_zone(spark):
+    feed = spark.createDataFrame([(1,)], "seq long").selectExpr(
+        "seq", "timestamp_ntz '2023-03-12 02:30:05' AS ts", "'INSERT' AS op", "'ann' AS user")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on that day
+    try:
+        assert changes_module.audit_rows(feed).first()["event_time"] == "02:30:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_districts_sharing_a_name_are_pooled(spark):
     districts = spark.createDataFrame([(1, "Заречье"), (2, "Заречье"), (3, "Ольховка")],
                                       DDL["districts"])

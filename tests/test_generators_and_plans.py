@@ -42,7 +42,7 @@ def test_listings_laws(spark, small):
     formula = ((F.col("rooms") * 2 + 6) * 1_000_000.0 * (F.col("type_id") / 10 + 1)
                * F.col("square") / 65)
     noise = F.col("cost") - formula
-    assert rows.filter((noise < 1000 - 1) | (noise >= 100001)).count() == 0
+    assert rows.filter((noise < 1000) | (noise >= 100001)).count() == 0
     for col, lookup in (("district_id", "districts"), ("type_id", "property_types"),
                         ("material_id", "materials")):
         ids = small.table(lookup).select(F.col("id").alias(col))

@@ -108,3 +108,12 @@ def test_stream_change_logs_equal_batch(spark, arrivals):
     # Running again over the same checkpoint adds nothing.
     again = streams.stream_change_logs_to(spark, folder, str(tmp / "logs"), max_files=1)
     assert again.count() == got.count()
+
+
+def test_a_stream_reads_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "deal_changes.parquet"))
+    rows.repartition(3).write.parquet(str(tmp_path / "deal_changes.parquet"))
+    got = streams.stream_status_to(spark, str(tmp_path), str(tmp_path / "work"))
+    assert got.count() == status_from_changes(distinct_changes(rows)).count() > 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.read_stream(spark, str(tmp_path), "badge_events")
