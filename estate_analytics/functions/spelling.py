@@ -36,21 +36,18 @@ def _pick(words: list[str], index: Column) -> Column:
     return F.get(F.array(*map(F.lit, words)), index.cast("int"))
 
 
-def _group(n: Column, feminine: bool) -> Column:
-    """Words of 0 <= n < 1000, in an array that may hold empty ones."""
+def _group(digits: Column, k: Column) -> Column:
+    """Words of the ``k``-th group of three digits from the right, with its scale; '' for 000."""
+    n = F.substring(digits, F.lit(28) - 3 * k, F.lit(3)).cast("int")
     teen = (n % 100).between(10, 19)
-    units = UNITS_FEMININE if feminine else UNITS
-    return F.array(
+    scales = [("", "", ""), THOUSAND, *((w, w + "а", w + "ов") for w in LARGE)]
+    words = F.array(
         _pick(HUNDREDS, F.floor(n / 100)),
         F.when(teen, _pick(TEENS, n % 10)).otherwise(_pick(TENS, F.floor(n / 10) % 10)),
-        F.when(teen, F.lit("")).otherwise(_pick(units, n % 10)),
+        F.when(teen, F.lit("")).when(k == 1, _pick(UNITS_FEMININE, n % 10)).otherwise(_pick(UNITS, n % 10)),
+        F.when(n > 0, counted(n, tuple(_pick(list(form), k) for form in zip(*scales)))).otherwise(F.lit("")),
     )
-
-
-def _digits(whole: Column, k: int) -> Column:
-    """Group ``k`` of three digits, counted from the right, of a whole number below 10^28."""
-    digits = F.lpad(whole.cast("decimal(28,0)").cast("string"), 30, "0")
-    return F.substring(digits, 28 - 3 * k, 3).cast("int")
+    return F.array_join(F.filter(words, lambda w: w != ""), " ")
 
 
 def spell_roubles(amount: Column) -> Column:
@@ -61,15 +58,8 @@ def spell_roubles(amount: Column) -> Column:
     only NULL gives NULL.
     """
     exact = amount.cast("decimal(38,10)")
-    whole = F.floor(F.abs(exact))
-    scales = [None, THOUSAND, *((w, w + "а", w + "ов") for w in LARGE)]
-    words = []
-    for k in reversed(range(len(scales))):
-        n = _digits(whole, k)
-        group = _group(n, feminine=k == 1)
-        if scales[k]:
-            group = F.when(n > 0, F.concat(group, F.array(counted(n, scales[k])))).otherwise(F.array(F.lit("")))
-        words.append(group)
-    number = F.when(whole == 0, F.lit("ноль")).otherwise(F.array_join(F.filter(F.concat(*words), lambda w: w != ""), " "))
-    minus = F.when((exact < 0) & (whole > 0), F.lit("минус "))
-    return F.concat(F.coalesce(minus, F.lit("")), number, F.lit(" "), counted((whole % 100).cast("int"), ROUBLE))
+    digits = F.lpad(F.floor(F.abs(exact)).cast("string"), 30, "0")
+    groups = F.transform(F.sequence(F.lit(9), F.lit(0), F.lit(-1)), lambda k: _group(digits, k))
+    number = F.array_join(F.filter(groups, lambda g: g != ""), " ")
+    minus = F.when((exact <= -1), F.lit("минус ")).otherwise(F.lit(""))
+    return F.concat(minus, F.when(number == "", F.lit("ноль")).otherwise(number), F.lit(" "), counted(F.substring(digits, 29, 2).cast("int"), ROUBLE))
