@@ -160,6 +160,56 @@ def _near(percent: int) -> Column:
     )
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by cell, cut anew so that none ends within a cell."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        cell = rest.column("cell").to_numpy()
+        last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        if last:
+            yield rest.slice(0, last)
+            rest = rest.slice(last)
+    if rest:
+        yield rest
+
+
+def _near_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of one cell, from different parts, whose sizes and sketches allow a link.
+
+    Rows come by cell and size.  Each is compared with the next one, the one
+    after that and so on, all rows at once, until sizes differ too much.
+    """
+    for batch in _whole_cells(batches):
+        cell, side, leader, part, size = (batch.column(c).to_numpy() for c in ("cell", "side", "leader", "part", "n_shingles"))
+        sketch = batch.column("sketch")
+        bits, starts = sketch.flatten().to_numpy().view(np.uint64), np.cumsum([0, *sketch.value_lengths().to_pylist()])
+        words = np.diff(starts)
+        pairs = [np.empty((0, 2), np.int64)]
+        for w in np.unique(words):
+            # Sizes close enough for a link have equal sketch lengths or one twice the other, which is folded.
+            rows = np.flatnonzero((words == w) | (words == 2 * w))
+            at = starts[rows][:, None] + np.arange(w)
+            folded = bits[at]
+            twice = words[rows] > w
+            folded[twice] ^= bits[at[twice] + w]
+            x, step = np.flatnonzero(~twice), 0
+            while len(x):
+                step += 1
+                x = x[x + step < len(rows)]
+                i, j = rows[x], rows[x + step]
+                near = (cell[i] == cell[j]) & (100 * size[i] >= percent * size[j])
+                x, i, j = x[near], i[near], j[near]
+                apart = np.flatnonzero((part[i] != part[j]) & ((side[i] == 0) | (side[i] != side[j])))
+                differ = np.bitwise_count(folded[x[apart]] ^ folded[x[apart] + step]).sum(1, dtype=np.int64)
+                i, j = i[apart], j[apart]
+                close = (100 + percent) * differ <= (100 - percent) * (size[i] + size[j])
+                if close.any():
+                    pairs.append(np.sort(np.stack([leader[i[close]], leader[j[close]]], 1), 1))
+        a, b = np.unique(np.concatenate(pairs), axis=0).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose shingle sets have the given Jaccard similarity."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
@@ -216,14 +266,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_keys = shared.select("key", "doc_id").join(parts, "doc_id").drop("doc_id")
     open_keys = open_keys.withColumn("lo", F.min("part").over(of_key)).withColumn("hi", F.max("part").over(of_key)).where("lo <> hi")
     open_keys = open_keys.select("key", "leader", "part").distinct().withColumn("blocks", F.ceil(F.count("*").over(of_key) / BLOCK).cast("int"))
-    apart = stored(open_keys.join(traits.where("doc_id = leader").dropDuplicates(["leader"]).drop("doc_id"), "leader"))
-    x = apart.withColumn("block", F.pmod(F.hash("leader"), F.col("blocks")))
-    y = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    more = (
-        x.alias("x").join(y.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.part") < F.col("y.part")) & _near(percent))
-        .select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b"))
-        .distinct().join(first_pairs, ["a", "b"], "left_anti")
+    # A cell holds one block of a key, or two that are only compared with each other.
+    mine, other = F.pmod(F.hash("leader"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = open_keys.withColumn("mine", mine).withColumn("other", other).select(
+        F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"),
+        F.signum(F.col("mine") - F.col("other")).cast("int").alias("side"), "leader", "part",
     )
+    sketches = traits.where("doc_id = leader").dropDuplicates(["leader"]).select("leader", "n_shingles", "sketch")
+    cells = cells.join(sketches, "leader").repartition("cell").sortWithinPartitions("cell", "n_shingles")
+    more = cells.mapInArrow(partial(_near_in_cells, percent=percent), "a long, b long").distinct().join(first_pairs, ["a", "b"], "left_anti")
     more = _verified(stored(more), texts, percent)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))

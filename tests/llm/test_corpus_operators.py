@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -60,6 +61,29 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), part.get(i)) for i, s in sets.items()}
 
 
+def test_cells_yield_every_pair_that_sketches_allow():
+    """Documents with one shingle set, or sets apart, in a key of three blocks and in batches that cut cells."""
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 8).astype(np.int64)
+    rows = []
+    for i in range(60):
+        n = 250 if i % 2 else 300
+        long = base if i % 3 else rng.integers(0, 2**63, 8)
+        rows.append((i // 20, i % 3 - 1 if i < 20 else 0, i, i % 7, n, [int(v) for v in (long if n > 256 else long[:4] ^ long[4:])]))
+    rows.sort(key=lambda r: (r[0], r[4]))
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    names = ["cell", "side", "leader", "part", "n_shingles", "sketch"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[a : a + 13]), kinds)], names=names) for a in range(0, 60, 13)]
+    got = {p for b in ngram_join._near_in_cells(iter(batches), 80) for p in zip(*(c.to_pylist() for c in b.columns))}
+    want = set()
+    for x in rows:
+        for y in rows:
+            compared = x[0] == y[0] and x[2] < y[2] and x[3] != y[3] and (x[1] == 0 and x[4] <= y[4] or y[1] == 0 and y[4] <= x[4] or x[1] != y[1])
+            if compared and x[2] % 3 and y[2] % 3:
+                want.add((x[2], y[2]))
+    assert got == want
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, want = {}, {}
     for i, t, *_ in sorted((r for r in {r[0]: r for r in rows}.values() if r[0] is not None), key=lambda r: r[0]):
