@@ -161,30 +161,38 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return _with_next(ids_and_texts(docs)).mapInArrow(_compare, schema)
 
 
-def similar_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """(node, component) of documents (doc_id, fingerprint) joined by similar fingerprints.
+def with_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """``prints`` (doc_id, fingerprint and others, already stored) with the group of each row's fingerprint.
 
-    A pair is compared if one of 16 bands of slots is equal, each document with
-    the smallest of its band, and joined if ``least`` of all slots are.  Equal
-    fingerprints count as one document until the end.
+    A pair is compared if one of 16 bands of slots is equal, each fingerprint
+    with the first of its band, and joined if ``least`` of all slots are.
+    group_id is the smallest doc_id of the group; it is null without doc_id.
+    Bands travel as hashes, and only pairs to compare fetch their fingerprints.
     """
-    classes = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    width = 2 * SLOTS // BANDS
-    bands = classes.select("doc_id", "fingerprint", F.posexplode(F.array(*(F.substring("fingerprint", 1 + i * width, width) for i in range(BANDS)))).alias("band", "slots"))
-    bands = bands.select("doc_id", "fingerprint", F.xxhash64("band", "slots").alias("key"))
-    first = bands.groupBy("key").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    equal = F.expr(f"aggregate(sequence(0, {SLOTS - 1}), 0, (n, i) -> n + int(substr(fingerprint, 2 * i + 1, 2) = substr(first.fingerprint, 2 * i + 1, 2)))")
-    pairs = bands.join(first, "key").where("doc_id <> first.doc_id").select("doc_id", "fingerprint", "first").distinct()
-    found = connected_components(pairs.where(equal >= least * SLOTS).select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")))
-    whole = classes.withColumnRenamed("doc_id", "node").join(found, "node", "left")
+    own = F.unhex("fingerprint")
+    classes = stored(prints.where("doc_id IS NOT NULL").groupBy(own.alias("print")).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+    # Rows that repeat a doc_id can give two fingerprints one node; a number of its own keeps them apart.
+    classes = classes.withColumn("number", F.xxhash64("print"))
+    width = SLOTS // BANDS
+    bands = classes.select("number", F.posexplode(F.array(*(F.substring("print", 1 + i * width, width) for i in range(BANDS)))).alias("band", "slots"))
+    bands = bands.select("number", F.xxhash64("band", "slots").alias("key"))
+    shared = stored(bands.groupBy("key").agg(F.min("number").alias("first"), F.max("number").alias("last")).where("first <> last").select("key", "first"))
+    pairs = stored(bands.join(shared, "key").where("number <> first").select("number", "first").distinct())
+    x, y = classes.select("number", F.hex("print").alias("x")), classes.select(F.col("number").alias("first"), F.hex("print").alias("y"))
+    equal = F.expr(f"aggregate(sequence(0, {SLOTS - 1}), 0, (n, i) -> n + int(substr(x, 2 * i + 1, 2) = substr(y, 2 * i + 1, 2)))")
+    links = pairs.join(x, "number").join(y, "first").where(equal >= least * SLOTS)
+    found = connected_components(links.select(F.col("first").alias("a"), F.col("number").alias("b"))).withColumnRenamed("node", "number")
+    near = stored(classes.join(found, "number").select("number", "node", "component"))
+    names = near.groupBy("component").agg(F.min("node").alias("group_id"))
+    named = near.join(names, "component").select("number", "group_id")
+    copies = classes.where("copies > 1").select("number", F.col("node").alias("group_id")).join(near, "number", "left_anti")
     return (
-        prints.select("doc_id", "fingerprint").distinct().join(whole, "fingerprint")
-        .groupBy(F.col("doc_id").alias("node")).agg(F.min(F.coalesce("component", "node")).alias("component"))
+        prints.withColumn("number", F.when(F.col("doc_id").isNotNull(), F.xxhash64(own)))
+        .join(stored(named.unionByName(copies)), "number", "left")
+        .withColumn("group_id", F.coalesce("group_id", "doc_id")).drop("number")
     )
 
 
 def documents_fingerprinted(spark: SparkSession, folder: str) -> DataFrame:
     """``fingerprint_documents`` over the whole ``documents`` table, with the group of similar ones (``group_id``)."""
-    prints = stored(fingerprint_documents(read_documents(spark, folder)))
-    groups = similar_groups(prints).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
-    return prints.join(groups, "doc_id", "left")
+    return with_groups(stored(fingerprint_documents(read_documents(spark, folder))))

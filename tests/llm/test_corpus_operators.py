@@ -170,6 +170,16 @@ def test_fingerprints_follow_edits():
     assert edit_fingerprints.likeness(same, edited) > 0.8 > 0.3 > edit_fingerprints.likeness(same, other)
 
 
+def test_similar_fingerprints_share_a_group(spark):
+    text, other = (sentence(random.Random(k), 400) for k in (8, 9))
+    rows = [(5, text), (3, text), (7, text[:900] + "!" + text[900:]), (4, other), (None, text), (4, text[:50])]
+    prints = edit_fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = edit_fingerprints.with_groups(prints).select("doc_id", "n_chars", "group_id").collect()
+    n = len(text)
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(map(tuple, got), key=key) == sorted([(5, n, 3), (3, n, 3), (7, n + 1, 3), (4, len(other), 4), (None, n, None), (4, 50, 4)], key=key)
+
+
 def test_every_operator_takes_odd_rows_and_an_empty_table(spark, docs, rows, definition):
     labels = spark.createDataFrame([(i, i % 2, None) for i in range(25)] + [(3, None, 1)], "doc_id long, quality int, toxic int")
     jobs = {
