@@ -39,6 +39,16 @@ from estate_analytics.streaming.jobs import (
 )
 
 
+def over_tables(plan: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that runs ``plan`` with its default parameters over the tables of a folder."""
+
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return plan(Tables.read(spark, path))
+
+    run.__name__, run.__doc__ = plan.__name__, plan.__doc__
+    return run
+
+
 def recorded(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """Make a job store its rows: a snapshot, appended rows, change rows or quarantined ones.
 
@@ -57,499 +67,134 @@ def recorded(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSe
 
 
 # search
-
-
-def on_sale_by_floor(spark: SparkSession, path: str) -> DataFrame:
-    return search.on_sale_by_floor(Tables.read(spark, path))
-
-
-def listings_above_area(spark: SparkSession, path: str) -> DataFrame:
-    return search.listings_above_area(Tables.read(spark, path))
-
-
-def listings_above_rooms(spark: SparkSession, path: str) -> DataFrame:
-    return search.listings_above_rooms(Tables.read(spark, path))
-
-
-def listings_below_price(spark: SparkSession, path: str) -> DataFrame:
-    return search.listings_below_price(Tables.read(spark, path))
-
-
-def realtors_who_sold_rooms(spark: SparkSession, path: str) -> DataFrame:
-    return search.realtors_who_sold_rooms(Tables.read(spark, path))
-
-
-def sold_by_realtor_above(spark: SparkSession, path: str) -> DataFrame:
-    return search.sold_by_realtor_above(Tables.read(spark, path))
-
-
-def listings_rated_on(spark: SparkSession, path: str) -> DataFrame:
-    return search.listings_rated_on(Tables.read(spark, path))
-
-
-def price_gap_by_floor(spark: SparkSession, path: str) -> DataFrame:
-    return search.price_gap_by_floor(Tables.read(spark, path))
-
-
-def avg_price_for_layout(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_price_for_layout(Tables.read(spark, path))
-
-
-def max_sale_by_realtor(spark: SparkSession, path: str) -> DataFrame:
-    return search.max_sale_by_realtor(Tables.read(spark, path))
-
-
-def min_sale_in_period(spark: SparkSession, path: str) -> DataFrame:
-    return search.min_sale_in_period(Tables.read(spark, path))
-
-
-def avg_price_in_district(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_price_in_district(Tables.read(spark, path))
-
-
-def avg_price_by_build(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_price_by_build(Tables.read(spark, path))
-
-
-def avg_rating_for_type(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_rating_for_type(Tables.read(spark, path))
-
-
-def avg_rating_sold_by(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_rating_sold_by(Tables.read(spark, path))
-
-
-def avg_sale_ppm_in_period(spark: SparkSession, path: str) -> DataFrame:
-    return search.avg_sale_ppm_in_period(Tables.read(spark, path))
-
-
-def max_sale_ppm(spark: SparkSession, path: str) -> DataFrame:
-    return search.max_sale_ppm(Tables.read(spark, path))
-
-
-def count_sold_by(spark: SparkSession, path: str) -> DataFrame:
-    return search.count_sold_by(Tables.read(spark, path))
-
-
-def max_area_sold_above(spark: SparkSession, path: str) -> DataFrame:
-    return search.max_area_sold_above(Tables.read(spark, path))
-
-
-def max_price_gap(spark: SparkSession, path: str) -> DataFrame:
-    return search.max_price_gap(Tables.read(spark, path))
-
+on_sale_by_floor = over_tables(search.on_sale_by_floor)
+listings_above_area = over_tables(search.listings_above_area)
+listings_above_rooms = over_tables(search.listings_above_rooms)
+listings_below_price = over_tables(search.listings_below_price)
+realtors_who_sold_rooms = over_tables(search.realtors_who_sold_rooms)
+sold_by_realtor_above = over_tables(search.sold_by_realtor_above)
+listings_rated_on = over_tables(search.listings_rated_on)
+price_gap_by_floor = over_tables(search.price_gap_by_floor)
+avg_price_for_layout = over_tables(search.avg_price_for_layout)
+max_sale_by_realtor = over_tables(search.max_sale_by_realtor)
+min_sale_in_period = over_tables(search.min_sale_in_period)
+avg_price_in_district = over_tables(search.avg_price_in_district)
+avg_price_by_build = over_tables(search.avg_price_by_build)
+avg_rating_for_type = over_tables(search.avg_rating_for_type)
+avg_rating_sold_by = over_tables(search.avg_rating_sold_by)
+avg_sale_ppm_in_period = over_tables(search.avg_sale_ppm_in_period)
+max_sale_ppm = over_tables(search.max_sale_ppm)
+count_sold_by = over_tables(search.count_sold_by)
+max_area_sold_above = over_tables(search.max_area_sold_above)
+max_price_gap = over_tables(search.max_price_gap)
 
 # reports
-
-
-def count_by_floor(spark: SparkSession, path: str) -> DataFrame:
-    return reports.count_by_floor(Tables.read(spark, path))
-
-
-def count_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return reports.count_by_district(Tables.read(spark, path))
-
-
-def count_by_type(spark: SparkSession, path: str) -> DataFrame:
-    return reports.count_by_type(Tables.read(spark, path))
-
-
-def avg_price_by_material(spark: SparkSession, path: str) -> DataFrame:
-    return reports.avg_price_by_material(Tables.read(spark, path))
-
-
-def max_price_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return reports.max_price_by_district(Tables.read(spark, path))
-
-
-def sales_count_by_realtor(spark: SparkSession, path: str) -> DataFrame:
-    return reports.sales_count_by_realtor(Tables.read(spark, path))
-
-
-def total_price_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return reports.total_price_by_district(Tables.read(spark, path))
-
-
-def avg_price_by_type(spark: SparkSession, path: str) -> DataFrame:
-    return reports.avg_price_by_type(Tables.read(spark, path))
-
-
-def avg_rating_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return reports.avg_rating_by_district(Tables.read(spark, path))
-
-
-def revenue_by_realtor(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_by_realtor(Tables.read(spark, path))
-
-
-def avg_rating_by_object_criterion(spark: SparkSession, path: str) -> DataFrame:
-    return reports.avg_rating_by_object_criterion(Tables.read(spark, path))
-
-
-def avg_area_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return reports.avg_area_by_district(Tables.read(spark, path))
-
-
-def rating_range_by_object_criterion(spark: SparkSession, path: str) -> DataFrame:
-    return reports.rating_range_by_object_criterion(Tables.read(spark, path))
-
-
-def price_gap_count_by_rooms(spark: SparkSession, path: str) -> DataFrame:
-    return reports.price_gap_count_by_rooms(Tables.read(spark, path))
-
+count_by_floor = over_tables(reports.count_by_floor)
+count_by_district = over_tables(reports.count_by_district)
+count_by_type = over_tables(reports.count_by_type)
+avg_price_by_material = over_tables(reports.avg_price_by_material)
+max_price_by_district = over_tables(reports.max_price_by_district)
+sales_count_by_realtor = over_tables(reports.sales_count_by_realtor)
+total_price_by_district = over_tables(reports.total_price_by_district)
+avg_price_by_type = over_tables(reports.avg_price_by_type)
+avg_rating_by_district = over_tables(reports.avg_rating_by_district)
+revenue_by_realtor = over_tables(reports.revenue_by_realtor)
+avg_rating_by_object_criterion = over_tables(reports.avg_rating_by_object_criterion)
+avg_area_by_district = over_tables(reports.avg_area_by_district)
+rating_range_by_object_criterion = over_tables(reports.rating_range_by_object_criterion)
+price_gap_count_by_rooms = over_tables(reports.price_gap_count_by_rooms)
 
 # market
-
-
-def below_district_ppm(spark: SparkSession, path: str) -> DataFrame:
-    return market.below_district_ppm(Tables.read(spark, path))
-
-
-def busy_districts(spark: SparkSession, path: str) -> DataFrame:
-    return market.busy_districts(Tables.read(spark, path))
-
-
-def well_rated_addresses(spark: SparkSession, path: str) -> DataFrame:
-    return market.well_rated_addresses(Tables.read(spark, path))
-
-
-def low_volume_realtors(spark: SparkSession, path: str) -> DataFrame:
-    return market.low_volume_realtors(Tables.read(spark, path))
-
-
-def years_by_listing_count(spark: SparkSession, path: str) -> DataFrame:
-    return market.years_by_listing_count(Tables.read(spark, path))
-
-
-def below_district_ppm_for_type(spark: SparkSession, path: str) -> DataFrame:
-    return market.below_district_ppm_for_type(Tables.read(spark, path))
-
-
-def idle_realtors(spark: SparkSession, path: str) -> DataFrame:
-    return market.idle_realtors(Tables.read(spark, path))
-
-
-def spacious_districts(spark: SparkSession, path: str) -> DataFrame:
-    return market.spacious_districts(Tables.read(spark, path))
-
-
-def productive_years(spark: SparkSession, path: str) -> DataFrame:
-    return market.productive_years(Tables.read(spark, path))
-
-
-def monthly_premiums(spark: SparkSession, path: str) -> DataFrame:
-    return market.monthly_premiums(Tables.read(spark, path))
-
-
-def small_listing_counts(spark: SparkSession, path: str) -> DataFrame:
-    return market.small_listing_counts(Tables.read(spark, path))
-
-
-def rating_grades(spark: SparkSession, path: str) -> DataFrame:
-    return market.rating_grades(Tables.read(spark, path))
-
-
-def room_breakdown(spark: SparkSession, path: str) -> DataFrame:
-    return market.room_breakdown(Tables.read(spark, path))
-
-
-def large_by_rooms_per_district(spark: SparkSession, path: str) -> DataFrame:
-    return market.large_by_rooms_per_district(Tables.read(spark, path))
-
-
-def quick_sales(spark: SparkSession, path: str) -> DataFrame:
-    return market.quick_sales(Tables.read(spark, path))
-
-
-def recent_bargains(spark: SparkSession, path: str) -> DataFrame:
-    return market.recent_bargains(Tables.read(spark, path))
-
-
-def yoy_sales_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return market.yoy_sales_by_district(Tables.read(spark, path))
-
+below_district_ppm = over_tables(market.below_district_ppm)
+busy_districts = over_tables(market.busy_districts)
+well_rated_addresses = over_tables(market.well_rated_addresses)
+low_volume_realtors = over_tables(market.low_volume_realtors)
+years_by_listing_count = over_tables(market.years_by_listing_count)
+below_district_ppm_for_type = over_tables(market.below_district_ppm_for_type)
+idle_realtors = over_tables(market.idle_realtors)
+spacious_districts = over_tables(market.spacious_districts)
+productive_years = over_tables(market.productive_years)
+monthly_premiums = over_tables(market.monthly_premiums)
+small_listing_counts = over_tables(market.small_listing_counts)
+rating_grades = over_tables(market.rating_grades)
+room_breakdown = over_tables(market.room_breakdown)
+large_by_rooms_per_district = over_tables(market.large_by_rooms_per_district)
+quick_sales = over_tables(market.quick_sales)
+recent_bargains = over_tables(market.recent_bargains)
+yoy_sales_by_district = over_tables(market.yoy_sales_by_district)
 
 # finance
-
-
-def convert_prices(spark: SparkSession, path: str) -> DataFrame:
-    return finance.convert_prices(Tables.read(spark, path))
-
-
-def commission_pay(spark: SparkSession, path: str) -> DataFrame:
-    return finance.commission_pay(Tables.read(spark, path))
-
-
-@recorded
-def record_commission(spark: SparkSession, path: str) -> DataFrame:
-    return finance.record_commission(Tables.read(spark, path))
-
-
-def salary_extremes(spark: SparkSession, path: str) -> DataFrame:
-    return finance.salary_extremes(Tables.read(spark, path))
-
-
-def sale_change_and_term(spark: SparkSession, path: str) -> DataFrame:
-    return finance.sale_change_and_term(Tables.read(spark, path))
-
-
-def sale_speed(spark: SparkSession, path: str) -> DataFrame:
-    return finance.sale_speed(Tables.read(spark, path))
-
-
-def criterion_averages(spark: SparkSession, path: str) -> DataFrame:
-    return finance.criterion_averages(Tables.read(spark, path))
-
-
-def listings_in_ppm_range(spark: SparkSession, path: str) -> DataFrame:
-    return finance.listings_in_ppm_range(Tables.read(spark, path))
-
-
-def avg_sale_price_change(spark: SparkSession, path: str) -> DataFrame:
-    return finance.avg_sale_price_change(Tables.read(spark, path))
-
-
-def room_area_ratio(spark: SparkSession, path: str) -> DataFrame:
-    return finance.room_area_ratio(Tables.read(spark, path))
-
-
-def multi_district_realtors(spark: SparkSession, path: str) -> DataFrame:
-    return finance.multi_district_realtors(Tables.read(spark, path))
-
-
-def sold_in_but_not(spark: SparkSession, path: str) -> DataFrame:
-    return finance.sold_in_but_not(Tables.read(spark, path))
-
-
-def sales_mix(spark: SparkSession, path: str) -> DataFrame:
-    return finance.sales_mix(Tables.read(spark, path))
-
-
-def mortgage_payments(spark: SparkSession, path: str) -> DataFrame:
-    return finance.mortgage_payments(Tables.read(spark, path))
-
-
-def property_tax(spark: SparkSession, path: str) -> DataFrame:
-    return finance.property_tax(Tables.read(spark, path))
-
+convert_prices = over_tables(finance.convert_prices)
+commission_pay = over_tables(finance.commission_pay)
+record_commission = recorded(over_tables(finance.record_commission))
+salary_extremes = over_tables(finance.salary_extremes)
+sale_change_and_term = over_tables(finance.sale_change_and_term)
+sale_speed = over_tables(finance.sale_speed)
+criterion_averages = over_tables(finance.criterion_averages)
+listings_in_ppm_range = over_tables(finance.listings_in_ppm_range)
+avg_sale_price_change = over_tables(finance.avg_sale_price_change)
+room_area_ratio = over_tables(finance.room_area_ratio)
+multi_district_realtors = over_tables(finance.multi_district_realtors)
+sold_in_but_not = over_tables(finance.sold_in_but_not)
+sales_mix = over_tables(finance.sales_mix)
+mortgage_payments = over_tables(finance.mortgage_payments)
+property_tax = over_tables(finance.property_tax)
 
 # pricing
-
-
-@recorded
-def mark_down_stale(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.mark_down_stale(Tables.read(spark, path))
-
-
-def ppm_vs_district(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.ppm_vs_district(Tables.read(spark, path))
-
-
-@recorded
-def capture_price_history(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.capture_price_history(Tables.read(spark, path))
-
-
-def price_history_report(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.price_history_report(Tables.read(spark, path))
-
-
-def spell_sale_amounts(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.spell_sale_amounts(Tables.read(spark, path))
-
+mark_down_stale = recorded(over_tables(pricing.mark_down_stale))
+ppm_vs_district = over_tables(pricing.ppm_vs_district)
+capture_price_history = recorded(over_tables(pricing.capture_price_history))
+price_history_report = over_tables(pricing.price_history_report)
+spell_sale_amounts = over_tables(pricing.spell_sale_amounts)
 
 # workforce
-
-
-@recorded
-def attendance_totals(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.attendance_totals(Tables.read(spark, path))
-
-
-def hours_worked(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.hours_worked(Tables.read(spark, path))
-
-
-def under_hours(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.under_hours(Tables.read(spark, path))
-
-
-@recorded
-def monthly_payroll(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.monthly_payroll(Tables.read(spark, path))
-
+attendance_totals = recorded(over_tables(workforce.attendance_totals))
+hours_worked = over_tables(workforce.hours_worked)
+under_hours = over_tables(workforce.under_hours)
+monthly_payroll = recorded(over_tables(workforce.monthly_payroll))
 
 # rules
-
-
-def price_deviation_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return rules.price_deviation_alerts(Tables.read(spark, path))
-
-
-@recorded
-def check_sale_status(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_sale_status(Tables.read(spark, path))
-
-
-@recorded
-def check_low_rated(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_low_rated(Tables.read(spark, path))
-
-
-def check_room_area(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_room_area(Tables.read(spark, path))
-
-
-def derive_cost(spark: SparkSession, path: str) -> DataFrame:
-    return rules.derive_cost(Tables.read(spark, path))
-
-
-@recorded
-def check_passports(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_passports(Tables.read(spark, path))
-
-
-def format_phones(spark: SparkSession, path: str) -> DataFrame:
-    return rules.format_phones(Tables.read(spark, path))
-
-
-@recorded
-def check_rating_range(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_rating_range(Tables.read(spark, path))
-
-
-@recorded
-def check_full_names(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_full_names(Tables.read(spark, path))
-
-
-@recorded
-def deal_intake(spark: SparkSession, path: str) -> DataFrame:
-    return rules.deal_intake(Tables.read(spark, path))
-
-
-@recorded
-def accrue_bonuses(spark: SparkSession, path: str) -> DataFrame:
-    return rules.accrue_bonuses(Tables.read(spark, path))
-
-
-@recorded
-def publish_clean_deals(spark: SparkSession, path: str) -> DataFrame:
-    return rules.publish_clean_deals(Tables.read(spark, path))
-
+price_deviation_alerts = over_tables(rules.price_deviation_alerts)
+check_sale_status = recorded(over_tables(rules.check_sale_status))
+check_low_rated = recorded(over_tables(rules.check_low_rated))
+check_room_area = over_tables(rules.check_room_area)
+derive_cost = over_tables(rules.derive_cost)
+check_passports = recorded(over_tables(rules.check_passports))
+format_phones = over_tables(rules.format_phones)
+check_rating_range = recorded(over_tables(rules.check_rating_range))
+check_full_names = recorded(over_tables(rules.check_full_names))
+deal_intake = recorded(over_tables(rules.deal_intake))
+accrue_bonuses = recorded(over_tables(rules.accrue_bonuses))
+publish_clean_deals = recorded(over_tables(rules.publish_clean_deals))
 
 # changes
-
-
-@recorded
-def audit_log(spark: SparkSession, path: str) -> DataFrame:
-    return changes.audit_log(Tables.read(spark, path))
-
-
-@recorded
-def apply_deal_changes(spark: SparkSession, path: str) -> DataFrame:
-    return changes.apply_deal_changes(Tables.read(spark, path))
-
-
-@recorded
-def apply_listing_changes(spark: SparkSession, path: str) -> DataFrame:
-    return changes.apply_listing_changes(Tables.read(spark, path))
-
-
-@recorded
-def sync_listing_status(spark: SparkSession, path: str) -> DataFrame:
-    return changes.sync_listing_status(Tables.read(spark, path))
-
+audit_log = recorded(over_tables(changes.audit_log))
+apply_deal_changes = recorded(over_tables(changes.apply_deal_changes))
+apply_listing_changes = recorded(over_tables(changes.apply_listing_changes))
+sync_listing_status = recorded(over_tables(changes.sync_listing_status))
 
 # quality
-
-
-@recorded
-def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
-    return quality.constraint_violations(Tables.read(spark, path))
-
+constraint_violations = recorded(over_tables(quality.constraint_violations))
 
 # maintenance
-
-
-@recorded
-def append_with_new_ids(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.append_with_new_ids(Tables.read(spark, path))
-
-
-@recorded
-def update_where_listings(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.update_where_listings(Tables.read(spark, path))
-
-
-@recorded
-def delete_where_deals(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.delete_where_deals(Tables.read(spark, path))
-
-
+append_with_new_ids = recorded(over_tables(maintenance.append_with_new_ids))
+update_where_listings = recorded(over_tables(maintenance.update_where_listings))
+delete_where_deals = recorded(over_tables(maintenance.delete_where_deals))
 
 # queries that compute what the agency's reports evidently mean
-
-
-def yoy_sales_growth_by_district(spark: SparkSession, path: str) -> DataFrame:
-    return market.yoy_sales_growth_by_district(Tables.read(spark, path))
-
-
-def avg_sale_price_change_for_type(spark: SparkSession, path: str) -> DataFrame:
-    return finance.avg_sale_price_change_for_type(Tables.read(spark, path))
-
-
-def room_type_area_share(spark: SparkSession, path: str) -> DataFrame:
-    return finance.room_type_area_share(Tables.read(spark, path))
-
-
-def hours_worked_in_week(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.hours_worked_in_week(Tables.read(spark, path))
-
-
-def check_already_sold(spark: SparkSession, path: str) -> DataFrame:
-    return rules.check_already_sold(Tables.read(spark, path))
-
-
-@recorded
-def accrue_bonuses_net(spark: SparkSession, path: str) -> DataFrame:
-    return rules.accrue_bonuses_net(Tables.read(spark, path))
-
-
-def spell_sale_amounts_grammatical(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.spell_sale_amounts_grammatical(Tables.read(spark, path))
-
-
-
-def max_sale_ppm_on_listing(spark: SparkSession, path: str) -> DataFrame:
-    return search.max_sale_ppm_on_listing(Tables.read(spark, path))
-
-
-def monthly_payroll_punctual_company(spark: SparkSession, path: str) -> DataFrame:
-    return workforce.monthly_payroll_punctual_company(Tables.read(spark, path))
-
-
-def load_typed_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Row counts of every agency table, each read with (and checked against) its schema."""
-    return table_row_counts(Tables.read(spark, path))
-
+yoy_sales_growth_by_district = over_tables(market.yoy_sales_growth_by_district)
+avg_sale_price_change_for_type = over_tables(finance.avg_sale_price_change_for_type)
+room_type_area_share = over_tables(finance.room_type_area_share)
+hours_worked_in_week = over_tables(workforce.hours_worked_in_week)
+check_already_sold = over_tables(rules.check_already_sold)
+accrue_bonuses_net = recorded(over_tables(rules.accrue_bonuses_net))
+spell_sale_amounts_grammatical = over_tables(pricing.spell_sale_amounts_grammatical)
+max_sale_ppm_on_listing = over_tables(search.max_sale_ppm_on_listing)
+monthly_payroll_punctual_company = over_tables(workforce.monthly_payroll_punctual_company)
+load_typed_tables = over_tables(table_row_counts)
 
 # synthetic data
-
-
-@recorded
-def generate_listings(spark: SparkSession, path: str) -> DataFrame:
-    return synth.generate_listings(Tables.read(spark, path))
-
-
-def generate_ratings(spark: SparkSession, path: str) -> DataFrame:
-    return synth.generate_ratings(Tables.read(spark, path))
-
-
-def generate_deals(spark: SparkSession, path: str) -> DataFrame:
-    return synth.generate_deals(Tables.read(spark, path))
-
-
-def generate_rooms(spark: SparkSession, path: str) -> DataFrame:
-    return synth.generate_rooms(Tables.read(spark, path))
-
+generate_listings = recorded(over_tables(synth.generate_listings))
+generate_ratings = over_tables(synth.generate_ratings)
+generate_deals = over_tables(synth.generate_deals)
+generate_rooms = over_tables(synth.generate_rooms)

@@ -64,3 +64,15 @@ def broadcast_within(t, table: str, df: DataFrame, max_rows: int = BROADCAST_MAX
     """
     small = t.is_small(table, max_rows) or df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, by: str, parts: int = 32) -> DataFrame:
+    """Left join of ``rows`` with ``per_key`` (one row a key) that deals every key over ``parts`` tasks.
+
+    ``by`` is a column that differs between the rows of a key.  Each row of
+    ``per_key`` is copied ``parts`` times, so a key that holds a large share of
+    ``rows`` never gathers in one task.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts).cast("long")))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))
+    return dealt.join(per_key.withColumn("_part", F.explode(numbers)), [key, "_part"], "left").drop("_part")

@@ -47,10 +47,6 @@ LENGTH_LIMITS = (
 ROOM_TYPES = (1, 4)
 
 
-def _row_key(table: str) -> F.Column:
-    return (F.col("object_id") if table == "rooms" else F.col("id")).cast("string")
-
-
 def dangling_references(t: Tables) -> DataFrame:
     """(parent, value): every non-NULL referenced value that its parent table lacks.
 
@@ -88,44 +84,33 @@ def _single_table_rules(table: str) -> list[tuple[str, F.Column]]:
 
 
 def constraint_violations(t: Tables) -> DataFrame:
-    """(table_name, rule, row_key, n_rows) for every broken key, reference, check or limit."""
-    parts = []
-    for table in KEYED_TABLES:
-        parts.append(
-            t.table(table).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter(F.col("n_rows") > 1)
-            .select(
-                F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                F.col("id").cast("string").alias("row_key"), "n_rows",
-            )
-        )
+    """(table_name, rule, row_key, n_rows) for every broken key, reference, check or limit.
+
+    Each table is read once: a row names the rules that it breaks, and its key,
+    which is broken if it comes up twice.
+    """
     missing = dangling_references(t)
     small = missing.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    offending = []
-    for child, column, parent in FOREIGN_KEYS:
-        absent = missing.filter(F.col("parent") == parent).select(F.col("value").alias(column))
-        rows = t.table(child).join(F.broadcast(absent) if small else absent, column, "left_semi")
-        offending.append(rows.select(
-            F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"),
-            _row_key(child).alias("row_key"),
-        ))
-    for table in dict.fromkeys([tb for tb, _, _ in LENGTH_LIMITS] + ["rooms"]):
-        rules = _single_table_rules(table)
-        broken = F.filter(
-            F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
-        )
-        offending.append(
-            t.table(table).select(
-                F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
-                _row_key(table).alias("row_key"),
-            )
+    out = None
+    for table in (*KEYED_TABLES, "rooms"):
+        rows, rules = t.table(table), _single_table_rules(table)
+        for child, column, parent in FOREIGN_KEYS:
+            if child == table:
+                absent = missing.filter(F.col("parent") == parent).select(
+                    F.col("value").alias(column), F.lit(True).alias(f"_no_{column}")
+                )
+                rows = rows.join(F.broadcast(absent) if small else absent, column, "left")
+                rules.append((f"foreign_key:{column}", F.col(f"_no_{column}")))
+        if table != "rooms":
+            rules.append(("primary_key", F.lit(True)))
+        broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+        found = (
+            rows.select(F.explode(broken).alias("rule"), F.col("object_id" if table == "rooms" else "id").alias("key"))
+            .groupBy("rule", "key").agg(F.count(F.lit(1)).alias("n_rows"))
+            .filter((F.col("rule") != "primary_key") | (F.col("n_rows") > 1))
+            .select(F.lit(table).alias("table_name"), "rule", F.col("key").cast("string").alias("row_key"), "n_rows")
         )
-    rows = offending[0]
-    for r in offending[1:]:
-        rows = rows.unionByName(r)
-    out = rows.groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    for part in parts:
-        out = out.unionByName(part)
+        out = found if out is None else out.unionByName(found)
     return out
 
 

@@ -26,12 +26,13 @@ from estate_analytics.operators.joins import broadcast_if_small, broadcast_withi
 from estate_analytics.operators.lineage import materialize
 from estate_analytics.plans.reports import criterion_means
 from estate_analytics.sources.sinks import append_table
-from estate_analytics.sources.tables import Tables
+from estate_analytics.sources.tables import Tables, per_listing
 
 # Fixed exchange rates: roubles per unit of the currency.
 EXCHANGE_RATES = {"USD": 80, "EUR": 90}
 
 
+@per_listing
 def convert_prices(t: Tables, currency: str = "EUR") -> DataFrame:
     """Every listing's asking price in a foreign currency; unknown currencies are an error."""
     if currency not in EXCHANGE_RATES:
@@ -42,7 +43,12 @@ def convert_prices(t: Tables, currency: str = "EUR") -> DataFrame:
 CONVERT_PRICES_SQL = "SELECT id, cost / 90 AS price FROM listings"
 
 
-def _pay_per_surname(t: Tables, s: float, r: float, start: str, end: str) -> DataFrame:
+def _realtors_named(t: Tables, surname: str | None) -> DataFrame:
+    return t.realtors if surname is None else t.realtors.filter(F.col("s_name") == surname)
+
+
+def _pay_per_surname(t: Tables, s: float, r: float, start: str, end: str, surname: str | None) -> DataFrame:
+    realtors = _realtors_named(t, surname)
     lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     per_realtor = (
         t.unique_deals()
@@ -51,14 +57,14 @@ def _pay_per_surname(t: Tables, s: float, r: float, start: str, end: str) -> Dat
         .agg(F.sum("cost").alias("total"))
     )
     names = broadcast_within(
-        t, "realtors", t.realtors.filter(F.col("s_name").isNotNull()).select(
+        t, "realtors", realtors.filter(F.col("s_name").isNotNull()).select(
             F.col("id").alias("realtor_id"), "s_name"
         )
     )
     totals = per_realtor.join(names, "realtor_id").groupBy("s_name").agg(
         F.sum("total").alias("total")
     )
-    surnames = t.realtors.filter(F.col("s_name").isNotNull()).select("s_name").distinct()
+    surnames = realtors.filter(F.col("s_name").isNotNull()).select("s_name").distinct()
     return surnames.join(totals, "s_name", "left").select(
         "s_name", (F.lit(s) * F.col("total") + F.lit(r)).alias("pay")
     )
@@ -70,9 +76,10 @@ def commission_pay(
     r: float = 20_000,
     start: str = "2022-01-01",
     end: str = "2022-12-31",
+    surname: str | None = None,
 ) -> DataFrame:
     """Per surname: s × the period's sale value of all realtors of that surname + r."""
-    return _pay_per_surname(t, s, r, start, end)
+    return _pay_per_surname(t, s, r, start, end, surname)
 
 
 COMMISSION_PAY_SQL = """
@@ -92,6 +99,7 @@ def record_commission(
     r: float = 20_000,
     start: str = "2022-01-01",
     end: str = "2022-12-31",
+    surname: str | None = None,
 ) -> DataFrame:
     """Salary rows for every realtor: the pooled commission of the realtor's surname.
 
@@ -99,9 +107,9 @@ def record_commission(
     the rows to the salary table; repeated runs add rows again.
     """
     first = dt.date.fromisoformat(start)
-    pay = _pay_per_surname(t, s, r, start, end)
+    pay = _pay_per_surname(t, s, r, start, end, surname)
     return (
-        t.realtors.select(F.col("id").alias("realtor_id"), "s_name")
+        _realtors_named(t, surname).select(F.col("id").alias("realtor_id"), "s_name")
         .join(broadcast_if_small(pay), "s_name", "left")
         .select(
             "realtor_id",
@@ -154,6 +162,7 @@ FROM realtors r LEFT JOIN tot ON tot.s_name = r.s_name
 """
 
 
+@per_listing
 def sale_change_and_term(t: Tables) -> DataFrame:
     """Per deal: percent difference from the asking price and signed months on the market."""
     listings = t.listings.select(
@@ -187,6 +196,7 @@ SPEED_LABELS = [(90, "Очень быстро"), (180, "Быстро"), (360, "
 SLOWEST = "Очень долго"
 
 
+@per_listing
 def sale_speed(t: Tables) -> DataFrame:
     """Per listing, how fast its first sale (lowest deal id) followed the listing."""
     first_sale = t.deals.groupBy("object_id").agg(F.min_by("sale_date", "id").alias("sale_date"))
@@ -227,6 +237,7 @@ FROM k
 """
 
 
+@per_listing
 def criterion_averages(t: Tables) -> DataFrame:
     """Mean score per (listing id, criterion name); the listing need not exist."""
     return criterion_means(t, t.ratings.filter(F.col("object_id").isNotNull()))
@@ -476,6 +487,7 @@ GROUP BY p.name
 """
 
 
+@per_listing
 def mortgage_payments(
     t: Tables, percent: float = 10, months: int = 240, down: float = 1_000_000
 ) -> DataFrame:
@@ -493,6 +505,7 @@ FROM listings
 """
 
 
+@per_listing
 def property_tax(t: Tables, rate: float = 13, share: float = 100) -> DataFrame:
     """Tax owed on each listing: cost × share / 100 × rate / 100."""
     return t.listings.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.exprs import in_years, ppm, ratio, round_half_up, whole_months
 from estate_analytics.operators.joins import broadcast_if_small, broadcast_within, id_filter, named
 from estate_analytics.plans.reports import criterion_means, rating_sums_per_listing, totals_by_name
-from estate_analytics.sources.tables import Tables
+from estate_analytics.sources.tables import Tables, per_listing
 
 
 def _district_mean_ppm(listings: DataFrame) -> DataFrame:
@@ -288,6 +288,7 @@ def _first_match(cases, default=None):
     return expr if default is None else expr.otherwise(F.lit(default))
 
 
+@per_listing
 def rating_grades(t: Tables) -> DataFrame:
     """Per (listing id, criterion name): mean score, five-point grade and verdict."""
     avg = F.col("avg_rate")
@@ -323,6 +324,7 @@ FROM a
 ROOM_TYPE_NAMES = {1: "Кухня", 2: "Гостиная", 3: "Туалет", 4: "Спальня"}
 
 
+@per_listing
 def room_breakdown(t: Tables) -> DataFrame:
     """Every room row with its room type's name (NULL for unknown types) and area."""
     label = _first_match([(F.col("room_type_id") == k, v) for k, v in ROOM_TYPE_NAMES.items()])
@@ -407,6 +409,8 @@ def recent_bargains(t: Tables, as_of: str = "2023-12-01", max_months: int = 4) -
     label = F.when(F.col("status"), F.lit("в продаже")).when(~F.col("status"), F.lit("продано"))
     return (
         t.unique_deals()
+        # The range of dates reaches the scan; the count of months then decides.
+        .filter(F.col("sale_date").between(F.add_months(as_of_date, -max_months - 1), as_of_date))
         .filter(whole_months(F.col("sale_date"), as_of_date).between(1, max_months))
         .join(bargains, "object_id")
         .select(F.col("id").alias("deal_id"), "address", label.alias("label"))

@@ -15,7 +15,7 @@ from estate_analytics.functions.spelling import spell_roubles
 from estate_analytics.operators.changes import distinct_changes
 from estate_analytics.operators.joins import broadcast_if_small
 from estate_analytics.sources.sinks import append_table, write_table
-from estate_analytics.sources.tables import Tables
+from estate_analytics.sources.tables import Tables, per_listing
 
 # Markdown tiers, first match wins: (months on the books, mean rating below, factor).
 MARKDOWN_TIERS = [(12, 4, 0.8), (9, 5, 0.9), (6, 6, 0.95)]
@@ -95,7 +95,7 @@ def mark_down_stale_to(
     return written
 
 
-def ppm_vs_district(t: Tables) -> DataFrame:
+def ppm_vs_district(t: Tables, object_id: int | None = None) -> DataFrame:
     """Each listing's price per m² and whether it is above its district's mean."""
     listings = t.listings.select("id", "district_id", ppm().alias("ppm"))
     means = broadcast_if_small(
@@ -106,6 +106,8 @@ def ppm_vs_district(t: Tables) -> DataFrame:
     label = F.when(F.col("ppm") > F.col("mean_ppm"), F.lit("Больше средней")).otherwise(
         F.lit("Меньше средней")
     )
+    if object_id is not None:
+        listings = listings.filter(F.col("id") == object_id)
     return listings.join(means, "district_id", "left").select("id", "ppm", label.alias("price_vs_avg"))
 
 
@@ -146,6 +148,7 @@ def capture_price_history_to(t: Tables, history_path: str) -> DataFrame:
     return rows
 
 
+@per_listing
 def price_history_report(t: Tables, history: DataFrame | None = None) -> DataFrame:
     """Every history row against the listing's current price per m² (never the previous row)."""
     history = history if history is not None else capture_price_history(t)

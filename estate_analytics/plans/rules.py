@@ -21,7 +21,8 @@ from estate_analytics.operators.changes import (
     distinct_changes,
     status_from_changes,
 )
-from estate_analytics.operators.joins import broadcast_within
+from estate_analytics.operators.joins import broadcast_within, join_spread
+from estate_analytics.operators.lineage import materialize
 from estate_analytics.operators.ordering import running_sum_before
 from estate_analytics.sources.sinks import append_table, write_table
 from estate_analytics.sources.tables import Tables
@@ -400,49 +401,52 @@ def bonus_deltas(changes: DataFrame, rate: float = 0.05, net_updates: bool = Fal
     )
 
 
+def settle_bonuses(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(balances, refused debits) of complete moves (seq, op, realtor_id, delta, credit).
+
+    A debit counts if it comes after the realtor's first credit.  Credits of a
+    realtor may be summed beforehand under their smallest seq.
+    """
+    credits, debits = moves.filter("credit"), moves.filter("NOT credit")
+    first = credits.groupBy("realtor_id").agg(F.min("seq").alias("first_seq"))
+    debits = join_spread(debits, first, "realtor_id", "seq").withColumn(
+        "counts", F.coalesce(F.col("seq") > F.col("first_seq"), F.lit(False))
+    )
+    counted = credits.select("realtor_id", "delta").unionByName(
+        debits.filter("counts").select("realtor_id", "delta")
+    )
+    balances = counted.groupBy("realtor_id").agg(F.sum("delta").alias("bonus"))
+    return balances, debits.filter("NOT counts").select("seq", "op")
+
+
 def bonus_ledger(
     changes: DataFrame, existing: DataFrame | None = None, rate: float = 0.05,
     net_updates: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """(bonus balances, rejected changes) after a deduplicated sales change feed.
+    """(bonus balances, rejected changes) after a sales change feed, which may hold copies.
 
     INSERT and UPDATE credit rate × new.cost to new.realtor_id (an UPDATE
     does not reverse the old amount); DELETE debits rate × old.cost from
     old.realtor_id.  A change whose row image has a NULL field is rejected
     as incomplete.  A DELETE is rejected when no earlier accepted change
     created the realtor's bonus row; rows in ``existing`` count as created
-    before the feed.  Only per-realtor aggregates are joined back, so a
-    realtor with a large share of the sales never lands in one task.
+    before the feed.
     """
-    d = bonus_deltas(changes, rate, net_updates)
-    complete = d.filter(F.col("complete"))
-    credits = complete.filter(F.col("credit"))
-    first = credits.groupBy("realtor_id").agg(F.min("seq").alias("first_seq"))
-    if existing is not None:
-        first = first.unionByName(
-            existing.select("realtor_id", F.lit(-(2**63)).cast("long").alias("first_seq"))
-        ).groupBy("realtor_id").agg(F.min("first_seq").alias("first_seq"))
-    debits = complete.filter(~F.col("credit")).join(first, "realtor_id", "left")
-    accepted_debits = debits.filter(F.col("seq") > F.col("first_seq"))
-    moves = credits.select("realtor_id", "delta").unionByName(
-        accepted_debits.select("realtor_id", "delta")
-    )
+    d = bonus_deltas(changes, rate, net_updates).distinct()
+    moves = d.filter("complete").drop("complete")
     if existing is not None:
-        moves = moves.unionByName(existing.select("realtor_id", F.col("bonus").alias("delta")))
-    balances = moves.groupBy("realtor_id").agg(F.sum("delta").alias("bonus"))
-    rejected = d.filter(~F.col("complete")).select(
-        "seq", "op", F.lit("incomplete").alias("reason")
-    ).unionByName(
-        debits.filter(F.col("first_seq").isNull() | (F.col("seq") <= F.col("first_seq"))).select(
-            "seq", "op", F.lit("no_bonus_row").alias("reason")
-        )
-    )
-    return balances, rejected
+        moves = moves.unionByName(existing.select(
+            F.lit(-(2**63)).cast("long").alias("seq"), F.lit(None).cast("string").alias("op"),
+            "realtor_id", F.col("bonus").alias("delta"), F.lit(True).alias("credit"),
+        ))
+    balances, refused = settle_bonuses(moves)
+    incomplete = d.filter("NOT complete").select("seq", "op", F.lit("incomplete").alias("reason"))
+    return balances, incomplete.unionByName(refused.withColumn("reason", F.lit("no_bonus_row")))
 
 
 def accrue_bonuses(t: Tables, rate: float = 0.05) -> DataFrame:
     """Realtor bonus balances built from the sales change feed, starting with no rows."""
-    balances, _ = bonus_ledger(distinct_changes(t.deal_changes), rate=rate)
+    balances, _ = bonus_ledger(t.deal_changes, rate=rate)
     return balances
 
 
@@ -468,7 +472,7 @@ def accrue_bonuses_net(t: Tables, rate: float = 0.05) -> DataFrame:
     The reversal is a debit like a DELETE's: it needs the old realtor to have
     a bonus row from an earlier accepted change.
     """
-    balances, _ = bonus_ledger(distinct_changes(t.deal_changes), rate=rate, net_updates=True)
+    balances, _ = bonus_ledger(t.deal_changes, rate=rate, net_updates=True)
     return balances
 
 
@@ -496,7 +500,7 @@ def accrue_bonuses_to(
 ) -> DataFrame:
     """Upsert the bonus table into a new location and quarantine the rejected changes."""
     existing = t.spark.read.parquet(existing_path) if existing_path else None
-    balances, rejected = bonus_ledger(distinct_changes(t.deal_changes), existing)
+    balances, rejected = bonus_ledger(t.deal_changes, existing)
     write_table(balances, bonus_path)
     append_table(rejected, quarantine_path)
     return t.spark.read.parquet(bonus_path)
@@ -512,7 +516,7 @@ def deal_intake_to(t: Tables, out_dir: str) -> DataFrame:
     """
     changes = distinct_changes(t.deal_changes)
     verdicts = sale_verdicts(changes, t.listings, low_rated_listings(t.ratings))
-    judged = changes.join(verdicts.select("seq", "accepted", "violation"), "seq")
+    judged = materialize(changes.join(verdicts.select("seq", "accepted", "violation"), "seq"))
     write_table(judged.filter(F.col("accepted")).drop("accepted", "violation"), f"{out_dir}/accepted")
     write_table(judged.filter(~F.col("accepted")).drop("accepted"), f"{out_dir}/quarantine")
     accepted = t.spark.read.parquet(f"{out_dir}/accepted")
@@ -529,8 +533,8 @@ def deal_intake_to(t: Tables, out_dir: str) -> DataFrame:
     return verdicts
 
 
-def publish_clean_deals_split(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """(clean deals, rejected deals with a reason).
+def judged_deals(t: Tables) -> DataFrame:
+    """Distinct deals with the ``reason`` to reject them, NULL for clean ones.
 
     Copies collapse first.  An id still holding two different rows rejects
     all of them; a non-NULL object_id or realtor_id without a parent rejects
@@ -557,16 +561,12 @@ def publish_clean_deals_split(t: Tables) -> tuple[DataFrame, DataFrame]:
         .when(F.col("object_id").isNotNull() & F.col("_has_listing").isNull(), F.lit("dangling_object"))
         .when(F.col("realtor_id").isNotNull() & F.col("_has_realtor").isNull(), F.lit("dangling_realtor"))
     )
-    judged = flagged.withColumn("reason", reason)
-    columns = t.deals.columns
-    clean = judged.filter(F.col("reason").isNull()).select(*columns)
-    rejected = judged.filter(F.col("reason").isNotNull()).select(*columns, "reason")
-    return clean, rejected
+    return flagged.select(*t.deals.columns, reason.alias("reason"))
 
 
 def publish_clean_deals(t: Tables) -> DataFrame:
     """The deals that pass: one row per id, copies collapsed, no dangling references."""
-    return publish_clean_deals_split(t)[0]
+    return judged_deals(t).filter("reason IS NULL").drop("reason")
 
 
 PUBLISH_CLEAN_DEALS_SQL = """
@@ -581,7 +581,7 @@ WHERE u.id NOT IN (SELECT id FROM c)
 
 def publish_clean_deals_to(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean deals to a new location and the rejected rows to the quarantine."""
-    clean, rejected = publish_clean_deals_split(t)
-    write_table(clean, clean_path)
-    append_table(rejected, quarantine_path)
+    judged = materialize(judged_deals(t))
+    write_table(judged.filter("reason IS NULL").drop("reason"), clean_path)
+    append_table(judged.filter("reason IS NOT NULL"), quarantine_path)
     return t.spark.read.parquet(clean_path)

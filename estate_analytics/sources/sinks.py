@@ -41,12 +41,6 @@ def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(n for n in names if n.startswith(prefix))
 
 
-def mark(spark: SparkSession, folder: str, name: str = SUCCESS) -> None:
-    """Create an empty marker file ``name`` in ``folder``."""
-    hpath, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
-    fs.create(hpath, False).close()
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
     """Create a Parquet table at a new ``path`` (default), or append to it (``mode="append"``).
 
@@ -73,11 +67,11 @@ def write_attempt(df: DataFrame, folder: str) -> str:
     return target
 
 
-def finished_attempt(spark: SparkSession, folder: str, marker: str = SUCCESS) -> str | None:
-    """The first finished attempt under ``folder`` (one holding ``marker``), if any."""
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first finished attempt under ``folder`` (one with a success marker), if any."""
     for name in child_names(spark, folder, "attempt="):
         candidate = f"{folder.rstrip('/')}/{name}"
-        if path_exists(spark, f"{candidate}/{marker}"):
+        if path_exists(spark, f"{candidate}/{SUCCESS}"):
             return candidate
     return None
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,20 @@ def read_table(
     return spark.read.schema(declared).parquet(location)
 
 
+# The column that names the listing, in tables that belong to listings.
+LISTING_COLUMNS = {"listings": "id", "deals": "object_id", "ratings": "object_id", "rooms": "object_id"}
+
+
+def per_listing(report):
+    """Give a report whose rows depend on one listing each the parameter ``object_id`` (default: all)."""
+
+    @wraps(report)
+    def run(t: Tables, *args, object_id: int | None = None, **params) -> DataFrame:
+        return report(t if object_id is None else t.for_listing(object_id), *args, **params)
+
+    return run
+
+
 class Tables:
     """Lazy bundle of the agency tables, addressed by attribute: ``t.listings``."""
 
@@ -126,6 +141,7 @@ class Tables:
         self.strict = strict
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._listing: int | None = None
 
     @classmethod
     def read(
@@ -142,13 +158,22 @@ class Tables:
         """A bundle in which the given tables replace (or add to) this one's."""
         merged = Tables(self.spark, self.path, self._frames, self.strict, self.fmt)
         merged._frames.update(frames)
+        merged._listing = self._listing
         return merged
 
+    def for_listing(self, object_id: int) -> "Tables":
+        """The same tables with only the rows of one listing, its sales, ratings and rooms."""
+        one = self.with_tables()
+        one._listing = object_id
+        return one
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.path is None:
                 raise KeyError(f"table {name} is not in this bundle")
             self._frames[name] = read_table(self.spark, self.path, name, self.strict, self.fmt)
+        if self._listing is not None and name in LISTING_COLUMNS:
+            return self._frames[name].filter(F.col(LISTING_COLUMNS[name]) == self._listing)
         return self._frames[name]
 
     def lookup_rows(self, name: str) -> list[tuple[int, str]]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.changes import AUDIT_LOG_SQL, audit_rows, status_from_changes
-from estate_analytics.operators.lineage import ensure_checkpoint_dir
+from estate_analytics.operators.lineage import ensure_checkpoint_dir, materialize
 from estate_analytics.plans.pricing import price_history_rows
 from estate_analytics.plans.rules import (
     ACCRUE_BONUSES_SQL,
@@ -33,13 +33,11 @@ from estate_analytics.plans.rules import (
     bonus_deltas,
     low_rated_listings,
     sale_verdicts,
+    settle_bonuses,
 )
 from estate_analytics.plans.workforce import swipe_scores
 from estate_analytics.sources.schemas import schema_of
 from estate_analytics.sources.sinks import (
-    child_names,
-    finished_attempt,
-    mark,
     read_batches,
     write_attempt,
 )
@@ -187,9 +185,11 @@ def stream_sale_checks_to(
     written per batch id, so a restarted batch replaces its own output.
     """
     static = Tables.read(spark, folder)
-    low = low_rated_listings(static.ratings)
+    # Computed once here, not again in every batch.
+    low = materialize(low_rated_listings(static.ratings))
+    listings = materialize(static.listings.select("id", "status", "cost"))
     changes = read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"])
-    verdicts = sale_verdicts(changes, static.listings, low)
+    verdicts = sale_verdicts(changes, listings, low)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -216,88 +216,40 @@ def stream_sale_checks(spark: SparkSession, path: str) -> DataFrame:
 
 # -- bonuses ------------------------------------------------------------------
 
-_STATE_PARTS = ("first", "balance", "pending")
-
-
-_COMMITTED = "_COMMITTED"
-
-
-def _committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed state versions under ``root``: version number -> its finished attempt."""
-    out = {}
-    for name in child_names(spark, root, "v="):
-        done = finished_attempt(spark, f"{root}/{name}", _COMMITTED)
-        if done is not None:
-            out[int(name[2:])] = done
-    return dict(sorted(out.items()))
-
-
 def stream_bonuses_to(
     spark: SparkSession, folder: str, work: str, max_files: int | None = None
 ) -> DataFrame:
     """Realtor bonus balances kept current as sales changes arrive, in any file order.
 
-    The balances live in versioned state tables: version N is built from the
-    latest committed version before N and batch N, and is committed with a
-    marker, so a re-run of batch N rebuilds the same version.  A DELETE that
-    precedes (in seq) every credit seen so far stays pending and is accepted
-    as soon as an earlier credit arrives, so the final balances equal the
-    batch ledger whatever the arrival order.
+    Each batch adds only its own moves: one summed credit per realtor and its
+    debits.  Balances are settled when read, so a DELETE that arrives before an
+    earlier credit counts as soon as that credit is there.
     """
-    state = f"{work}/state"
     changes = read_stream(spark, folder, "deal_changes", max_files).dropDuplicates(["seq"])
-    committed: dict[int, str] = {}
-    empty = {
-        "first": "realtor_id long, first_seq long",
-        "balance": "realtor_id long, bonus double",
-        "pending": "seq long, op string, realtor_id long, delta double",
-    }
-
-    def load(attempt: str | None, part: str) -> DataFrame:
-        if attempt is None:
-            return spark.createDataFrame([], empty[part])
-        return spark.read.parquet(f"{attempt}/{part}")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        committed.update(_committed_versions(spark, state))
-        earlier = [v for v in committed if v < batch_id]
-        prev = committed[max(earlier)] if earlier else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        d = bonus_deltas(batch)
-        write_attempt(
-            d.filter(~F.col("complete")).select("seq", "op", F.lit("incomplete").alias("reason")),
-            f"{work}/quarantine/batch_id={batch_id}",
-        )
-        complete = d.filter(F.col("complete"))
-        credits = complete.filter(F.col("credit"))
-        first = (
-            load(prev, "first")
-            .unionByName(credits.groupBy("realtor_id").agg(F.min("seq").alias("first_seq")))
-            .groupBy("realtor_id").agg(F.min("first_seq").alias("first_seq"))
-        )
-        debits = load(prev, "pending").unionByName(
-            complete.filter(~F.col("credit")).select("seq", "op", "realtor_id", "delta")
-        ).join(first, "realtor_id", "left")
-        accepted = debits.filter(F.col("seq") > F.col("first_seq"))
-        pending = debits.filter(F.col("first_seq").isNull() | (F.col("seq") <= F.col("first_seq")))
-        balance = (
-            load(prev, "balance").select("realtor_id", F.col("bonus").alias("delta"))
-            .unionByName(credits.select("realtor_id", "delta"))
-            .unionByName(accepted.select("realtor_id", "delta"))
-            .groupBy("realtor_id").agg(F.sum("delta").alias("bonus"))
-        )
-        target = f"{state}/v={batch_id}/attempt=t{uuid.uuid4().hex}"
-        first.write.mode("errorifexists").parquet(f"{target}/first")
-        balance.write.mode("errorifexists").parquet(f"{target}/balance")
-        pending.select("seq", "op", "realtor_id", "delta").write.mode("errorifexists").parquet(
-            f"{target}/pending"
+        deltas = bonus_deltas(batch)
+        incomplete = deltas.filter("NOT complete").select("seq", "op", F.lit("incomplete").alias("reason"))
+        write_attempt(incomplete, f"{work}/quarantine/batch_id={batch_id}")
+        moves = deltas.filter("complete").drop("complete")
+        credits = moves.filter("credit").groupBy("realtor_id").agg(
+            F.min("seq").alias("seq"), F.lit(None).cast("string").alias("op"),
+            F.sum("delta").alias("delta"), F.lit(True).alias("credit"),
         )
-        mark(spark, target, _COMMITTED)
+        write_attempt(moves.filter("NOT credit").unionByName(credits), f"{work}/moves/batch_id={batch_id}")
         batch.unpersist()
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(step), f"{work}/checkpoint")
-    final = _committed_versions(spark, state)
-    return load(final[max(final)] if final else None, "balance")
+    _run(changes.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
+    return _settled(spark, work)[0]
+
+
+def _settled(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
+    """Balances and refused debits of all batches written so far."""
+    moves = read_batches(spark, f"{work}/moves")
+    if moves is None:
+        moves = spark.createDataFrame([], "seq long, op string, realtor_id long, delta double, credit boolean")
+    return settle_bonuses(moves)
 
 
 def stream_bonuses(spark: SparkSession, path: str) -> DataFrame:
@@ -306,13 +258,7 @@ def stream_bonuses(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_bonus_rejections(spark: SparkSession, work: str) -> DataFrame:
     """Changes rejected so far by a stream_bonuses run: incomplete ones and pending DELETEs."""
-    final = _committed_versions(spark, f"{work}/state")
-    pending = (
-        spark.read.parquet(f"{final[max(final)]}/pending")
-        .select("seq", "op", F.lit("no_bonus_row").alias("reason"))
-        if final
-        else spark.createDataFrame([], "seq long, op string, reason string")
-    )
+    pending = _settled(spark, work)[1].withColumn("reason", F.lit("no_bonus_row"))
     found = read_batches(spark, f"{work}/quarantine")
     if found is None:
         incomplete = spark.createDataFrame([], "seq long, op string, reason string")

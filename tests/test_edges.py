@@ -439,3 +439,78 @@ def test_districts_sharing_a_name_are_pooled(spark):
     areas = {r["district"]: r["avg_square"] for r in reports.avg_area_by_district(t).collect()}
     assert areas == {"Заречье": 60.0, "Ольховка": 10.0}
     assert [r["district"] for r in market.spacious_districts(t, above=50).collect()] == ["Заречье"]
+
+
+def deal(i, obj, day, cost, agent=1):
+    return dict(id=i, object_id=obj, sale_date=day and dt.date.fromisoformat(day), realtor_id=agent, cost=cost)
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_mortgage_payment_of_one_listing(spark):
+    listings = frame(spark, [listing(1, cost=2_200_000.0), listing(2, cost=None), listing(3, cost=1_000_000.0)], LISTING)
+    t = Tables.of(spark, listings=listings)
+    # Two payments at 1 % a month on 1,200,000: 12,000 + 1,200,000 / 2.01.
+    got = dict(rows_of(finance.mortgage_payments(t, percent=12, months=2)))
+    assert got == {1: pytest.approx(12_000 + 1_200_000 / 2.01), 2: None, 3: 0.0}
+    assert [r["id"] for r in finance.mortgage_payments(t, object_id=3).collect()] == [3]
+    assert finance.mortgage_payments(t, percent=0).first()["payment"] is None
+
+
+def test_sale_change_and_term_by_hand(spark):
+    listings = [listing(1, cost=800_000.0, list_date=dt.date(2020, 1, 31)), listing(2, cost=0.0), listing(3, cost=None)]
+    deals = [deal(1, 1, "2020-03-30", 801_000.0), deal(1, 1, "2020-03-30", 801_000.0), deal(2, 2, "2019-11-01", 5.0), deal(3, 3, None, 5.0), deal(4, 9, "2020-01-01", 5.0)]
+    t = Tables.of(spark, listings=frame(spark, listings, LISTING), deals=frame(spark, deals, DEAL))
+    # 1/800 is 0.125 %, which rounds up; 30 March is a day short of two months.
+    assert rows_of(finance.sale_change_and_term(t)) == [(1, 1, 0.13, 1), (2, 2, None, -2), (3, 3, None, None)]
+    assert rows_of(finance.sale_change_and_term(t, object_id=2)) == [(2, 2, None, -2)]
+
+
+def test_recent_bargains_by_hand(spark):
+    listings = [listing(1, cost=1_000_000.0, status=False), listing(2, cost=3_000_000.0), listing(3, cost=1_000_000.0, status=None)]
+    days = ["2023-11-01", "2023-11-02", "2023-08-01", "2023-07-02", "2023-07-01", None]
+    deals = [deal(k, 1, day, 1.0) for k, day in enumerate(days)] + [deal(9, 2, "2023-10-01", 1.0), deal(8, 3, "2023-10-01", 1.0), deal(8, 3, "2023-10-01", 1.0)]
+    t = Tables.of(spark, **lookups(spark), listings=frame(spark, listings, LISTING), deals=frame(spark, deals, DEAL))
+    # One to four whole months before 1 December; listing 2 is above the mean.
+    assert rows_of(market.recent_bargains(t)) == [
+        (0, "addr 1", "продано"), (2, "addr 1", "продано"), (3, "addr 1", "продано"), (8, "addr 3", None),
+    ]
+
+
+def test_rating_grades_at_their_bounds(spark):
+    rates = [(1, 9.0), (2, 8.5), (2, 9.4), (3, 6.0), (4, 5.99), (5, None), (None, 9.0)]
+    ratings = frame(spark, [dict(id=k, object_id=o, parameter_id=4, rate=r) for k, (o, r) in enumerate(rates)], DDL["ratings"])
+    t = Tables.of(spark, **lookups(spark), ratings=ratings)
+    got = {r["object_id"]: r["grade"] for r in market.rating_grades(t).collect()}
+    assert got == {1: "5 из 5", 2: "4 из 5", 3: "2 из 5", 4: "1 из 5", 5: "1 из 5"}
+    assert market.rating_grades(t, object_id=3).first()["verdict"] == "удовлетворительно"
+
+
+def test_price_history_against_the_current_price(spark):
+    history = spark.createDataFrame(
+        [(1, 1, 25_000.0), (2, 1, 20_000.0), (3, 1, None), (4, 2, 10_000.0), (5, 7, 1.0)], "seq long, object_id long, new_price double"
+    ).withColumn("date_changed", F.lit(None).cast("timestamp"))
+    t = Tables.of(spark, listings=frame(spark, [listing(1), listing(2)], LISTING))
+    got = pricing.price_history_report(t, history).select("seq", "diff_price", "diff_percent", "warning")
+    assert rows_of(got) == [
+        (1, 5_000.0, 25.0, "Увеличение цены"), (2, 0.0, 0.0, "Цена не изменилась"),
+        (3, None, None, "Цена не изменилась"), (4, -10_000.0, -50.0, "Уменьшение цены"),
+    ]
+    assert {r["seq"] for r in pricing.price_history_report(t, history, object_id=2).collect()} == {4}
+
+
+def test_commission_of_one_surname(spark):
+    realtors = [realtor(1), realtor(2, s_name="Петров"), realtor(3)]
+    deals = [deal(1, 1, "2022-12-31", 100.0, 1), deal(2, 1, "2022-01-01", 200.0, 3), deal(3, 1, "2023-01-01", 400.0, 1)]
+    t = Tables.of(spark, realtors=frame(spark, realtors, REALTOR), deals=frame(spark, deals, DEAL))
+    assert rows_of(finance.commission_pay(t, s=0.5, r=10)) == [("Иванов", 160.0), ("Петров", None)]
+    assert rows_of(finance.commission_pay(t, s=0.5, r=10, surname="Петров")) == [("Петров", None)]
+    assert {r["realtor_id"] for r in finance.record_commission(t, surname="Иванов").collect()} == {1, 3}
+
+
+def test_a_listing_filter_reaches_the_scan(spark, data_dir):
+    t = Tables.read(spark, f"{data_dir}/sf0.001")
+    plan = finance.property_tax(t, object_id=7)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(id,7)" in plan
