@@ -50,12 +50,12 @@ _SMALL: dict[tuple, bool] = {}
 
 
 def file_version(spark: SparkSession, location: str) -> tuple:
-    """(location, modification time, length) of a file or folder, from its file system."""
+    """(location, modification time, total length, number of files) of a stored file or folder."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(location)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    return (location, status.getModificationTime(), status.getLen())
+    inside = fs.getContentSummary(hpath)
+    return location, fs.getFileStatus(hpath).getModificationTime(), inside.getLength(), inside.getFileCount()
 
 
 # Text formats of dates and timestamps in delimited files: day-first dates

@@ -514,3 +514,10 @@ def test_a_listing_filter_reaches_the_scan(spark, data_dir):
     t = Tables.read(spark, f"{data_dir}/sf0.001")
     plan = finance.property_tax(t, object_id=7)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(id,7)" in plan
+
+
+def test_lookup_rows_follow_the_files_of_a_folder(spark, tmp_path):
+    target = str(tmp_path / "districts.parquet")
+    for k, name in enumerate(("Заречье", "Ольховка"), 1):
+        spark.createDataFrame([(k, name)], DDL["districts"]).coalesce(1).write.mode("append").parquet(target)
+        assert len(Tables.read(spark, str(tmp_path)).lookup_rows("districts")) == k
