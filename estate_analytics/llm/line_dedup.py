@@ -83,10 +83,17 @@ def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
     shared = stored(shared.select("key", "hash", "own").distinct())
     wanted = stored(shared.select("hash").distinct())
     texts = stored(once.join(small_enough(wanted), "hash").select("hash", "line").distinct())
-    held = shared.join(texts, "hash")
+    # First every line against one of each key, then only pairs that this left in different groups.
+    leader = shared.where("own").groupBy("key").agg(F.min("hash").alias("first"))
+    stars = shared.join(leader, "key").where("hash <> first").select("hash", "first").distinct()
+    stars = stars.join(texts, "hash").join(texts.select(F.col("hash").alias("first"), F.col("line").alias("other")), "first")
+    near = stored(stars.where(within_edits("line", "other", edits)).select(F.col("first").alias("a"), F.col("hash").alias("b")))
+    labels = connected_components(near).withColumnRenamed("node", "hash")
+    held = shared.join(texts.join(labels, "hash", "left").withColumn("label", F.coalesce("component", "hash")), "hash")
     x, y = held.where("own").alias("x"), held.where("NOT own").alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & within_edits("x.line", "y.line", edits))
-    return connected_components(pairs.select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"))).toDF("hash", "group")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+    pairs = x.join(y, apart & within_edits("x.line", "y.line", edits))
+    return connected_components(near.unionByName(pairs.select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")))).toDF("hash", "group")
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

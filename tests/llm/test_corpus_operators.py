@@ -119,6 +119,20 @@ def test_lines_within_two_edits_go_and_short_ones_stay(spark):
     assert got == {1: (texts[1], 0), 2: ("only here, a line of its own that stays", 1), 3: ("hi", 2), 4: (None, 0)}
 
 
+def test_groups_of_similar_lines_match_brute_force(spark):
+    rng = random.Random(6)
+    lines = {sentence(rng, 6)[:33] for _ in range(12)}
+    for _ in range(250):
+        line = list(rng.choice(sorted(lines)))
+        line[rng.randrange(len(line))] = rng.choice(["", "q", "zz"])
+        lines.add("".join(line))
+    table = spark.createDataFrame([(k, x) for k, x in enumerate(sorted(lines))], "doc_id long, line string").selectExpr("*", "xxhash64(line) AS hash")
+    pairs = table.alias("a").crossJoin(table.alias("b")).where("a.hash <> b.hash AND levenshtein(a.line, b.line) <= 2")
+    want = components.connected_components(pairs.selectExpr("a.hash AS a", "b.hash AS b")).collect()
+    got = line_dedup.similar_lines(table, spark.createDataFrame([], "hash long, only long"), 2).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in want} and len(got) > 100
+
+
 def test_banded_distance_equals_the_plain_one(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(4, 9)))
