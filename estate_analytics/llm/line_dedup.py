@@ -69,9 +69,13 @@ def _keys(edits: int) -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) == ""
+
+
+def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
+    return lines.where(~_blank(F.col("line"))).withColumn("hash", F.xxhash64("line"))
 
 
 def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
@@ -99,19 +103,20 @@ def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without lines that repeat another line, and how many each document lost.
 
-    Lines of at least ``min_chars`` characters that are equal, or linked by at
-    most ``edits`` insertions, deletions or changes, form a group.  One stays: in
-    the group's smallest doc_id, the first copy of one of its lines.  Shorter
-    lines always stay.  All columns come back, ``text`` with the remaining lines,
-    and n_removed.  A null text stays null; a row without doc_id is left as it
-    is; rows that repeat a doc_id lose the same lines.
+    Equal lines form a group, and so do lines of at least ``min_chars``
+    characters that are linked by at most ``edits`` insertions, deletions or
+    changes; in shorter ones so few edits make another text.  One stays: in the
+    group's smallest doc_id, the first copy of one of its lines.  Blank lines
+    always stay.  All columns come back, ``text`` with the remaining lines, and
+    n_removed.  A null text stays null; a row without doc_id is left as it is;
+    rows that repeat a doc_id lose the same lines.
     """
-    lines = _lines(docs.where("doc_id IS NOT NULL"), min_chars)
+    lines = _lines(docs.where("doc_id IS NOT NULL"))
     classes = stored(lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), (F.min("doc_id") != F.max("doc_id")).alias("spread")))
     total = classes.agg(F.sum("n")).first()[0] or 0
     # At most 1 / COMMON_SHARE lines are that frequent; each is indexed from its first document only.
     common = classes.where(F.col("n") >= max(2, COMMON_SHARE * total)).select("hash", F.col("first").alias("only"))
-    groups = similar_lines(lines, common, edits)
+    groups = similar_lines(lines.where(F.length("line") >= min_chars), common, edits)
     near = classes.join(groups, "hash")
     stay = near.groupBy("group").agg(F.min(F.struct("first", "hash")).alias("stay"))
     near = near.join(stay, "group").select("hash", "stay.first", (F.col("hash") == F.col("stay.hash")).alias("stays"))
@@ -121,12 +126,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     lost = places.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("hash").alias("_lost"))
 
     before = F.split(F.col("text").cast("string"), "\n")
-    # Numbered short lines stay apart, so distinct() only joins equal long ones.
+    # Numbered blank lines stay apart, so distinct() only joins the others.
     kept = F.transform(
-        F.array_distinct(F.transform(before, lambda x, i: F.concat(F.when(F.length(x) < min_chars, i.cast("string")).otherwise(""), F.lit("\n"), x))),
+        F.array_distinct(F.transform(before, lambda x, i: F.concat(F.when(_blank(x), i.cast("string")).otherwise(""), F.lit("\n"), x))),
         lambda x: F.substring_index(x, "\n", -1),
     )
-    kept = F.filter(kept, lambda x: (F.length(x) < min_chars) | ~F.coalesce(F.array_contains("_lost", F.xxhash64(x)), F.lit(False)))
+    kept = F.filter(kept, lambda x: _blank(x) | ~F.coalesce(F.array_contains("_lost", F.xxhash64(x)), F.lit(False)))
     joined = docs.join(lost, docs["doc_id"].cast("long") == F.col("_doc_id"), "left").withColumn("_kept", F.when(F.col("doc_id").isNotNull(), kept).otherwise(before))
     return joined.withColumn("n_removed", F.coalesce(F.size(before) - F.size("_kept"), F.lit(0))).withColumn("text", F.array_join("_kept", "\n")).select(*docs.columns, "n_removed")
 

@@ -111,12 +111,12 @@ def test_runs_merge_in_order_with_their_common_prefixes():
     assert shared[1:] == [len(os.path.commonprefix(p)) for p in zip(merged, merged[1:])]
 
 
-def test_lines_within_two_edits_go_and_short_ones_stay(spark):
+def test_equal_lines_go_at_any_length_and_long_ones_within_two_edits(spark):
     line = "the green river walks to a bright window of stone"
-    texts = {1: f"{line}\nhi\nhi", 2: f"{line[:-1]}\nonly here, a line of its own that stays", 3: f"hi\n{line}\n{line}", 4: None}
+    texts = {1: f"{line}\nhi\n\nhi\n", 2: f"{line[:-1]}\nonly here, a line of its own that stays", 3: f"hi\n \nho\n{line}\n \n{line}", 4: None}
     docs = spark.createDataFrame([(k, v, "a") for k, v in texts.items()], "doc_id long, text string, hash string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got == {1: (texts[1], 0), 2: ("only here, a line of its own that stays", 1), 3: ("hi", 2), 4: (None, 0)}
+    assert got == {1: (f"{line}\nhi\n\n", 1), 2: ("only here, a line of its own that stays", 1), 3: (" \nho\n ", 3), 4: (None, 0)}
 
 
 def test_groups_of_similar_lines_match_brute_force(spark):
