@@ -30,6 +30,7 @@ SLOTS = 128
 BANDS = 16
 PERIOD = 4096
 BATCH_CHARS = 6_000_000
+BLOCK = 2_000
 _MOVES = (mix(np.arange(1, PERIOD * 256 + 1, dtype=np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(np.int32).reshape(PERIOD, 256)
 _MOVES[:, 0] = 0  # the pointer stays at the end of a text
 
@@ -161,11 +162,36 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return _with_next(ids_and_texts(docs)).mapInArrow(_compare, schema)
 
 
+def _links_in_cell(rows: pa.Table, least: float) -> pa.Table:
+    """Pairs that join all parts of a cell which equal slots connect, no more than it has rows.
+
+    What one part reaches is taken out before the next comparison, so rows that
+    are already connected are never compared with each other.
+    """
+    number, part = (rows.column(c).to_numpy() for c in ("number", "part"))
+    prints = np.frombuffer(b"".join(rows.column("print").to_pylist()), np.uint8).reshape(-1, SLOTS)
+    rest, pairs = np.arange(len(number)), [np.empty((0, 2), np.int64)]
+    while len(rest):
+        mine = part[rest] == part[rest[0]]
+        reached, rest = list(rest[mine]), rest[~mine]
+        while reached and len(rest):
+            row = reached.pop()
+            near = (prints[rest] == prints[row]).sum(1) >= least * SLOTS
+            if near.any():
+                pairs.append(np.stack([np.full(near.sum(), number[row]), number[rest[near]]], 1))
+                joined = np.isin(part[rest], part[rest[near]])
+                reached.extend(rest[joined])
+                rest = rest[~joined]
+    a, b = np.concatenate(pairs).T
+    return pa.table({"a": a, "b": b})
+
+
 def with_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``prints`` (doc_id, fingerprint and others, already stored) with the group of each row's fingerprint.
 
-    A pair is compared if one of 16 bands of slots is equal, each fingerprint
-    with the first of its band, and joined if ``least`` of all slots are.
+    A pair is joined if one of 16 bands of slots is equal and ``least`` of all
+    slots are.  Each fingerprint is compared with the first of its band; then
+    those of a band that are still apart with each other, in blocks.
     group_id is the smallest doc_id of the group; it is null without doc_id.
     Bands travel as hashes, and only pairs to compare fetch their fingerprints.
     """
@@ -177,11 +203,28 @@ def with_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     bands = classes.select("number", F.posexplode(F.array(*(F.substring("print", 1 + i * width, width) for i in range(BANDS)))).alias("band", "slots"))
     bands = bands.select("number", F.xxhash64("band", "slots").alias("key"))
     shared = stored(bands.groupBy("key").agg(F.min("number").alias("first"), F.max("number").alias("last")).where("first <> last").select("key", "first"))
-    pairs = stored(bands.join(shared, "key").where("number <> first").select("number", "first").distinct())
+    met = stored(bands.join(shared, "key"))
+    pairs = stored(met.where("number <> first").select("number", "first").distinct())
     x, y = classes.select("number", F.hex("print").alias("x")), classes.select(F.col("number").alias("first"), F.hex("print").alias("y"))
     equal = F.expr(f"aggregate(sequence(0, {SLOTS - 1}), 0, (n, i) -> n + int(substr(x, 2 * i + 1, 2) = substr(y, 2 * i + 1, 2)))")
     links = pairs.join(x, "number").join(y, "first").where(equal >= least * SLOTS)
     found = connected_components(links.select(F.col("first").alias("a"), F.col("number").alias("b"))).withColumnRenamed("node", "number")
+
+    parts = met.join(found, "number", "left").select("key", "number", F.coalesce("component", "number").alias("part"))
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    apart = parts.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), blocks.alias("blocks")).where("lo <> hi")
+    # A cell holds one block of a band, or two.
+    mine, other = F.pmod(F.hash("number"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = parts.join(apart.select("key", "blocks"), "key").withColumn("mine", mine).withColumn("other", other)
+    cells = cells.select(F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"), "number", "part")
+    cells = cells.join(classes.select("number", "print"), "number")
+
+    def links_of(rows: pa.Table) -> pa.Table:
+        return _links_in_cell(rows, least)
+
+    more = stored(cells.groupBy("cell").applyInArrow(links_of, "a long, b long"))
+    if not more.isEmpty():
+        found = connected_components(found.select(F.col("component").alias("a"), F.col("number").alias("b")).unionByName(more)).withColumnRenamed("node", "number")
     near = stored(classes.join(found, "number").select("number", "node", "component"))
     names = near.groupBy("component").agg(F.min("node").alias("group_id"))
     named = near.join(names, "component").select("number", "group_id")

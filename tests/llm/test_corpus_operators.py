@@ -194,6 +194,21 @@ def test_similar_fingerprints_share_a_group(spark):
     assert sorted(map(tuple, got), key=key) == sorted([(5, n, 3), (3, n, 3), (7, n + 1, 3), (4, len(other), 4), (None, n, None), (4, 50, 4)], key=key)
 
 
+def test_groups_of_drifting_fingerprints_match_brute_force(spark, monkeypatch):
+    """Copies that differ from each other more than from the text between them, in bands of several blocks."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK", 40)
+    rng = np.random.default_rng(7)
+    prints = np.repeat(rng.integers(0, 256, (2, 128), np.uint8), 150, 0)
+    prints = np.where(rng.random(prints.shape) < 0.12, rng.integers(0, 256, prints.shape, np.uint8), prints)
+    part = np.arange(300)
+    for a in range(300):
+        same = prints == prints[a]
+        for b in np.flatnonzero(same.reshape(300, 16, 8).all(2).any(1) & (same.mean(1) >= 0.8)):
+            part[part == max(part[a], part[b])] = min(part[a], part[b])
+    table = spark.createDataFrame([(i, p.tobytes().hex()) for i, p in enumerate(prints)], "doc_id long, fingerprint string")
+    assert {r.doc_id: r.group_id for r in edit_fingerprints.with_groups(table).collect()} == dict(enumerate(part.tolist()))
+
+
 def test_every_operator_takes_odd_rows_and_an_empty_table(spark, docs, rows, definition):
     labels = spark.createDataFrame([(i, i % 2, None) for i in range(25)] + [(3, None, 1)], "doc_id long, quality int, toxic int")
     jobs = {
