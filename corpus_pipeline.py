@@ -49,8 +49,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents so that the crawl and the curated sources take their target shares."""
-    return mix_sources(docs, WEIGHTS, DOMAINS).select(docs.columns)
+    """Keep all curated documents, and of the crawl as many as its target share beside them allows."""
+    return mix_sources(docs, WEIGHTS, DOMAINS, share=None).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,14 +56,30 @@ def budget_leaves(budget: float, supply: dict[tuple, float], weights: dict[tuple
     return {leaf: n for k, leaves in below.items() for leaf, n in budget_leaves(quota[k], leaves, weights, depth + 1).items()}
 
 
+def fullest_budget(supply: dict[tuple, float], weights: dict[tuple, float]) -> float:
+    """The largest budget that still holds the other domains to their shares beside the one of the largest weight.
+
+    That domain is used in full.  Another one gives its share or, if it is short, all it has.
+    """
+    held: dict[str, float] = {}
+    for leaf, n in supply.items():
+        held[leaf[0]] = held.get(leaf[0], 0) + n
+    parts = {k: weights.get((k,), 1.0) for k, n in held.items() if n}
+    if not parts:
+        return 0.0
+    main = max(parts, key=lambda k: (parts[k], held[k]))
+    return held[main] * sum(parts.values()) / parts[main] * (1 + 1e-9)  # rounding must not leave a rest of it
+
+
 def mix_sources(
-    docs: DataFrame, weights: dict[tuple, float], domains: dict[str, str], share: float = 0.8, epochs: int = 1, seed: int = 42
+    docs: DataFrame, weights: dict[tuple, float], domains: dict[str, str], share: float | None = 0.8, epochs: int = 1, seed: int = 42
 ) -> DataFrame:
     """Documents with the number of copies that bring each source to its target share.
 
     ``docs`` needs doc_id, text, lang and source.  ``domains`` names the domain
     of a source ("other" for the rest); ``weights`` is as in ``budget_leaves``.
-    The budget is ``share`` of all tokens, which are words here.  All columns of
+    The budget is ``share`` of all tokens, which are words here; without a share
+    it is the ``fullest_budget``.  All columns of
     ``docs`` come back, with a struct ``mix`` of domain, tokens and copies (1 to
     ``epochs``); documents that no epoch takes are left out.
 
@@ -88,7 +104,8 @@ def mix_sources(
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"more than {MAX_LEAVES} leaves in the mixing tree")
     supply = {tuple(r[c] for c in LEVELS): r["tokens"] for r in leaves}
-    quota = budget_leaves(share * sum(supply.values()), {k: n * epochs for k, n in supply.items()}, weights)
+    most = {k: n * epochs for k, n in supply.items()}
+    quota = budget_leaves(fullest_budget(most, weights) if share is None else share * sum(supply.values()), most, weights)
     rows = [(*k, int(quota[k] // n) if n else 0, float(quota[k] - quota[k] // n * n) if n else 0.0) for k, n in supply.items()]
     quotas = F.broadcast(docs.sparkSession.createDataFrame(rows, "domain string, lang string, source string, whole int, rest double"))
 

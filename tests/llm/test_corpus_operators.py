@@ -178,6 +178,13 @@ def test_budget_goes_to_siblings_before_ancestors():
     assert source_mixing.budget_leaves(180, {("a", "en"): 10, ("a", "de"): 20, ("b", "en"): 200}, {}) == {("a", "en"): 10, ("a", "de"): 20, ("b", "en"): 150}
 
 
+def test_pipeline_keeps_curated_documents_and_the_share_of_the_crawl(spark):
+    for crawl, kept in ((5, 5), (60, 31)):  # 30 beside 70, and the document on which the quota ends
+        rows = [(i, "one two", "en", "src0" if i < crawl else "src1") for i in range(crawl + 70)]
+        left = corpus_pipeline.source_mixing(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+        assert dict(left.groupBy("source").count().collect()) == {"src0": kept, "src1": 70}
+
+
 def test_fingerprints_follow_edits():
     text = sentence(random.Random(8), 400)
     same, edited, other = edit_fingerprints.fingerprints([text, text[:500] + "!" + text[500:], sentence(random.Random(9), 400)])
