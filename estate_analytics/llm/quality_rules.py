@@ -4,7 +4,8 @@ A language's reference is the distribution of character classes and of its
 most frequent short words, counted over all documents that carry its code.  A
 document is compared with the references by Jensen-Shannon distance and judged
 by the nearest one, so a wrong language code rejects nothing.  Each comparison
-needs a minimum length, below which a histogram says too little.
+needs a minimum length, below which a histogram says too little; a language
+with too little text has no reference, and its documents aren't judged by others.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from estate_analytics.llm.texts import buffers, read_documents, slices, word_has
 
 COMMON_WORDS = 40
 WORD_BYTES = 6
-LANGUAGE_SHARE = 0.001
+LANGUAGE_CHARS = 10_000
 MIN_CHARS, MIN_WORDS = 200, 50
 MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.45
 
@@ -81,11 +82,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int64(), pa.int64()))], names=["lang", "kind", "item", "n"])
 
 
-def language_references(docs: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(class shares, common words, their shares and that of all other words) per language.
+def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(class shares, common words, their shares and that of all other words) of each language.
 
-    Languages with less than a thousandth of the characters give none, which
-    bounds their number at a thousand; each has 40 words at most.
+    Languages with fewer than ``LANGUAGE_CHARS`` characters give none, however
+    large the others are; each has 40 words at most.
     """
     schema = "lang string, kind int, item long, n long"
     totals = docs.select("text", "lang").mapInArrow(_count, schema).groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
@@ -96,15 +97,15 @@ def language_references(docs: DataFrame) -> list[tuple[np.ndarray, np.ndarray, n
         .where(f"kind = 0 OR (item <> 0 AND lang_rank <= {COMMON_WORDS + 1})").drop("lang_rank").collect()
     )
     chars = {r["lang"]: r["total"] for r in rows if r["kind"] == 0}
-    out = []
-    for lang in sorted(k for k, n in chars.items() if n and n >= LANGUAGE_SHARE * sum(chars.values())):
+    out = {}
+    for lang in sorted(k for k, n in chars.items() if n >= LANGUAGE_CHARS):
         classes = np.zeros(CLASSES)
         for r in rows:
             if r["lang"] == lang and r["kind"] == 0:
                 classes[r["item"]] = r["n"] / r["total"]
         words = sorted((r["item"], r["n"] / r["total"]) for r in rows if r["lang"] == lang and r["kind"] == 1)
         shares = np.array([s for _, s in words])
-        out.append((classes, np.array([w for w, _ in words], np.int64), np.append(shares, 1 - shares.sum())))
+        out[lang] = classes, np.array([w for w, _ in words], np.int64), np.append(shares, 1 - shares.sum())
     return out
 
 
@@ -139,8 +140,8 @@ def _repeated_words(words: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def _verdicts(texts: pa.Array, references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """The columns of ``RESULT`` for many texts."""
+def _verdicts(texts: pa.Array, langs: pa.Array, references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The columns of ``RESULT`` for many texts and their language codes."""
     data, offsets = buffers(texts)
     starts, ends, firsts = word_spans(data, offsets)
     hashes, _ = word_hashes(texts, lower=False)
@@ -156,7 +157,7 @@ def _verdicts(texts: pa.Array, references: list[tuple[np.ndarray, np.ndarray, np
     classes, words = _classes(data, offsets), _short_words(data, starts, ends)
     doc = np.repeat(np.arange(len(texts)), n_words)
     by_char, by_word = np.ones(len(texts)), np.ones(len(texts))
-    for shares, common, word_shares in references:
+    for shares, common, word_shares in references.values():
         by_char = np.minimum(by_char, divergence(classes / np.maximum(1, classes.sum(1, keepdims=True)), shares))
         if len(common):
             at = np.minimum(np.searchsorted(common, words), len(common) - 1)
@@ -164,18 +165,20 @@ def _verdicts(texts: pa.Array, references: list[tuple[np.ndarray, np.ndarray, np
             own = np.bincount(doc * (len(common) + 1) + at, minlength=len(texts) * (len(common) + 1)).reshape(len(texts), -1)
             by_word = np.minimum(by_word, divergence(own / np.maximum(1, n_words)[:, None], word_shares))
     strange = (classes.sum(1) >= MIN_CHARS) & (by_char > MAX_CHAR_DISTANCE) | (n_words >= MIN_WORDS) & (by_word > MAX_WORD_DISTANCE)
-    return [n_words, word_chars, symbols, np.array(lines, np.int64), repeats, failed, ~failed & ~(strange & bool(references)), by_char, by_word]
+    known = np.array([lang in references for lang in langs.to_pylist()], bool)
+    return [n_words, word_chars, symbols, np.array(lines, np.int64), repeats, failed, ~failed & ~(strange & known), by_char, by_word]
 
 
-def _judge(batches: Iterator[pa.RecordBatch], references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        columns = map(pa.array, _verdicts(batch.column("text"), references))
+        columns = map(pa.array, _verdicts(batch.column("text"), batch.column("lang"), references))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *RESULT])
 
 
-def _keep(batches: Iterator[pa.RecordBatch], references: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _keep(batches: Iterator[pa.RecordBatch], references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield batch.filter(pa.array(_verdicts(batch.column("text").fill_null(""), references)[RESULT.index("kept")]))
+        texts, langs = (batch.column(c).fill_null("") for c in ("text", "lang"))
+        yield batch.filter(pa.array(_verdicts(texts, langs, references)[RESULT.index("kept")]))
 
 
 RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance"]
@@ -190,18 +193,19 @@ def _texts_and_languages(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Statistics and verdict of each document: ``kept`` is false for text no reference language resembles.
+    """Statistics and verdict of each document: ``kept`` is false for text that resembles no language.
 
     ``docs`` needs doc_id, text and lang; other columns are ignored.  Returns per
     row doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under 50 words, or over half of them in repeated 3-word
     windows), kept, char_distance and word_distance.  A null or empty text has
-    no words and fails.  Null languages form one reference of their own.
+    no words and fails.  Null languages form one reference of their own; a
+    language too small for a reference rejects nothing by divergence.
     Repeated rows stay; an empty table gives an empty result.
     """
     texts = _texts_and_languages(docs)
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, char_distance double, word_distance double"
-    return texts.select("doc_id", "text").mapInArrow(partial(_judge, references=language_references(texts)), schema)
+    return texts.mapInArrow(partial(_judge, references=language_references(texts)), schema)
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

@@ -141,6 +141,17 @@ def test_banded_distance_equals_the_plain_one(spark):
         assert pairs.withColumn("near", line_dedup.within_edits("a", "b", most)).where(f"near <> (levenshtein(a, b) <= {most})").isEmpty()
 
 
+def test_small_languages_are_not_judged_by_large_ones(spark):
+    """Texts made up for the test: much English, a little Greek, and one document in a language of its own."""
+    rng = random.Random(3)
+    greek = lambda n: " ".join(rng.choice("και το ποτάμι πράσινο παράθυρο πέτρα στο περπατά φωτεινό ένα".split()) for _ in range(n))
+    rows = [(i, sentence(rng, 40_000), "en") for i in range(100)] + [(i, greek(100), "el") for i in range(100, 120)]
+    rows += [(120, greek(100).upper(), "xx"), (121, "7 " * 5 + " ".join(str(rng.random()) for _ in range(90)), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} >= set(range(100, 121))
+    assert {r.doc_id for r in quality_rules.judge_quality(docs).where("NOT kept AND NOT base_failed").collect()} == {121}
+
+
 def test_packing_is_gapless_and_rebuilds_every_document(docs, rows, definition):
     got = packing.pack_documents(docs, definition, tokens=64).collect()
     sequences = {}
