@@ -13,6 +13,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estate_analytics.operators import changes
 from estate_analytics.operators import maintenance
@@ -66,6 +67,30 @@ def recorded(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSe
     return run
 
 
+def storing(plan: Callable[[Tables], DataFrame], writer: Callable[[Tables, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that stores every table ``plan`` calls for, and returns the plan's rows from what it stored.
+
+    ``writer`` gets the tables and a new folder in the cluster's shared scratch folder.
+    """
+
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return writer(Tables.read(spark, path), new_work_dir(spark, plan.__name__))
+
+    run.__name__, run.__doc__ = plan.__name__, plan.__doc__
+    return run
+
+
+def _store_intake(t: Tables, folder: str) -> DataFrame:
+    write_table(rules.deal_intake_to(t, folder), f"{folder}/verdicts")
+    return t.spark.read.parquet(f"{folder}/verdicts")
+
+
+def _store_payroll(t: Tables, folder: str) -> DataFrame:
+    workforce.monthly_payroll_to(t, f"{folder}/realtors", f"{folder}/salary")
+    paid = t.spark.read.parquet(f"{folder}/salary")
+    return paid.select(F.col("realtor_id").alias("id"), F.col("salary").cast("decimal(19,2)").alias("salary_total"))
+
+
 # search
 on_sale_by_floor = over_tables(search.on_sale_by_floor)
 listings_above_area = over_tables(search.listings_above_area)
@@ -141,7 +166,9 @@ mortgage_payments = over_tables(finance.mortgage_payments)
 property_tax = over_tables(finance.property_tax)
 
 # pricing
-mark_down_stale = recorded(over_tables(pricing.mark_down_stale))
+mark_down_stale = storing(
+    pricing.mark_down_stale, lambda t, to: pricing.mark_down_stale_to(t, f"{to}/listings", f"{to}/price_history").select("id", "cost")
+)
 ppm_vs_district = over_tables(pricing.ppm_vs_district)
 capture_price_history = recorded(over_tables(pricing.capture_price_history))
 price_history_report = over_tables(pricing.price_history_report)
@@ -151,7 +178,7 @@ spell_sale_amounts = over_tables(pricing.spell_sale_amounts)
 attendance_totals = recorded(over_tables(workforce.attendance_totals))
 hours_worked = over_tables(workforce.hours_worked)
 under_hours = over_tables(workforce.under_hours)
-monthly_payroll = recorded(over_tables(workforce.monthly_payroll))
+monthly_payroll = storing(workforce.monthly_payroll, _store_payroll)
 
 # rules
 price_deviation_alerts = over_tables(rules.price_deviation_alerts)
@@ -163,9 +190,9 @@ check_passports = recorded(over_tables(rules.check_passports))
 format_phones = over_tables(rules.format_phones)
 check_rating_range = recorded(over_tables(rules.check_rating_range))
 check_full_names = recorded(over_tables(rules.check_full_names))
-deal_intake = recorded(over_tables(rules.deal_intake))
-accrue_bonuses = recorded(over_tables(rules.accrue_bonuses))
-publish_clean_deals = recorded(over_tables(rules.publish_clean_deals))
+deal_intake = storing(rules.deal_intake, _store_intake)
+accrue_bonuses = storing(rules.accrue_bonuses, lambda t, to: rules.accrue_bonuses_to(t, f"{to}/bonuses", f"{to}/quarantine"))
+publish_clean_deals = storing(rules.publish_clean_deals, lambda t, to: rules.publish_clean_deals_to(t, f"{to}/deals", f"{to}/quarantine"))
 
 # changes
 audit_log = recorded(over_tables(changes.audit_log))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from estate_analytics import jobs
 from estate_analytics.operators import changes, maintenance, quality
 from estate_analytics.plans import finance, pricing, rules, workforce
 from estate_analytics.sources.tables import Tables
@@ -42,6 +43,21 @@ def test_publish_clean_deals_quarantines_with_reasons(spark, odd, tmp_path):
     assert clean.count() + rejected.count() == odd.unique_deals().count()
 
 
+@pytest.mark.parametrize("plan, tables", [
+    (rules.deal_intake, {"accepted", "quarantine", "listings", "bonuses", "audit", "verdicts"}),
+    (rules.publish_clean_deals, {"deals", "quarantine"}),
+    (rules.accrue_bonuses, {"bonuses", "quarantine"}),
+    (pricing.mark_down_stale, {"listings", "price_history"}),
+    (workforce.monthly_payroll, {"realtors", "salary"}),
+])
+def test_jobs_store_every_table_and_return_the_plan_rows(spark, odd, data_dir, tmp_path, monkeypatch, plan, tables):
+    monkeypatch.setattr(jobs, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    got = getattr(jobs, plan.__name__)(spark, os.path.join(data_dir, "odd"))
+    want = plan(odd)
+    assert got.dtypes == want.dtypes and spark_rows(got) == spark_rows(want)
+    assert {t for t in os.listdir(tmp_path / plan.__name__) if spark.read.parquet(str(tmp_path / plan.__name__ / t)).columns} == tables
+
+
 def test_apply_changes_to_a_new_version_and_skip_when_done(spark, odd, tmp_path):
     root = str(tmp_path / "deals")
     first = changes.apply_deal_changes_to(odd, root)
