@@ -90,3 +90,27 @@ def running_sum_before(
         F.col("_local").isNull() & ~has_earlier, F.lit(None)
     ).otherwise(F.coalesce("_local", F.lit(0)) + F.when(has_earlier, F.col("_offset")).otherwise(0))
     return joined.select(*cols, total.cast(df.schema[value].dataType).alias(name))
+
+
+def extreme_before(
+    df: DataFrame, key: str, order: list[str], value: str, name: str, largest: bool = True,
+) -> DataFrame:
+    """Per row, the largest (or smallest) ``value`` of earlier rows of the same ``key``; NULL if there is none.
+
+    ``value`` may be a struct, compared field by field, so a time followed by what
+    held from then on gives the state before each row: an as-of join in one sorted
+    pass.  Rows are range-partitioned on (key, order), so a key with a huge number
+    of rows spans several tasks.  A partition needs the result of earlier ones only
+    for the key it starts with, so at most one row a partition is broadcast.
+    ``order`` (ascending) must be a total order within a key.
+    """
+    fold, best = (F.max, F.array_max) if largest else (F.min, F.array_min)
+    cols = df.columns
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, key, *order)).select(*cols, F.spark_partition_id().alias("_part"))
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", key).agg(fold(value).alias("_total"))
+    carried = totals.select("_part", key, fold("_total").over(earlier(key).orderBy("_part")).alias("_carried"))
+    local = ranged.withColumn("_local", fold(value).over(earlier("_part", key).orderBy(*order)))
+    both = local.join(F.broadcast(carried.filter("_carried IS NOT NULL")), ["_part", key], "left")
+    return both.select(*cols, best(F.array("_local", "_carried")).alias(name))

@@ -68,7 +68,8 @@ def dangling_references(t: Tables) -> DataFrame:
     return materialize(missing)
 
 
-def _single_table_rules(table: str) -> list[tuple[str, F.Column]]:
+def value_rules(table: str) -> list[tuple[str, F.Column]]:
+    """(name, condition that breaks it) of each length limit and value check of a table."""
     rules = [
         (f"length:{column}", F.char_length(column) > limit)
         for tb, column, limit in LENGTH_LIMITS
@@ -93,7 +94,7 @@ def constraint_violations(t: Tables) -> DataFrame:
     small = missing.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     out = None
     for table in (*KEYED_TABLES, "rooms"):
-        rows, rules = t.table(table), _single_table_rules(table)
+        rows, rules = t.table(table), value_rules(table)
         for child, column, parent in FOREIGN_KEYS:
             if child == table:
                 absent = missing.filter(F.col("parent") == parent).select(

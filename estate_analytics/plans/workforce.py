@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import seconds_of_day, timestamp_lit
@@ -286,3 +286,77 @@ def monthly_payroll_to(
     )
     append_table(rows, salary_path)
     return pay
+
+
+def monthly_payroll_record(t: Tables, month: int = 1, year: int = 2024) -> DataFrame:
+    """The month's payouts as rows of the salary table: one per realtor, NULL where the pay is unknown."""
+    return monthly_payroll(t, month).select(
+        F.col("id").alias("realtor_id"), F.lit(month).cast("short").alias("month"),
+        F.lit(year).cast("short").alias("year"), F.col("salary_total").cast("double").alias("salary"),
+    )
+
+
+MONTHLY_PAYROLL_RECORD_SQL = f"""
+SELECT id AS realtor_id, CAST(1 AS SMALLINT) AS month, CAST(2024 AS SMALLINT) AS year, CAST(salary_total AS DOUBLE) AS salary
+FROM ({MONTHLY_PAYROLL_SQL})
+"""
+
+
+# -- visits -------------------------------------------------------------------
+
+DOUBLE_SWIPE_SECONDS = 60
+
+
+def office_visits(t: Tables) -> DataFrame:
+    """Each stay in the office, from its first swipe; a forgotten end is filled in by office hours.
+
+    Swipes are paired within a realtor's day.  An entry without an exit ends with
+    the next swipe, the lunch break or closing time, whatever comes first; an
+    exit without an entry begins with the previous swipe, the end of lunch or
+    opening time, whatever comes last.
+    """
+    day = Window.partitionBy("realtor_id", F.to_date("action_time")).orderBy("action_time", "id")
+    kind, at = F.col("action_type"), F.col("action_time")
+    swipes = t.unique_badge_events().filter(kind.isin(SWIPE_IN, SWIPE_OUT)).select("id", "realtor_id", "action_time", "action_type")
+    gap = at - F.lag("action_time").over(day)
+    double = (F.lag("action_type").over(day) == kind) & (gap < F.make_dt_interval(secs=F.lit(DOUBLE_SWIPE_SECONDS)))
+    single = swipes.withColumn("_double", F.coalesce(double, F.lit(False))).filter("NOT _double")
+    paired = single.select(
+        "*", F.lag("action_type").over(day).alias("type_before"), F.lag("action_time").over(day).alias("before"),
+        F.lead("action_type").over(day).alias("type_after"), F.lead("action_time").over(day).alias("after"),
+    ).filter((kind == SWIPE_IN) | F.coalesce(F.col("type_before") != SWIPE_IN, F.lit(True)))
+    clock = lambda seconds: F.date_trunc("day", at).cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(seconds))
+    later = lambda c: F.when(c > at, c)
+    earlier = lambda c: F.when(c < at, c)
+    whole = (kind == SWIPE_IN) & F.coalesce(F.col("type_after") == SWIPE_OUT, F.lit(False))
+    closed = F.least(later(clock(LUNCH_START)), later(clock(WORK_END)), later(F.col("after")))
+    opened = F.greatest(earlier(clock(WORK_START)), earlier(clock(LUNCH_END)), earlier(F.col("before")))
+    visits = paired.select(
+        F.col("id").alias("swipe_id"), "realtor_id",
+        F.when(kind == SWIPE_OUT, F.coalesce(opened, at)).otherwise(at).alias("started"),
+        F.when(whole, F.col("after")).when(kind == SWIPE_IN, F.coalesce(closed, at)).otherwise(at).alias("ended"),
+        (~whole).alias("repaired"),
+    )
+    length = (F.col("ended") - F.col("started")).cast("interval second").cast("long")
+    return visits.select("swipe_id", "realtor_id", "started", "ended", length.alias("seconds"), "repaired")
+
+
+OFFICE_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM badge_events WHERE action_type IN (1, 2)),
+d AS (SELECT *, CAST(action_time AS DATE) AS day FROM e),
+k AS (SELECT * FROM d WINDOW w AS (PARTITION BY realtor_id, day ORDER BY action_time, id)
+      QUALIFY lag(action_type) OVER w IS DISTINCT FROM action_type OR action_time - lag(action_time) OVER w >= INTERVAL 60 SECOND),
+n AS (SELECT *, lag(action_type) OVER w AS pt, lag(action_time) OVER w AS p, lead(action_type) OVER w AS nt, lead(action_time) OVER w AS n
+      FROM k WINDOW w AS (PARTITION BY realtor_id, day ORDER BY action_time, id)),
+v AS (
+  SELECT id, realtor_id, action_time AS started, n AS ended, FALSE AS repaired FROM n WHERE action_type = 1 AND nt = 2
+  UNION ALL
+  SELECT id, realtor_id, action_time, coalesce(
+    (SELECT min(x) FROM unnest([day + INTERVAL 13 HOUR, day + INTERVAL 18 HOUR, n]) u(x) WHERE x > action_time), action_time), TRUE
+  FROM n WHERE action_type = 1 AND nt IS DISTINCT FROM 2
+  UNION ALL
+  SELECT id, realtor_id, coalesce(
+    (SELECT max(x) FROM unnest([day + INTERVAL 9 HOUR, day + INTERVAL 14 HOUR, p]) u(x) WHERE x < action_time), action_time), action_time, TRUE
+  FROM n WHERE action_type = 2 AND pt IS DISTINCT FROM 1)
+SELECT id AS swipe_id, realtor_id, started, ended, CAST(floor(epoch_us(ended) / 1e6 - epoch_us(started) / 1e6) AS BIGINT) AS seconds, repaired FROM v
+"""

@@ -26,7 +26,7 @@ STREETS = [
 ]
 # Words for generated descriptions: '<adjective> <noun>'.
 ADJECTIVES = ["тихий", "светлый", "уютный", "просторный", "старый", "новый"]
-NOUNS = ["двор", "район", "ремонт", "вид из окна", "подъезд", "парк рядом"]
+NOUNS = ["балкон", "холл", "камин", "чердак", "забор", "сквер у дома"]
 
 FIRST_YEAR, LAST_YEAR = 2010, 2022
 
