@@ -12,7 +12,7 @@ from estate_analytics.llm import source_divergence
 def brute_force(rows, least, top):
     """Every (lang, source, part, item, value, rank) from plain dictionaries and unbounded integers."""
     counts, documents = {}, {}
-    for doc, text, lang, source in rows:
+    for doc, (_, text, lang, source) in enumerate(rows):
         own = counts.setdefault(lang or "", {}).setdefault(source or "", Counter())
         for term in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or ""):
             term = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in term)
@@ -34,8 +34,8 @@ def brute_force(rows, least, top):
 
 
 def test_audit_matches_brute_force(spark, monkeypatch):
-    """Chunks hold several terms, terms several spellings; the last rows have nulls, no terms and a repeated id."""
-    monkeypatch.setattr(source_divergence, "HELD_CHUNKS", 50)
+    """Chunks hold several terms, terms several spellings; the last rows have nulls, no terms and repeated rows."""
+    monkeypatch.setattr(source_divergence, "HELD_ROWS", 50)
     monkeypatch.setattr(source_divergence, "CELLS", 20)
     rng = random.Random(3)
     words = ["The", "the,", "(the", "a-b", "río", "RÍO", "Étang.", "x1y", "www.site.org/the", "12", *(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(90))]
