@@ -18,7 +18,7 @@ from estate_analytics.functions.exprs import ratio
 from estate_analytics.operators.changes import DEAL_FIELDS, distinct_changes
 from estate_analytics.operators.ordering import global_row_number
 from estate_analytics.sources.schemas import LISTING_ROW, schema_of
-from estate_analytics.sources.sinks import append_table
+from estate_analytics.sources.sinks import append_table, write_table
 from estate_analytics.sources.tables import Tables
 
 LISTING_FEED_COLUMNS = [f.split()[0] for f in LISTING_ROW.split(", ")]
@@ -154,6 +154,13 @@ def update_where_listings_changes(t: Tables) -> DataFrame:
     return update_changes(t.listings, cond, _recost_assignments(), LISTING_FEED_COLUMNS, last)
 
 
+def update_where_listings_to(t: Tables, out_dir: str) -> DataFrame:
+    """Write the updated ``listings`` and one UPDATE row for each changed one to ``changes``."""
+    write_table(update_where_listings(t), f"{out_dir}/listings")
+    write_table(update_where_listings_changes(t), f"{out_dir}/changes")
+    return t.spark.read.schema(schema_of("listings")).parquet(f"{out_dir}/listings")
+
+
 def delete_where(table: DataFrame, cond: Column) -> tuple[DataFrame, DataFrame]:
     """(kept rows, deleted rows): rows where ``cond`` is TRUE are deleted, NULL keeps the row."""
     hit = F.coalesce(cond, F.lit(False))
@@ -185,6 +192,13 @@ def delete_where_deals_changes(t: Tables) -> DataFrame:
     )
 
 
+def delete_where_deals_to(t: Tables, out_dir: str) -> DataFrame:
+    """Write the sales that stay to ``deals`` and one DELETE row for each deleted one to ``changes``."""
+    write_table(delete_where_deals(t), f"{out_dir}/deals")
+    write_table(delete_where_deals_changes(t), f"{out_dir}/changes")
+    return t.spark.read.schema(schema_of("deals")).parquet(f"{out_dir}/deals")
+
+
 def add_columns(table: DataFrame, defaults: Mapping[str, tuple[Any, str]]) -> DataFrame:
     """Add columns with a default value and type: {name: (default, spark type)}."""
     return table.select(

@@ -7,6 +7,8 @@ against what was delivered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,23 +46,36 @@ def judged_rows(t: Tables, table: str) -> DataFrame:
     return rows.withColumn("reason", reasons).select(*columns, "reason")
 
 
-def publish_clean_database_to(t: Tables, published_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write every table's sound rows and, apart from them, the full rows held back with their reason.
-
-    Returns (table_name, row_key, reason, n_rows) of the rows held back; row_key is
-    the id as text, for rooms the object_id.
-    """
-    held = None
+def _publish(t: Tables, keep: Callable[[str, DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Judge one table after another; ``keep`` gets its judged rows and returns the sound ones and those held back."""
+    counts = None
     for table in PUBLISHED_TABLES:
-        judged = materialize(judged_rows(t, table))
-        write_table(judged.filter("reason IS NULL").drop("reason"), f"{published_dir}/{table}.parquet")
-        write_table(judged.filter("reason IS NOT NULL"), f"{quarantine_dir}/{table}.parquet")
-        published, kept_back = (t.spark.read.parquet(f"{folder}/{table}.parquet") for folder in (published_dir, quarantine_dir))
-        t = t.with_tables(**{table: published})
+        sound, held = keep(table, materialize(judged_rows(t, table)))
+        t = t.with_tables(**{table: sound})
         key = F.col("object_id" if table == "rooms" else "id").cast("string")
-        found = kept_back.groupBy(F.lit(table).alias("table_name"), key.alias("row_key"), "reason").agg(F.count(F.lit(1)).alias("n_rows"))
-        held = found if held is None else held.unionByName(found)
-    return held
+        found = held.groupBy(F.lit(table).alias("table_name"), key.alias("row_key"), "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
+def _parted(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return judged.filter("reason IS NULL").drop("reason"), judged.filter("reason IS NOT NULL")
+
+
+def publish_clean_database(t: Tables) -> DataFrame:
+    """(table_name, row_key, reason, n_rows) of the rows that can't be published; row_key is the id as text, for rooms the object_id."""
+    return _publish(t, lambda table, judged: _parted(judged))
+
+
+def publish_clean_database_to(t: Tables, published_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write every table's sound rows and, apart from them, the full rows held back with their reason; returns the counts of these."""
+
+    def keep(table: str, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        for rows, folder in zip(_parted(judged), (published_dir, quarantine_dir)):
+            write_table(rows, f"{folder}/{table}.parquet")
+        return tuple(t.spark.read.parquet(f"{folder}/{table}.parquet") for folder in (published_dir, quarantine_dir))
+
+    return _publish(t, keep)
 
 
 _TEXT_KEY = {"rooms": "object_id"}

@@ -158,9 +158,9 @@ def check_room_area(
 ) -> DataFrame:
     """Verdict per incoming room row: does it, with the listing's rooms so far, exceed the area?
 
-    ``new_rooms`` carries an ``arrival`` order column; by default the rooms
-    table is replayed as a batch of inserts in its stored order with no
-    existing rooms.  The excess is new area + existing rooms (including
+    By default the submitted rooms (``new_rooms``, one per seq) are judged against
+    the stored ones; other incoming rows carry an ``arrival`` order column and
+    start from the rooms in ``existing``.  The excess is new area + existing rooms (including
     earlier rows of the batch, accepted or not) − listing area, summed as exact
     decimals; a positive excess rejects the row and ``area_left`` is its negation.
     A listing without earlier rooms has 0 m² of them.  When the room or the
@@ -170,7 +170,7 @@ def check_room_area(
     of rooms rows is spread over several tasks.
     """
     if new_rooms is None:
-        new_rooms = t.rooms.withColumn("arrival", F.monotonically_increasing_id())
+        new_rooms, existing = t.new_rooms.distinct().withColumnRenamed("seq", "arrival"), t.rooms
     exact = "decimal(38,10)"
     keyed = new_rooms.filter(F.col("object_id").isNotNull()).withColumn(
         "_sq", F.col("square").cast(exact)
@@ -291,11 +291,14 @@ WHERE NOT regexp_full_match(concat_ws(' ', s_name, f_name, t_name),
 DEAL_VALUE_FIELDS = DEAL_FIELDS
 
 
-def sale_verdicts(
+VERDICT = ["seq", "op", "accepted", "violation", "price_warning"]
+
+
+def judged_sales(
     changes: DataFrame, listings: DataFrame, low_rated: DataFrame,
     low: float = 0.8, high: float = 1.2,
 ) -> DataFrame:
-    """Verdict per deduplicated change: accepted, first violation, price warning."""
+    """Deduplicated changes, each with its verdict: accepted, first violation, price warning."""
     op = F.col("op")
     puts = op.isin(INSERT, UPDATE)
     asking = listings.select(
@@ -327,11 +330,16 @@ def sale_verdicts(
     r = ratio(F.col("new.cost"), F.col("_asking"))
     warning = F.when(puts & r.isNotNull(), (r < low) | (r > high))
     return joined.select(
-        "seq", "op", violation.isNull().alias("accepted"), violation.alias("violation"),
+        *changes.columns, violation.isNull().alias("accepted"), violation.alias("violation"),
         warning.alias("price_warning"),
     )
 
 
+def sale_verdicts(changes: DataFrame, listings: DataFrame, low_rated: DataFrame, low: float = 0.8, high: float = 1.2) -> DataFrame:
+    """The verdicts of ``judged_sales`` alone."""
+    return judged_sales(changes, listings, low_rated, low, high).select(*VERDICT)
+
+
 def deal_intake(t: Tables) -> DataFrame:
     """Verdict for every distinct sales change, checked against the tables as given."""
     return sale_verdicts(
@@ -514,11 +522,9 @@ def deal_intake_to(t: Tables, out_dir: str) -> DataFrame:
     INSERTs and DELETEs), ``bonuses`` (balances from accepted changes) and
     ``audit`` (one row per accepted change).
     """
-    changes = distinct_changes(t.deal_changes)
-    verdicts = sale_verdicts(changes, t.listings, low_rated_listings(t.ratings))
-    judged = materialize(changes.join(verdicts.select("seq", "accepted", "violation"), "seq"))
-    write_table(judged.filter(F.col("accepted")).drop("accepted", "violation"), f"{out_dir}/accepted")
-    write_table(judged.filter(~F.col("accepted")).drop("accepted"), f"{out_dir}/quarantine")
+    judged = materialize(judged_sales(distinct_changes(t.deal_changes), t.listings, low_rated_listings(t.ratings)))
+    write_table(judged.filter("accepted").select(*t.deal_changes.columns), f"{out_dir}/accepted")
+    write_table(judged.filter("NOT accepted").drop("accepted", "price_warning"), f"{out_dir}/quarantine")
     accepted = t.spark.read.parquet(f"{out_dir}/accepted")
     status = status_from_changes(accepted).select(
         F.col("object_id").alias("id"), F.col("status").alias("_latest")
@@ -530,7 +536,7 @@ def deal_intake_to(t: Tables, out_dir: str) -> DataFrame:
     balances, _ = bonus_ledger(accepted)
     write_table(balances, f"{out_dir}/bonuses")
     append_table(audit_rows(accepted), f"{out_dir}/audit")
-    return verdicts
+    return judged.select(*VERDICT)
 
 
 def judged_deals(t: Tables) -> DataFrame:

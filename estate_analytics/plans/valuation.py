@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.exprs import date_lit, ppm, ratio, whole_months
 from estate_analytics.operators.joins import named
+from estate_analytics.operators.lineage import materialize
 from estate_analytics.operators.ordering import extreme_before
 from estate_analytics.sources.sinks import append_table
 from estate_analytics.sources.tables import Tables
@@ -88,7 +89,7 @@ def district_price_index(t: Tables) -> DataFrame:
 
 # What a price per m² depends on: a column and the highest level told apart.
 TRAITS = {"type_id": 60, "rooms": 30, "district_id": 200, "material_id": 60, "floor": 60, "size": 30}
-ROUNDS = 3
+ROUNDS = 2
 TEST_EVERY = 5
 
 
@@ -115,7 +116,8 @@ def estimate_listing_prices(t: Tables, rounds: int = ROUNDS) -> DataFrame:
     """
     listings = _levels(t.listings.filter(F.col("square") > 0))
     price = F.log(F.col("cost") / F.col("square"))
-    learned = listings.filter((F.col("cost") > 0) & (F.col("id") % TEST_EVERY != 0))
+    # Read once for every trait and round, so only its few columns are kept.
+    learned = materialize(listings.filter((F.col("cost") > 0) & (F.col("id") % TEST_EVERY != 0)).drop("id"))
     level = learned.agg(F.percentile_approx(price, 0.5, 10_000)).first()[0]
     effects: dict[str, dict[int, float]] = {trait: {} for trait in TRAITS}
     fitted = lambda: sum((_effect(trait, found) for trait, found in effects.items()), F.lit(level or 0.0))

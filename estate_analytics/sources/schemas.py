@@ -35,6 +35,7 @@ DDL: dict[str, str] = {
     "ratings": "id long, object_id long, rate_date date, parameter_id long, rate double",
     "deals": DEAL_ROW,
     "rooms": "object_id long, room_type_id long, square double",
+    "new_rooms": "seq long, object_id long, room_type_id long, square double",
     "badge_events": (
         "id long, realtor_id long, action_time timestamp_ntz, action_type int, "
         "recorded_at timestamp_ntz"
@@ -61,7 +62,8 @@ DERIVED_DDL: dict[str, str] = {
     ),
 }
 
-AGENCY_TABLES: tuple[str, ...] = tuple(DDL)
+# Submitted rooms are still to be judged, so they aren't among the agency's own tables.
+AGENCY_TABLES: tuple[str, ...] = tuple(name for name in DDL if name != "new_rooms")
 
 
 def schema_of(name: str) -> StructType:

@@ -59,6 +59,17 @@ def append_table(df: DataFrame, path: str) -> None:
     write_table(df, path, mode="append")
 
 
+def append_batch(df: DataFrame, root: str) -> DataFrame:
+    """Append rows to the table kept under ``root`` and return exactly these, as stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_attempt(df, root))
+
+
+def read_appended(spark: SparkSession, root: str) -> DataFrame:
+    """All rows that finished appends have put into the table under ``root``."""
+    done = [f"{root}/{name}" for name in child_names(spark, root, "attempt=") if path_exists(spark, f"{root}/{name}/{SUCCESS}")]
+    return spark.read.parquet(*done)
+
+
 def write_attempt(df: DataFrame, folder: str) -> str:
     """Write ``df`` into a new ``folder/attempt=<id>`` and return that path."""
     # A letter first, so the attempt id is always inferred as text.

@@ -97,16 +97,13 @@ def test_global_row_number_matches_a_window(spark):
     assert spark_rows(got) == spark_rows(want)
 
 
-BATCH_JOBS = [
-    name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("generate_")
-]
+PLANS = {name: job.plan for name, job in inspect.getmembers(jobs, lambda x: hasattr(x, "plan"))}
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plan_has_no_python_udf_or_product(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("name", sorted(PLANS))
+def test_plan_has_no_python_udf_or_product(small, name):
+    """The plan behind a job, also where the job itself returns a table that it stored."""
+    plan = PLANS[name](small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
 

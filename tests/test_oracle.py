@@ -21,6 +21,9 @@ MODULES = [
     "estate_analytics.plans.pricing",
     "estate_analytics.plans.workforce",
     "estate_analytics.plans.rules",
+    "estate_analytics.plans.feeds",
+    "estate_analytics.plans.valuation",
+    "estate_analytics.plans.publishing",
     "estate_analytics.operators.changes",
     "estate_analytics.operators.maintenance",
     "estate_analytics.operators.quality",

@@ -5,10 +5,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from compare import spark_rows
+from compare import assert_same, spark_rows
 from estate_analytics.operators.changes import audit_log, distinct_changes, status_from_changes
 from estate_analytics.plans import pricing, rules, workforce
 from estate_analytics.sources.tables import Tables
+from estate_analytics.streaming import intake
 from estate_analytics.streaming import jobs as streams
 
 STATIC = ["listings", "ratings", "realtors", "districts", "property_types", "materials", "criteria"]
@@ -117,3 +118,29 @@ def test_a_stream_reads_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
     assert got.count() == status_from_changes(distinct_changes(rows)).count() > 0
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         streams.read_stream(spark, str(tmp_path), "badge_events")
+
+
+def test_sales_intake_ignores_file_order_and_survives_a_stop(spark, arrivals, tmp_path):
+    """A first run sees half of the files; the next batch was cut short after its first try at writing."""
+    source, folder, tmp = arrivals
+    late = [os.path.join(folder, f"deal_changes-00{k}.parquet") for k in (0, 3)]
+    for name in late:
+        os.rename(name, name + ".held")
+    work = str(tmp / "intake")
+    part = intake.stream_deal_intake_to(spark, folder, work, max_files=1)
+    cut_short = os.path.join(work, "sinks", "batch_id=2", "attempt=tcut")
+    spark.createDataFrame([("audit", -1)], "sink string, id long").write.parquet(cut_short)
+    os.remove(os.path.join(cut_short, "_SUCCESS"))
+    for name in late:
+        os.rename(name + ".held", name)
+    got = intake.stream_deal_intake_to(spark, folder, work, max_files=1)
+    want = spark_rows(intake.stream_deal_intake_to(spark, source, str(tmp / "at_once")))
+    assert spark_rows(got) == want and part.count() < got.count()
+    t = Tables.read(spark, source)
+    verdicts = {r.seq: r.accepted for r in rules.deal_intake(t).collect()}
+    logs = got.filter("sink IN ('audit', 'quarantine')").collect()
+    assert {r.id: r.sink == "audit" for r in logs} == verdicts and len(logs) == len(verdicts)
+
+
+def test_sales_intake_matches_its_statement(spark, data_dir, duck_odd):
+    assert_same(intake.stream_deal_intake(spark, os.path.join(data_dir, "odd")), duck_odd, intake.STREAM_DEAL_INTAKE_SQL)
