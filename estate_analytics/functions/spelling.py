@@ -26,28 +26,24 @@ THOUSAND = ("тысяча", "тысячи", "тысяч")
 LARGE = ["миллион", "миллиард", "триллион", "квадриллион", "квинтиллион", "секстиллион", "септиллион", "октиллион"]
 
 
-def counted(n: Column, forms: tuple[str, str, str]) -> Column:
+def form_after(n: int, forms: tuple[str, str, str]) -> str:
     """The form of a noun that follows the count ``n``."""
-    one, few, many = map(F.lit, forms)
-    return F.when((n % 100).between(11, 14), many).when(n % 10 == 1, one).when((n % 10).between(2, 4), few).otherwise(many)
+    one, few, many = forms
+    if n % 100 in range(11, 15) or n % 10 not in range(1, 5):
+        return many
+    return one if n % 10 == 1 else few
 
 
-def _pick(words: list[str], index: Column) -> Column:
-    return F.get(F.array(*map(F.lit, words)), index.cast("int"))
+def group_words(n: int, forms: tuple[str, str, str] | None = None, feminine: bool = False) -> str:
+    """A number from 0 to 999 in words, with the name of its scale; '' for 0."""
+    units = UNITS_FEMININE if feminine else UNITS
+    tail = [TEENS[n % 10]] if n % 100 in range(10, 20) else [TENS[n // 10 % 10], units[n % 10]]
+    return " ".join(w for w in (HUNDREDS[n // 100], *tail, form_after(n, forms) if forms and n else "") if w)
 
 
-def _group(digits: Column, k: Column) -> Column:
-    """Words of the ``k``-th group of three digits from the right, with its scale; '' for 000."""
-    n = F.substring(digits, F.lit(28) - 3 * k, F.lit(3)).cast("int")
-    teen = (n % 100).between(10, 19)
-    scales = [("", "", ""), THOUSAND, *((w, w + "а", w + "ов") for w in LARGE)]
-    words = F.array(
-        _pick(HUNDREDS, F.floor(n / 100)),
-        F.when(teen, _pick(TEENS, n % 10)).otherwise(_pick(TENS, F.floor(n / 10) % 10)),
-        F.when(teen, F.lit("")).when(k == 1, _pick(UNITS_FEMININE, n % 10)).otherwise(_pick(UNITS, n % 10)),
-        F.when(n > 0, counted(n, tuple(_pick(list(form), k) for form in zip(*scales)))).otherwise(F.lit("")),
-    )
-    return F.array_join(F.filter(words, lambda w: w != ""), " ")
+def _groups(forms: tuple[str, str, str] | None, feminine: bool = False) -> Column:
+    """The words of the groups 1 to 999 of one scale; Spark splits the constant text once, when it plans."""
+    return F.split(F.lit(",".join(group_words(n, forms, feminine) for n in range(1, 1000))), ",")
 
 
 def spell_roubles(amount: Column) -> Column:
@@ -55,11 +51,17 @@ def spell_roubles(amount: Column) -> Column:
 
     Kopecks are dropped.  Zero is "ноль рублей"; a negative amount starts with
     "минус".  Every amount below 10^28 is spelled and a larger one is an error;
-    only NULL gives NULL.
+    only NULL gives NULL.  A row costs one array look-up per group of three digits.
     """
     exact = amount.cast("decimal(38,10)")
-    digits = F.lpad(F.floor(F.abs(exact)).cast("string"), 30, "0")
-    groups = F.transform(F.sequence(F.lit(9), F.lit(0), F.lit(-1)), lambda k: _group(digits, k))
-    number = F.array_join(F.filter(groups, lambda g: g != ""), " ")
-    minus = F.when((exact <= -1), F.lit("минус ")).otherwise(F.lit(""))
-    return F.concat(minus, F.when(number == "", F.lit("ноль")).otherwise(number), F.lit(" "), counted(F.substring(digits, 29, 2).cast("int"), ROUBLE))
+    whole = F.floor(F.abs(exact))
+    # Both halves fit in whole numbers of 64 bits.
+    low, high = (whole % F.lit(10**15).cast("decimal(28,0)")).cast("long"), F.floor(whole / F.lit(10**15).cast("decimal(28,0)")).cast("long")
+    scales = [None, THOUSAND, *((w, w + "а", w + "ов") for w in LARGE)]
+    groups = []
+    for k, forms in enumerate(scales):
+        n = F.floor((low if k < 5 else high) / F.lit(1000 ** (k % 5))) % 1000
+        groups.insert(0, F.get(_groups(forms, feminine=k == 1), (n - 1).cast("int")))
+    start = F.when(exact <= -1, F.lit("минус")).when(whole == 0, F.lit("ноль"))
+    roubles = F.get(F.split(F.lit(",".join(form_after(n, ROUBLE) for n in range(100))), ","), (low % 100).cast("int"))
+    return F.when(amount.isNotNull(), F.concat_ws(" ", start, *groups, roubles))

@@ -187,7 +187,8 @@ FROM h JOIN c ON c.id = h.object_id
 
 def spell_sale_amounts(t: Tables, column: str = "cost") -> DataFrame:
     """Every (distinct) sale with its whole-rouble price in Russian words."""
-    return t.unique_deals().select(
+    # Copies agree in every column, so the two that are needed tell them apart as well.
+    return t.deals.select("id", column).distinct().select(
         F.col("id").alias("deal_id"),
         F.col(column).alias("amount"),
         spell_roubles(F.col(column)).alias("amount_words"),

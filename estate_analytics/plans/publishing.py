@@ -19,6 +19,8 @@ from estate_analytics.sources.sinks import write_table
 from estate_analytics.sources.tables import Tables
 
 PUBLISHED_TABLES = (*KEYED_TABLES, "rooms")
+# Tables of a fixed size, whose ids fit in a literal list.
+LOOKUPS = ("districts", "property_types", "materials", "criteria")
 
 
 def judged_rows(t: Tables, table: str) -> DataFrame:
@@ -37,7 +39,9 @@ def judged_rows(t: Tables, table: str) -> DataFrame:
     for _, broken in value_rules(table):
         reasons = reasons.when(broken, F.lit("value"))
     for child, column, parent in FOREIGN_KEYS:
-        if child == table:
+        if child == table and parent in LOOKUPS:
+            reasons = reasons.when(~F.col(column).isin([r["id"] for r in t.table(parent).select("id").collect()]), F.lit("reference"))
+        elif child == table:
             there = t.table(parent).select(F.col("id").alias(column))
             asked = t.table(table).filter(F.col(column).isNotNull()).select(column).distinct()
             missing = broadcast_if_small(asked.join(there, column, "left_anti")).withColumn(f"_no_{column}", F.lit(True))

@@ -90,6 +90,7 @@ def district_price_index(t: Tables) -> DataFrame:
 # What a price per m² depends on: a column and the highest level told apart.
 TRAITS = {"type_id": 60, "rooms": 30, "district_id": 200, "material_id": 60, "floor": 60, "size": 30}
 ROUNDS = 2
+ACCURACY = 1000  # A median may be off by a thousandth of the ranks.
 TEST_EVERY = 5
 
 
@@ -118,12 +119,12 @@ def estimate_listing_prices(t: Tables, rounds: int = ROUNDS) -> DataFrame:
     price = F.log(F.col("cost") / F.col("square"))
     # Read once for every trait and round, so only its few columns are kept.
     learned = materialize(listings.filter((F.col("cost") > 0) & (F.col("id") % TEST_EVERY != 0)).drop("id"))
-    level = learned.agg(F.percentile_approx(price, 0.5, 10_000)).first()[0]
+    level = learned.agg(F.percentile_approx(price, 0.5, ACCURACY)).first()[0]
     effects: dict[str, dict[int, float]] = {trait: {} for trait in TRAITS}
     fitted = lambda: sum((_effect(trait, found) for trait, found in effects.items()), F.lit(level or 0.0))
     for _ in range(rounds if level is not None else 0):
         for trait in TRAITS:
-            left = learned.groupBy(trait).agg(F.percentile_approx(price - fitted(), 0.5, 10_000).alias("median"))
+            left = learned.groupBy(trait).agg(F.percentile_approx(price - fitted(), 0.5, ACCURACY).alias("median"))
             for row in left.collect():
                 effects[trait][row[trait]] = effects[trait].get(row[trait], 0.0) + row["median"]
     estimates = listings.select("id", (F.exp(fitted()) * F.col("square")).alias("estimate"))
