@@ -36,6 +36,7 @@ PASSAGE, ANCHOR = 50, 24
 BEFORE = PASSAGE - ANCHOR  # an anchor starts at most this many bytes into its passage
 FILTER_BITS = 28
 RUN = 400_000
+RANGE_BYTES = 1_000_000  # Text per range of the sort order; a task holds one range at a time.
 WHOLE = -1  # in place of a span: the whole text
 _ORDER = 4  # bytes of the anchor's hash that lead the sort order
 WIDTH = _ORDER + PASSAGE + BEFORE + 2
@@ -328,7 +329,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     copies = stored(named.join(firsts, ["hash", "size"]).where("doc_id > first").select("doc_id").distinct())
     known = texts.where("doc_id IS NOT NULL").join(small_enough(copies), "doc_id", "left_anti")
     spark = docs.sparkSession
-    bits = max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length() + 2)
+    ranges = (named.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES
+    bits = min(max(3, ranges.bit_length()), FILTER_BITS - 3)
     marks = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     share = len(marks) >> bits
     hashes = known.select("text").mapInArrow(partial(_exchange, bits=bits), "part int, hashes binary")
