@@ -100,7 +100,7 @@ def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
     return connected_components(near.unionByName(pairs.select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")))).toDF("hash", "group")
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, count: str = "n_removed") -> DataFrame:
     """``docs`` without lines that repeat another line, and how many each document lost.
 
     Equal lines form a group, and so do lines of at least ``min_chars``
@@ -108,7 +108,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     changes; in shorter ones so few edits make another text.  One stays: in the
     group's smallest doc_id, the first copy of one of its lines.  Blank lines
     always stay.  All columns come back, ``text`` with the remaining lines, and
-    n_removed.  A null text stays null; a row without doc_id is left as it is;
+    the number of lost ones under the name ``count``, which ``docs`` must not have.  A null text stays null; a row without doc_id is left as it is;
     rows that repeat a doc_id lose the same lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
@@ -132,8 +132,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
         lambda x: F.substring_index(x, "\n", -1),
     )
     kept = F.filter(kept, lambda x: _blank(x) | ~F.coalesce(F.array_contains("_lost", F.xxhash64(x)), F.lit(False)))
-    joined = docs.join(lost, docs["doc_id"].cast("long") == F.col("_doc_id"), "left").withColumn("_kept", F.when(F.col("doc_id").isNotNull(), kept).otherwise(before))
-    return joined.withColumn("n_removed", F.coalesce(F.size(before) - F.size("_kept"), F.lit(0))).withColumn("text", F.array_join("_kept", "\n")).select(*docs.columns, "n_removed")
+    # The document travels as one struct, so its own columns never clash with those of the work.
+    held = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("_doc_id"), F.col("text").alias("text"))
+    joined = held.join(lost, "_doc_id", "left").withColumn("_kept", F.when(F.col("_doc_id").isNotNull(), kept).otherwise(before))
+    columns = [F.array_join("_kept", "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.size(before) - F.size("_kept"), F.lit(0)).alias(count))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def fullest_budget(supply: dict[tuple, float], weights: dict[tuple, float]) -> f
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[tuple, float], domains: dict[str, str], share: float | None = 0.8, epochs: int = 1, seed: int = 42
+    docs: DataFrame, weights: dict[tuple, float], domains: dict[str, str], share: float | None = 0.8, epochs: int = 1, seed: int = 42, mix: str = "mix"
 ) -> DataFrame:
     """Documents with the number of copies that bring each source to its target share.
 
@@ -80,8 +80,9 @@ def mix_sources(
     of a source ("other" for the rest); ``weights`` is as in ``budget_leaves``.
     The budget is ``share`` of all tokens, which are words here; without a share
     it is the ``fullest_budget``.  All columns of
-    ``docs`` come back, with a struct ``mix`` of domain, tokens and copies (1 to
-    ``epochs``); documents that no epoch takes are left out.
+    ``docs`` come back, with a struct of domain, tokens and copies (1 to
+    ``epochs``) under the name ``mix``, which ``docs`` must not have; documents
+    that no epoch takes are left out.
 
     The document on which a quota ends is taken whole, and so is one without a
     word when its place in the order is reached.  Nulls in lang or source are
@@ -93,14 +94,15 @@ def mix_sources(
     domain = F.lit("other")
     if domains:
         domain = F.coalesce(F.create_map(*(F.lit(x) for pair in domains.items() for x in pair))[source], domain)
-    order = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.lit(-1)))
     tokens = F.regexp_count(text("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    # The documents travel as one struct, so their own columns never clash with those of the work.
+    held = docs.select(
+        F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("id"),
+        domain.alias("domain"), text("lang").alias("lang"), source.alias("source"), tokens.alias("tokens"),
+    )
     # Only these narrow rows are summed; the documents themselves are never shuffled.
-    placed = docs.withColumn("mix", F.struct(domain.alias("domain"), text("lang").alias("lang"), source.alias("source"), tokens.alias("tokens"), order.alias("place")))
-    narrow = stored(placed.select("mix.*"))
-    bucket = F.pmod(F.shiftright("place", 20), F.lit(BUCKETS)).cast("int")
-    sums = narrow.groupBy(*LEVELS, bucket.alias("bucket")).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs"))
-    leaves = sums.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
+    narrow = stored(held.select(*LEVELS, "tokens", "id"))
+    leaves = narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"more than {MAX_LEAVES} leaves in the mixing tree")
     supply = {tuple(r[c] for c in LEVELS): r["tokens"] for r in leaves}
@@ -109,28 +111,29 @@ def mix_sources(
     rows = [(*k, int(quota[k] // n) if n else 0, float(quota[k] - quota[k] // n * n) if n else 0.0) for k, n in supply.items()]
     quotas = F.broadcast(docs.sparkSession.createDataFrame(rows, "domain string, lang string, source string, whole int, rest double"))
 
+    # Every epoch has an order of its own; only the last, partly used one decides which documents are taken.
+    place = F.xxhash64(F.lit(seed), F.col("whole"), F.col("id"))
+    bucket = F.pmod(F.shiftright(place, 20), F.lit(BUCKETS)).cast("int")
+    ordered = narrow.join(quotas, list(LEVELS)).withColumn("place", place).withColumn("bucket", bucket)
+    sums = ordered.groupBy(*LEVELS, "rest", "bucket").agg(F.sum("tokens").alias("tokens"))
     before = Window.partitionBy(*LEVELS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     edge = (
-        sums.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).join(quotas, list(LEVELS))
+        sums.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
         .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("tokens") >= F.col("rest")))
         .select(*LEVELS, F.col("bucket").alias("last"), (F.col("rest") - F.col("before")).alias("left"))
     )
     edge = stored(edge)  # one row per leaf at most
-    inside = narrow.withColumn("bucket", bucket).join(F.broadcast(edge), list(LEVELS)).where("bucket = last")
+    inside = ordered.join(F.broadcast(edge), list(LEVELS)).where("bucket = last")
     running = Window.partitionBy(*LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (
         inside.withColumn("upto", F.sum("tokens").over(running)).where("upto >= left")
         .groupBy(*LEVELS, "last").agg(F.min("place").alias("end"))
     )
-    cut = quotas.join(ends, list(LEVELS), "left").select(*(F.col(c).alias(f"_{c}") for c in LEVELS), "whole", "last", "end")
-    at = F.pmod(F.shiftright("mix.place", 20), F.lit(BUCKETS)).cast("int")
-    taken = (at < F.col("last")) | ((at == F.col("last")) & (F.col("mix.place") <= F.col("end")))
-    same = [F.col(f"mix.{c}") == F.col(f"_{c}") for c in LEVELS]
-    return (
-        placed.join(F.broadcast(stored(cut)), same)
-        .withColumn("mix", F.struct("mix.domain", "mix.tokens", (F.col("whole") + F.coalesce(taken.cast("int"), F.lit(0))).alias("copies")))
-        .where("mix.copies > 0").select(*docs.columns, "mix")
-    )
+    cut = stored(quotas.join(ends, list(LEVELS), "left").select(*LEVELS, "whole", "last", "end"))
+    taken = (bucket < F.col("last")) | ((bucket == F.col("last")) & (place <= F.col("end")))
+    copies = F.col("whole") + F.coalesce(taken.cast("int"), F.lit(0))
+    kept = held.join(F.broadcast(cut), list(LEVELS)).withColumn("copies", copies).where("copies > 0")
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns], F.struct("domain", "tokens", "copies").alias(mix))
 
 
 # One source holds about a third of all documents; it is the crawl, the others are curated.

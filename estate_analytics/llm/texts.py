@@ -50,6 +50,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added as long as ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only (doc_id long, text string), so other columns never clash; a null text becomes empty."""
     return docs.select(

@@ -52,23 +52,28 @@ def _sequences(batches: Iterator[pa.RecordBatch], definition: str, length: int)
     part, ordinal, rest = TaskContext.get().partitionId(), 0, b""
     end = np.array([END_ID], "<u2").tobytes()
 
-    def rows(data: bytes) -> pa.RecordBatch:
+    def rows(data: bytes, size: int) -> pa.RecordBatch:
+        """Sequences of ``data``, whose first ``size`` bytes are tokens of documents."""
         cut = [data[i : i + 2 * length] for i in range(0, len(data), 2 * length)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([part] * len(cut), pa.int32()), pa.array(range(ordinal, ordinal + len(cut)), pa.int64()), pa.array(cut, pa.binary()), pa.array([zlib.crc32(c) for c in cut], pa.int64())],
-            names=["part", "ordinal", "ids", "ids_crc32"],
+            [pa.array([part] * len(cut), pa.int32()), pa.array(range(ordinal, ordinal + len(cut)), pa.int64()), pa.array(cut, pa.binary()), pa.array([zlib.crc32(c) for c in cut], pa.int64()),
+             pa.array([min(length, size // 2 - k * length) for k in range(len(cut))], pa.int32())],
+            names=["part", "ordinal", "ids", "ids_crc32", "n_tokens"],
         )
 
     for batch in slices(batches):
         docs = encoder(definition).encode(batch.column("text"))
-        rest += b"".join(np.frombuffer(d, "<u4").astype("<u2").tobytes() + end for d in docs)
+        ids = [np.frombuffer(d, "<u4") for d in docs]
+        if max((int(d.max()) for d in ids if len(d)), default=0) > 0xFFFF:
+            raise ValueError("the tokenizer has ids above 65,535, which 16 bits can't hold")
+        rest += b"".join(d.astype("<u2").tobytes() + end for d in ids)
         whole = len(rest) // (2 * length) * 2 * length
         if whole:
-            yield rows(rest[:whole])
+            yield rows(rest[:whole], whole)
             ordinal += whole // (2 * length)
             rest = rest[whole:]
     if rest:
-        yield rows(rest + end * (length - len(rest) // 2))
+        yield rows(rest + end * (length - len(rest) // 2), len(rest))
 
 
 def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: int = 2048, per_shard: int = 16_384, key: int = 42) -> DataFrame:
@@ -80,10 +85,10 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
     publishes whole shards only, so lost tasks leave no partial ones.
 
     Returns one row per sequence: slot, shard, byte_offset in the shard's file,
-    n_tokens and ids_crc32 of its ids.  A null or empty text is one end id; an
+    n_tokens (without what fills up a task's last sequence) and ids_crc32 of its ids.  A null or empty text is one end id; an
     empty table writes no shard.
     """
-    staged = stored(ids_and_texts(docs).mapInArrow(partial(_sequences, definition=tokenizer, length=length), "part int, ordinal long, ids binary, ids_crc32 long"))
+    staged = stored(ids_and_texts(docs).mapInArrow(partial(_sequences, definition=tokenizer, length=length), "part int, ordinal long, ids binary, ids_crc32 long, n_tokens int"))
     counts = sorted(staged.groupBy("part").count().collect())  # one row per task
     firsts = np.cumsum([0, *(n for _, n in counts)])
     total = int(firsts[-1])
@@ -102,7 +107,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, length: i
         .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").drop("slot")
         .write.partitionBy("shard").option("compression", "none").text(folder)
     )
-    return placed.select("slot", "shard", (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset"), F.lit(length).alias("n_tokens"), "ids_crc32")
+    return placed.select("slot", "shard", (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset"), "n_tokens", "ids_crc32")
 
 
 def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
