@@ -19,7 +19,7 @@ from estate_analytics.llm.ngram_join import near_duplicate_groups
 from estate_analytics.llm.packing import pack_documents
 from estate_analytics.llm.quality_rules import keep_good_documents
 from estate_analytics.llm.source_mixing import DOMAINS, WEIGHTS, mix_sources
-from estate_analytics.llm.texts import read_documents
+from estate_analytics.llm.texts import read_documents, unused_name
 from estate_analytics.llm.tokens import read_tokenizer
 from estate_analytics.llm.storage import stored
 from estate_analytics.operators.lineage import ensure_checkpoint_dir
@@ -32,7 +32,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove repeated lines; a document that has no word left goes."""
-    left = remove_repeated_lines(docs).where(r"n_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
+    lost = unused_name(docs, "n_removed")
+    left = remove_repeated_lines(docs, count=lost).where(rf"{lost} = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -50,7 +51,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep all curated documents, and of the crawl as many as its target share beside them allows."""
-    return mix_sources(docs, WEIGHTS, DOMAINS, share=None).select(docs.columns)
+    return mix_sources(docs, WEIGHTS, DOMAINS, share=None, mix=unused_name(docs, "mix")).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
