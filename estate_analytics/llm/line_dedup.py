@@ -7,12 +7,19 @@ So every line is indexed by its own segments and looks for those that lines of
 its length or slightly less would have.  Pairs that meet are verified with a
 banded edit distance whose band is one machine word, updated bit-parallel.
 
-Everything here is DataFrame and SQL functions.  Lines are known by a 64-bit
-hash; only those that meet another are read again for their text.
+The index is DataFrame and SQL functions; only the distance of the few pairs
+that pass a quick test is computed with NumPy, for many pairs at once, since a
+SQL expression takes milliseconds a pair.  Lines are known by a 64-bit hash; only
+those that meet another are read again for their text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,31 +30,53 @@ from estate_analytics.llm.storage import stored
 MAX_EDITS = 2
 MIN_CHARS = 30
 COMMON_SHARE = 1e-4
+BLOCK_CHARS = 500_000
 
 
-def within_edits(x: str, y: str, most: int) -> Column:
-    """Whether the strings in columns ``x`` and ``y``, both longer than ``most``, are within ``most`` edits.
+def within_edits(x: list[str], y: list[str], most: int) -> np.ndarray:
+    """Whether the strings of each pair, all longer than ``most``, are within ``most`` edits.
 
-    Bit k of a word stands for the cell k - ``most`` below the diagonal.  The
-    distance follows the diagonal to the last row of ``x`` and then that row.
+    All pairs go through a banded, bit-parallel computation together.  Bit k of a
+    pair's word stands for the cell k - ``most`` below the diagonal.  The distance
+    follows the band's lower edge to the last row and then that row.
     """
+    n, m = (np.array([len(t) for t in texts], np.int64) for texts in (x, y))
+    out = np.zeros(len(n), bool)
+    close = np.flatnonzero(np.abs(n - m) <= most)
+    close = close[np.argsort(m[close], kind="stable")]
     width = 2 * most + 1
     every = (1 << width) - 1
-    equal = " + ".join(f"if(get(xs, i + {k - most}) = c, {1 << k}L, 0L)" for k in range(width))
-    add = "((eq & s.vp) + s.vp ^ s.vp | eq | s.vn)"
-    # Each inner ``transform`` over a one-element array names an intermediate value.
-    body = f"""aggregate(ys, named_struct('vp', {every >> most << most}L, 'vn', 0L, 'far', {most}, 'row', {1 << (width - 2)}L, 'i', 0), (s, c) ->
-      transform(transform(transform(array({equal.replace('i +', 's.i +')}), eq -> {add} & {every}L),
-        d -> named_struct('d', d, 'hp', (s.vn | ~(d | s.vp)) & {every}L, 'hn', d & s.vp)),
-        h -> named_struct(
-          'vp', (h.hn | ~(shiftright(h.d, 1) | h.hp)) & {every}L,
-          'vn', shiftright(h.d, 1) & h.hp,
-          'far', s.far + if(s.i < size(xs) - {most}, if(h.d & {1 << (width - 1)}L = 0, 1, 0), if(h.hp & s.row <> 0, 1, 0) - if(h.hn & s.row <> 0, 1, 0)),
-          'row', if(s.i < size(xs) - {most}, s.row, shiftright(s.row, 1)),
-          'i', s.i + 1))[0], s -> s.far) <= {most}"""
-    letters = f"named_struct('xs', split({x}, ''), 'ys', split({y}, ''))"
-    named = body.replace("(ys,", "(p.ys,").replace("get(xs,", "get(p.xs,").replace("size(xs)", "size(p.xs)")
-    return F.expr(f"abs(length({x}) - length({y})) <= {most} AND transform(array({letters}), p -> {named})[0]")
+    while len(close):
+        # Pairs of like length, in blocks of bounded memory.
+        size = max(1, BLOCK_CHARS // int(m[close[-1]]))
+        some, close = close[-size:], close[:-size]
+        rows, columns = n[some], m[some]
+        last = int(columns.max())
+        # Places beyond a text differ from all characters; ``most`` of them also come before the first one.
+        text = np.zeros((len(some), last + 3 * most + 1), np.uint32)
+        other = np.full((len(some), last), 1, np.uint32)
+        for k, i in enumerate(some):
+            text[k, most : most + n[i]] = np.frombuffer(x[i].encode("utf-32-le"), np.uint32) + 2
+            other[k, : m[i]] = np.frombuffer(y[i].encode("utf-32-le"), np.uint32) + 2
+        up, down = np.full(len(some), every >> most << most), np.zeros(len(some), np.int64)
+        far, row = np.full(len(some), most), np.full(len(some), 1 << (width - 2))
+        for i in range(last):
+            equal = sum((text[:, i + k] == other[:, i]).astype(np.int64) << k for k in range(width))
+            same = (((equal & up) + up) ^ up | equal | down) & every
+            right, left = (down | ~(same | up)) & every, same & up
+            falling = i < rows - most
+            step = np.where(falling, same >> (width - 1) == 0, (right & row != 0).astype(np.int64) - (left & row != 0))
+            far += np.where(i < columns, step, 0)
+            row = np.where(falling, row, row >> 1)
+            up, down = (left | ~(same >> 1 | right)) & every, same >> 1 & right
+        out[some] = far <= most
+    return out
+
+
+def _verify(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = within_edits(batch.column("x").to_pylist(), batch.column("y").to_pylist(), edits)
+        yield batch.filter(pa.array(near)).select(["a", "b"])
 
 
 def _segment(k: int, length: str, parts: int) -> tuple[str, str]:
@@ -56,17 +85,18 @@ def _segment(k: int, length: str, parts: int) -> tuple[str, str]:
 
 
 def _keys(edits: int) -> Column:
-    """All index keys of column ``line``: its own segments, and the places where a shorter or equal line's would be."""
-    keys = []
+    """All index keys of column ``line``: first its own segments, then the places where those of other lines would be.
+
+    Those others are shorter by up to ``edits``, or as long and have moved.
+    """
+    own, others = [], []
     for k in range(edits + 1):
-        start, size = _segment(k, "length(line)", edits + 1)
-        keys.append(f"named_struct('own', true, 'key', xxhash64({k}, length(line), substr(line, 1 + {start}, {size})))")
         for less in range(edits + 1):
             start, size = _segment(k, f"length(line) - {less}", edits + 1)
             # Edits before segment k, and those after it, each bound how far it can have moved.
             for shift in range(max(-k, less - (edits - k)), min(k, less + (edits - k)) + 1):
-                keys.append(f"named_struct('own', false, 'key', xxhash64({k}, length(line) - {less}, substr(line, 1 + {start} + {shift}, {size})))")
-    return F.expr(f"array({', '.join(keys)})")
+                (others if less or shift else own).append(f"xxhash64({k}, length(line) - {less}, substr(line, 1 + {start} + {shift}, {size}))")
+    return F.expr(f"array({', '.join(own + others)})")
 
 
 def _blank(line: Column) -> Column:
@@ -78,26 +108,38 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(~_blank(F.col("line"))).withColumn("hash", F.xxhash64("line"))
 
 
+def _pieces(line: str, edits: int, slack: int) -> str:
+    """SQL for the ``4 * edits`` segments of a line, each with ``slack`` more characters on either side."""
+    cuts = (_segment(k, f"length({line})", 4 * edits) for k in range(4 * edits))
+    return "array(" + ", ".join(f"substr({line}, greatest(1, 1 + {start} - {slack}), {size} + {2 * slack})" for start, size in cuts) + ")"
+
+
 def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
     """(hash, group) of distinct lines that others resemble; ``common`` holds the first document of very frequent ones."""
     once = lines.join(F.broadcast(common), "hash", "left").where("only IS NULL OR only = doc_id")
-    index = once.select("hash", F.explode(_keys(edits)).alias("at")).select("hash", "at.*")
+    index = once.select("hash", F.posexplode(_keys(edits)).alias("at", "key")).select("hash", "key", (F.col("at") <= edits).alias("own"))
     of_key = Window.partitionBy("key")
     shared = index.withColumn("lo", F.min("hash").over(of_key)).withColumn("hi", F.max("hash").over(of_key)).where("lo <> hi")
     shared = stored(shared.select("key", "hash", "own").distinct())
     wanted = stored(shared.select("hash").distinct())
-    texts = stored(once.join(small_enough(wanted), "hash").select("hash", "line").distinct())
+    # Every edit breaks one piece at most; the others lie near their places in the other line, which is quick to see.
+    texts = stored(once.join(small_enough(wanted), "hash").select("hash", "line").distinct().selectExpr(
+        "hash", "line", f"{_pieces('line', edits, 0)} AS pieces", f"{_pieces('line', edits, 2 * edits)} AS around"
+    ))
+    verified = lambda pairs: pairs.mapInArrow(partial(_verify, edits=edits), "a long, b long")
+    alike = f"{' + '.join(f'if(contains(y.around[{k}], x.pieces[{k}]), 1, 0)' for k in range(4 * edits))} >= {3 * edits}"
     # First every line against one of each key, then only pairs that this left in different groups.
     leader = shared.where("own").groupBy("key").agg(F.min("hash").alias("first"))
     stars = shared.join(leader, "key").where("hash <> first").select("hash", "first").distinct()
-    stars = stars.join(texts, "hash").join(texts.select(F.col("hash").alias("first"), F.col("line").alias("other")), "first")
-    near = stored(stars.where(within_edits("line", "other", edits)).select(F.col("first").alias("a"), F.col("hash").alias("b")))
+    x, y = texts.alias("x"), texts.alias("y")
+    stars = stars.join(x, F.col("first") == F.col("x.hash")).join(y, stars["hash"] == F.col("y.hash")).where(alike)
+    near = stored(verified(stars.selectExpr("x.hash AS a", "y.hash AS b", "x.line AS x", "y.line AS y")))
     labels = connected_components(near).withColumnRenamed("node", "hash")
     held = shared.join(texts.join(labels, "hash", "left").withColumn("label", F.coalesce("component", "hash")), "hash")
-    x, y = held.where("own").alias("x"), held.where("NOT own").alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
-    pairs = x.join(y, apart & within_edits("x.line", "y.line", edits))
-    return connected_components(near.unionByName(pairs.select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")))).toDF("hash", "group")
+    x, y = held.where("own").alias("x"), held.alias("y")
+    apart = F.expr(f"x.key = y.key AND x.label <> y.label AND (NOT y.own OR x.hash < y.hash) AND ({alike})")
+    pairs = verified(x.join(y, apart).selectExpr("x.hash AS a", "y.hash AS b", "x.line AS x", "y.line AS y"))
+    return connected_components(near.unionByName(pairs)).toDF("hash", "group")
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, count: str = "n_removed") -> DataFrame:
@@ -112,7 +154,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     rows that repeat a doc_id lose the same lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
-    classes = stored(lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), (F.min("doc_id") != F.max("doc_id")).alias("spread")))
+    narrow = stored(lines.select("doc_id", "hash"))
+    classes = stored(narrow.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), (F.min("doc_id") != F.max("doc_id")).alias("spread")))
     total = classes.agg(F.sum("n")).first()[0] or 0
     # At most 1 / COMMON_SHARE lines are that frequent; each is indexed from its first document only.
     common = classes.where(F.col("n") >= max(2, COMMON_SHARE * total)).select("hash", F.col("first").alias("only"))
@@ -122,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: in
     near = near.join(stay, "group").select("hash", "stay.first", (F.col("hash") == F.col("stay.hash")).alias("stays"))
     # A line loses its copies outside the first document, and all of them if another line of its group stays.
     doomed = classes.where("spread").select("hash", "first", F.lit(True).alias("stays")).join(near, "hash", "left_anti").unionByName(near)
-    places = lines.select("doc_id", "hash").distinct().join(stored(doomed), "hash").where("NOT stays OR doc_id <> first")
+    places = narrow.distinct().join(stored(doomed), "hash").where("NOT stays OR doc_id <> first")
     lost = places.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("hash").alias("_lost"))
 
     before = F.split(F.col("text").cast("string"), "\n")

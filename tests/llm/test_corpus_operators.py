@@ -133,12 +133,14 @@ def test_groups_of_similar_lines_match_brute_force(spark):
     assert {tuple(r) for r in got} == {tuple(r) for r in want} and len(got) > 100
 
 
-def test_banded_distance_equals_the_plain_one(spark):
+def test_banded_distance_equals_the_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 900)
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(4, 9)))
-    pairs = spark.createDataFrame([(word(), word()) for _ in range(800)], "a string, b string")
+    pairs = [(word(), word()) for _ in range(3000)]
+    plain = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").selectExpr("levenshtein(a, b)").collect()]
     for most in (1, 2, 3):
-        assert pairs.withColumn("near", line_dedup.within_edits("a", "b", most)).where(f"near <> (levenshtein(a, b) <= {most})").isEmpty()
+        assert line_dedup.within_edits(*map(list, zip(*pairs)), most).tolist() == [n <= most for n in plain]
 
 
 def test_small_languages_are_not_judged_by_large_ones(spark):
