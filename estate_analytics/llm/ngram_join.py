@@ -1,32 +1,23 @@
 """Exact Jaccard self-join of documents on their word shingles, and its groups.
 
-The universe of shingle hashes is cut into segments.  Two sets whose symmetric
-difference is at most H must agree on some segment once there are H + 1 of
-them, so documents meet only where a segment's subset has the same hash.
-Differences allowed grow with size, so every size band has its own cut:
-
-* a plain segment is indexed by its subset and counts as one unit;
-* a wide segment is indexed by its subset and every subset with one element
-  less, survives one difference, and counts as two units;
-* ``allocate`` picks the numbers of both, and some units to spare, by the
-  expected cost of index rows and of chance candidates.
-
-Subsets of fewer than two shingles match by chance.  The spare units pay for
-leaving them out: a document with no more such light segments than spare units
-indexes only the others; one with more indexes all.  A linked pair always keeps
-a common key.  Candidates are checked on the whole shingle sets.
-
-Large groups are never expanded into all pairs.  First every document of a key
-is compared with the key's smallest one; what is then connected needs no more
-comparisons.  Only documents of a key that are still apart are compared with
-each other, in salted blocks, after a bound from parity sketches.
+All shingles are put in one order, rare ones first.  Two linked sets differ in
+so few shingles that they must have one in common among the first of each, so
+documents meet only there (a prefix filter).  A passage that many documents
+share comes late in their order and brings none of them together.  Any order is
+right; how frequent a shingle is, a table of counters by its hash tells well enough.
+
+Candidates are first grouped without their texts: every set of a key is compared
+with the key's smallest one by a parity sketch, which never misses a link, and
+then sets of a key that are still apart with each other, in salted blocks.  Only
+as many pairs are kept as connect a group.  Then each group's texts are brought
+together once, and their whole shingle sets are compared wherever that can still
+join two parts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,69 +28,43 @@ from estate_analytics.llm.components import connected_components, small_enough
 from estate_analytics.llm.texts import ids_and_texts, mix, read_documents, shingle_sets, slices
 from estate_analytics.llm.storage import stored
 
-BAND_RATIO = 1.6
-FETCH_COST = 20.0
 BLOCK = 2_000
+BLOCK_SHINGLES = 500_000
 LEAST_SKETCH = 4  # 64-bit words
+SLOT_BITS = 20
+CHUNK = 4_096  # slots
 
 
-def _band_tops(most: int) -> list[int]:
-    """Largest set size of each size band, up to the band that holds ``most``."""
-    tops = [1]
-    while tops[-1] < most:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * BAND_RATIO)))
-    return tops
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's documents fall on each slot, in chunks of slots."""
+    slots = np.zeros(1 << SLOT_BITS, np.int32)
+    for batch in slices(batches):
+        for s in shingle_sets(batch.column("text")):
+            slots[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] += 1
+    if slots.any():
+        chunks = [c.tobytes() for c in slots.reshape(-1, CHUNK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], names=["chunk", "counts"])
 
 
-def _allowed(size: int, percent: int) -> int:
-    """Largest symmetric difference of two linked sets of at most ``size`` elements each."""
-    return 2 * size * (100 - percent) // (100 + percent)
+def _rate(chunk: pa.Table) -> pa.Table:
+    """For each slot of a chunk 0, or if it clearly holds a frequent shingle, the magnitude of its count."""
+    counts = sum(np.frombuffer(c.as_buffer(), np.int32).astype(np.int64) for c in chunk.column("counts"))
+    usual = np.median(counts)
+    over = np.maximum(counts - usual, 1)
+    rates = np.where(over > 8 + 5 * np.sqrt(usual), 1 + np.log2(over), 0).astype(np.uint8)
+    return pa.table({"chunk": chunk.column("chunk")[:1], "rates": pa.array([rates.tobytes()], pa.binary())})
 
 
-def allocate(size: int, n_docs: int, percent: int = 80) -> tuple[int, int, int]:
-    """(plain segments, wide segments, spare units) of least expected cost for a size band.
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """The rate of every slot: one byte each, 1 MB for a corpus of any size."""
+    rates = np.zeros(1 << SLOT_BITS, np.uint8).reshape(-1, CHUNK)
+    for chunk, found in texts.mapInArrow(_count, "chunk int, counts binary").groupBy("chunk").applyInArrow(_rate, "chunk int, rates binary").collect():
+        rates[chunk] = np.frombuffer(found, np.uint8)
+    return rates.ravel()
 
-    Subset sizes are taken as Poisson.  The cost counts index rows of one
-    document, plus its chance candidates times the cost of fetching one.
-    """
-    need = _allowed(size, percent) + 1
-    best = (math.inf, need, 0, 0)
-    for wide in {0, need // 8, need // 4, need // 2}:
-        for spare in {0, need // 4, need // 2, need}:
-            units = need + spare
-            plain, mean = units - 2 * wide, size / units
-            light = math.exp(-mean) * (1 + mean)
-            rows = plain * (1 - light) + wide * (2 * mean + 1)
-            spread = math.sqrt(2 * plain * light * (1 - light)) or 1.0
-            over = 0.5 * math.erfc((spare + 0.5 - plain * light) / spread)
-            chance = over**2 * plain * math.exp(-2 * mean) + wide * math.exp(-4 * mean) * (1 + 4 * mean)
-            best = min(best, (rows + over * plain * light + FETCH_COST * n_docs * chance, plain, wide, spare))
-    return best[1:]
-
-
-@lru_cache(maxsize=256)
-def _layout(band: int, plain: int, wide: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest hash and name of each segment of a band; the wide ones come first."""
-    units = plain + 2 * wide
-    firsts = [*range(0, 2 * wide, 2), *range(2 * wide, units)]
-    return np.array([(u << 64) // units for u in firsts], np.uint64), mix(np.arange(len(firsts), dtype=np.uint64) + np.uint64(band << 32))
-
-
-def _keys(hashes: np.ndarray, band: int, plain: int, wide: int, spare: int) -> np.ndarray:
-    """Index keys of one shingle set (sorted hashes) in one size band."""
-    lowest, names = _layout(band, plain, wide)
-    edges = np.append(np.searchsorted(hashes, lowest), len(hashes))
-    spread = mix(hashes + np.uint64(band))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)))
-    subsets = sums[edges[1:]] - sums[edges[:-1]]
-    light = np.diff(edges) < 2
-    light[:wide] = False
-    chosen = ~light if light.sum() <= spare else np.ones(len(light), bool)
-    keys = [(subsets + names)[chosen]]
-    if wide:
-        of = np.repeat(np.arange(wide), np.diff(edges[: wide + 1]))
-        keys.append(subsets[of] - spread[: edges[wide]] + names[of])
-    return mix(np.concatenate(keys))
+
+def _set_hash(s: np.ndarray) -> np.uint64:
+    return mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s)))[0]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,43 +77,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             odd = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
             sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
         ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
-        whole = np.array([mix(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
+        whole = np.array([_set_hash(s) for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sketches)))],
             names=["doc_id", "n_shingles", "set_hash", "sketch"],
         )
 
 
-def _index(batches: Iterator[pa.RecordBatch], tops: list[int], cuts: list[tuple[int, int, int]], percent: int) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id) rows; of equal sets within a task only the first is indexed."""
-    seen: set[bytes] = set()
+def _index(batches: Iterator[pa.RecordBatch], rates: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """(key, set_hash) for the first shingles of every set, rare ones first; of equal sets within a task only one is indexed."""
+    seen: set[int] = set()
     for batch in slices(batches):
-        keys, ids, counts = [], [], []
+        keys, hashes, counts = [], [], []
         for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
-            whole = mix(s).sum(dtype=np.uint64).tobytes() if len(s) else b""
+            whole = int(_set_hash(s))
             if doc_id is None or not len(s) or whole in seen:
                 continue
             seen.add(whole)
-            band = int(np.searchsorted(tops, len(s)))
-            while band < len(tops) and (band == 0 or percent * (tops[band - 1] + 1) <= 100 * len(s) or tops[band - 1] < len(s) <= tops[band]):
-                keys.append(_keys(s, band, *cuts[band]))
-                ids.append(doc_id)
-                counts.append(len(keys[-1]))
-                band += 1
+            order = rates[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | mix(s) >> np.uint64(8)
+            # A linked set lacks at most this many of them, so one more has to be common.
+            keys.append(np.sort(order)[: len(s) * (100 - percent) // 100 + 1])
+            hashes.append(whole)
+            counts.append(len(keys[-1]))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), counts))], names=["key", "doc_id"]
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(hashes, np.uint64), counts).view(np.int64))], names=["key", "set_hash"]
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = shingle_sets(batch.column("text"))
-        offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-        values = np.concatenate(sets).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], names=["doc_id", "shingles"])
-
-
 def _near(percent: int) -> Column:
     """Whether the sizes and sketches of ``x`` and ``y`` allow a link.  A sketch twice as long as the other is folded."""
     words = "least(size(x.sketch), size(y.sketch))"
@@ -210,17 +166,77 @@ def _near_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose shingle sets have the given Jaccard similarity."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = stored(texts.join(small_enough(wanted), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    both = F.size(F.array_intersect("left", "right"))
-    return stored(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .where(100 * both >= percent * (F.size("left") + F.size("right") - both))
-        .select("a", "b")
-    )
+def _spanning(pairs: np.ndarray) -> np.ndarray:
+    """As few of the pairs as connect the same nodes."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, label, chosen = ends.reshape(-1, 2), np.arange(len(nodes)), []
+    left = np.arange(len(pairs))
+    while len(left):
+        roots = np.sort(label[ends[left]], 1)
+        apart = roots[:, 0] != roots[:, 1]
+        left, roots = left[apart], roots[apart]
+        # Each root joins one smaller root, so no cycle can arise.
+        high, one = np.unique(roots[:, 1], return_index=True)
+        chosen.append(left[one])
+        label[high] = roots[one, 0]
+        while (label != label[label]).any():
+            label = label[label]
+    return pairs[np.concatenate(chosen)] if chosen else pairs
+
+
+def _joined_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of the pairs that sketches allow, as few as connect the same sets."""
+    for near in _near_in_cells(batches, percent):
+        pairs = _spanning(np.stack([near.column("a").to_numpy(), near.column("b").to_numpy()], 1))
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets, which come by size: as few as connect all linked ones."""
+    size = np.array([len(s) for s in sets])
+    starts = np.concatenate(([0], np.cumsum(size)))
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    mine, label, links = np.zeros(len(codes), bool), np.arange(len(sets)), []
+    for i, last in enumerate(np.searchsorted(percent * size, 100 * size, "right")):
+        j = np.arange(i + 1, last)
+        j = j[(label[j] != label[i]) & ((side[i] == 0) | (side[j] != side[i]))]
+        if not len(j):
+            continue
+        mine[codes[starts[i] : starts[i + 1]]] = True
+        firsts = np.cumsum(size[j]) - size[j]
+        at = np.repeat(starts[j] - firsts, size[j]) + np.arange(size[j].sum())
+        both = np.add.reduceat(mine[codes[at]], firsts, dtype=np.int64)
+        mine[codes[starts[i] : starts[i + 1]]] = False
+        for k in j[100 * both >= percent * (size[i] + size[j] - both)].tolist():
+            if label[k] != label[i]:
+                links.append((i, k))
+                label[label == label[k]] = label[i]
+    return links
+
+
+def _links_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between the documents of each cell, by their whole shingle sets."""
+    for batch in _whole_cells(batches):
+        sets = [s for some in slices(iter([batch])) for s in shingle_sets(some.column("text"))]
+        cell, side, ids = (batch.column(c).to_numpy() for c in ("cell", "side", "doc_id"))
+        size = np.array([len(s) for s in sets], np.int64)
+        rows = np.lexsort((size, cell))
+        rows = rows[size[rows] > 0]
+        links = [np.empty((0, 2), np.int64)]
+        for some in np.split(rows, np.flatnonzero(np.diff(cell[rows])) + 1):
+            if len(some) > 1:
+                found = _linked([sets[r] for r in some], side[some], percent)
+                links.append(ids[some[np.array(found, np.int64).reshape(-1, 2)]])
+        a, b = np.concatenate(links).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _cells(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """``rows`` with ``cell`` and ``side``: a cell holds one block of a key, or two that are only compared with each other."""
+    rows = rows.withColumn("blocks", F.ceil(blocks).cast("int")).withColumn("mine", F.pmod(F.hash("leader"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64(key, F.least("mine", "other"), F.greatest("mine", "other"))
+    return rows.withColumn("cell", cell).withColumn("side", F.signum(F.col("mine") - F.col("other")).cast("int")).drop("blocks", "mine", "other")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -235,50 +251,45 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = ids_and_texts(docs)
     info = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_hash long, sketch array<long>"))
     full = info.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leaders = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader"))
-    traits = stored(full.join(leaders, ["set_hash", "n_shingles"]).select("doc_id", "leader", "n_shingles", "sketch"))
-
-    tops = _band_tops(traits.agg(F.max("n_shingles")).first()[0] or 1)
-    band = reduce(lambda a, b: a + b, (F.when(F.col("n_shingles") > t, 1).otherwise(0) for t in tops))
-    in_band = dict(traits.groupBy(band.alias("band")).count().collect())  # one row per size band
-    cuts = [allocate(top, in_band.get(i, 0), percent) for i, top in enumerate(tops)]
-    index = texts.mapInArrow(partial(_index, tops=tops, cuts=cuts, percent=percent), "key long, doc_id long")
+    leaders = stored(full.groupBy("set_hash").agg(F.min("doc_id").alias("leader")))
+
+    index = texts.mapInArrow(partial(_index, rates=_frequencies(texts), percent=percent), "key long, set_hash long")
     of_key = Window.partitionBy("key")
-    shared = stored(
-        index.withColumn("first", F.min("doc_id").over(of_key)).withColumn("last", F.max("doc_id").over(of_key)).where("first <> last").drop("last")
+    shared = index.withColumn("first", F.min("set_hash").over(of_key)).withColumn("last", F.max("set_hash").over(of_key)).where("first <> last")
+    shared = stored(shared.select("key", "set_hash", "first"))
+    met = stored(shared.select("set_hash").distinct())
+    traits = full.join(small_enough(met), "set_hash").join(leaders, "set_hash").where("doc_id = leader").dropDuplicates(["set_hash"])
+    traits = stored(traits.select("set_hash", "leader", "n_shingles", "sketch"))
+
+    near = stored(
+        shared.where("set_hash <> first").select("first", "set_hash").distinct().alias("p")
+        .join(traits.alias("x"), F.expr("p.first = x.set_hash"))
+        .join(traits.alias("y"), F.expr("p.set_hash = y.set_hash"))
+        .where(_near(percent))
+        .select(F.col("x.leader").alias("a"), F.col("y.leader").alias("b"))
     )
+    groups = connected_components(near).withColumnRenamed("node", "leader")
 
-    first_pairs = (
-        shared.where("doc_id <> first").select("first", "doc_id").distinct().alias("p")
-        .join(traits.alias("x"), F.expr("p.first = x.doc_id"))
-        .join(traits.alias("y"), F.expr("p.doc_id = y.doc_id"))
-        .where((F.col("x.leader") != F.col("y.leader")) & _near(percent))
-        .select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b"))
-        .distinct()
-    )
-    first_pairs = stored(first_pairs)
-    links = _verified(first_pairs, texts, percent)
-    found = connected_components(links)
-
-    # Keys whose documents are not all connected yet: compare across the parts.
-    parts = traits.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")
-    parts = parts.select("doc_id", "leader", F.coalesce("component", "leader").alias("part"))
-    open_keys = shared.select("key", "doc_id").join(parts, "doc_id").drop("doc_id")
+    # Keys whose sets are not all connected yet: compare across the parts.
+    parts = traits.select("set_hash", "leader").join(groups, "leader", "left").select("set_hash", "leader", F.coalesce("component", "leader").alias("part"))
+    open_keys = shared.select("key", "set_hash").join(parts, "set_hash")
     open_keys = open_keys.withColumn("lo", F.min("part").over(of_key)).withColumn("hi", F.max("part").over(of_key)).where("lo <> hi")
-    open_keys = open_keys.select("key", "leader", "part").distinct().withColumn("blocks", F.ceil(F.count("*").over(of_key) / BLOCK).cast("int"))
-    # A cell holds one block of a key, or two that are only compared with each other.
-    mine, other = F.pmod(F.hash("leader"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = open_keys.withColumn("mine", mine).withColumn("other", other).select(
-        F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"),
-        F.signum(F.col("mine") - F.col("other")).cast("int").alias("side"), "leader", "part",
-    )
-    sketches = traits.where("doc_id = leader").dropDuplicates(["leader"]).select("leader", "n_shingles", "sketch")
-    cells = cells.join(sketches, "leader").repartition("cell").sortWithinPartitions("cell", "n_shingles")
-    more = cells.mapInArrow(partial(_near_in_cells, percent=percent), "a long, b long").distinct().join(first_pairs, ["a", "b"], "left_anti")
-    more = _verified(stored(more), texts, percent)
+    open_keys = open_keys.select("key", "set_hash", "leader", "part").distinct()
+    cells = _cells(open_keys.withColumn("n", F.count("*").over(of_key)), "key", F.col("n") / BLOCK).select("cell", "side", "part", "set_hash")
+    cells = cells.join(traits, "set_hash").drop("set_hash").repartition("cell").sortWithinPartitions("cell", "n_shingles")
+    more = stored(cells.mapInArrow(partial(_joined_in_cells, percent=percent), "a long, b long"))
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
-    ids = traits.select("doc_id", "leader").join(found.withColumnRenamed("node", "leader"), "leader", "left")
+        groups = connected_components(near.unionByName(more)).withColumnRenamed("node", "leader")
+
+    # Whole sets decide within each group; a text travels once unless its group takes several blocks.
+    of_group = Window.partitionBy("component")
+    sizes = traits.groupBy("leader").agg(F.max("n_shingles").alias("n_shingles")).join(groups, "leader")
+    blocks = F.greatest(F.count("*").over(of_group) / BLOCK, F.sum("n_shingles").over(of_group) / BLOCK_SHINGLES)
+    members = stored(_cells(sizes.withColumn("n", blocks), "component", F.col("n")).select(F.col("leader").alias("doc_id"), "cell", "side"))
+    cells = texts.join(small_enough(members), "doc_id").repartition("cell").sortWithinPartitions("cell")
+    found = connected_components(stored(cells.mapInArrow(partial(_links_in_cells, percent=percent), "a long, b long")))
+
+    ids = full.select("doc_id", "set_hash").join(leaders, "set_hash").join(found.withColumnRenamed("node", "leader"), "leader", "left")
     ids = ids.select("doc_id", F.coalesce("component", "leader").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return info.select("doc_id", "n_shingles").join(ids, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -84,6 +84,37 @@ def test_cells_yield_every_pair_that_sketches_allow():
     assert got == want
 
 
+def test_large_groups_keep_only_the_pairs_that_connect_them():
+    """300 sets whose sketches all allow links make 299 pairs, not 44,850."""
+    n = 300
+    columns = {"cell": [1] * n, "side": [0] * n, "leader": list(range(n)), "part": list(range(n)), "n_shingles": [100] * n, "sketch": [[1, 2, 3, 4]] * n}
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+    pairs = [p for b in ngram_join._joined_in_cells(iter([batch]), 80) for p in zip(*(c.to_pylist() for c in b.columns))]
+    reached = {0}
+    for _ in pairs:
+        reached |= {x for p in pairs if reached & set(p) for x in p}
+    assert len(pairs) == n - 1 and reached == set(range(n))
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_links_connect_what_brute_force_connects(blocks):
+    rng = random.Random(7)
+    sets = [set(range(k, k + 40)) - {rng.randrange(80) for _ in range(rng.randint(0, 6))} for k in (0, 20, 40) for _ in range(15)]
+    sets = sorted((np.array(sorted(s), np.uint64) for s in sets), key=len)
+    side = np.array([0 if blocks == 1 else 2 * (i % 2) - 1 for i in range(len(sets))])
+
+    def parts(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+        return label
+
+    both = [(i, j) for i in range(len(sets)) for j in range(i) if blocks == 1 or side[i] != side[j]]
+    want = [(i, j) for i, j in both if 5 * len(np.intersect1d(sets[i], sets[j])) >= 4 * len(np.union1d(sets[i], sets[j]))]
+    got = ngram_join._linked(sets, side, 80)
+    assert parts(got) == parts(want) and len(got) == len(sets) - len(set(parts(want)))
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, want = {}, {}
     for i, t, *_ in sorted((r for r in {r[0]: r for r in rows}.values() if r[0] is not None), key=lambda r: r[0]):
