@@ -23,6 +23,19 @@ PUBLISHED_TABLES = (*KEYED_TABLES, "rooms")
 LOOKUPS = ("districts", "property_types", "materials", "criteria")
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """Distinct rows with ``_rows``, their number per id.
+
+    Ids that come up again are found from the ids alone; only their rows are
+    compared whole, so a task never holds all columns of its share of a table.
+    """
+    again = broadcast_if_small(rows.groupBy(F.col("id").alias("_id")).count().filter("count > 1").select("_id"))
+    same = F.col("id").eqNullSafe(F.col("_id"))
+    once = rows.join(again, same, "left_anti").withColumn("_rows", F.lit(1).cast("long"))
+    repeated = rows.join(again, same, "left_semi").dropDuplicates()
+    return once.unionByName(repeated.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+
+
 def judged_rows(t: Tables, table: str) -> DataFrame:
     """The rows of ``table`` with the first ``reason`` to hold each back, NULL for sound ones.
 
@@ -33,8 +46,7 @@ def judged_rows(t: Tables, table: str) -> DataFrame:
     rows, columns = t.table(table), t.table(table).columns
     reasons = F.when(F.lit(False), F.lit(""))
     if table in KEYED_TABLES:
-        # Copies share their id, so one shuffle serves both the distinct rows and their number.
-        rows = rows.repartition("id").dropDuplicates().withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+        rows = _distinct_rows(rows)
         reasons = reasons.when(F.col("_rows") > 1, F.lit("duplicate_key"))
     for _, broken in value_rules(table):
         reasons = reasons.when(broken, F.lit("value"))

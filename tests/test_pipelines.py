@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from estate_analytics import jobs
 from estate_analytics.operators import changes, maintenance, quality
-from estate_analytics.plans import finance, pricing, rules, workforce
+from estate_analytics.plans import finance, pricing, publishing, rules, workforce
 from estate_analytics.sources.tables import Tables
 
 
@@ -243,3 +243,13 @@ def test_one_mismatching_file_among_many_fails_the_read(spark, tmp_path):
     with pytest.raises(Exception) as failure:
         Tables.read(spark, str(tmp_path / "mixed")).districts
     assert isinstance(failure.value, SchemaMismatch) or "merge" in str(failure.value).lower()
+
+
+def test_publishing_moves_only_rows_whose_id_comes_up_again(spark):
+    """Copies count once, rows with an id of their own stay in their partition, and a null id can repeat too."""
+    unique = spark.range(0, 400, 1, 4).select("id", F.spark_partition_id().alias("place"))
+    again = spark.createDataFrame([(500, 1), (500, 1), (501, 1), (501, 2), (None, 1), (None, 2)], "id long, place int")
+    got = publishing._distinct_rows(unique.unionByName(again)).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.id or 0, r.place, r._rows) for r in got if r.id is None or r.id >= 500) == [(0, 1, 2), (0, 2, 2), (500, 1, 1), (501, 1, 2), (501, 2, 2)]
+    alone = [r for r in got if r.id is not None and r.id < 500]
+    assert len(alone) == 400 and all(r.now == r.place and r._rows == 1 for r in alone)
