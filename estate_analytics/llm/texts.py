@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 PRIME = 0x9E3779B97F4A7C15 & ~3 | 3
 INVERSE = pow(PRIME, -1, 1 << 64)
@@ -108,7 +108,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     data, offsets = buffers(texts)
     starts, ends, firsts = word_spans(data, offsets)
     # A polynomial over the bytes; dividing by the start's power makes it independent of the position.
-    size = 1 << max(21, len(data).bit_length())
+    size = 1 << max(SLICE_BYTES.bit_length(), len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * powers(PRIME, size)[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(INVERSE, size)[starts]), firsts

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import corpus_pipeline
 from estate_analytics.llm import (
     components, edit_fingerprints, line_dedup, neighbour_quality, ngram_join, packing, quality_rules,
-    repeated_passages, source_mixing, suffix_tree_model, tokens, training_order,
+    repeated_passages, source_mixing, suffix_tree_model, texts, tokens, training_order,
 )
 
 # ``first``, ``key`` and ``n`` also name columns that operators use inside.
@@ -96,6 +97,18 @@ def test_large_groups_keep_only_the_pairs_that_connect_them():
     assert len(pairs) == n - 1 and reached == set(range(n))
 
 
+def test_shingling_many_texts_holds_little_at_once():
+    """4 MB of texts in one batch need under 60 MB beside them."""
+    column = pa.array([sentence(random.Random(i), 400) for i in range(2_000)])
+    batch = pa.RecordBatch.from_arrays([column], names=["text"])
+    texts.powers.cache_clear()
+    tracemalloc.start()
+    count = sum(len(texts.shingle_sets(some.column("text"))) for some in texts.slices(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 2_000 and peak < 60_000_000
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_links_connect_what_brute_force_connects(blocks):
     rng = random.Random(7)
