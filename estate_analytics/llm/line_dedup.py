@@ -4,22 +4,15 @@ Equal lines meet by their hash.  Near-equal ones meet by a partition into
 segments: cut into one more segment than the edits allowed, a line keeps at
 least one segment unchanged, at a place that moves by no more than the edits.
 So every line is indexed by its own segments and looks for those that lines of
-its length or slightly less would have.  Pairs that meet are verified with a
-banded edit distance whose band is one machine word, updated bit-parallel.
+its length or slightly less would have.  Pairs that meet take a quick test of
+smaller pieces, and those that pass are compared edit by edit.
 
-The index is DataFrame and SQL functions; only the distance of the few pairs
-that pass a quick test is computed with NumPy, for many pairs at once, since a
-SQL expression takes milliseconds a pair.  Lines are known by a 64-bit hash; only
+All of it is DataFrame and SQL functions.  Lines are known by a 64-bit hash; only
 those that meet another are read again for their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,53 +23,35 @@ from estate_analytics.llm.storage import stored
 MAX_EDITS = 2
 MIN_CHARS = 30
 COMMON_SHARE = 1e-4
-BLOCK_CHARS = 500_000
+PIECES = 16
+
 
+def _reach(x: str, y: str, i: str, j: str) -> str:
+    """SQL for the place in ``x`` up to which it equals ``y`` when read from ``i`` and ``j``, found by halving steps."""
+    step = "shiftleft(1, bit)"
+    fits = f"{i} + n + {step} <= length({x}) AND {j} + n + {step} <= length({y})"
+    same = f"substr({x}, {i} + n + 1, {step}) = substr({y}, {j} + n + 1, {step})"
+    bits = f"sequence(length(bin(length({x}))) - 1, 0, -1)"
+    return f"aggregate({bits}, 0, (n, bit) -> if({fits} AND {same}, n + {step}, n), n -> {i} + n)"
 
-def within_edits(x: list[str], y: list[str], most: int) -> np.ndarray:
-    """Whether the strings of each pair, all longer than ``most``, are within ``most`` edits.
 
-    All pairs go through a banded, bit-parallel computation together.  Bit k of a
-    pair's word stands for the cell k - ``most`` below the diagonal.  The distance
-    follows the band's lower edge to the last row and then that row.
+def within_edits(x: str, y: str, most: int) -> str:
+    """SQL for whether strings ``x`` and ``y``, both longer than ``most``, are within ``most`` (at least 1) edits.
+
+    On diagonal d, place i of ``x`` stands against i + d of ``y``.  Edit by edit,
+    each diagonal keeps the furthest place that can be reached; the last edit must
+    leave equal rests.  So the work grows with the length and not with its square.
     """
-    n, m = (np.array([len(t) for t in texts], np.int64) for texts in (x, y))
-    out = np.zeros(len(n), bool)
-    close = np.flatnonzero(np.abs(n - m) <= most)
-    close = close[np.argsort(m[close], kind="stable")]
-    width = 2 * most + 1
-    every = (1 << width) - 1
-    while len(close):
-        # Pairs of like length, in blocks of bounded memory.
-        size = max(1, BLOCK_CHARS // int(m[close[-1]]))
-        some, close = close[-size:], close[:-size]
-        rows, columns = n[some], m[some]
-        last = int(columns.max())
-        # Places beyond a text differ from all characters; ``most`` of them also come before the first one.
-        text = np.zeros((len(some), last + 3 * most + 1), np.uint32)
-        other = np.full((len(some), last), 1, np.uint32)
-        for k, i in enumerate(some):
-            text[k, most : most + n[i]] = np.frombuffer(x[i].encode("utf-32-le"), np.uint32) + 2
-            other[k, : m[i]] = np.frombuffer(y[i].encode("utf-32-le"), np.uint32) + 2
-        up, down = np.full(len(some), every >> most << most), np.zeros(len(some), np.int64)
-        far, row = np.full(len(some), most), np.full(len(some), 1 << (width - 2))
-        for i in range(last):
-            equal = sum((text[:, i + k] == other[:, i]).astype(np.int64) << k for k in range(width))
-            same = (((equal & up) + up) ^ up | equal | down) & every
-            right, left = (down | ~(same | up)) & every, same & up
-            falling = i < rows - most
-            step = np.where(falling, same >> (width - 1) == 0, (right & row != 0).astype(np.int64) - (left & row != 0))
-            far += np.where(i < columns, step, 0)
-            row = np.where(falling, row, row >> 1)
-            up, down = (left | ~(same >> 1 | right)) & every, same >> 1 & right
-        out[some] = far <= most
-    return out
-
-
-def _verify(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = within_edits(batch.column("x").to_pylist(), batch.column("y").to_pylist(), edits)
-        yield batch.filter(pa.array(near)).select(["a", "b"])
+    def after(d: str, e: str) -> str:
+        # ``r`` has diagonals 1 - e to e - 1: change a character, drop one of x, or take one of y.
+        best = f"greatest(get(r, {d} + {e} - 1) + 1, get(r, {d} + {e}) + 1, get(r, {d} + {e} - 2))"
+        return f"least({best}, length({x}), length({y}) - ({d}))"
+
+    onward = f"transform(transform(sequence(-e, e), d -> struct(d, {after('d', 'e')} AS i)), p -> {_reach(x, y, 'p.i', '(p.i + p.d)')})"
+    apart = f"(length({y}) - length({x}))"
+    rests = f"exists(array({after(apart, str(most))}), i -> substr({x}, i + 1) = substr({y}, i + {apart} + 1))"
+    edits = f"slice(sequence(1, {most}), 1, {most - 1})"
+    return f"(abs{apart} <= {most} AND aggregate({edits}, array({_reach(x, y, '0', '0')}), (r, e) -> {onward}, r -> {rests}))"
 
 
 def _segment(k: int, length: str, parts: int) -> tuple[str, str]:
@@ -108,9 +83,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(~_blank(F.col("line"))).withColumn("hash", F.xxhash64("line"))
 
 
-def _pieces(line: str, edits: int, slack: int) -> str:
-    """SQL for the ``4 * edits`` segments of a line, each with ``slack`` more characters on either side."""
-    cuts = (_segment(k, f"length({line})", 4 * edits) for k in range(4 * edits))
+def _pieces(line: str, slack: int) -> str:
+    """SQL for the ``PIECES`` segments of a line, each with ``slack`` more characters on either side."""
+    cuts = (_segment(k, f"length({line})", PIECES) for k in range(PIECES))
     return "array(" + ", ".join(f"substr({line}, greatest(1, 1 + {start} - {slack}), {size} + {2 * slack})" for start, size in cuts) + ")"
 
 
@@ -122,23 +97,23 @@ def similar_lines(lines: DataFrame, common: DataFrame, edits: int) -> DataFrame:
     shared = index.withColumn("lo", F.min("hash").over(of_key)).withColumn("hi", F.max("hash").over(of_key)).where("lo <> hi")
     shared = stored(shared.select("key", "hash", "own").distinct())
     wanted = stored(shared.select("hash").distinct())
-    # Every edit breaks one piece at most; the others lie near their places in the other line, which is quick to see.
+    # Every edit breaks one piece at most; the others lie within ``edits`` of their places in the other line, which is quick to see.
     texts = stored(once.join(small_enough(wanted), "hash").select("hash", "line").distinct().selectExpr(
-        "hash", "line", f"{_pieces('line', edits, 0)} AS pieces", f"{_pieces('line', edits, 2 * edits)} AS around"
+        "hash", "line", f"{_pieces('line', 0)} AS pieces", f"{_pieces('line', edits)} AS around"
     ))
-    verified = lambda pairs: pairs.mapInArrow(partial(_verify, edits=edits), "a long, b long")
-    alike = f"{' + '.join(f'if(contains(y.around[{k}], x.pieces[{k}]), 1, 0)' for k in range(4 * edits))} >= {3 * edits}"
+    intact = " + ".join(f"if(contains(y.around[{k}], x.pieces[{k}]), 1, 0)" for k in range(PIECES))
+    alike = f"if({intact} >= {PIECES - edits}, {within_edits('x.line', 'y.line', edits)}, false)"
     # First every line against one of each key, then only pairs that this left in different groups.
     leader = shared.where("own").groupBy("key").agg(F.min("hash").alias("first"))
     stars = shared.join(leader, "key").where("hash <> first").select("hash", "first").distinct()
     x, y = texts.alias("x"), texts.alias("y")
     stars = stars.join(x, F.col("first") == F.col("x.hash")).join(y, stars["hash"] == F.col("y.hash")).where(alike)
-    near = stored(verified(stars.selectExpr("x.hash AS a", "y.hash AS b", "x.line AS x", "y.line AS y")))
+    near = stored(stars.selectExpr("x.hash AS a", "y.hash AS b"))
     labels = connected_components(near).withColumnRenamed("node", "hash")
     held = shared.join(texts.join(labels, "hash", "left").withColumn("label", F.coalesce("component", "hash")), "hash")
     x, y = held.where("own").alias("x"), held.alias("y")
     apart = F.expr(f"x.key = y.key AND x.label <> y.label AND (NOT y.own OR x.hash < y.hash) AND ({alike})")
-    pairs = verified(x.join(y, apart).selectExpr("x.hash AS a", "y.hash AS b", "x.line AS x", "y.line AS y"))
+    pairs = stored(x.join(y, apart).selectExpr("x.hash AS a", "y.hash AS b"))
     return connected_components(near.unionByName(pairs)).toDF("hash", "group")
 
 

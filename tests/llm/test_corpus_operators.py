@@ -177,14 +177,21 @@ def test_groups_of_similar_lines_match_brute_force(spark):
     assert {tuple(r) for r in got} == {tuple(r) for r in want} and len(got) > 100
 
 
-def test_banded_distance_equals_the_plain_one(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 900)
+def test_banded_distance_equals_the_plain_one(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(4, 9)))
     pairs = [(word(), word()) for _ in range(3000)]
-    plain = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").selectExpr("levenshtein(a, b)").collect()]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    plain = [r[0] for r in table.selectExpr("levenshtein(a, b)").collect()]
     for most in (1, 2, 3):
-        assert line_dedup.within_edits(*map(list, zip(*pairs)), most).tolist() == [n <= most for n in plain]
+        assert [r[0] for r in table.selectExpr(line_dedup.within_edits("a", "b", most)).collect()] == [n <= most for n in plain]
+
+
+def test_edits_at_both_ends_of_a_long_line_are_found(spark):
+    line = "".join(random.Random(4).choice("abcdé ") for _ in range(50_000))
+    pairs = [(line, f"x{line[:-1]}"), (f"x{line[:-1]}", line), (line, f"x{line[1:-1]}yz"), (line, line[:-2]), (line, f"{line[:9]}{line[12:]}")]
+    got = spark.createDataFrame(pairs, "a string, b string").selectExpr(line_dedup.within_edits("a", "b", 2)).collect()
+    assert [r[0] for r in got] == [True, True, False, True, False]
 
 
 def test_small_languages_are_not_judged_by_large_ones(spark):
