@@ -1,15 +1,17 @@
-"""Token ids of whole texts from a tokenizer file, with a per-worker word cache."""
+"""Token ids of whole texts from a tokenizer file, with a small word cache per worker."""
 
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
+CACHED_BYTES = 64
+MARK, TOGETHER = "|", 1000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,7 +29,11 @@ class Encoder:
 
     A tokenizer that drops white space, ignores case and separates letters from
     full stops gives the same ids word by word; then each word is encoded once
-    and kept, up to ``CACHED_WORDS``.  Any other tokenizer gets whole texts.
+    and kept while it keeps coming up.  Any other tokenizer gets whole texts.
+
+    New words never stop coming, so the cache holds two generations of about
+    ``CACHED_WORDS`` words of at most ``CACHED_BYTES``: once the younger is full,
+    the words of the older that weren't used meanwhile go.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,28 +41,63 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
-        apart = [b for w in ("one", ",.", "two", ".", "b") for b in self._ids([w])]
-        self._by_word = b"".join(apart) == self._ids(["One,.\n tWO. b"])[0]
+        self._older: dict[bytes, bytes] = {}
+        apart = [self._letter_ids("one"), *self._ids([",."]), self._letter_ids("two"), *self._ids(["."]), self._letter_ids("b")]
+        self._mark = np.frombuffer(self._ids([MARK])[0], "<u4")
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._by_word = (
+            len(self._mark) == 1
+            and all(t.content.startswith("<|") for t in added)
+            and b"".join(apart) == self._ids(["One,.\n tWO. b"])[0]
+        )
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _not_cached(self, words: set[bytes]) -> set[bytes]:
+        """Those of ``words`` without known ids; the others move to the younger generation."""
+        found = words.difference(self._known)
+        self._known.update({w: self._older[w] for w in found if w in self._older})
+        return found.difference(self._known)
+
+    def _letter_ids(self, word: str) -> bytes:
+        ids = [t.id for t in self._model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; one text with a mark after every word takes less time than a text each."""
+        ids = self._ids([f" {MARK} ".join([*words, ""])])[0]
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self._mark)).tolist()
+        if len(ends) != len(words):  # a word holds the mark itself
+            return self._ids(words)
+        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._ids(texts.to_pylist())
         raw = texts.cast(pa.binary()).to_pylist()
         # Special tokens are written <|name|>; texts that may hold one are encoded as they are.
         words = [None if b"<|" in t else t.lower().split() for t in raw]
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        unseen = self._not_cached(set().union(*filter(None, words)))
         known = self._known
-        if len(known) > CACHED_WORDS:  # common words come early, so the older half is worth more
-            known = self._known = dict(islice(known.items(), CACHED_WORDS // 2))
-        unseen = set().union(*filter(None, words)).difference(known)
         parts = {w: (s, w[len(s) :]) for w in unseen if (s := w.rstrip(b".,")) and s != w and s[-1:].isalpha()}
-        missing = list({x for w in unseen for x in parts.get(w, (w,))}.difference(known))
-        known.update(zip(missing, self._ids([w.decode() for w in missing])))
+        missing = self._not_cached({x for w in unseen for x in parts.get(w, (w,))})
+        # The model alone takes a third of the time, but only ASCII letters reach it as they are.
+        known.update({w: self._letter_ids(w.decode()) for w in missing if w.isalpha()})
+        others = [w for w in missing if not w.isalpha()]
+        for start in range(0, len(others), TOGETHER):
+            some = others[start : start + TOGETHER]
+            known.update(zip(some, self._word_ids([w.decode() for w in some])))
         known.update({w: known[a] + known[b] for w, (a, b) in parts.items()})
-        return [self._ids([t.decode()])[0] if doc is None else b"".join(map(known.__getitem__, doc)) for t, doc in zip(raw, words)]
+        out = [self._ids([t.decode()])[0] if doc is None else b"".join(map(known.__getitem__, doc)) for t, doc in zip(raw, words)]
+        for w in unseen.union(missing):
+            if len(w) > CACHED_BYTES:
+                del known[w]
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,7 @@
 """Corpus operators on small tables with nulls, ties and repeated rows, against brute force."""
 
 import hashlib
+import itertools
 import os
 import random
 import tracemalloc
@@ -218,6 +219,31 @@ def test_packing_is_gapless_and_rebuilds_every_document(docs, rows, definition):
     assert [r.ids_crc32 for r in pieces] == [zlib.crc32(ids[k : k + 256]) for k in range(0, len(ids), 256)]
 
 
+def test_word_ids_equal_those_of_whole_texts(definition, monkeypatch):
+    """Words made up for the test, of which only a few stay known from one call to the next."""
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    rng, encoder = random.Random(8), tokens.Encoder(definition)
+    odd = ["|", "a|b", "||", "été", "Été,", "don't", "3.14", "x" * 300, "é" * 90 + ".", "\u0301a", "ΟΔΟΣ", "...", "a.,", "<|", "｜"]
+    for _ in range(30):
+        batch = [" ".join(rng.choice(odd) if rng.random() < 0.2 else "".join(rng.choices("aeinrst", k=3)) for _ in range(40)) for _ in range(5)]
+        assert encoder.encode(pa.array([*batch, ""])) == encoder._ids([*batch, ""])
+
+
+def test_known_words_take_bounded_memory(definition):
+    """Neither ever new words nor very long ones, both made up for the test, fill a worker's memory."""
+    encoder = tokens.Encoder(definition)
+    tracemalloc.start()
+    try:
+        for start in itertools.product("abcdefghijklmno", repeat=2):
+            encoder.encode(pa.array([" ".join("".join((*start, *end)) for end in itertools.product("abcdefghijklmno", repeat=3))]))
+        words = tracemalloc.get_traced_memory()[0]
+        encoder.encode(pa.array([" ".join(f"{k}" + "xy" * 5_000 for k in range(300))]))
+        longer = tracemalloc.get_traced_memory()[0] - words
+    finally:
+        tracemalloc.stop()
+    assert words < 70e6 and longer < 1e6
+
+
 def test_vector_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(3).integers(1, 101, 500)
     for by in ("norm", "dot"):
