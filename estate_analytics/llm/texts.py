@@ -22,8 +22,8 @@ PRIME = 0x9E3779B97F4A7C15 & ~3 | 3
 INVERSE = pow(PRIME, -1, 1 << 64)
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER_BYTE = _BYTE[_LOWER]
+_LOWER_BYTE = _BYTE[LOWER]
 
 
 @lru_cache(maxsize=4)

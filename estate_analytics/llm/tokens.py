@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
+import unicodedata
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from estate_analytics.llm.texts import LOWER, buffers
 
 CACHED_WORDS = 150_000
 CACHED_BYTES = 64
 MARK, TOGETHER = "|", 1000
 
+# Small Latin, Greek and Cyrillic letters beyond a-z that no normalisation changes.
+LETTERS = "".join(c for c in map(chr, range(0xDF, 0x460)) if c.isalpha() and c.islower() and unicodedata.is_normalized("NFC", c))
+LETTER_RUN = re.compile(f"[a-z{LETTERS}]+")
+# A byte-level vocabulary writes a byte as its Latin-1 character if that is visible, and the others from U+0100 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTES = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a tokenizer file; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
@@ -24,12 +38,34 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+def _cuts() -> np.ndarray:
+    """For two neighbouring bytes of lower-cased text, whether a piece always ends between them.
+
+    Pieces are runs of letters, single digits, runs of other signs and white
+    space.  An apostrophe may belong to the letters after it, and bytes beyond
+    ASCII to any kind, so these are left to the tokenizer.
+    """
+    kind = np.full(256, 3)
+    kind[[32, *range(9, 14)]], kind[65:91], kind[97:123], kind[48:58], kind[128:] = 0, 1, 1, 2, 4
+    cut = (kind[:, None] != kind) | (kind[:, None] == 2)
+    cut[ord("'"), kind == 1] = False
+    cut[128:, kind != 0] = cut[kind != 0, 128:] = False
+    return cut.ravel()
+
+
+CUTS = _cuts()
+SIGNS = string.punctuation.replace("'", "")
+# Texts, and the pieces that a tokenizer must cut them into to be used piece by piece.
+SAMPLES = [("One,.\n tWO. x12b Don't", "one ,. two . x 1 2 b don 't"), ("a".join(SIGNS), " a ".join(SIGNS)), (f"a{LETTERS}", f"a{LETTERS}")]
+
+
 class Encoder:
     """Turns texts into little-endian 32-bit token ids.
 
-    A tokenizer that drops white space, ignores case and separates letters from
-    full stops gives the same ids word by word; then each word is encoded once
-    and kept while it keeps coming up.  Any other tokenizer gets whole texts.
+    A tokenizer that drops white space, ignores case and separates letters,
+    digits and other signs gives the same ids word by word; then each word,
+    without the signs around it, is encoded once and kept while it keeps coming
+    up.  Any other tokenizer gets whole texts.
 
     New words never stop coming, so the cache holds two generations of about
     ``CACHED_WORDS`` words of at most ``CACHED_BYTES``: once the younger is full,
@@ -44,26 +80,20 @@ class Encoder:
         self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        apart = [self._letter_ids("one"), *self._ids([",."]), self._letter_ids("two"), *self._ids(["."]), self._letter_ids("b")]
         self._mark = np.frombuffer(self._ids([MARK])[0], "<u4")
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
             len(self._mark) == 1
             and all(t.content.startswith("<|") for t in added)
-            and b"".join(apart) == self._ids(["One,.\n tWO. b"])[0]
+            and all(b"".join(map(self._letter_ids, apart.encode().split())) == self._ids([text])[0] for text, apart in SAMPLES)
         )
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _not_cached(self, words: set[bytes]) -> set[bytes]:
-        """Those of ``words`` without known ids; the others move to the younger generation."""
-        found = words.difference(self._known)
-        self._known.update({w: self._older[w] for w in found if w in self._older})
-        return found.difference(self._known)
-
-    def _letter_ids(self, word: str) -> bytes:
-        ids = [t.id for t in self._model.tokenize(word)]
+    def _letter_ids(self, piece: bytes) -> bytes:
+        """The ids of a run of letters, straight from the model, which takes a fraction of the whole tokenizer's time."""
+        ids = [t.id for t in self._model.tokenize(charmap_decode(piece, "strict", BYTES)[0])]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
@@ -74,29 +104,60 @@ class Encoder:
             return self._ids(words)
         return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._ids(texts.to_pylist())
-        raw = texts.cast(pa.binary()).to_pylist()
-        # Special tokens are written <|name|>; texts that may hold one are encoded as they are.
-        words = [None if b"<|" in t else t.lower().split() for t in raw]
+    def _ids_of_each(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each of some different pieces."""
         if len(self._known) > CACHED_WORDS:
             self._known, self._older = {}, self._known
-        unseen = self._not_cached(set().union(*filter(None, words)))
-        known = self._known
-        parts = {w: (s, w[len(s) :]) for w in unseen if (s := w.rstrip(b".,")) and s != w and s[-1:].isalpha()}
-        missing = self._not_cached({x for w in unseen for x in parts.get(w, (w,))})
-        # The model alone takes a third of the time, but only ASCII letters reach it as they are.
-        known.update({w: self._letter_ids(w.decode()) for w in missing if w.isalpha()})
-        others = [w for w in missing if not w.isalpha()]
+        known, older, others = self._known, self._older, []
+        ids = list(map(known.get, pieces))
+        for k, found in enumerate(ids):
+            if found is None:
+                p = pieces[k]
+                found = older.get(p)
+                if found is None:
+                    if not (p.isalpha() or LETTER_RUN.fullmatch(p.decode())):
+                        others.append(k)
+                        continue
+                    found = self._letter_ids(p)
+                ids[k] = found
+                if len(p) <= CACHED_BYTES:
+                    known[p] = found
         for start in range(0, len(others), TOGETHER):
             some = others[start : start + TOGETHER]
-            known.update(zip(some, self._word_ids([w.decode() for w in some])))
-        known.update({w: known[a] + known[b] for w, (a, b) in parts.items()})
-        out = [self._ids([t.decode()])[0] if doc is None else b"".join(map(known.__getitem__, doc)) for t, doc in zip(raw, words)]
-        for w in unseen.union(missing):
-            if len(w) > CACHED_BYTES:
-                del known[w]
+            for k, found in zip(some, self._word_ids([pieces[k].decode() for k in some])):
+                ids[k] = found
+                if len(pieces[k]) <= CACHED_BYTES:
+                    known[pieces[k]] = found
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self._by_word:
+            return self._ids(texts.to_pylist())
+        # Special tokens are written <|name|>; texts that may hold one are encoded as they are.
+        special = pc.match_substring(texts, "<|")
+        raw, offsets = buffers(pc.if_else(special, "", texts))
+        data = LOWER[raw]
+        # A capital may join with an accent after it (bytes from 0xCC on) in another way than the small letter does.
+        accents = raw >= 0xCC
+        accents[offsets[offsets < len(raw)]] = False
+        capitals = np.flatnonzero(accents[1:])
+        data[capitals] = raw[capitals]
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cut[offsets] = True
+        starts = np.flatnonzero(cut).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        ids = self._ids_of_each(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Each piece of the texts takes its ids from those of the different pieces, laid end to end.
+        sizes, number = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, pieces.indices.to_numpy()
+        lengths = sizes[number]
+        ends = np.cumsum(np.concatenate(([0], lengths)))
+        taken = np.repeat((np.cumsum(sizes) - sizes)[number] - ends[:-1], lengths) + np.arange(ends[-1])
+        joined = np.frombuffer(b"".join(ids), "<u4")[taken]
+        bounds = ends[np.searchsorted(starts, offsets)]
+        out = [joined[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        for k in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            out[k] = self._ids([texts[k].as_py()])[0]
         return out
 
 

@@ -229,6 +229,26 @@ def test_word_ids_equal_those_of_whole_texts(definition, monkeypatch):
         assert encoder.encode(pa.array([*batch, ""])) == encoder._ids([*batch, ""])
 
 
+def test_ids_of_any_mix_of_signs_equal_those_of_whole_texts(definition):
+    """Strings made up for the test, in which letters, digits, signs and rarer characters meet in every order."""
+    rng, encoder = random.Random(9), tokens.Encoder(definition)
+    rare = map(chr, (0, 0x1C, 0x7F, 0x85, 0xA0, 0xB2, 0xBD, 0x130, 0x149, 0x301, 0x30A, 0x331, 0x1F71, 0x2019, 0x2026, 0x212A, 0x4E2D, 0x1F600))
+    signs = [*"''''''abstdlmrevWHT.,|<-_ \n\t019", *"ZßéÉçσςΣяЯ", *rare]
+    for _ in range(20):
+        batch = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(100)] + ["W", chr(0x30A), "<|endoftext|> a"]
+        assert encoder.encode(pa.array(["cut off", *batch])[1:]) == encoder._ids(batch)
+
+
+def test_accents_and_signs_do_not_need_the_whole_tokenizer(definition, monkeypatch):
+    """Words made up for the test go to the model alone, whatever signs stand around them."""
+    encoder, sent = tokens.Encoder(definition), []
+    whole = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sent.extend(texts) or whole(texts))
+    text = " ".join(f"({w}a), {w}a! {w}" for w in map("".join, itertools.product("aéñößя", repeat=4)))
+    assert encoder.encode(pa.array([text])) == whole([text])
+    assert sum(map(len, sent)) < len(text) / 2
+
+
 def test_known_words_take_bounded_memory(definition):
     """Neither ever new words nor very long ones, both made up for the test, fill a worker's memory."""
     encoder = tokens.Encoder(definition)
